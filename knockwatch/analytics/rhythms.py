@@ -1,0 +1,136 @@
+"""What is usual: the feed's weekly rhythm, and each account's own habits."""
+
+from collections import defaultdict
+from collections.abc import Callable, Hashable
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
+
+from knockwatch.functions.columns import or_zero, sum_if
+from knockwatch.functions.instants import DAY_MS, HOUR_MS, floor_to, utc_date
+from knockwatch.operators import scan
+from knockwatch.operators.joins import attach
+from knockwatch.operators.windows import Tumbling
+from knockwatch.session import materialize
+
+# Ever finer groupings of the week's 168 hours: by hour of day, by working day or weekend, by weekday.
+_SEASONS: tuple[Callable[[int, int], Hashable], ...] = (
+    lambda weekday, hour: hour,
+    lambda weekday, hour: (weekday >= 5, hour),
+    lambda weekday, hour: (weekday, hour),
+)
+_ASPECTS = ("volume", "pace", "hours", "addresses")
+# How many days of its own an account needs before they count as much as the population's habits.
+_PRIOR_DAYS = 2
+_MIN_VARIANCE = 0.01
+
+
+def forecast_last_day(logins: DataFrame) -> DataFrame:
+    """Forecast the rows received in each hour of the latest day from the days before it, beside the ``actual``.
+
+    The forecast starts from the mean of each hour of day, and moves towards the means of the day's
+    type and of its weekday only as far as the history shows those differences to exceed noise.
+    """
+    hour_start, day = F.col("hour_start_ms"), F.col("day_ms")
+    received_hour = floor_to(F.unix_millis("received_at"), HOUR_MS).alias("hour_start_ms")
+    counts = materialize(logins.groupBy(received_hour).agg(F.count("*").alias("actual")))
+    days = counts.select(floor_to(hour_start, DAY_MS).alias("day_ms")).distinct()
+    grid = days.withColumn("hour_start_ms", F.explode(F.sequence(day, day + DAY_MS - 1, F.lit(HOUR_MS))))
+    hours = grid.join(counts, "hour_start_ms", "left").withColumns(
+        {"actual": or_zero("actual"), "weekday": F.weekday(utc_date(day)), "hour": F.floor((hour_start - day) / HOUR_MS)}
+    )
+
+    last_day = F.lit(days.agg(F.max(day)).first()[0])
+    actual = F.col("actual").cast("double")
+    week = hours.where(day < last_day).groupBy("weekday", "hour").agg(
+        F.count("*").alias("days"), F.sum(actual).alias("total"), F.sum(actual * actual).alias("squares")
+    )
+    forecast = F.lit(_weekly_profile(week.collect()))[F.col("weekday") * 24 + F.col("hour")]
+    return hours.where(day == last_day).select("hour_start_ms", "actual", forecast.alias("forecast"))
+
+
+def unusual_days(events: DataFrame, windows: Tumbling = Tumbling()) -> DataFrame:
+    """Rank every account-day by how far it departs from the account's other days.
+
+    A day is measured by its volume, its busiest window, and how rarely the account shows the day's
+    hours and addresses on other days. Each measure becomes a z-score against the account's other
+    days, blended with all accounts while it has few. ``score`` is the length of the positive
+    z-scores, ``main_reason`` the greatest of them, and ``place`` 1 the most unusual; ties share one.
+    """
+    days = materialize(_measure_days(events, windows))
+    population = days.agg(*[F.struct(F.avg(name), F.var_pop(name)).alias(name) for name in _ASPECTS]).first()
+    scored = days.withColumns({f"{name}_z": _departure(name, *population[name]) for name in _ASPECTS})
+    excess = [F.greatest(f"{name}_z", F.lit(0.0)) for name in _ASPECTS]
+    reason = F.greatest(*[F.struct(F.col(f"{name}_z").alias("z"), F.lit(name).alias("name")) for name in _ASPECTS])
+    score = F.round(F.sqrt(reduce(add, [z * z for z in excess])), 4)
+    scored = materialize(scored.withColumns({"score": score, "main_reason": F.when(reason["z"] > 0, reason["name"])}))
+
+    highest_first = -F.col("score")
+    places = scan.with_preceding(
+        scored.groupBy("score").count(), [], F.floor(highest_first), [highest_first], ahead=scan.total(F.col("count"))
+    )
+    return attach(scored, places, ["score"]).select(
+        (F.col("ahead") + 1).alias("place"), "username", "event_date", "event_count", "score", "main_reason",
+        *[f"{name}_z" for name in _ASPECTS],
+    )
+
+
+def _weekly_profile(week: list[Row]) -> list[float]:
+    """The expected count for each hour of the week, from at most 168 rows of sums."""
+    slots = [(weekday, hour) for weekday in range(7) for hour in range(24)]
+    profile, coarse_means = dict.fromkeys(slots, 0.0), dict.fromkeys(slots, 0.0)
+    observations, squares = sum(row.days for row in week), sum(row.squares for row in week)
+    coarse_groups, coarse_residual = 0, squares
+    for season in _SEASONS:
+        days, totals = defaultdict(int), defaultdict(float)
+        for row in week:
+            days[season(row.weekday, row.hour)] += row.days
+            totals[season(row.weekday, row.hour)] += row.total
+        residual = squares - sum(totals[group] ** 2 / days[group] for group in days)
+        trust = 1.0
+        if coarse_groups:
+            trust = _trust(coarse_residual - residual, len(days) - coarse_groups, residual, observations - len(days))
+        for slot in slots:
+            if (group := season(*slot)) in days:
+                mean = totals[group] / days[group]
+                profile[slot] += trust * (mean - coarse_means[slot])
+                coarse_means[slot] = mean
+        coarse_groups, coarse_residual = len(days), residual
+    return [max(profile[slot], 0.0) for slot in slots]
+
+
+def _trust(explained: float, new_groups: int, residual: float, spare_observations: int) -> float:
+    """The share of the variation between finer groups that noise within them does not account for."""
+    if explained <= 0 or not new_groups or not spare_observations:
+        return 0.0
+    return max(1 - (residual / spare_observations) / (explained / new_groups), 0.0)
+
+
+def _measure_days(events: DataFrame, windows: Tumbling) -> DataFrame:
+    key = ["username", "event_date"]
+    dated = windows.assign(events).withColumn("event_date", utc_date("event_ms"))
+    load = dated.groupBy(*key, "window_start_ms").count().groupBy(*key).agg(
+        F.sum("count").alias("event_count"), F.log(F.sum("count")).alias("volume"), F.log(F.max("count")).alias("pace")
+    )
+    hour = F.floor(F.col("event_ms") % DAY_MS / HOUR_MS).cast("string")
+    habits = dated.select(*key, F.posexplode(F.array(hour, "ipadress")).alias("is_address", "habit")).distinct()
+    # A habit has one row per day, so this window is as small as the calendar.
+    rare = habits.withColumn("rarity", 1 / F.count("*").over(Window.partitionBy("username", "is_address", "habit")))
+    novelty = rare.groupBy(*key).agg(
+        F.log1p(sum_if(F.col("is_address") == 0, "rarity")).alias("hours"),
+        F.log1p(sum_if(F.col("is_address") == 1, "rarity")).alias("addresses"),
+    )
+    return load.join(novelty, key)
+
+
+def _departure(name: str, usual: float | None, variance: float | None) -> Column:
+    """The z-score of a day's measure against the account's other days and the population's prior."""
+    usual, variance = usual or 0.0, max(variance or 0.0, _MIN_VARIANCE)
+    value, account = F.col(name), Window.partitionBy("username")
+    others = F.count("*").over(account) - 1
+    total, squares = F.sum(value).over(account) - value, F.sum(value * value).over(account) - value * value
+    mean = (total + _PRIOR_DAYS * usual) / (others + _PRIOR_DAYS)
+    spread = (squares + _PRIOR_DAYS * (variance + usual * usual)) / (others + _PRIOR_DAYS) - mean * mean
+    return F.round((value - mean) / F.sqrt(spread), 4)
