@@ -39,7 +39,9 @@ def behaviour_clusters(events: DataFrame, clusters: int = 5, windows: Tumbling =
         logarithms = {f"log_{name}": F.log(name) for name in _SIZE_COLUMNS}
         return VectorAssembler(inputCols=list(logarithms), outputCol="features").transform(rows.withColumns(logarithms))
 
-    learner = KMeans(k=clusters, weightCol="count", predictionCol="cluster_id", maxIter=100, tol=1e-3, seed=1)
+    learner = KMeans(
+        k=min(clusters, point_count), weightCol="count", predictionCol="cluster_id", maxIter=100, tol=1e-3, seed=1
+    )
     return learner.fit(located(points)).transform(located(sizes)).select(*sizes.columns, "cluster_id")
 
 

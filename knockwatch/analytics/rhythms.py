@@ -24,7 +24,8 @@ _SEASONS: tuple[Callable[[int, int], Hashable], ...] = (
 _ASPECTS = ("volume", "pace", "hours", "addresses")
 # How many days of its own an account needs before they count as much as the population's habits.
 _PRIOR_DAYS = 2
-_MIN_VARIANCE = 0.01
+# The measures are logarithms of small counts, which one event more or less moves by about this variance.
+_MIN_VARIANCE = 0.1
 
 
 def forecast_last_day(logins: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def unusual_days(events: DataFrame, windows: Tumbling = Tumbling()) -> DataFrame
     z-scores, ``main_reason`` the greatest of them, and ``place`` 1 the most unusual; ties share one.
     """
     days = materialize(_measure_days(events, windows))
-    population = days.agg(*[F.struct(F.avg(name), F.var_pop(name)).alias(name) for name in _ASPECTS]).first()
+    population = _population(days)
     scored = days.withColumns({f"{name}_z": _departure(name, *population[name]) for name in _ASPECTS})
     excess = [F.greatest(f"{name}_z", F.lit(0.0)) for name in _ASPECTS]
     reason = F.greatest(*[F.struct(F.col(f"{name}_z").alias("z"), F.lit(name).alias("name")) for name in _ASPECTS])
@@ -125,12 +126,32 @@ def _measure_days(events: DataFrame, windows: Tumbling) -> DataFrame:
     return load.join(novelty, key)
 
 
-def _departure(name: str, usual: float | None, variance: float | None) -> Column:
-    """The z-score of a day's measure against the account's other days and the population's prior."""
-    usual, variance = usual or 0.0, max(variance or 0.0, _MIN_VARIANCE)
+def _population(days: DataFrame) -> Row:
+    """Per measure: its ``usual`` level, and its variance ``between`` accounts and ``within`` one."""
+    accounts = days.groupBy("username").agg(
+        F.count("*").alias("days"),
+        *[F.struct(F.avg(name).alias("level"), F.var_pop(name).alias("variance")).alias(name) for name in _ASPECTS],
+    )
+
+    def summary(name: str) -> Column:
+        within = F.try_divide(F.sum(F.col(f"{name}.variance") * F.col("days")), F.sum(F.col("days") - 1))
+        return F.struct(
+            F.coalesce(F.avg(f"{name}.level"), F.lit(0.0)).alias("usual"),
+            F.greatest(F.var_pop(f"{name}.level"), F.lit(_MIN_VARIANCE)).alias("between"),
+            F.greatest(within, F.lit(_MIN_VARIANCE)).alias("within"),
+        )
+
+    return accounts.agg(*[summary(name).alias(name) for name in _ASPECTS]).first()
+
+
+def _departure(name: str, usual: float, between: float, within: float) -> Column:
+    """The z-score of a day's measure under a random-effects model fitted to the account's other days."""
     value, account = F.col(name), Window.partitionBy("username")
     others = F.count("*").over(account) - 1
     total, squares = F.sum(value).over(account) - value, F.sum(value * value).over(account) - value * value
-    mean = (total + _PRIOR_DAYS * usual) / (others + _PRIOR_DAYS)
-    spread = (squares + _PRIOR_DAYS * (variance + usual * usual)) / (others + _PRIOR_DAYS) - mean * mean
-    return F.round((value - mean) / F.sqrt(spread), 4)
+    scatter = squares - total * total / F.greatest(others, F.lit(1))
+    noise = (scatter + _PRIOR_DAYS * within) / (F.greatest(others - 1, F.lit(0)) + _PRIOR_DAYS)
+    noise = F.greatest(noise, F.lit(_MIN_VARIANCE))
+    certainty = 1 / between + others / noise
+    level = (usual / between + total / noise) / certainty
+    return F.round((value - level) / F.sqrt(noise + 1 / certainty), 4)

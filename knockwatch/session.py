@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings, overridden by ``settings``."""
@@ -48,13 +52,30 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/knockwatch/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep what :func:`materialize` writes within this block in one new folder, and remove that at the end.
+
+    Results must be consumed inside the block. Outside any block, materialized rows stay in the
+    shared folder, as Spark's own checkpoints do.
+    """
+    own_folder = run_folder(spark, "scratch")
+    token = _scratch_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(token)
+        path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows`` by writing them to the shared folder and reading them back.
 
     Beyond surviving the loss of executors, the result has a measured size: Spark broadcasts it if
     it is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
     """
-    path = run_folder(rows.sparkSession, "scratch")
+    path = f"{_scratch_folder.get() or run_folder(rows.sparkSession, 'scratch')}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -69,5 +90,5 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, so that they share the cluster, and return their results."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [result.result() for result in pending]

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from knockwatch import schemas
 from knockwatch.operators.events import accepted, check_records, require_usable
-from knockwatch.session import run_together
+from knockwatch.session import run_together, scratch_space
 from knockwatch.sources.logs import read_log
 from knockwatch.sources.store import quarantine
 from knockwatch.sources.tables import Layout, Table
@@ -85,7 +85,12 @@ class Batch:
 def run_batches(writer: DataStreamWriter, job: StreamJob, handle: Callable[[DataFrame, str], None]) -> StreamingQuery:
     """Call ``handle`` with each micro-batch and a label that only a replay of that micro-batch shares."""
     query_id: Future[str] = Future()
-    query = job.start(writer.foreachBatch(lambda rows, number: handle(rows, f"{query_id.result()}.{number}")))
+
+    def handle_numbered(rows: DataFrame, number: int) -> None:
+        with scratch_space(rows.sparkSession):
+            handle(rows, f"{query_id.result()}.{number}")
+
+    query = job.start(writer.foreachBatch(handle_numbered))
     query_id.set_result(query.id)
     return job.finish(query)
 
