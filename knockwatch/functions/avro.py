@@ -1,4 +1,4 @@
-"""Avro's binary ints and strings as built-in expressions, so that codecs stay in generated code.
+"""Avro's binary ints and strings as built-in expressions, so that no row has to leave the JVM.
 
 An int is a zig-zag varint: seven bits per byte, least significant first, with the top bit set on
 every byte but the last. A string is its byte length as such an int, then its UTF-8 bytes.
@@ -12,17 +12,22 @@ from pyspark.sql import functions as F
 
 _MAX_INT_BYTES = 5
 _EVERY_BYTE = bytes(range(256))
-_CONTINUED = 0x80
+_CONTINUED = 128
+_UNENDING = bytes([_CONTINUED] * _MAX_INT_BYTES)
 
 
 def encode_int(number: Column) -> Column:
     """The shortest encoding of a 32-bit integer."""
     number = number.cast("long")
     zigzag = F.shiftleft(number, 1).bitwiseXOR(F.shiftright(number, 63))
-    groups = [F.shiftright(zigzag, 7 * index) for index in range(1, _MAX_INT_BYTES)]
-    further = [F.when(rest > 0, _leading_byte(rest)).otherwise(F.lit(b"")) for rest in groups]
-    first = _leading_byte(zigzag)
-    return F.when(zigzag < _CONTINUED, first).otherwise(F.concat(first, *further))
+
+    def extend(encoded: Column, shift: Column) -> Column:
+        rest = F.call_function("shiftright", zigzag, shift)
+        return F.when(rest > 0, F.concat(encoded, _lowest_group(rest))).otherwise(encoded)
+
+    # Nearly all varints take one byte. The others loop, which keeps the generated code small.
+    shifts = F.lit([7 * index for index in range(1, _MAX_INT_BYTES)])
+    return F.when(zigzag < _CONTINUED, _byte(zigzag)).otherwise(F.aggregate(shifts, _lowest_group(zigzag), extend))
 
 
 def encode_string(text: Column) -> Column:
@@ -31,35 +36,40 @@ def encode_string(text: Column) -> Column:
 
 
 def peek(data: Column, position: Column) -> Column:
-    """The five bytes from the 1-based ``position`` on, as one big-endian number.
+    """The five bytes from the 1-based ``position`` on, as one big-endian number that is never null.
 
-    Bytes past the end read as continued, so a varint that was cut short never ends.
+    Missing bytes read as continued, so a varint that was cut short does not end.
     """
-    ahead = F.rpad(F.substring(data, position, _MAX_INT_BYTES), _MAX_INT_BYTES, F.lit(bytes([_CONTINUED])))
-    return F.conv(F.hex(ahead), 16, 10).cast("long")
+    ahead = F.rpad(F.substring(data, position, _MAX_INT_BYTES), _MAX_INT_BYTES, F.lit(_UNENDING))
+    return F.coalesce(F.conv(F.hex(ahead), 16, 10).cast("long"), F.lit(int.from_bytes(_UNENDING, "big")))
 
 
 def int_width(peeked: Column) -> Column:
-    """How many of the peeked bytes the varint takes; null if it does not end within them."""
-    ends = [peeked.bitwiseAND(_CONTINUED << _shift(index)) == 0 for index in range(_MAX_INT_BYTES)]
-    return F.coalesce(*[F.when(end, width) for width, end in enumerate(ends, start=1)])
+    """How many of the peeked bytes the varint takes; zero if it does not end within them."""
+    width = F
+    for index in range(_MAX_INT_BYTES):
+        width = width.when(peeked.bitwiseAND(_CONTINUED << _bits_behind(index)) == 0, index + 1)
+    return width.otherwise(0)
 
 
 def int_value(peeked: Column, width: Column) -> Column:
-    """The integer in the first ``width`` peeked bytes. Five bytes can exceed 32 bits, so it is a long."""
+    """The integer in the first ``width`` peeked bytes; null if there is none or it exceeds 32 bits."""
     groups = [
-        F.shiftleft(F.shiftright(peeked, _shift(index)).bitwiseAND(0x7F), 7 * index)
+        F.shiftleft(F.shiftright(peeked, _bits_behind(index)).bitwiseAND(_CONTINUED - 1), 7 * index)
         for index in range(_MAX_INT_BYTES)
     ]
-    used_bits = F.call_function("shiftleft", F.lit(1).cast("long"), width * 7) - 1
-    magnitude = F.shiftright(reduce(add, groups).bitwiseAND(used_bits), 1)
-    return magnitude.bitwiseXOR(-groups[0].bitwiseAND(1))
+    unused_bits = F.call_function("shiftleft", F.lit(-1).cast("long"), width * 7)
+    magnitude = F.shiftright(reduce(add, groups).bitwiseAND(F.bitwise_not(unused_bits)), 1)
+    return F.when(width > 0, magnitude.bitwiseXOR(-groups[0].bitwiseAND(1)).try_cast("int"))
 
 
-def _leading_byte(rest: Column) -> Column:
-    value = F.least(rest, rest.bitwiseAND(0x7F) + _CONTINUED)
-    return F.substring(F.lit(_EVERY_BYTE), value.cast("int") + 1, 1)
+def _bits_behind(index: int) -> int:
+    return 8 * (_MAX_INT_BYTES - 1 - index)
 
 
-def _shift(index: int) -> int:
-    return 8 * (_MAX_INT_BYTES - 1 - index)
+def _lowest_group(rest: Column) -> Column:
+    return _byte(F.least(rest, rest % 128 + _CONTINUED))
+
+
+def _byte(value: Column) -> Column:
+    return F.substring(F.lit(_EVERY_BYTE), value.cast("int") + 1, 1)

@@ -6,6 +6,7 @@ schema, and one cursor walks its fields, so frames of every schema are read in a
 
 import json
 from functools import reduce
+from itertools import batched
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 
 from knockwatch.functions import avro
 from knockwatch.functions.columns import once
-from knockwatch.schemas import RECORD_FIELDS, RECORD_TYPES
+from knockwatch.schemas import RECORD_TYPES
 
 RECORD_SCHEMA_ID = 1
 _MAGIC = b"\x00"
 _HEADER_BYTES = 5
+_FIELDS_PER_METHOD = 2
 _SCHEMA_JSON = "type string, fields array<struct<name: string, type: string>>"
 
 
@@ -38,7 +40,7 @@ def record_registry(spark: SparkSession) -> DataFrame:
 
 
 def writer_layouts(registry: DataFrame) -> DataFrame:
-    """Per ``schema_id``: its ``field_names`` and ``field_types``, and whether it is ``usable``.
+    """Per ``schema_id``: its ``field_types``, the index of each record field, and whether it is ``usable``.
 
     A schema is usable if it is a flat record of strings and ints that has the four record fields.
     """
@@ -51,14 +53,16 @@ def writer_layouts(registry: DataFrame) -> DataFrame:
         schema["fields"]["name"].alias("field_names"),
         types.alias("field_types"),
     )
+    indexes = {name: F.array_position("field_names", name).cast("int") - 1 for name in RECORD_TYPES}
     checks = [
         F.col("is_record"),
         F.forall("field_types", lambda kind: kind.isin("string", "int")),
         F.size(F.array_distinct("field_names")) == F.size("field_names"),
-        *[F.get("field_types", _field_index(name)) == kind for name, kind in RECORD_TYPES.items()],
+        *[F.get("field_types", indexes[name]) == kind for name, kind in RECORD_TYPES.items()],
     ]
     usable = F.coalesce(reduce(and_, checks), F.lit(False))
-    return layouts.select("schema_id", "field_names", "field_types", usable.alias("usable"))
+    places = [index.alias(f"index_of_{name}") for name, index in indexes.items()]
+    return layouts.select("schema_id", "field_types", *places, usable.alias("usable"))
 
 
 def decode_frames(frames: DataFrame, registry: DataFrame) -> DataFrame:
@@ -72,53 +76,42 @@ def decode_frames(frames: DataFrame, registry: DataFrame) -> DataFrame:
     longest = layouts.where("usable").agg(F.max(F.size("field_types"))).first()[0] or 1
     frame = F.col("frame")
     has_header = (F.octet_length(frame) >= _HEADER_BYTES) & F.startswith(frame, F.lit(_MAGIC))
-    rows = frames.withColumn("schema_id", F.when(has_header, avro.peek(frame, F.lit(1))))
-    indexes = {f"index_of_{name}": _field_index(name) for name in RECORD_FIELDS}
-    rows = rows.join(layouts.withColumns(indexes), "schema_id", "left")
-    rows = rows.withColumn("cursor", F.when(F.col("usable"), _HEADER_BYTES + 1))
-    rows = _read_fields(rows, longest)
-
+    schema_id = F.conv(F.hex(F.substring(frame, 1, _HEADER_BYTES)), 16, 10).cast("long")
+    rows = frames.withColumn("schema_id", F.when(has_header, schema_id)).join(layouts, "schema_id", "left")
     status = (
         F.when(frame.isNull(), "no_value")
         .when(F.col("schema_id").isNull(), "bad_header")
         .when(F.col("usable").isNull(), "unknown_schema")
         .when(~F.col("usable"), "unusable_schema")
-        .when(F.col("cursor").isNull(), "bad_body")
+        .when(F.col("values").isNull(), "bad_body")
         .otherwise("ok")
     )
-    values = [F.when(F.col("status") == "ok", _pick_field(name, longest)).alias(name) for name in RECORD_FIELDS]
-    checked = rows.withColumn("status", once(status)).withColumn("record", once(F.struct(*values)))
-    return checked.select(*frames.columns, "status", "schema_id", "record.*")
-
-
-def _field_index(name: str) -> Column:
-    return F.array_position("field_names", name).cast("int") - 1
+    fields = [F.get("values", f"index_of_{name}").cast(kind).alias(name) for name, kind in RECORD_TYPES.items()]
+    return _with_values(rows, longest).select(*frames.columns, status.alias("status"), "schema_id", *fields)
 
 
-def _read_fields(rows: DataFrame, count: int) -> DataFrame:
-    """Read fields into ``int_<i>`` and ``string_<i>``. ``cursor`` turns null at the first bad field."""
-    frame, cursor, peeked, width, number, text = map(F.col, ("frame", "cursor", "peeked", "width", "number", "text"))
-    is_text, start = F.col("kind") == "string", cursor + width
-    fits = number.between(0, F.octet_length(frame) - start + 1)
+def _with_values(rows: DataFrame, most_fields: int) -> DataFrame:
+    """Add ``values``: each of the writer's fields as text, or null if any of them is unreadable."""
+    frame, cursor, kind, peeked, width, number = map(F.col, ("frame", "cursor", "kind", "peeked", "width", "number"))
+    body = cursor + width
+    size = F.when(kind == "string", number).otherwise(0)
+    text = F.try_validate_utf8(F.substring(frame, body, F.col("size")).cast("string"))
     steps = {
-        "peeked": F.when(F.col("kind").isNotNull(), avro.peek(frame, cursor)),
+        "peeked": avro.peek(frame, F.when(kind.isNotNull(), cursor)),
         "width": avro.int_width(peeked),
-        "number": avro.int_value(peeked, width).try_cast("int"),
-        "text": F.when(is_text & fits, F.try_validate_utf8(F.substring(frame, start, number).cast("string"))),
+        "number": avro.int_value(peeked, width),
+        "size": F.when(size.between(0, F.octet_length(frame) - body + 1), size),
     }
-    after = (
-        F.when(F.col("kind").isNull(), cursor)
-        .when(text.isNotNull(), start + number)
-        .when(~is_text & number.isNotNull(), start)
-    )
-    for index in range(count):
-        rows = rows.withColumn("kind", F.get("field_types", index))
-        for name, step in steps.items():
-            rows = rows.withColumn(name, step)
-        rows = rows.withColumns({"cursor": after, f"int_{index}": number, f"string_{index}": text})
-    return rows
-
-
-def _pick_field(name: str, count: int) -> Column:
-    place = F.col(f"index_of_{name}")
-    return F.coalesce(*[F.when(place == index, F.col(f"{RECORD_TYPES[name]}_{index}")) for index in range(count)])
+    value, following = F.when(kind == "string", text).otherwise(number.cast("string")), body + F.col("size")
+
+    rows = rows.withColumns({"cursor": F.when(F.col("usable"), _HEADER_BYTES + 1), "values": F.array()})
+    for indexes in batched(range(most_fields), _FIELDS_PER_METHOD):
+        for index in indexes:
+            rows = rows.withColumn("kind", F.get("field_types", index))
+            for name, step in steps.items():
+                rows = rows.withColumn(name, step)
+            rows = rows.withColumns({f"value_{index}": value, "cursor": following})
+        # This higher-order function also ends Spark's generated method before it is too long to be compiled.
+        readable = F.filter(F.array(*[f"value_{index}" for index in indexes]), lambda found: found.isNotNull())
+        rows = rows.withColumn("values", F.concat("values", readable))
+    return rows.withColumn("values", once(F.when(F.size("values") == F.size("field_types"), F.col("values"))))
