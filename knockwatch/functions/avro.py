@@ -36,20 +36,21 @@ def encode_string(text: Column) -> Column:
 
 
 def peek(data: Column, position: Column) -> Column:
-    """The five bytes from the 1-based ``position`` on, as one big-endian number that is never null.
+    """The varint at the 1-based ``position``, as the leading bytes of a five-byte big-endian number.
 
     Missing bytes read as continued, so a varint that was cut short does not end.
     """
     ahead = F.rpad(F.substring(data, position, _MAX_INT_BYTES), _MAX_INT_BYTES, F.lit(_UNENDING))
-    return F.coalesce(F.conv(F.hex(ahead), 16, 10).cast("long"), F.lit(int.from_bytes(_UNENDING, "big")))
+    first = F.substring(data, position, 1)
+    # A byte below 128 is a whole varint and also an ASCII character, which is much cheaper to convert.
+    alone = F.shiftleft(F.ascii(first.cast("string")).cast("long"), _bits_behind(0))
+    return F.when(first.between(b"\x00", b"\x7f"), alone).otherwise(F.conv(F.hex(ahead), 16, 10).cast("long"))
 
 
 def int_width(peeked: Column) -> Column:
-    """How many of the peeked bytes the varint takes; zero if it does not end within them."""
-    width = F
-    for index in range(_MAX_INT_BYTES):
-        width = width.when(peeked.bitwiseAND(_CONTINUED << _bits_behind(index)) == 0, index + 1)
-    return width.otherwise(0)
+    """How many of the peeked bytes the varint takes; null if it does not end within them."""
+    ends = [peeked.bitwiseAND(_CONTINUED << _bits_behind(index)) == 0 for index in range(_MAX_INT_BYTES)]
+    return F.coalesce(*[F.when(end, width) for width, end in enumerate(ends, start=1)])
 
 
 def int_value(peeked: Column, width: Column) -> Column:
@@ -60,7 +61,7 @@ def int_value(peeked: Column, width: Column) -> Column:
     ]
     unused_bits = F.call_function("shiftleft", F.lit(-1).cast("long"), width * 7)
     magnitude = F.shiftright(reduce(add, groups).bitwiseAND(F.bitwise_not(unused_bits)), 1)
-    return F.when(width > 0, magnitude.bitwiseXOR(-groups[0].bitwiseAND(1)).try_cast("int"))
+    return magnitude.bitwiseXOR(-groups[0].bitwiseAND(1)).try_cast("int")
 
 
 def _bits_behind(index: int) -> int:

@@ -75,43 +75,62 @@ def decode_frames(frames: DataFrame, registry: DataFrame) -> DataFrame:
     layouts = writer_layouts(registry)
     longest = layouts.where("usable").agg(F.max(F.size("field_types"))).first()[0] or 1
     frame = F.col("frame")
-    has_header = (F.octet_length(frame) >= _HEADER_BYTES) & F.startswith(frame, F.lit(_MAGIC))
-    schema_id = F.conv(F.hex(F.substring(frame, 1, _HEADER_BYTES)), 16, 10).cast("long")
+    has_header = (F.octet_length(frame) >= _HEADER_BYTES) & (F.substring(frame, 1, 1) == _MAGIC)
+    schema_id = F.conv(F.hex(F.substring(frame, 2, _HEADER_BYTES - 1)), 16, 10).cast("long")
     rows = frames.withColumn("schema_id", F.when(has_header, schema_id)).join(layouts, "schema_id", "left")
+    rows = _walk_fields(rows, longest)
+
     status = (
         F.when(frame.isNull(), "no_value")
         .when(F.col("schema_id").isNull(), "bad_header")
         .when(F.col("usable").isNull(), "unknown_schema")
         .when(~F.col("usable"), "unusable_schema")
-        .when(F.col("values").isNull(), "bad_body")
+        .when(F.col("cursor").isNull(), "bad_body")
         .otherwise("ok")
     )
-    fields = [F.get("values", f"index_of_{name}").cast(kind).alias(name) for name, kind in RECORD_TYPES.items()]
-    return _with_values(rows, longest).select(*frames.columns, status.alias("status"), "schema_id", *fields)
+    fields = [F.when(F.col("cursor").isNotNull(), _field(name, longest)).alias(name) for name in RECORD_TYPES]
+    decoded = once(F.struct(status.alias("status"), "schema_id", *fields))
+    return rows.withColumn("decoded", decoded).select(*frames.columns, "decoded.*")
+
 
+def _walk_fields(rows: DataFrame, most_fields: int) -> DataFrame:
+    """Step over the writer's fields, noting each one's varint as ``number_<i>`` and its end as ``body_<i>``.
 
-def _with_values(rows: DataFrame, most_fields: int) -> DataFrame:
-    """Add ``values``: each of the writer's fields as text, or null if any of them is unreadable."""
+    ``cursor`` turns null at the first field that is incomplete or invalid.
+    """
     frame, cursor, kind, peeked, width, number = map(F.col, ("frame", "cursor", "kind", "peeked", "width", "number"))
     body = cursor + width
-    size = F.when(kind == "string", number).otherwise(0)
-    text = F.try_validate_utf8(F.substring(frame, body, F.col("size")).cast("string"))
+    is_text = number.between(0, F.octet_length(frame) - body + 1) & F.is_valid_utf8(_text(body, number))
     steps = {
-        "peeked": avro.peek(frame, F.when(kind.isNotNull(), cursor)),
+        "peeked": F.when(kind.isNotNull(), avro.peek(frame, cursor)),
         "width": avro.int_width(peeked),
         "number": avro.int_value(peeked, width),
-        "size": F.when(size.between(0, F.octet_length(frame) - body + 1), size),
     }
-    value, following = F.when(kind == "string", text).otherwise(number.cast("string")), body + F.col("size")
+    following = (
+        F.when(kind.isNull(), cursor)
+        .when(kind == "int", F.when(number.isNotNull(), body))
+        .when(is_text, body + number)
+    )
 
-    rows = rows.withColumns({"cursor": F.when(F.col("usable"), _HEADER_BYTES + 1), "values": F.array()})
+    rows = rows.withColumn("cursor", F.when(F.col("usable"), _HEADER_BYTES + 1))
     for indexes in batched(range(most_fields), _FIELDS_PER_METHOD):
         for index in indexes:
             rows = rows.withColumn("kind", F.get("field_types", index))
             for name, step in steps.items():
                 rows = rows.withColumn(name, step)
-            rows = rows.withColumns({f"value_{index}": value, "cursor": following})
-        # This higher-order function also ends Spark's generated method before it is too long to be compiled.
-        readable = F.filter(F.array(*[f"value_{index}" for index in indexes]), lambda found: found.isNotNull())
-        rows = rows.withColumn("values", F.concat("values", readable))
-    return rows.withColumn("values", once(F.when(F.size("values") == F.size("field_types"), F.col("values"))))
+            rows = rows.withColumns({f"number_{index}": number, f"body_{index}": body, "cursor": following})
+        # A higher-order function ends Spark's generated method before it is too long for the JVM to compile.
+        rows = rows.withColumn("cursor", F.coalesce(cursor, F.transform(F.array(cursor), lambda same: same)[0]))
+    return rows
+
+
+def _field(name: str, most_fields: int) -> Column:
+    number, body = (
+        F.get(F.array(*[f"{part}_{index}" for index in range(most_fields)]), f"index_of_{name}")
+        for part in ("number", "body")
+    )
+    return number if RECORD_TYPES[name] == "int" else _text(body, number)
+
+
+def _text(start: Column, length: Column) -> Column:
+    return F.substring("frame", start, length).cast("string")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from knockwatch.functions.columns import top_by
 from knockwatch.functions.instants import floor_to
-from knockwatch.session import materialize_counted
+from knockwatch.session import materialize_counted, shuffle_partitions
 
 TILE_ROWS = 1_000
 
@@ -50,7 +50,7 @@ def tiled_self_join(
     right = right.select(*on, F.col("row").alias("b"), "b_is_common")
     if crowded_keys:
         # Tiles are small to shuffle but large to join, so their partitions must not be coalesced by size.
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(rows.sparkSession)
         left, right = left.repartition(partitions, *on), right.repartition(partitions, *on)
 
     a, b = F.col("a"), F.col("b")

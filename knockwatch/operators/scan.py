@@ -12,9 +12,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from knockwatch.session import shuffle_partitions
+
 ROWS_PER_BLOCK = 500_000
-MIN_BLOCKS = 16
 MAX_BLOCKS = 2**17
+_DRAWS_PER_BLOCK = 8
 
 
 class Fold(NamedTuple):
@@ -69,13 +71,14 @@ def with_preceding(
 def with_arrival_block(rows: DataFrame) -> DataFrame:
     """Add ``arrival_block``, which rises with ``seq`` and cuts the rows into stretches of modest size.
 
-    Positions have gaps of any length, so the cuts are drawn from the positions themselves, about
-    ``MAX_BLOCKS`` at most. They only lay out the work and have no effect on any result.
+    Positions have gaps of any length, so the cuts are drawn from the positions themselves, as for a
+    range partitioning. Their number is bounded, and they only lay out the work: no result depends on them.
     """
     count = rows.count()
-    blocks = min(max(count // ROWS_PER_BLOCK, MIN_BLOCKS), MAX_BLOCKS)
-    drawn = rows.select(F.col("seq").cast("double")).sample(blocks / max(count, blocks), seed=0)
-    cuts = sorted({0.0, *(row[0] for row in drawn.collect())})
+    blocks = min(max(count // ROWS_PER_BLOCK, 2 * shuffle_partitions(rows.sparkSession)), MAX_BLOCKS)
+    draws = blocks * _DRAWS_PER_BLOCK
+    drawn = rows.select(F.col("seq").cast("double")).sample(draws / max(count, draws), seed=0).collect()
+    cuts = sorted({0.0, *sorted(row[0] for row in drawn)[::_DRAWS_PER_BLOCK]})
     cutter = Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol="seq", outputCol="cut")
     return cutter.transform(rows).select(*rows.columns, F.col("cut").cast("int").alias("arrival_block"))
 
