@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from knockwatch.functions.columns import or_zero, sum_if, top_by
 from knockwatch.functions.instants import HOUR_MS, floor_to, utc_date
-from knockwatch.operators import scan
 from knockwatch.operators.events import with_address
 from knockwatch.operators.runs import merge_runs
 from knockwatch.operators.windows import (
@@ -98,26 +97,27 @@ def slow_guessing(
 def machine_pace(events: DataFrame, min_gaps: int = 10, steady_share: Fraction = Fraction(4, 5)) -> DataFrame:
     """The days on which most gaps between an address's failures lay within a tenth of their median.
 
-    The median comes from a histogram. A day's gaps add up to less than a day, so there are fewer
-    than 13,200 different ones however busy the address is.
+    Gaps are found hour by hour, and only each hour's histogram of them is brought together. An hour's
+    gaps add up to less than an hour, so it has fewer than 2,700 different ones however busy it is.
     """
-    key = ["ipadress", "event_date"]
-    beats = with_address(events).select("ipadress", "event_ms").distinct().withColumn("event_date", utc_date("event_ms"))
-    followed = scan.with_preceding(
-        beats, key, floor_to("event_ms", HOUR_MS), ["event_ms"], previous=scan.greatest(F.col("event_ms"))
-    )
+    beats = with_address(events).select("event_ms", "ipadress").distinct().withColumn("hour", floor_to("event_ms", HOUR_MS))
     gap, median = F.col("gap"), F.col("median_gap_ms")
-    gaps = followed.withColumn("gap", F.col("event_ms") - F.col("previous")).where(gap.isNotNull())
-    whole_day = Window.partitionBy(*key)
-    histogram = gaps.groupBy(*key, "gap").count().withColumns(
-        {"gap_count": F.sum("count").over(whole_day), "at_most": F.sum("count").over(whole_day.orderBy("gap"))}
+    previous = F.lag("event_ms").over(Window.partitionBy("hour", "ipadress").orderBy("event_ms"))
+    hourly = beats.withColumn("gap", F.col("event_ms") - previous).groupBy("hour", "ipadress", gap).agg(
+        F.count("*").alias("count"), F.max("event_ms").alias("last_ms")
     )
+    # The row without a gap is an hour's first beat, which follows the last beat of the hours before.
+    day = Window.partitionBy("ipadress", "event_date")
+    across_hours = F.col("last_ms") - F.lag("last_ms").over(day.orderBy("last_ms"))
+    gaps = hourly.withColumn("event_date", utc_date("hour")).withColumn("gap", F.coalesce(gap, across_hours))
+    counted = gaps.where(gap.isNotNull()).withColumn("gap_count", F.sum("count").over(day))
+    ranked = counted.where(F.col("gap_count") >= min_gaps).withColumn("at_most", F.sum("count").over(day.orderBy(gap)))
     upper_half = F.when(F.col("at_most") * 2 >= F.col("gap_count"), gap)
-    days = histogram.withColumn("median_gap_ms", F.min(upper_half).over(whole_day)).groupBy(*key, "gap_count", median).agg(
-        sum_if(F.abs(gap - median) * 10 <= median, "count").alias("steady_gaps")
-    )
+    days = ranked.withColumn("median_gap_ms", F.min(upper_half).over(day)).groupBy(
+        "ipadress", "event_date", "gap_count", median
+    ).agg(sum_if(F.abs(gap - median) * 10 <= median, "count").alias("steady_gaps"))
     steady = F.col("steady_gaps") * steady_share.denominator >= F.col("gap_count") * steady_share.numerator
-    return days.where((F.col("gap_count") >= min_gaps) & steady)
+    return days.where(steady)
 
 
 def daily_spikes(events: DataFrame, min_events: int = 10, factor: int = 3, days_back: int = 7) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from knockwatch.functions.columns import or_zero, sum_if, top_by
 from knockwatch.functions.identities import folded_name
 from knockwatch.functions.instants import HOUR_MS, floor_to
-from knockwatch.operators.clock import with_clock_holder, with_stream_time
+from knockwatch.operators.clock import with_stream_time
 from knockwatch.operators.events import check_records, to_events
-from knockwatch.operators.scan import with_arrival_block
+from knockwatch.operators.joins import attach
+from knockwatch.operators.scan import Arrivals
 from knockwatch.operators.windows import WINDOW_KEY, Tumbling
 from knockwatch.schemas import RECORD_FIELDS
+from knockwatch.session import materialize
 
 CANDIDATE_GRACES_MS = (0, 5, 500, 5_000, 60_000, 3_600_000)
 CLOCK_TOLERANCE_MS = 1_000
@@ -20,7 +22,7 @@ CLOCK_TOLERANCE_MS = 1_000
 
 def late_arrivals(logins: DataFrame, windows: Tumbling = Tumbling()) -> DataFrame:
     """The events that the live job drops, with the clock that they met and how overdue they were."""
-    clocked = windows.assign(with_stream_time(to_events(with_arrival_block(logins))))
+    clocked = windows.assign(with_stream_time(to_events(logins), Arrivals(logins)))
     overdue = F.col("stream_time_ms") - windows.closing_time()
     return clocked.where(overdue >= 0).select(
         "seq", "shard", "username", "loginattempt", "event_ms", "window_start_ms", "stream_time_ms",
@@ -35,7 +37,7 @@ def grace_sweep(
 
     The clock does not depend on the grace, so one pass serves all candidates.
     """
-    clocked = windows.assign(with_stream_time(to_events(with_arrival_block(logins))))
+    clocked = windows.assign(with_stream_time(to_events(logins), Arrivals(logins)))
     behind = F.col("stream_time_ms") - windows.end()
     # Events that no candidate loses collapse into one group per shard before the shuffle.
     at_risk = F.when(behind >= min(graces_ms), F.struct(*WINDOW_KEY))
@@ -59,22 +61,29 @@ def grace_sweep(
 
 
 def fast_clocks(logins: DataFrame, tolerance_ms: int = CLOCK_TOLERANCE_MS, windows: Tumbling = Tumbling()) -> DataFrame:
-    """Events dated more than ``tolerance_ms`` after their receipt, and the drops that each one caused."""
-    events = to_events(with_arrival_block(logins))
-    late = windows.assign(with_clock_holder(events)).where(F.col("stream_time_ms") >= windows.closing_time())
-    damage = late.groupBy(F.col("holder_seq").alias("seq")).agg(
+    """Events dated more than ``tolerance_ms`` after their receipt, and the drops that each one caused.
+
+    A drop is charged to the event that brought the shard's clock to the time that the late event met.
+    """
+    clocked = windows.assign(with_stream_time(to_events(logins), Arrivals(logins)))
+    clock, time = F.col("stream_time_ms"), F.col("event_ms")
+    is_late, is_fast = clock >= windows.closing_time(), F.col("lead_ms") > tolerance_ms
+    notable = clocked.withColumn("lead_ms", time - F.unix_millis("received_at")).where(is_late | is_fast)
+    notable = materialize(notable.drop("received_at", "record_key", "loginattempt", "timestamp"))
+    damage = notable.where(is_late).groupBy("shard", clock.alias("advanced_to")).agg(
         F.count("*").alias("late_count"), F.count_distinct("username").alias("affected_users")
     )
-    lead = F.col("event_ms") - F.unix_millis("received_at")
-    return events.where(lead > tolerance_ms).join(damage, "seq", "left").select(
-        "seq", "shard", "username", "ipadress", lead.alias("lead_ms"), or_zero("late_count"), or_zero("affected_users")
+    fast = notable.where(is_fast).withColumn("advanced_to", F.when(clock.isNull() | (time > clock), time))
+    return attach(fast, damage, ["shard", "advanced_to"], "left").select(
+        "seq", "shard", "username", "ipadress", "lead_ms", or_zero("late_count"), or_zero("affected_users")
     )
 
 
 def feed_health(logins: DataFrame, windows: Tumbling = Tumbling()) -> DataFrame:
     """Per shard and hour of receipt: volume, unusable rows, disorder, drops and the clock at its end."""
     usable_time = F.when(F.col("status") == "ok", F.col("event_ms"))
-    rows = windows.assign(with_stream_time(check_records(with_arrival_block(logins)).withColumn("event_ms", usable_time)))
+    timed = check_records(logins).withColumn("event_ms", usable_time)
+    rows = windows.assign(with_stream_time(timed, Arrivals(logins)))
     clock = F.col("stream_time_ms")
     hours = rows.groupBy("shard", floor_to(F.unix_millis("received_at"), HOUR_MS).alias("hour_start_ms")).agg(
         F.count("*").alias("row_count"),
@@ -97,6 +106,15 @@ def inflated_windows(events: DataFrame, windows: Tumbling = Tumbling()) -> DataF
     return totals.where(F.col("extra_copies") > 0)
 
 
+def split_windows(kept: DataFrame) -> DataFrame:
+    """The windows whose events came through several shards, each of which publishes only its own part."""
+    parts = kept.groupBy(*WINDOW_KEY, "shard").agg(F.sum("loginattempt").alias("part"))
+    windows = parts.groupBy("username", "window_start_ms").agg(
+        F.count("*").alias("shard_count"), F.sum("part").alias("whole_total"), F.max("part").alias("largest_part")
+    )
+    return windows.where(F.col("shard_count") > 1)
+
+
 def spelling_variants(events: DataFrame) -> DataFrame:
     """Accounts whose failures are split over usernames that differ only in case or surrounding blanks."""
     spellings = events.groupBy("username").agg(F.count("*").alias("events"), F.sum("loginattempt").alias("attempts"))

@@ -4,18 +4,22 @@ Nobody is ever paired with everyone else on a shared address: a gateway with a m
 stays a million edges. Every step is a join with one row per key, followed by an aggregation.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knockwatch.functions.columns import or_zero
 from knockwatch.functions.instants import floor_to
-from knockwatch.operators.components import with_component
+from knockwatch.operators.components import connected_components, with_component
 from knockwatch.operators.events import with_address
 from knockwatch.operators.joins import attach
 from knockwatch.operators.runs import label_runs
 from knockwatch.operators.windows import SESSION_GAP_MS, span_columns
 from knockwatch.session import materialize, materialize_counted, run_together
 
+_TRIPS_PER_PLAN = 5
+
 
 def account_groups(events: DataFrame) -> DataFrame:
     """Group the usernames that any chain of shared addresses connects.
@@ -29,7 +33,8 @@ def account_groups(events: DataFrame) -> DataFrame:
     anchors = materialize(uses.groupBy("ipadress").agg(F.min("a").alias("b")))
 
     anchored = anchors.groupBy(F.col("b").alias("a")).agg(F.count("*").alias("addresses"))
-    members = materialize(with_component(users.join(anchored, "a", "left"), "a", attach(uses, anchors, ["ipadress"])))
+    labels = connected_components(attach(uses, anchors, ["ipadress"]))
+    members = materialize(with_component(users.join(anchored, "a", "left"), "a", labels))
     groups = members.groupBy("component").agg(
         F.min("username").alias("group_name"),
         F.count("*").alias("group_users"),
@@ -45,35 +50,34 @@ def campaigns(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     functions. A burst that involves nobody else needs no edge at all, so the graph is small.
     """
     cell_ms = gap_ms + 1
-    cell = floor_to("event_ms", cell_ms).alias("cell")
-    bursts = materialize(
-        events.groupBy(cell, "username", F.nullif("ipadress", F.lit("")).alias("ipadress")).agg(
-            F.min("seq").alias("seq"), F.sum("loginattempt").alias("attempts"), *span_columns()
-        )
-    )
+    bursts = events.groupBy(floor_to("event_ms", cell_ms).alias("cell"), "username", "ipadress")
+    bursts = materialize(bursts.agg(F.min("seq").alias("seq"), *span_columns(), F.sum("loginattempt").alias("attempts")))
     bounds = [F.min("seq").alias("seq"), F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")]
+    sums = [F.sum("event_count").alias("event_count"), F.sum("attempts").alias("attempts")]
+
+    def runs_of(rows: DataFrame, key: str, aggregates: list[Column]) -> DataFrame:
+        return materialize(label_runs(rows.groupBy("cell", key).agg(*aggregates), [key], cell_ms, gap_ms, "seq"))
 
-    def runs_of(key: str) -> DataFrame:
-        cells = bursts.where(F.col(key).isNotNull()).groupBy("cell", key).agg(*bounds)
-        return materialize(label_runs(cells, [key], cell_ms, gap_ms, "seq").drop("first_ms", "last_ms"))
-
-    def with_run(rows: DataFrame, runs: DataFrame, key: str, name: str) -> DataFrame:
-        return attach(rows, runs.select("cell", key, F.col("run").alias(name)), ["cell", key])
-
-    user_runs, address_runs = run_together(events.sparkSession, lambda: runs_of("username"), lambda: runs_of("ipadress"))
-    placed = with_run(bursts, user_runs, "username", "a")
-    edges = with_run(placed, address_runs, "ipadress", "b").select("a", "b")
-    for runs in (user_runs, address_runs):
-        edges = edges.union(runs.where("bridges").select("seq", "run"))
-
-    summary = with_component(placed, "a", edges).groupBy("component").agg(
-        *bounds,
-        F.sum("event_count").alias("event_count"),
-        F.sum("attempts").alias("attempts"),
-        F.count_distinct("username").alias("user_count"),
-        F.count_distinct("ipadress").alias("address_count"),
+    user_runs, address_runs = run_together(
+        events.sparkSession,
+        lambda: runs_of(bursts, "username", bounds + sums),
+        lambda: runs_of(with_address(bursts), "ipadress", bounds),
+    )
+    edges = attach(bursts, user_runs.select("cell", "username", F.col("run").alias("a")), ["cell", "username"])
+    edges = attach(edges, address_runs.select("cell", "ipadress", F.col("run").alias("b")), ["cell", "ipadress"])
+    bridges = [runs.where("bridges").select("seq", "run") for runs in (user_runs, address_runs)]
+    labels = materialize(connected_components(reduce(DataFrame.union, bridges, edges.select("a", "b"))))
+
+    summary = with_component(user_runs, "run", labels).groupBy("component").agg(
+        *bounds, *sums, F.count_distinct("username").alias("user_count")
+    )
+    sources = with_component(address_runs, "run", labels).groupBy("component").agg(
+        F.count_distinct("ipadress").alias("address_count")
+    )
+    return summary.join(sources, "component", "left").select(
+        F.col("seq").alias("campaign_seq"), "first_ms", "last_ms", "event_count", "attempts", "user_count",
+        or_zero("address_count"),
     )
-    return summary.drop("component").withColumnRenamed("seq", "campaign_seq")
 
 
 def hostile_distances(events: DataFrame, labels: DataFrame) -> DataFrame:
@@ -121,9 +125,10 @@ def account_risk(events: DataFrame, labels: DataFrame, steps: int = 10, damping:
     # An odd number of steps starts from the addresses' bases, an even number from their first update.
     unscored = edges.groupBy("ipadress").agg(degree, F.lit(0.0).alias("score"))
     users = inflow(with_base(unscored, 1.0 if steps % 2 else 1 - damping), "ipadress", "username")
-    for _ in range((steps - 1) // 2):
-        addresses = with_base(inflow(materialize(users), "username", "ipadress"), 1 - damping)
-        users = inflow(addresses, "ipadress", "username")
+    for trip in range(1, (steps + 1) // 2):
+        # Within one plan, Spark shuffles the edges only once per direction.
+        users = users if trip % _TRIPS_PER_PLAN else materialize(users)
+        users = inflow(with_base(inflow(users, "username", "ipadress"), 1 - damping), "ipadress", "username")
     return users.select("username", F.col("degree").alias("address_count"), F.col("score").alias("risk"))
 
 

@@ -44,9 +44,8 @@ def _candidates(targets: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose first common username leaves enough of both sets to reach ``similarity``."""
     popularity = targets.groupBy("username").agg(F.floor(F.log2(F.count("*")) * 4).alias("popularity"))
     rarity = F.col("popularity") * _SLICES_PER_RARITY + F.pmod(F.xxhash64("username"), F.lit(_SLICES_PER_RARITY))
-    ranked = scan.with_preceding(
-        attach(targets, popularity, ["username"]), ["ipadress"], rarity, ["username"], rank=scan.total(F.lit(1))
-    )
+    weighed, is_large = attach(targets, popularity, ["username"]), F.col("size") > _SLICES_PER_RARITY
+    ranked = scan.with_preceding(weighed, ["ipadress"], rarity, ["username"], is_large, rank=scan.total(F.lit(1)))
     rest = F.col("size") - F.col("rank")
     fronts = ranked.where(rest >= similarity * F.col("size")).select("username", "size", "ipadress", rest.alias("rest"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knockwatch import schemas
-from knockwatch.functions.rendering import compact_json
+from knockwatch.functions.rendering import store_json
 from knockwatch.operators.json_records import parse_records
 from knockwatch.operators.windows import WINDOW_KEY, last_arrival
 from knockwatch.session import run_together
@@ -19,7 +19,7 @@ def change_history(changes: DataFrame) -> DataFrame:
     return parsed.select("change_seq", status.alias("status"), *schemas.RECORD_FIELDS)
 
 
-def surviving_entries(changes: DataFrame) -> DataFrame:
+def surviving_entries(changes: DataFrame, wide: bool = False) -> DataFrame:
     """The totals that a change log ends with.
 
     An entry's last readable change decides: a payload is its whole new value and null deletes it.
@@ -30,32 +30,35 @@ def surviving_entries(changes: DataFrame) -> DataFrame:
         F.unix_millis("window_start").alias("window_start_ms"),
         "payload",
     )
-    readable = parse_records(entries, "payload").where(F.col("status").isin("ok", "no_value"))
+    readable = parse_records(entries, "payload", wide).where(F.col("status").isin("ok", "no_value"))
     last = readable.withColumn("username", F.col("entry")).groupBy(*WINDOW_KEY).agg(
         F.max("seq").alias("seq"), *map(last_arrival, ("loginattempt", "ipadress", "timestamp"))
     )
     return last.where(F.col("loginattempt").isNotNull())
 
 
-def restore_totals(changes: DataFrame, location: str, rejects: str) -> Table:
-    """Replace the table of totals at ``location`` by the end state of ``changes``, all or nothing."""
+def restore_totals(changes: DataFrame, location: str, rejects: str, wide: bool = False) -> Table:
+    """Replace a table of totals by the end state of a change log, all or nothing.
+
+    Malformed payloads go to ``rejects``. So do totals beyond 32 bits, unless the log is ``wide``.
+    """
     spark = changes.sparkSession
     table = totals_table(spark, location)
     written = changes.where(F.col("payload").isNotNull()).withColumnRenamed("username", "entry")
-    checked = parse_records(written, "payload").withColumn("username", F.col("entry"))
+    checked = parse_records(written, "payload", wide).withColumn("username", F.col("entry"))
     run_together(
         spark,
-        lambda: table.replace(surviving_entries(changes)),
+        lambda: table.replace(surviving_entries(changes, wide)),
         lambda: quarantine(checked, rejects, schemas.STORE_CHANGES),
     )
     return table
 
 
 def as_changes(totals: DataFrame) -> DataFrame:
-    """A compacted change log of ``totals``, from which another site can restore them."""
+    """Turn totals into a change log from which another site can restore them."""
     return totals.select(
         F.col("seq").alias("change_seq"),
         "username",
         F.timestamp_millis("window_start_ms").alias("window_start"),
-        compact_json(*schemas.RECORD_FIELDS).cast("binary").alias("payload"),
+        store_json().cast("binary").alias("payload"),
     )

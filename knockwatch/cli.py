@@ -1,6 +1,7 @@
 """The command line: ``python -m knockwatch --help``."""
 
 import argparse
+import dataclasses
 import inspect
 from collections.abc import Callable, Sequence
 
@@ -73,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_streams(jobs) -> None:
     def stream(name: str, run: Callable, options: Callable = lambda spark, a: (), **numbers: int):
         def action(spark: SparkSession, a: Arguments) -> None:
-            job = StreamJob(a.source, a.output, a.state, a.quarantine, a.strict, a.interval, a.files_per_batch)
+            job = StreamJob(**{field.name: getattr(a, field.name) for field in dataclasses.fields(StreamJob)})
             run(spark, job, *options(spark, a)).awaitTermination()
 
         parser = _command(jobs, name, _summary(run), action, "source", "output", "state", **numbers)
@@ -81,6 +82,7 @@ def _add_streams(jobs) -> None:
         parser.add_argument("--strict", action="store_true", help="stop at an unusable row")
         parser.add_argument("--interval", help="keep running and look for input this often, such as '10 seconds'")
         parser.add_argument("--files-per-batch", type=int, help="most files per micro-batch")
+        parser.add_argument("--compact-after", type=int, help="compact state and upserted tables at this many commits")
         return parser
 
     tumbling = {"window_ms": Tumbling.size_ms, "grace_ms": GRACE_MS}
@@ -133,7 +135,10 @@ def _add_streams(jobs) -> None:
     stream("shared-addresses", alerts.pair_shared_addresses, lambda spark, a: [a.within_ms], within_ms=PAIR_SPAN_MS)
     stream("archive", ingest.archive_log)
     stream("drop-resends", ingest.drop_resends)
-    stream("consume", ingest.consume_results, lambda spark, a: [Tumbling(a.window_ms)], window_ms=Tumbling.size_ms)
+    consume = stream(
+        "consume", ingest.consume_results, lambda spark, a: [Tumbling(a.window_ms), a.wide], window_ms=Tumbling.size_ms
+    )
+    consume.add_argument("--wide", action="store_true", help="accept totals beyond 32 bits")
 
 
 def _add_store_jobs(jobs) -> None:
@@ -154,7 +159,7 @@ def _add_store_jobs(jobs) -> None:
         totals.apply_corrections(with_lateness(_events(spark, a), _windows(a)), a.totals, a.label)
 
     def restore(spark: SparkSession, a: Arguments) -> None:
-        changelog.restore_totals(_read(spark, a.changes, schemas.STORE_CHANGES), a.totals, a.rejects)
+        changelog.restore_totals(_read(spark, a.changes, schemas.STORE_CHANGES), a.totals, a.rejects, a.wide)
 
     def dump(spark: SparkSession, a: Arguments) -> None:
         changelog.as_changes(_stored(spark, a).read()).write.parquet(a.output)
@@ -178,7 +183,8 @@ def _add_store_jobs(jobs) -> None:
         from_logins("correct", totals.apply_corrections, correct),
     ):
         parser.add_argument("--label", required=True, help="names this change; repeating a label does nothing")
-    _command(jobs, "restore", _summary(changelog.restore_totals), restore, "changes", "totals", "rejects")
+    restoring = _command(jobs, "restore", _summary(changelog.restore_totals), restore, "changes", "totals", "rejects")
+    restoring.add_argument("--wide", action="store_true", help="accept totals beyond 32 bits, as 'dump' may write")
     _command(jobs, "dump", _summary(changelog.as_changes), dump, "totals", "output")
     _command(jobs, "export", _summary(codecs.export_json), export, "totals", "output")
     expiry = _command(jobs, "expire", _summary(totals.expire), expire, "totals", retention_ms=totals.RETENTION_MS)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from knockwatch.schemas import RECORD_FIELDS, RECORD_TYPES
 
 RESULT_FIELDS = ("username", "failattemptCount", "ipAddress")
+_HTML_CHARACTERS = "<>&='"
 
 
 def result_columns() -> list[Column]:
@@ -18,6 +19,14 @@ def compact_json(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields))
 
 
+def store_json() -> Column:
+    """The record as a store's change log holds it: compact, with characters that HTML gives a meaning escaped."""
+    text = compact_json(*RECORD_FIELDS)
+    for character in _HTML_CHARACTERS:
+        text = F.replace(text, F.lit(character), F.lit(f"\\u{ord(character):04x}"))
+    return text
+
+
 def spaced_record_json() -> Column:
     """The record as it is published: JSON with one space after each colon and comma."""
     parts = []

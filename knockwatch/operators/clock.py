@@ -82,14 +82,6 @@ def final_totals(events: DataFrame, windows: Tumbling = Tumbling()) -> DataFrame
     return tumbling_totals(kept, windows, per=["shard", "closed_by_seq", "wait_ms"])
 
 
-def with_stream_time(rows: DataFrame) -> DataFrame:
+def with_stream_time(rows: DataFrame, arrivals: scan.Arrivals) -> DataFrame:
     """Add ``stream_time_ms``: the shard's clock just before the row arrived, null before its first event."""
-    return scan.with_earlier_arrivals(rows, ["shard"], stream_time_ms=scan.greatest(F.col("event_ms")))
-
-
-def with_clock_holder(events: DataFrame) -> DataFrame:
-    """Add ``stream_time_ms`` and ``holder_seq``, the first event that brought the clock to that time."""
-    claim = F.struct("event_ms", F.bitwise_not("seq").alias("earliness"))
-    scanned = scan.with_earlier_arrivals(events, ["shard"], holder=scan.greatest(claim))
-    found = {"stream_time_ms": F.col("holder.event_ms"), "holder_seq": F.bitwise_not("holder.earliness")}
-    return scanned.withColumns(found).drop("holder")
+    return arrivals.with_earlier(rows, ["shard"], stream_time_ms=scan.greatest(F.col("event_ms")))

@@ -1,11 +1,12 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction, in the manner of Borůvka's algorithm.
 
-In each pass every node picks the neighbour, or itself, with the least hash as its leader, and the
-nodes of one leader become one node. The graph shrinks by a constant factor in expectation, so the
-number of passes is logarithmic even for long chains, and no neighbourhood is ever collected.
+In each pass every node picks the neighbour with the least hash, follows that neighbour's own pick if
+it is better still, and merges with all nodes that end at the same leader. A star collapses in one
+pass and a chain shrinks to about a third, so the number of passes is logarithmic and their cost
+falls geometrically. No neighbourhood is ever collected.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knockwatch.operators.joins import attach
@@ -35,9 +36,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Add the ``component`` of the id in column ``node``; a node without edges is its own component."""
-    labelled = attach(rows, connected_components(edges).withColumnRenamed("node", node), [node], "left")
+def with_component(rows: DataFrame, node: str, labels: DataFrame) -> DataFrame:
+    """Add the ``component`` of the id in column ``node``; a node without a label is its own component."""
+    labelled = attach(rows, labels.withColumnRenamed("node", node), [node], "left")
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
@@ -46,9 +47,11 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
+    def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    winner = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("leader"))
-    return offers.groupBy("node").agg(F.min_by("leader", priority("leader")).alias("leader"))
+    both_ways = edges.union(edges.select("b", "a")).toDF("node", "pick")
+    picks = both_ways.groupBy("node").agg(F.min_by("pick", rank("pick")).alias("pick"))
+    followed = attach(picks, picks.toDF("pick", "onward"), ["pick"])
+    leader = F.when(rank("onward") < rank("pick"), F.col("onward")).otherwise(F.col("pick"))
+    return followed.select("node", leader.alias("leader"))

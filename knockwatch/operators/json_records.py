@@ -13,25 +13,27 @@ from pyspark.sql import functions as F
 from knockwatch.functions.columns import once
 from knockwatch.schemas import RECORD_TYPES
 
-_VARIANT_TYPES = {"string": "STRING", "int": "BIGINT"}
+_VARIANT_TYPES = {"string": "STRING", "int": "BIGINT", "bigint": "BIGINT"}
 _BACKSLASH_OR_SURROGATE_PAIR = r"\\\\|\\u[dD][89abAB]..\\u[dD][c-fC-F].."
 _SURROGATE = r"\\u[dD][89a-fA-F]"
 
 
-def parse_records(rows: DataFrame, source: str) -> DataFrame:
+def parse_records(rows: DataFrame, source: str, wide: bool = False) -> DataFrame:
     """Add ``status`` and the four record fields, parsed from the text or binary column ``source``.
 
     ``status`` is ``ok``, ``no_value`` (null), ``not_unicode``, ``not_json`` (also for a repeated
     field name or trailing text) or ``not_a_record`` (a field is missing, null or of another type).
     The record fields are null unless it is ``ok``. Field order and further fields do not matter.
+    ``loginattempt`` must fit 32 bits, or 64 if ``wide``, as the totals that this library writes do.
     """
+    types = RECORD_TYPES | {"loginattempt": "bigint"} if wide else RECORD_TYPES
     text = F.col(source).cast("string")
     # The parser stops after the first complete value. Putting the text's own digest behind it, which
     # the text cannot contain, shows whether the value really ended where the text does.
     sealed = F.concat(F.lit("["), text, F.lit(',"'), F.col("seal"), F.lit('"]'))
     parsed = rows.withColumn("seal", F.md5(source)).withColumn("parsed", F.try_parse_json(sealed))
     fields = {name: F.col(f"parsed_{name}") for name in RECORD_TYPES}
-    parsed = parsed.withColumns({f"parsed_{name}": _typed_field(name, kind) for name, kind in RECORD_TYPES.items()})
+    parsed = parsed.withColumns({f"parsed_{name}": _typed_field(name, kind) for name, kind in types.items()})
 
     status = (
         F.when(text.isNull(), "no_value")

@@ -4,7 +4,7 @@ A lookup selects the windows whose start lies in its range, both ends inclusive,
 window's whole total. Ranges become equi-joins on time buckets, never nested loops.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knockwatch.functions.columns import or_zero
@@ -15,6 +15,7 @@ from knockwatch.operators.joins import attach
 from knockwatch.operators.windows import WINDOW_KEY, Tumbling, total_columns
 from knockwatch.session import materialize
 
+PAGE_ROWS = 100
 _ERA_MS = 1024 * DAY_MS
 
 
@@ -42,7 +43,7 @@ def user_answers(totals: DataFrame, requests: DataFrame) -> DataFrame:
 
 def all_user_answers(totals: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer the all-users lookups among the checked ``requests``: a row per request, username and window."""
-    return _as_answers(_in_range(totals, _valid(requests, "all").drop("username"), [], Tumbling.size_ms))
+    return _as_answers(_in_range(totals, _valid(requests, "all"), [], Tumbling.size_ms))
 
 
 def json_responses(totals: DataFrame, requests: DataFrame) -> DataFrame:
@@ -50,14 +51,26 @@ def json_responses(totals: DataFrame, requests: DataFrame) -> DataFrame:
 
     The only list that is collected is the response itself: one user's windows in one range.
     """
-    item = F.struct("window_start_ms", compact_json(*RESULT_FIELDS).alias("text"))
-    items = F.array_join(F.sort_array(F.collect_list(item))["text"], ",")
-    found = user_answers(totals, requests).groupBy("request_id").agg(items.alias("items"))
-    body = F.when(F.col("status") == "ok", F.concat_ws("", F.lit("["), "items", F.lit("]")))
+    found = user_answers(totals, requests).groupBy("request_id").agg(_json_array("window_start_ms").alias("found"))
+    body = F.when(F.col("status") == "ok", F.coalesce("found", F.lit("[]")))
     asked = requests.where(F.col("endpoint") == "user")
     return asked.join(found, "request_id", "left").select("request_id", body.alias("body"))
 
 
+def json_pages(totals: DataFrame, requests: DataFrame, page_rows: int = PAGE_ROWS) -> DataFrame:
+    """The answer to each all-users lookup as JSON arrays of about ``page_rows`` results, in name order.
+
+    One array for everyone could be of any size. Instead each window's usernames are dealt over
+    ``page_count`` pages by their digest; a page that gets none has no row.
+    """
+    window = ["request_id", "window_start_ms"]
+    answers = materialize(all_user_answers(totals, requests))
+    sizes = answers.groupBy(*window).agg(F.ceil(F.count("*") / page_rows).alias("page_count"))
+    page = F.conv(F.substring(F.md5("username"), 1, 12), 16, 10).cast("long") % F.col("page_count")
+    pages = attach(answers, sizes, window).groupBy(*window, page.alias("page"), "page_count")
+    return pages.agg(_json_array("username").alias("body"))
+
+
 def answers_when_asked(kept: DataFrame, requests: DataFrame) -> DataFrame:
     """What each one-user lookup showed at ``asked_at``, beside the window's ``final_total``.
 
@@ -67,9 +80,9 @@ def answers_when_asked(kept: DataFrame, requests: DataFrame) -> DataFrame:
     kept = kept.withColumn("received_ms", F.unix_millis("received_at"))
     receipt = [F.min("received_ms").alias("begun_ms"), F.max("received_ms").alias("complete_ms")]
     totals = materialize(kept.groupBy(*WINDOW_KEY).agg(*total_columns(), *receipt).drop("timestamp", "seq"))
-    asked = _valid(requests, "user").withColumn("asked_ms", F.unix_millis("asked_at"))
     visible = materialize(
-        _in_range(totals, asked, ["username"], HOUR_MS)
+        _in_range(totals, _valid(requests, "user"), ["username"], HOUR_MS)
+        .withColumn("asked_ms", F.unix_millis("asked_at"))
         .where("asked_ms >= begun_ms")
         .select("request_id", *WINDOW_KEY, "asked_ms", "complete_ms", "loginattempt", "ipadress")
     ).withColumn("final_total", F.col("loginattempt"))
@@ -96,9 +109,10 @@ def exact_range_totals(events: DataFrame, requests: DataFrame) -> DataFrame:
     scope = F.when(F.col("endpoint") == "all", everyone).otherwise(user).alias("scope")
     probes = materialize(valid.where("from_ms <= to_ms").select("request_id", scope, F.inline(ends)))
 
-    point = ["scope", "event_ms"]
-    scoped = events.select(F.explode(F.array(everyone, user)).alias("scope"), "event_ms", "loginattempt")
-    scoped = attach(scoped, probes.select("scope").distinct(), ["scope"], "left_semi")
+    point = ["event_ms", "scope"]
+    asked_about = valid.where(F.col("endpoint") == "user").select("username").distinct()
+    own = attach(events, asked_about, ["username"], "left_semi").select(user.alias("scope"), "event_ms", "loginattempt")
+    scoped = own.union(events.select(everyone, "event_ms", "loginattempt"))
     points = scoped.unionByName(probes.select(*point), allowMissingColumns=True).groupBy(*point).agg(
         F.count("loginattempt").alias("events"), F.coalesce(F.sum("loginattempt"), F.lit(0)).alias("weight")
     )
@@ -121,6 +135,11 @@ def _as_answers(matches: DataFrame) -> DataFrame:
     return matches.select("request_id", "username", "window_start_ms", *result_columns())
 
 
+def _json_array(order: str) -> Column:
+    items = F.sort_array(F.collect_list(F.struct(order, compact_json(*RESULT_FIELDS).alias("text"))))
+    return F.concat(F.lit("["), F.array_join(items["text"], ","), F.lit("]"))
+
+
 def _in_range(totals: DataFrame, requests: DataFrame, keys: list[str], bucket_ms: int) -> DataFrame:
     """Join each request to the totals with equal ``keys`` that start in its range.
 
@@ -136,7 +155,8 @@ def _in_range(totals: DataFrame, requests: DataFrame, keys: list[str], bucket_ms
     buckets = F.sequence(floor_to(F.greatest(low, day), bucket_ms), F.least(high, day + DAY_MS - 1), F.lit(bucket_ms))
     spread = daily.where(day.between(floor_to(low, DAY_MS), high)).withColumn("bucket", F.explode(buckets))
     bucketed = totals.withColumn("bucket", floor_to("window_start_ms", bucket_ms))
-    return attach(bucketed, spread, ["bucket", *keys]).where(F.col("window_start_ms").between(low, high))
+    wanted = materialize(spread.select("request_id", "asked_at", low, high, "bucket", *keys))
+    return attach(bucketed, wanted, ["bucket", *keys]).where(F.col("window_start_ms").between(low, high))
 
 
 def _totals_at(kept: DataFrame, moments: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ busy account would overwhelm. Here each key is cut into blocks along its order.
 within blocks, and across blocks only on one pre-aggregated row per block.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -17,6 +18,7 @@ from knockwatch.session import shuffle_partitions
 ROWS_PER_BLOCK = 500_000
 MAX_BLOCKS = 2**17
 _DRAWS_PER_BLOCK = 8
+_MAX_BUSY_USERS = 10_000
 
 
 class Fold(NamedTuple):
@@ -44,19 +46,28 @@ def least(value: Column) -> Fold:
 
 
 def with_preceding(
-    rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[Column | str], **folds: Fold
+    rows: DataFrame,
+    keys: Sequence[str],
+    block: Column,
+    order: Sequence[Column | str],
+    crowded: Column | None = None,
+    **folds: Fold,
 ) -> DataFrame:
     """Add one column per fold: its value over the rows of the same key that come before this one.
 
     A key's rows are ordered by ``block``, then by ``order``. Keys and blocks must not be null.
-    ``rows`` is read twice.
+    If ``crowded`` tells which keys are large, only those are cut up, and the others take a single
+    shuffle. ``rows`` is read twice.
     """
+    crowded = F.lit(True) if crowded is None else crowded
     group = [*keys, "scan_block"]
-    blocked = rows.withColumn("scan_block", block)
+    blocked = rows.withColumn("scan_block", F.when(crowded, block).otherwise(0))
     earlier_blocks = Window.partitionBy(*keys).orderBy("scan_block").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(*group).orderBy(block, *order).rowsBetween(Window.unboundedPreceding, -1)
 
-    per_block = blocked.groupBy(*group).agg(*[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()])
+    per_block = blocked.where(crowded).groupBy(*group).agg(
+        *[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()]
+    )
     carried = per_block.select(
         *group,
         *[fold.aggregate(F.col(name)).over(earlier_blocks).alias(f"carried_{name}") for name, fold in folds.items()],
@@ -65,30 +76,33 @@ def with_preceding(
         fold.combine(F.col(f"carried_{name}"), fold.aggregate(fold.value).over(earlier_rows)).alias(name)
         for name, fold in folds.items()
     ]
-    return blocked.join(carried, group).select(*rows.columns, *results)
+    return blocked.join(carried, group, "left").select(*rows.columns, *results)
 
 
-def with_arrival_block(rows: DataFrame) -> DataFrame:
-    """Add ``arrival_block``, which rises with ``seq`` and cuts the rows into stretches of modest size.
+class Arrivals:
+    """A way to cut a log into blocks of modest size, and the usernames that need cutting.
 
-    Positions have gaps of any length, so the cuts are drawn from the positions themselves, as for a
-    range partitioning. Their number is bounded, and they only lay out the work: no result depends on them.
+    Positions have gaps of any length, so both are read off a draw of bounded size, as Spark does for
+    a range partitioning. They only lay out the work: no result depends on them.
     """
-    count = rows.count()
-    blocks = min(max(count // ROWS_PER_BLOCK, 2 * shuffle_partitions(rows.sparkSession)), MAX_BLOCKS)
-    draws = blocks * _DRAWS_PER_BLOCK
-    drawn = rows.select(F.col("seq").cast("double")).sample(draws / max(count, draws), seed=0).collect()
-    cuts = sorted({0.0, *sorted(row[0] for row in drawn)[::_DRAWS_PER_BLOCK]})
-    cutter = Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol="seq", outputCol="cut")
-    return cutter.transform(rows).select(*rows.columns, F.col("cut").cast("int").alias("arrival_block"))
-
 
-def with_earlier_arrivals(rows: DataFrame, keys: Sequence[str], **folds: Fold) -> DataFrame:
-    """:func:`with_preceding` in arrival order.
-
-    Rows that already have an ``arrival_block`` keep it. Adding it straight after the scan of a log
-    is cheapest, because only ``seq`` is read for it.
-    """
-    if "arrival_block" not in rows.columns:
-        rows = with_arrival_block(rows)
-    return with_preceding(rows, keys, F.col("arrival_block"), ["seq"], **folds)
+    def __init__(self, log: DataFrame) -> None:
+        count = log.count()
+        blocks = min(max(count // ROWS_PER_BLOCK, 2 * shuffle_partitions(log.sparkSession)), MAX_BLOCKS)
+        draws = blocks * _DRAWS_PER_BLOCK
+        marks = log.select(F.col("seq").cast("double"), F.xxhash64("username").alias("user"))
+        drawn = marks.sample(draws / max(count, draws), seed=0).collect()
+        self._cuts = sorted({0.0, *sorted(row.seq for row in drawn)[::_DRAWS_PER_BLOCK]})
+        busiest = Counter(row.user for row in drawn).most_common(_MAX_BUSY_USERS)
+        self._busy_users = [user for user, times in busiest if times >= _DRAWS_PER_BLOCK // 2]
+
+    def with_block(self, rows: DataFrame) -> DataFrame:
+        """Add ``arrival_block``, which rises with ``seq``."""
+        cutter = Bucketizer(splits=[float("-inf"), *self._cuts, float("inf")], inputCol="seq", outputCol="cut")
+        return cutter.transform(rows).withColumn("arrival_block", F.col("cut").cast("int")).drop("cut")
+
+    def with_earlier(self, rows: DataFrame, keys: Sequence[str], **folds: Fold) -> DataFrame:
+        """:func:`with_preceding` in arrival order, for ``rows`` that come from this log."""
+        crowded = F.xxhash64("username").isin(self._busy_users) if "username" in keys else None
+        scanned = with_preceding(self.with_block(rows), keys, F.col("arrival_block"), ["seq"], crowded, **folds)
+        return scanned.drop("arrival_block")

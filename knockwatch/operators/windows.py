@@ -147,12 +147,12 @@ def sliding_totals(events: DataFrame, span_ms: int = SLIDING_SPAN_MS) -> DataFra
     return attach(events, trailing.select(*key, "event_count", "trailing_total"), key)
 
 
-def with_running_total(kept: DataFrame, opening: DataFrame) -> DataFrame:
+def with_running_total(kept: DataFrame, arrivals: scan.Arrivals, opening: DataFrame) -> DataFrame:
     """Give each event the total of its username and window once it has been added, as ``running_total``.
 
     ``opening`` holds the totals that windows had before any of these events.
     """
-    running = scan.with_earlier_arrivals(kept, WINDOW_KEY, earlier=scan.total(F.col("loginattempt")))
+    running = arrivals.with_earlier(kept, WINDOW_KEY, earlier=scan.total(F.col("loginattempt")))
     running = attach(running, opening.select(*WINDOW_KEY, F.col("loginattempt").alias("opening")), WINDOW_KEY, "left")
     so_far = F.coalesce("opening", F.lit(0)) + F.col("earlier") + F.col("loginattempt")
     return running.select(*kept.columns, so_far.alias("running_total"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from knockwatch.analytics import feed_quality
+from knockwatch.operators.clock import drop_late
 from knockwatch.plans.sql_terms import with_events
 from knockwatch.sources.inputs import read_events, read_input
 
@@ -72,6 +73,18 @@ SELECT username, window_start_ms, count(*) FILTER (extra) AS extra_copies, sum(l
 FROM copies GROUP BY ALL HAVING extra_copies > 0"""
 
 
+def shard_split_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows that were published in parts because their user's events were routed to several shards."""
+    return feed_quality.split_windows(drop_late(read_events(spark, data_dir)))
+
+
+SHARD_SPLIT_WINDOWS_SQL = f"""{with_events()},
+weighed AS (SELECT *, sum(loginattempt) OVER (PARTITION BY username, window_start_ms, shard) AS part FROM kept)
+SELECT username, window_start_ms, count(DISTINCT shard) AS shard_count, sum(loginattempt)::BIGINT AS whole_total,
+    max(part)::BIGINT AS largest_part
+FROM weighed GROUP BY ALL HAVING shard_count > 1"""
+
+
 def username_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts whose failures are split over several spellings of the username."""
     return feed_quality.spelling_variants(read_events(spark, data_dir))

@@ -6,6 +6,7 @@ from knockwatch import schemas
 from knockwatch.batch.totals import rebuild_live_totals
 from knockwatch.operators import lookups
 from knockwatch.operators.clock import drop_late, live_totals
+from knockwatch.operators.events import rejected
 from knockwatch.plans.sql_terms import RESULT, instant, with_events
 from knockwatch.session import materialize, run_folder, run_together
 from knockwatch.sources.inputs import read_events, read_input
@@ -43,8 +44,7 @@ FROM requests JOIN live_totals t ON window_start_ms BETWEEN from_ms AND to_ms WH
 
 def lookup_json_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render the answer to each one-user lookup as a JSON array."""
-    totals = materialize(live_totals(read_events(spark, data_dir)).drop("timestamp", "seq", "event_count"))
-    return lookups.json_responses(totals, _requests(spark, data_dir))
+    return lookups.json_responses(_live_totals(spark, data_dir), _requests(spark, data_dir))
 
 
 LOOKUP_JSON_RESPONSES_SQL = f"""{_WITH_REQUESTS}
@@ -56,6 +56,33 @@ FROM requests LEFT JOIN (
 ) USING (request_id) WHERE endpoint = 'user'"""
 
 
+def lookup_all_json_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render the answer to each all-users lookup as pages of JSON."""
+    return lookups.json_pages(_live_totals(spark, data_dir), _requests(spark, data_dir))
+
+
+LOOKUP_ALL_JSON_PAGES_SQL = f"""
+SELECT request_id, window_start_ms, ('0x' || md5(username)[1:12])::BIGINT % page_count AS page, page_count,
+    to_json(list(struct_pack(username, "failattemptCount", "ipAddress") ORDER BY username))::VARCHAR AS body
+FROM (
+    SELECT *, (count(*) OVER (PARTITION BY request_id, window_start_ms) + 99) // 100 AS page_count
+    FROM ({LOOKUP_ALL_RANGE_SQL})
+) GROUP BY ALL"""
+
+
+def refused_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookups that cannot be answered, and why."""
+    return rejected(_requests(spark, data_dir)).select("request_id", "endpoint", "reason")
+
+
+REFUSED_LOOKUP_REQUESTS_SQL = f"""{_WITH_REQUESTS}
+SELECT request_id, endpoint,
+    CASE WHEN endpoint NOT IN ('user', 'all') THEN 'unknown_endpoint'
+        WHEN endpoint = 'user' AND username IS NULL THEN 'missing_username'
+        WHEN from_ms IS NULL THEN 'bad_from' ELSE 'bad_to' END AS reason
+FROM requests WHERE NOT valid"""
+
+
 def lookup_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each one-user lookup showed at the moment it was asked, while windows were still filling."""
     return lookups.answers_when_asked(drop_late(read_events(spark, data_dir)), _requests(spark, data_dir))
@@ -88,6 +115,10 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.check_requests(read_input(spark, data_dir, "lookup_requests"))
 
 
+def _live_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(live_totals(read_events(spark, data_dir)).drop("timestamp", "seq", "event_count"))
+
+
 def _stored_totals_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Store the live totals, and beside them the requests that have to be refused."""
     folder, requests = run_folder(spark, "lookups"), _requests(spark, data_dir)

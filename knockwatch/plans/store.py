@@ -3,22 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knockwatch.batch.changelog import restore_totals
+from knockwatch.batch.changelog import as_changes, restore_totals
 from knockwatch.batch.totals import apply_corrections, backfill, expire, merge_backlog, rebuild_live_totals, stream_time
-from knockwatch.operators.clock import with_lateness
+from knockwatch.operators.clock import live_totals, with_lateness
 from knockwatch.operators.windows import Tumbling, tumbling_totals
-from knockwatch.plans.sql_terms import parsed, with_events
+from knockwatch.plans.sql_terms import TOTAL, parsed, with_events
 from knockwatch.session import run_folder, run_together
 from knockwatch.sources.inputs import read_events, read_input
 from knockwatch.sources.store import totals_table
 
-_RESTORED_SQL = f"""
-SELECT entry AS username, window_start_ms, change_seq, loginattempt::BIGINT AS loginattempt, ipadress, "timestamp"
-FROM {parsed("store_changes", "try(decode(payload))",
-             "change_seq, username AS entry, epoch_us(window_start) // 1000 AS window_start_ms, payload")}
-WHERE ok OR payload IS NULL
-QUALIFY change_seq = max(change_seq) OVER (PARTITION BY entry, window_start_ms) AND ok"""
-
 
 def backfill_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the complete 10-second totals per user, late events included."""
@@ -40,7 +33,27 @@ def restore_window_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select("username", "window_start_ms", position, "loginattempt", "ipadress", "timestamp")
 
 
-RESTORE_WINDOW_STORE_SQL = _RESTORED_SQL
+RESTORE_WINDOW_STORE_SQL = f"""
+SELECT entry AS username, window_start_ms, change_seq, loginattempt::BIGINT AS loginattempt, ipadress, "timestamp"
+FROM {parsed("store_changes", "try(decode(payload))",
+             "change_seq, username AS entry, epoch_us(window_start) // 1000 AS window_start_ms, payload")}
+WHERE ok OR payload IS NULL
+QUALIFY change_seq = max(change_seq) OVER (PARTITION BY entry, window_start_ms) AND ok"""
+
+
+def dump_window_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live totals as a compacted JSON change log, from which another site can restore them."""
+    changes = as_changes(live_totals(read_events(spark, data_dir)))
+    return changes.select("change_seq", "username", F.unix_millis("window_start").alias("window_start_ms"), "payload")
+
+
+DUMP_WINDOW_STORE_SQL = rf"""{with_events()}
+SELECT change_seq, username, window_start_ms,
+    encode(list_reduce(
+        ['<', '>', '&', '=', chr(39)], lambda text, c: replace(text, c, printf('\u%04x', ascii(c))),
+        to_json(struct_pack(username, ipadress, loginattempt, "timestamp"))::VARCHAR
+    )) AS payload
+FROM (SELECT max(seq) AS change_seq, username, window_start_ms, {TOTAL} FROM kept GROUP BY ALL)"""
 
 
 def merge_events_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +68,7 @@ MERGE_EVENTS_INTO_STORE_SQL = f"""{with_events()}
 SELECT username, window_start_ms, coalesce(old.loginattempt, 0) + coalesce(new.loginattempt, 0) AS loginattempt,
     coalesce(new.ipadress, old.ipadress) AS ipadress, coalesce(new."timestamp", old."timestamp") AS "timestamp",
     CASE WHEN old.loginattempt IS NULL THEN 'inserted' WHEN new.loginattempt IS NULL THEN 'kept' ELSE 'updated' END AS outcome
-FROM ({_RESTORED_SQL}) old FULL JOIN totals new USING (username, window_start_ms)"""
+FROM ({RESTORE_WINDOW_STORE_SQL}) old FULL JOIN totals new USING (username, window_start_ms)"""
 
 
 def late_event_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

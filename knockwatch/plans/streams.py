@@ -9,7 +9,6 @@ from knockwatch.schemas import RECORD_FIELDS
 from knockwatch.session import run_folder
 from knockwatch.sources.inputs import input_path, read_input
 from knockwatch.sources.store import totals_table
-from knockwatch.sources.tables import Table
 from knockwatch.streaming import alerts, ingest, watermarked, windowing
 from knockwatch.streaming.drill import restart_drill
 from knockwatch.streaming.job import StreamJob
@@ -21,7 +20,7 @@ def failed_login_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the input log and publish each user's 10-second total as a text record when its window closes."""
     job = _job(spark, data_dir, "login_frames", quarantined=True)
     windowing.publish_closed_windows(spark, job, registry=read_input(spark, data_dir, "login_schemas"))
-    return Table(spark, job.output, windowing.PUBLISHED_WINDOWS).read()
+    return job.output_table(spark, windowing.PUBLISHED_WINDOWS).read()
 
 
 def live_window_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +68,7 @@ def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change stream of the window table: the new total after every accepted event."""
     job = _job(spark, data_dir)
     windowing.log_running_totals(spark, job)
-    return Table(spark, job.output, windowing.TOTAL_UPDATES).read()
+    return job.output_table(spark, windowing.TOTAL_UPDATES).read()
 
 
 RUNNING_TOTALS_SQL = f"""{with_events()}
@@ -117,7 +116,7 @@ def account_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per account, with its lifetime failures and last address."""
     job = _job(spark, data_dir)
     watermarked.maintain_account_status(spark, job)
-    return Table(spark, job.output, watermarked.ACCOUNT_STATUS).read()
+    return job.output_table(spark, watermarked.ACCOUNT_STATUS).read()
 
 
 ACCOUNT_STATUS_STREAM_SQL = f"""{with_events()}
@@ -130,7 +129,7 @@ def threshold_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per user and window, as soon as its running total reaches 5."""
     job = _job(spark, data_dir)
     alerts.alert_on_window_total(spark, job)
-    return Table(spark, job.output, alerts.THRESHOLD_ALERTS).read()
+    return job.output_table(spark, alerts.THRESHOLD_ALERTS).read()
 
 
 THRESHOLD_ALERT_STREAM_SQL = f"""
@@ -142,7 +141,7 @@ def sliding_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failure that finds its user at 5 or more attempts within the last 5 seconds."""
     job = _job(spark, data_dir)
     alerts.alert_on_trailing_total(spark, job)
-    return Table(spark, job.output, alerts.SLIDING_ALERTS).read()
+    return job.output_table(spark, alerts.SLIDING_ALERTS).read()
 
 
 SLIDING_ALERT_STREAM_SQL = f"""{with_events()},
@@ -159,7 +158,7 @@ def spray_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that tried 5 or more different accounts within a minute."""
     job = _job(spark, data_dir)
     alerts.alert_on_spraying(spark, job)
-    return Table(spark, job.output, alerts.SPRAY_ALERTS).read()
+    return job.output_table(spark, alerts.SPRAY_ALERTS).read()
 
 
 SPRAY_ALERT_STREAM_SQL = f"""{with_events()}
@@ -172,7 +171,7 @@ def shared_address_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures against different accounts that come from one address at most 5 seconds apart."""
     job = _job(spark, data_dir)
     alerts.pair_shared_addresses(spark, job)
-    return Table(spark, job.output, alerts.SHARED_ADDRESS_PAIRS).read()
+    return job.output_table(spark, alerts.SHARED_ADDRESS_PAIRS).read()
 
 
 SHARED_ADDRESS_JOIN_STREAM_SQL = f"""{with_events()}
@@ -186,7 +185,7 @@ def new_address_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first failure of a known account from each address that is new to it."""
     job = _job(spark, data_dir)
     alerts.notify_new_addresses(spark, job)
-    return Table(spark, job.output, alerts.NEW_ADDRESS_NOTICES).read()
+    return job.output_table(spark, alerts.NEW_ADDRESS_NOTICES).read()
 
 
 NEW_ADDRESS_STREAM_SQL = f"""{with_events()},
@@ -216,7 +215,7 @@ def drop_resends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first copy of every record, so that later totals count each failure once."""
     job = _job(spark, data_dir)
     ingest.drop_resends(spark, job)
-    return Table(spark, job.output, ingest.CLEAN_LOG).read().select("seq", *RECORD_FIELDS)
+    return job.output_table(spark, ingest.CLEAN_LOG).read().select("seq", *RECORD_FIELDS)
 
 
 DROP_RESENDS_STREAM_SQL = f"""{with_events()}
@@ -227,7 +226,7 @@ def ingest_published_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume an output log into one row per user and window, despite redelivery."""
     job = _job(spark, data_dir, "published_results", quarantined=True)
     ingest.consume_results(spark, job)
-    return Table(spark, job.output, ingest.RECEIVED_RESULTS).read()
+    return job.output_table(spark, ingest.RECEIVED_RESULTS).read()
 
 
 INGEST_PUBLISHED_RESULTS_SQL = f"""

@@ -60,11 +60,15 @@ class _Commit(NamedTuple):
 
 
 class Table:
-    """A stored table with one writer at a time and any number of readers."""
+    """A stored table with one writer at a time and any number of readers.
 
-    def __init__(self, spark: SparkSession, location: str, layout: Layout) -> None:
+    With ``compact_after``, the writer compacts the table whenever that many commits have piled up.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, layout: Layout, compact_after: int | None = None) -> None:
         self.spark = spark
         self.layout = layout
+        self._compact_after = compact_after
         self._folder = Folder(spark, location)
         self._schema = StructType.fromDDL(layout.columns)
         self.location = self._folder.location
@@ -78,6 +82,8 @@ class Table:
         commits = self._commits()
         if all(commit.label != label for commit in commits):
             self._write(rows, _Commit(commits[-1].version + 1 if commits else 1, 0, label))
+            if self._compact_after and len(_current(commits)) + 1 >= self._compact_after:
+                self.compact()
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows``, which may be derived from the table, its whole content."""
@@ -145,11 +151,12 @@ class Table:
         # The oldest commit is usually by far the largest, so it is filtered rather than aggregated.
         oldest, changes = self._scan(commits[:1]).drop("commit"), self._scan(commits[1:])
         key += ["day"] if self.layout.time else []
-        values = F.struct(*[name for name in oldest.columns if name not in key])
-        newest = changes.groupBy(*key).agg(F.max_by(values, "commit").alias("newest")).select(*key, "newest.*")
+        unchanged = oldest.join(changes.select(*key), key, "left_anti")
         if len(commits) == 2:
-            newest = changes.drop("commit")
-        return oldest.join(changes.select(*key), key, "left_anti").unionByName(newest)
+            return unchanged.unionByName(changes.drop("commit"))
+        values = F.struct(*[name for name in oldest.columns if name not in key])
+        newest = changes.groupBy(*key).agg(F.max_by(values, "commit").alias("newest"))
+        return unchanged.unionByName(newest.select(*key, "newest.*"))
 
     def _write(self, rows: DataFrame, commit: _Commit) -> None:
         if not re.fullmatch(_LABEL, commit.label):

@@ -18,7 +18,7 @@ from knockwatch.operators.windows import (
     with_trailing_sums,
 )
 from knockwatch.session import materialize, run_together
-from knockwatch.sources.tables import Layout, Table
+from knockwatch.sources.tables import Layout
 from knockwatch.streaming.job import Batch, StreamJob, run_event_batches
 from knockwatch.streaming.memory import recall
 from knockwatch.streaming.windowing import follow_running_totals
@@ -56,7 +56,7 @@ def alert_on_window_total(
     spark: SparkSession, job: StreamJob, threshold: int = ALERT_THRESHOLD, windows: Tumbling = Tumbling()
 ) -> StreamingQuery:
     """Alert once per username and window, at the event that first brings its total to ``threshold``."""
-    alerts = Table(spark, job.output, THRESHOLD_ALERTS)
+    alerts = job.output_table(spark, THRESHOLD_ALERTS)
 
     def emit(updates: DataFrame, label: str) -> None:
         first = F.min(F.struct("seq", "ipadress", "running_total")).alias("first")
@@ -75,16 +75,17 @@ def alert_on_trailing_total(
     Every username has its own clock and no grace: an event older than one before it is dropped.
     The job remembers, per username, one weight for each millisecond of its last span.
     """
-    alerts = Table(spark, job.output, SLIDING_ALERTS)
+    alerts = job.output_table(spark, SLIDING_ALERTS)
     memory = job.state_table(spark, "recent_weights", _RECENT_WEIGHTS)
 
     def handle(batch: Batch) -> None:
         # Remembered weights take part as earlier events without an address.
         remembered = recall(memory, batch.events, ["username"], batch.label).select("username", F.inline("recent"))
         rows = batch.events.select("ipadress", *remembered.columns).unionByName(remembered, allowMissingColumns=True)
-        clocked = scan.with_earlier_arrivals(rows, ["username"], clock=scan.greatest(F.col("event_ms")))
+        arrivals = scan.Arrivals(rows)
+        clocked = arrivals.with_earlier(rows, ["username"], clock=scan.greatest(F.col("event_ms")))
         kept = materialize(clocked.where("clock IS NULL OR event_ms >= clock").drop("clock"))
-        flagged = _with_trailing_total(kept, span_ms).where(F.col("trailing_total") >= threshold)
+        flagged = _with_trailing_total(arrivals.with_block(kept), span_ms).where(F.col("trailing_total") >= threshold)
         run_together(
             spark,
             lambda: alerts.add(flagged.where(F.col("ipadress").isNotNull()), batch.label),
@@ -96,7 +97,7 @@ def alert_on_trailing_total(
 
 def alert_on_spraying(spark: SparkSession, job: StreamJob, min_users: int = SPRAY_USERS) -> StreamingQuery:
     """Keep a table of the addresses that tried ``min_users`` or more usernames within one minute."""
-    alerts = Table(spark, job.output, SPRAY_ALERTS)
+    alerts = job.output_table(spark, SPRAY_ALERTS)
     memory = job.state_table(spark, "tried_users", _TRIED_USERS)
 
     def handle(batch: Batch) -> None:
@@ -121,7 +122,7 @@ def alert_on_spraying(spark: SparkSession, job: StreamJob, min_users: int = SPRA
 
 def notify_new_addresses(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     """Report the first failure of an already known username from an address that is new to it."""
-    notices = Table(spark, job.output, NEW_ADDRESS_NOTICES)
+    notices = job.output_table(spark, NEW_ADDRESS_NOTICES)
     memory = job.state_table(spark, "known_addresses", _KNOWN_ADDRESSES)
     pair = ["username", "ipadress"]
 
@@ -129,10 +130,11 @@ def notify_new_addresses(spark: SparkSession, job: StreamJob) -> StreamingQuery:
         events = with_address(batch.events).select(*pair, "seq", "event_ms")
         # Each known address takes part as an earlier event without a time, at its latest position.
         rows = events.unionByName(recall(memory, events, ["username"], batch.label), allowMissingColumns=True)
-        followed = scan.with_earlier_arrivals(rows, ["username"], previous=scan.greatest(F.struct("seq", "ipadress")))
-        first = F.min_by(F.struct("seq", "event_ms", "arrival_block", "previous"), "seq").alias("first")
+        arrivals = scan.Arrivals(rows)
+        followed = arrivals.with_earlier(rows, ["username"], previous=scan.greatest(F.struct("seq", "ipadress")))
+        first = F.min_by(F.struct("seq", "event_ms", "previous"), "seq").alias("first")
         firsts = materialize(followed.groupBy(*pair).agg(first).select(*pair, "first.*"))
-        counted = scan.with_earlier_arrivals(firsts, ["username"], known_addresses=scan.total(F.lit(1)))
+        counted = arrivals.with_earlier(firsts, ["username"], known_addresses=scan.total(F.lit(1)))
         fresh = counted.where("event_ms IS NOT NULL AND known_addresses > 0")
         run_together(
             spark,
@@ -148,7 +150,7 @@ def pair_shared_addresses(spark: SparkSession, job: StreamJob, within_ms: int =
 
     A pair is written when its second event arrives, however late that is.
     """
-    pairs = Table(spark, job.output, SHARED_ADDRESS_PAIRS)
+    pairs = job.output_table(spark, SHARED_ADDRESS_PAIRS)
     memory = job.state_table(spark, "seen_events", _SEEN_EVENTS)
 
     def handle(batch: Batch) -> None:

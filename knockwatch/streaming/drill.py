@@ -23,7 +23,7 @@ def restart_drill(logins: DataFrame, stop_at: str, folder: str, windows: Tumblin
     spark = logins.sparkSession
     log = Table(spark, f"{folder}/log", Layout(schemas.LOGINS))
     job = StreamJob.under(folder, log.location)
-    output = Table(spark, job.output, PUBLISHED_WINDOWS)
+    output = job.output_table(spark, PUBLISHED_WINDOWS)
 
     last_seq = logins.where(F.unix_millis("received_at") < parse_instant(stop_at)).agg(F.max("seq")).first()[0]
     before_stop = F.lit(False) if last_seq is None else F.col("seq") <= last_seq

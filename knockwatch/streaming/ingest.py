@@ -12,7 +12,7 @@ from knockwatch.operators.json_records import parse_records
 from knockwatch.operators.windows import WINDOW_KEY, Tumbling
 from knockwatch.session import run_together
 from knockwatch.sources.store import quarantine_table
-from knockwatch.sources.tables import Layout, Table
+from knockwatch.sources.tables import Layout
 from knockwatch.sources.text_files import number_lines, read_text_lines
 from knockwatch.streaming.job import Batch, StreamJob, run_batches, run_event_batches
 from knockwatch.streaming.memory import recall
@@ -56,7 +56,7 @@ def load_lines(spark: SparkSession, job: StreamJob, text_files: bool = True) ->
                 require_usable(checked, position="line_id")
             run_together(
                 spark,
-                lambda: Table(spark, job.output, LOADED_FRAMES).add(frames, label),
+                lambda: job.output_table(spark, LOADED_FRAMES).add(frames, label),
                 lambda: job.set_aside(checked, schemas.LOGIN_LINES, label),
             )
         finally:
@@ -69,7 +69,7 @@ def load_lines(spark: SparkSession, job: StreamJob, text_files: bool = True) ->
 
 def load_report(spark: SparkSession, job: StreamJob) -> DataFrame:
     """What became of every line that :func:`load_lines` has read: ``loaded`` with its frame, or ``rejected``."""
-    frames = Table(spark, job.output, LOADED_FRAMES).read()
+    frames = job.output_table(spark, LOADED_FRAMES).read()
     rejects = quarantine_table(spark, job.quarantine, schemas.LOGIN_LINES).read()
     loaded = frames.select(F.col("seq").alias("line_id"), "file_name", F.lit("loaded").alias("status"), "frame")
     return loaded.union(rejects.select("line_id", "file_name", F.lit("rejected"), F.lit(None)))
@@ -77,7 +77,7 @@ def load_report(spark: SparkSession, job: StreamJob) -> DataFrame:
 
 def archive_log(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     """Append every event, however late, to a table laid out by day of receipt."""
-    archive = Table(spark, job.output, EVENT_ARCHIVE)
+    archive = job.output_table(spark, EVENT_ARCHIVE)
 
     def handle(batch: Batch) -> None:
         archive.add(batch.events.withColumn("received_ms", F.unix_millis("received_at")), batch.label)
@@ -88,7 +88,7 @@ def archive_log(spark: SparkSession, job: StreamJob) -> StreamingQuery:
 def archive_report(spark: SparkSession, job: StreamJob) -> DataFrame:
     """Count what :func:`archive_log` has stored and quarantined, per day of receipt and shard."""
     columns = ["seq", "shard", utc_date(F.unix_millis("received_at")).alias("received_date")]
-    archived = Table(spark, job.output, EVENT_ARCHIVE).read().select(*columns, F.lit(True).alias("is_event"))
+    archived = job.output_table(spark, EVENT_ARCHIVE).read().select(*columns, F.lit(True).alias("is_event"))
     quarantined = quarantine_table(spark, job.quarantine, schemas.LOGINS).read().select(*columns, F.lit(False))
     return archived.union(quarantined).groupBy("received_date", "shard").agg(
         F.count_if("is_event").alias("archived"),
@@ -104,7 +104,7 @@ def drop_resends(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     The clean log is also the job's memory. Copies share their event time, so only the days that a
     micro-batch touches are searched, however far apart the copies arrive.
     """
-    clean = Table(spark, job.output, CLEAN_LOG)
+    clean = job.output_table(spark, CLEAN_LOG)
     record = ["event_ms", *schemas.RECORD_FIELDS]
 
     def handle(batch: Batch) -> None:
@@ -115,9 +115,14 @@ def drop_resends(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     return run_event_batches(spark, job, handle)
 
 
-def consume_results(spark: SparkSession, job: StreamJob, windows: Tumbling = Tumbling()) -> StreamingQuery:
-    """Keep the last published result per username and window, and count its distinct ``publications``."""
-    results = Table(spark, job.output, RECEIVED_RESULTS)
+def consume_results(
+    spark: SparkSession, job: StreamJob, windows: Tumbling = Tumbling(), wide: bool = False
+) -> StreamingQuery:
+    """Keep the last published result per username and window, and count its distinct ``publications``.
+
+    A total beyond 32 bits counts as unusable, unless the log is ``wide``.
+    """
+    results = job.output_table(spark, RECEIVED_RESULTS)
     memory = job.state_table(spark, "publications", _PUBLICATIONS)
 
     def handle(batch: Batch) -> None:
@@ -132,5 +137,5 @@ def consume_results(spark: SparkSession, job: StreamJob, windows: Tumbling = Tum
 
     return run_event_batches(
         spark, job, handle, ordered=False, schema=schemas.PUBLISHED_RESULTS,
-        decode=lambda rows: parse_records(rows, "record_value"),
+        decode=lambda rows: parse_records(rows, "record_value", wide),
     )

@@ -32,6 +32,7 @@ class StreamJob:
     ``state`` holds its progress and memory and must be durable and its own. Unusable rows go to
     ``quarantine`` if one is given, or stop the job if it is ``strict``. With an ``interval`` such as
     ``"10 seconds"`` the job keeps running; without one it works off the backlog and returns.
+    ``compact_after`` keeps the number of commits in its state and in an upserted output below a limit.
     """
 
     source: str
@@ -41,6 +42,7 @@ class StreamJob:
     strict: bool = False
     interval: str | None = None
     files_per_batch: int | None = None
+    compact_after: int | None = None
 
     @classmethod
     def under(cls, folder: str, source: str, quarantined: bool = False) -> "StreamJob":
@@ -53,7 +55,11 @@ class StreamJob:
 
     def state_table(self, spark: SparkSession, name: str, layout: Layout) -> Table:
         """One of the tables in the job's state."""
-        return Table(spark, f"{self.state}/{name}", layout)
+        return Table(spark, f"{self.state}/{name}", layout, self.compact_after)
+
+    def output_table(self, spark: SparkSession, layout: Layout) -> Table:
+        """The job's output. A log is never compacted, since a stream that reads it would see its rows again."""
+        return Table(spark, self.output, layout, self.compact_after if layout.key else None)
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start ``writer`` from where the job last stopped."""

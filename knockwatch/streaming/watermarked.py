@@ -24,7 +24,7 @@ from knockwatch.operators.windows import (
     total_columns,
     with_event_time,
 )
-from knockwatch.sources.tables import Layout, Table
+from knockwatch.sources.tables import Layout
 from knockwatch.streaming.job import StreamJob, run_batches
 
 CLOSED_WINDOWS = (
@@ -72,7 +72,7 @@ def publish_sessions(
 
 def maintain_account_status(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     """Keep one current row per account: its lifetime failures, their time span and the last address."""
-    table = Table(spark, job.output, ACCOUNT_STATUS)
+    table = job.output_table(spark, ACCOUNT_STATUS)
     accounts = _events(spark, job).groupBy("username").agg(*span_columns(), *total_columns())
     changed = accounts.select("username", "event_count", "first_ms", "last_ms", *result_columns())
 

@@ -11,7 +11,7 @@ from knockwatch.functions.rendering import spaced_record_json
 from knockwatch.operators.clock import drop_late
 from knockwatch.operators.frames import decode_frames
 from knockwatch.operators.joins import attach
-from knockwatch.operators.scan import with_arrival_block
+from knockwatch.operators.scan import Arrivals
 from knockwatch.operators.windows import WINDOW_KEY, Tumbling, total_columns, tumbling_totals, with_running_total
 from knockwatch.session import run_together
 from knockwatch.sources.logs import append_to_log
@@ -70,7 +70,7 @@ def publish_closed_windows(
 
 def maintain_window_table(spark: SparkSession, job: StreamJob, windows: Tumbling = Tumbling()) -> StreamingQuery:
     """Keep the table of totals at ``job.output`` current, open windows included, for lookups to read."""
-    table = totals_table(spark, job.output)
+    table = job.output_table(spark, WINDOW_TOTALS)
 
     def handle(batch: Batch) -> None:
         _upsert_totals(table, drop_late(batch.events, windows, batch.clocks_before), windows, batch.label)
@@ -80,7 +80,7 @@ def maintain_window_table(spark: SparkSession, job: StreamJob, windows: Tumbling
 
 def log_running_totals(spark: SparkSession, job: StreamJob, windows: Tumbling = Tumbling()) -> StreamingQuery:
     """Append the window's new total to a change log after every event that is not late."""
-    return follow_running_totals(spark, job, windows, Table(spark, job.output, TOTAL_UPDATES).add)
+    return follow_running_totals(spark, job, windows, job.output_table(spark, TOTAL_UPDATES).add)
 
 
 def follow_running_totals(
@@ -90,11 +90,11 @@ def follow_running_totals(
     sums = job.state_table(spark, "sums", _SUMS)
 
     def handle(batch: Batch) -> None:
-        kept = drop_late(with_arrival_block(batch.events), windows, batch.clocks_before)
+        kept = drop_late(batch.events, windows, batch.clocks_before)
         opening = sums.around(kept, before=batch.label)
         run_together(
             spark,
-            lambda: emit(with_running_total(kept, opening), batch.label),
+            lambda: emit(with_running_total(kept, Arrivals(batch.events), opening), batch.label),
             lambda: sums.add(add_to_totals(tumbling_totals(kept, windows), opening), batch.label),
         )
 

@@ -76,12 +76,13 @@ def run_in_segments(run, job, parts, schema=schemas.LOGINS):
 def assert_stored(spark, job, layout, folder, statement):
     expected = run_sql(folder, statement)
     columns = [name for name in expected.column_names if name in layout.names]
-    assert bag(Table(spark, job.output, layout).read(), *columns) == bag(expected.select(columns))
+    assert bag(job.output_table(spark, layout).read(), *columns) == bag(expected.select(columns))
 
 
 @pytest.mark.parametrize("case", ORDERED_JOBS + UNORDERED_JOBS, ids=lambda case: case[0].__name__)
 def test_batching_restarts_and_replays_change_nothing(spark, awkward_dir, job, case):
     run, layout, statement = case
+    job = replace(job, compact_after=2)
     run_in_segments(partial(run, spark), job, segments(awkward_dir, "logins", in_order=case in ORDERED_JOBS))
     assert_stored(spark, job, layout, awkward_dir, statement)
 
@@ -96,7 +97,7 @@ def test_archive_and_quarantine_hold_every_row_unchanged(spark, awkward_dir, job
     job, parts = replace(job, quarantine=f"{tmp_path}/quarantine"), segments(awkward_dir, "logins")
     run_in_segments(partial(ingest.archive_log, spark), job, parts)
     quarantined = quarantine_table(spark, job.quarantine, schemas.LOGINS).read().drop("reason")
-    archived = Table(spark, job.output, ingest.EVENT_ARCHIVE).read()
+    archived = job.output_table(spark, ingest.EVENT_ARCHIVE).read()
     assert bag(archived, *quarantined.columns) + bag(quarantined) == bag(sum(parts, []))
     assert list(Path(job.output).glob("*/day=2021-03-17"))
 
@@ -115,7 +116,7 @@ def test_main_job_in_batches_with_a_grace_longer_than_its_windows(spark, awkward
     registry, parts = read_input(spark, awkward_dir, "login_schemas"), segments(awkward_dir, "login_frames")
     run = partial(windowing.publish_closed_windows, spark, windows=Tumbling(7_000, 15_500), registry=registry)
     run_in_segments(run, job, parts, schemas.LOGIN_FRAMES)
-    assert bag(Table(spark, job.output, windowing.PUBLISHED_WINDOWS).read()) == bag(by_hand.published(events, 7_000, 15_500))
+    assert bag(job.output_table(spark, windowing.PUBLISHED_WINDOWS).read()) == bag(by_hand.published(events, 7_000, 15_500))
     used = {event["seq"] for event in events}
     quarantined = quarantine_table(spark, job.quarantine, schemas.LOGIN_FRAMES).read()
     assert bag(quarantined.drop("reason")) == bag([row for row in sum(parts, []) if row[0] not in used])
@@ -123,7 +124,7 @@ def test_main_job_in_batches_with_a_grace_longer_than_its_windows(spark, awkward
 
 
 def published(spark, job):
-    records = Table(spark, job.output, windowing.PUBLISHED_WINDOWS).read().collect()
+    records = job.output_table(spark, windowing.PUBLISHED_WINDOWS).read().collect()
     return sorted((row.key, json.loads(row.value)["loginattempt"], json.loads(row.value)["ipadress"]) for row in records)
 
 
@@ -132,7 +133,7 @@ def test_one_users_event_closes_everybodys_windows(spark, job):
     append(job, log_of(*jean, *thomas, ("jean", "", 15_500)))
     windowing.publish_closed_windows(spark, job)
     assert published(spark, job) == [("jean", 3, "192.13.12.15"), ("thomas", 2, "192.13.14.15")]
-    assert Table(spark, job.output, windowing.PUBLISHED_WINDOWS).read().where("key = 'jean'").first().value == (
+    assert job.output_table(spark, windowing.PUBLISHED_WINDOWS).read().where("key = 'jean'").first().value == (
         '{"username": "jean", "ipadress": "192.13.12.15", "loginattempt": 3, "timestamp": "2021-03-17T09:02:01.000Z"}'
     )
 
