@@ -100,7 +100,8 @@ def machine_pace(events: DataFrame, min_gaps: int = 10, steady_share: Fraction =
     Gaps are found hour by hour, and only each hour's histogram of them is brought together. An hour's
     gaps add up to less than an hour, so it has fewer than 2,700 different ones however busy it is.
     """
-    beats = with_address(events).select("event_ms", "ipadress").distinct().withColumn("hour", floor_to("event_ms", HOUR_MS))
+    beats = with_address(events).select("event_ms", "ipadress").distinct()
+    beats = beats.withColumn("hour", floor_to("event_ms", HOUR_MS))
     gap, median = F.col("gap"), F.col("median_gap_ms")
     previous = F.lag("event_ms").over(Window.partitionBy("hour", "ipadress").orderBy("event_ms"))
     hourly = beats.withColumn("gap", F.col("event_ms") - previous).groupBy("hour", "ipadress", gap).agg(

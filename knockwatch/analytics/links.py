@@ -4,7 +4,7 @@ Nobody is ever paired with everyone else on a shared address: a gateway with a m
 stays a million edges. Every step is a join with one row per key, followed by an aggregation.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from knockwatch.operators.runs import label_runs
 from knockwatch.operators.windows import SESSION_GAP_MS, span_columns
 from knockwatch.session import materialize, materialize_counted, run_together
 
+# How many iterations pile up in one plan before its lineage is cut.
+_HOPS_PER_PLAN = 8
 _TRIPS_PER_PLAN = 5
 
 
@@ -51,7 +53,9 @@ def campaigns(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """
     cell_ms = gap_ms + 1
     bursts = events.groupBy(floor_to("event_ms", cell_ms).alias("cell"), "username", "ipadress")
-    bursts = materialize(bursts.agg(F.min("seq").alias("seq"), *span_columns(), F.sum("loginattempt").alias("attempts")))
+    bursts = materialize(
+        bursts.agg(F.min("seq").alias("seq"), *span_columns(), F.sum("loginattempt").alias("attempts"))
+    )
     bounds = [F.min("seq").alias("seq"), F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")]
     sums = [F.sum("event_count").alias("event_count"), F.sum("attempts").alias("attempts")]
 
@@ -97,8 +101,11 @@ def hostile_distances(events: DataFrame, labels: DataFrame) -> DataFrame:
         users = attach(unreached, frontier, ["ipadress"]).groupBy("username").agg(nearest)
         rest = attach(unreached, frontier, ["ipadress"], "left_anti")
         beyond = attach(rest, users, ["username"]).groupBy("ipadress").agg(nearest)
-        unreached, (frontier, size) = run_together(spark, lambda: materialize(rest), lambda: materialize_counted(beyond))
+        unreached, (frontier, size) = run_together(
+            spark, partial(materialize, rest), partial(materialize_counted, beyond)
+        )
         reached = reached.unionByName(frontier.withColumn("hops", F.lit(hops)))
+        reached = reached if hops % _HOPS_PER_PLAN else materialize(reached)
     return reached.select("ipadress", "hops", "nearest_source")
 
 

@@ -39,7 +39,8 @@ def threshold_sweep(totals: DataFrame, thresholds: Sequence[int] = CANDIDATE_THR
         )
         for level in thresholds
     ]
-    return per_user.groupBy("event_date").agg(F.array(*effects).alias("effects")).select("event_date", F.inline("effects"))
+    per_day = per_user.groupBy("event_date").agg(F.array(*effects).alias("effects"))
+    return per_day.select("event_date", F.inline("effects"))
 
 
 def daily_top_users(totals: DataFrame, places: int = 10) -> DataFrame:

@@ -40,7 +40,11 @@ def forecast_last_day(logins: DataFrame) -> DataFrame:
     days = counts.select(floor_to(hour_start, DAY_MS).alias("day_ms")).distinct()
     grid = days.withColumn("hour_start_ms", F.explode(F.sequence(day, day + DAY_MS - 1, F.lit(HOUR_MS))))
     hours = grid.join(counts, "hour_start_ms", "left").withColumns(
-        {"actual": or_zero("actual"), "weekday": F.weekday(utc_date(day)), "hour": F.floor((hour_start - day) / HOUR_MS)}
+        {
+            "actual": or_zero("actual"),
+            "weekday": F.weekday(utc_date(day)),
+            "hour": F.floor((hour_start - day) / HOUR_MS),
+        }
     )
 
     last_day = F.lit(days.agg(F.max(day)).first()[0])

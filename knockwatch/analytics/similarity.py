@@ -2,7 +2,8 @@
 
 With all usernames ordered from rare to common, two similar sets must share a username near their
 front (Xiao, Wang, Lin and Yu, WWW 2008). Only those fronts are joined, so the names that everybody
-tries bring no candidates, and unlike with hashing schemes no qualifying pair is missed.
+tries bring no candidates, and unlike with hashing schemes no qualifying pair is missed. Addresses
+with the very same set, known by a 128-bit digest, are compared once through one representative.
 """
 
 from pyspark.sql import DataFrame
@@ -23,23 +24,45 @@ def similar_addresses(events: DataFrame, min_targets: int = 10, min_similarity:
     if not 0 < min_similarity <= 1:
         raise ValueError("The least similarity must be above 0 and at most 1")
     tried = materialize(with_address(events).select("ipadress", "username").distinct())
-    sizes = tried.groupBy("ipadress").agg(F.count("*").alias("size")).where(F.col("size") >= min_targets)
-    targets = materialize(attach(tried, sizes, ["ipadress"]))
+    members = materialize(_with_representative(tried, min_targets))
+    representatives = members.where("ipadress = representative").drop("representative")
+    targets = materialize(attach(tried, representatives, ["ipadress"]))
 
     candidates = _candidates(targets, min_similarity - _SLACK)
     # Look each username of the smaller set up in the larger one, so a huge set is never expanded.
     probes = attach(candidates, targets.select(F.col("ipadress").alias("smaller"), "username"), ["smaller"])
     hits = attach(probes, targets.select(F.col("ipadress").alias("larger"), "username"), ["larger", "username"])
     overlaps = hits.groupBy(*candidates.columns).agg(F.count("*").alias("shared_users"))
+    twins = members.where("ipadress <> representative").select("representative", "size").distinct()
+    overlaps = overlaps.union(twins.select("representative", "representative", F.col("size") * 2, "size"))
     similarity = F.col("shared_users") / (F.col("both_sizes") - F.col("shared_users"))
-    return overlaps.where(similarity >= min_similarity).select(
-        F.least("smaller", "larger").alias("address_a"),
-        F.greatest("smaller", "larger").alias("address_b"),
+    return _for_all_members(overlaps.where(similarity >= min_similarity), members).select(
+        F.col("a.ipadress").alias("address_a"),
+        F.col("b.ipadress").alias("address_b"),
         "shared_users",
         similarity.alias("similarity"),
     )
 
 
+def _with_representative(tried: DataFrame, min_targets: int) -> DataFrame:
+    """Each address with enough targets, their number, and the least address that has just the same ones."""
+    digest = {f"digest_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "username")) for seed in (1, 2)}
+    sets = tried.groupBy("ipadress").agg(
+        F.count("*").alias("size"), *[part.alias(name) for name, part in digest.items()]
+    )
+    sets, identity = sets.where(F.col("size") >= min_targets), ["size", *digest]
+    firsts = sets.groupBy(*identity).agg(F.min("ipadress").alias("representative"))
+    return attach(sets, firsts, identity).drop(*digest)
+
+
+def _for_all_members(matches: DataFrame, members: DataFrame) -> DataFrame:
+    """Turn each match of two representatives, or of one with itself, into the matches of their addresses."""
+    sides = matches.withColumn("representative", F.explode(F.array_distinct(F.array("smaller", "larger"))))
+    side = F.when(F.col("smaller") == F.col("larger"), F.col("ipadress")).otherwise(F.col("representative"))
+    rows = attach(members, sides, ["representative"]).select(*matches.columns, "ipadress", side.alias("side"))
+    return tiled_self_join(materialize(rows), matches.columns, ["ipadress"], unlike="side")
+
+
 def _candidates(targets: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose first common username leaves enough of both sets to reach ``similarity``."""
     popularity = targets.groupBy("username").agg(F.floor(F.log2(F.count("*")) * 4).alias("popularity"))

@@ -1,7 +1,11 @@
-"""Estimates from mergeable summaries of fixed size, for when exact answers would shuffle every value."""
+"""Estimates from mergeable summaries of fixed size, for when exact answers would shuffle every value.
 
-from collections.abc import Sequence
+Summaries are merged in two steps, so that no task has to merge one from every partition of the input.
+"""
+
+from collections.abc import Callable, Sequence
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,27 +16,35 @@ from knockwatch.sources.tables import Layout, Table
 
 PERMILLES = (500, 900, 990, 999)
 HOURLY_SKETCHES = Layout("hour_start_ms bigint, event_count bigint, users binary")
+PARTITIONS_PER_MERGE = 512
 
-# 2**14 registers: a standard error of 0.8% in 8 KiB, and next to exact for small sets.
+# HyperLogLog with 2**14 registers: a standard error of 0.8%, and next to exact for small sets.
 _HLL_LOG_SIZE = 14
-# Ranks are off by at most a ten-thousandth of the number of values.
-_QUANTILE_ACCURACY = 10_000
+# KLL of this size: exact up to that many values, and beyond it a standard rank error of 0.007%.
+_KLL_SIZE = 2**14
+
+
+class _Sketch(NamedTuple):
+    build: Column
+    merge: Callable[[str], Column]
 
 
 def daily_distinct(events: DataFrame) -> DataFrame:
     """Estimate each day's distinct usernames, addresses and pairs of both."""
-    counted = {"user": ["username"], "address": ["ipadress"], "pair": ["username", "ipadress"]}
-    return events.groupBy(utc_date("event_ms").alias("event_date")).agg(
-        F.count("*").alias("event_count"),
-        *[F.hll_sketch_estimate(_sketch(*columns)).alias(f"{name}_estimate") for name, columns in counted.items()],
-    )
+    counted = {
+        "user_estimate": _distinct("username"),
+        "address_estimate": _distinct("ipadress"),
+        "pair_estimate": _distinct("username", "ipadress"),
+    }
+    days = _summarise(events.withColumn("event_date", utc_date("event_ms")), "event_date", **counted)
+    return days.withColumns({name: F.hll_sketch_estimate(name) for name in counted})
 
 
 def add_hourly_sketches(events: DataFrame, location: str, label: str) -> Table:
     """Store one summary of usernames per hour. Summaries that later calls add for an hour merge with it."""
-    hours = events.groupBy(floor_to("event_ms", HOUR_MS).alias("hour_start_ms"))
+    hours = events.withColumn("hour_start_ms", floor_to("event_ms", HOUR_MS))
     table = Table(events.sparkSession, location, HOURLY_SKETCHES)
-    table.add(hours.agg(F.count("*").alias("event_count"), _sketch("username").alias("users")), label)
+    table.add(_summarise(hours, "hour_start_ms", users=_distinct("username")), label)
     return table
 
 
@@ -56,37 +68,51 @@ def heavy_addresses(events: DataFrame, share: float = 0.005) -> DataFrame:
     A frequent-items summary of ``m`` counters is off by at most ``3.5 / m`` of the day's events. It is
     sized to keep that under a quarter of ``share``, and addresses are cut at three quarters of it.
     """
-    cut = 0.75 * share
-    top = F.call_function("approx_top_k", F.col("ipadress"), F.lit(ceil(2 / share)), F.lit(ceil(16 / share)))
-    days = with_address(events).groupBy(utc_date("event_ms").alias("event_date")).agg(
-        F.count("*").alias("day_events"), top.alias("top")
+    counters = ceil(16 / share)
+    frequent = _Sketch(
+        F.expr(f"approx_top_k_accumulate(ipadress, {counters})"),
+        lambda name: F.expr(f"approx_top_k_combine({name}, {counters})"),
+    )
+    dated = with_address(events).withColumn("event_date", utc_date("event_ms"))
+    top = _summarise(dated, "event_date", frequent=frequent).selectExpr(
+        "event_date", "event_count AS day_events", f"inline(approx_top_k_estimate(frequent, {ceil(2 / share)}))"
     )
-    return days.select("*", F.inline("top")).where(F.col("count") >= cut * F.col("day_events")).select(
+    return top.where(F.col("count") >= 0.75 * share * F.col("day_events")).select(
         "event_date", F.col("item").alias("ipadress"), "day_events", F.col("count").alias("event_estimate")
     )
 
 
 def total_quantiles(totals: DataFrame, permilles: Sequence[int] = PERMILLES) -> DataFrame:
     """Estimate each day's quantiles of the window totals."""
-    day = utc_date("window_start_ms")
-    return _quantiles(totals, day, F.col("loginattempt"), permilles).toDF(
-        "event_date", "permille", "window_count", "total_estimate"
-    )
+    dated = totals.withColumn("event_date", utc_date("window_start_ms"))
+    found = _quantiles(dated, "event_date", F.col("loginattempt"), permilles)
+    return found.toDF("event_date", "permille", "window_count", "total_estimate")
 
 
 def delay_quantiles(events: DataFrame, permilles: Sequence[int] = PERMILLES) -> DataFrame:
     """Estimate each shard's quantiles of the time from an event to its receipt."""
     delay = F.unix_millis("received_at") - F.col("event_ms")
-    return _quantiles(events, F.col("shard"), delay, permilles).toDF("shard", "permille", "event_count", "delay_ms")
+    return _quantiles(events, "shard", delay, permilles).toDF("shard", "permille", "event_count", "delay_ms")
+
+
+def _summarise(rows: DataFrame, group: str, **sketches: _Sketch) -> DataFrame:
+    """Per ``group``: its ``event_count`` and the merged ``sketches``."""
+    part = F.floor(F.spark_partition_id() / PARTITIONS_PER_MERGE)
+    parts = rows.withColumn("part", part).groupBy(group, "part").agg(
+        F.count("*").alias("rows"), *[sketch.build.alias(name) for name, sketch in sketches.items()]
+    )
+    return parts.groupBy(group).agg(
+        F.sum("rows").alias("event_count"), *[sketch.merge(name).alias(name) for name, sketch in sketches.items()]
+    )
 
 
-def _sketch(*columns: str) -> Column:
+def _distinct(*columns: str) -> _Sketch:
     # The sketch ignores empty strings, so it is fed hashes.
-    return F.hll_sketch_agg(F.xxhash64(*columns), _HLL_LOG_SIZE)
+    return _Sketch(F.hll_sketch_agg(F.xxhash64(*columns), _HLL_LOG_SIZE), F.hll_union_agg)
 
 
-def _quantiles(rows: DataFrame, group: Column, value: Column, permilles: Sequence[int]) -> DataFrame:
-    estimates = F.percentile_approx(value, [permille / 1000 for permille in permilles], _QUANTILE_ACCURACY)
-    summary = rows.groupBy(group.alias("group")).agg(F.count("*").alias("values"), estimates.alias("estimates"))
-    by_permille = F.explode(F.map_from_arrays(F.lit(list(permilles)), "estimates"))
-    return summary.select("*", by_permille).select("group", "key", "values", "value")
+def _quantiles(rows: DataFrame, group: str, value: Column, permilles: Sequence[int]) -> DataFrame:
+    summary = _summarise(rows, group, ranks=_Sketch(F.kll_sketch_agg_bigint(value, _KLL_SIZE), F.kll_merge_agg_bigint))
+    estimates = F.kll_sketch_get_quantile_bigint("ranks", F.lit([permille / 1000 for permille in permilles]))
+    by_permille = F.explode(F.map_from_arrays(F.lit(list(permilles)), estimates))
+    return summary.select("*", by_permille).select(group, "key", "event_count", "value")

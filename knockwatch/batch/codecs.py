@@ -53,7 +53,10 @@ def export_json(totals: DataFrame, output: str) -> DataFrame:
     Neither folder may exist yet. Returns the totals with ``record_json`` and ``result_json``.
     """
     rendered = materialize(totals.select("window_start_ms", *schemas.RECORD_FIELDS)).withColumns(
-        {"record_json": compact_json(*schemas.RECORD_FIELDS), "result_json": compact_json("username", *result_columns())}
+        {
+            "record_json": compact_json(*schemas.RECORD_FIELDS),
+            "result_json": compact_json("username", *result_columns()),
+        }
     )
     run_together(
         totals.sparkSession,

@@ -77,7 +77,7 @@ def _add_streams(jobs) -> None:
             job = StreamJob(**{field.name: getattr(a, field.name) for field in dataclasses.fields(StreamJob)})
             run(spark, job, *options(spark, a)).awaitTermination()
 
-        parser = _command(jobs, name, _summary(run), action, "source", "output", "state", **numbers)
+        parser = _command(jobs, name, run, action, "source", "output", "state", **numbers)
         parser.add_argument("--quarantine", help="where unusable rows go")
         parser.add_argument("--strict", action="store_true", help="stop at an unusable row")
         parser.add_argument("--interval", help="keep running and look for input this often, such as '10 seconds'")
@@ -144,7 +144,7 @@ def _add_streams(jobs) -> None:
 def _add_store_jobs(jobs) -> None:
     def from_logins(name: str, run: Callable, action: Action, *locations: str) -> argparse.ArgumentParser:
         numbers = {"window_ms": Tumbling.size_ms, "grace_ms": GRACE_MS}
-        return _command(jobs, name, _summary(run), action, "logins", "totals", *locations, **numbers)
+        return _command(jobs, name, run, action, "logins", "totals", *locations, **numbers)
 
     def backfill(spark: SparkSession, a: Arguments) -> None:
         totals.backfill(_events(spark, a), a.totals, _windows(a))
@@ -183,14 +183,14 @@ def _add_store_jobs(jobs) -> None:
         from_logins("correct", totals.apply_corrections, correct),
     ):
         parser.add_argument("--label", required=True, help="names this change; repeating a label does nothing")
-    restoring = _command(jobs, "restore", _summary(changelog.restore_totals), restore, "changes", "totals", "rejects")
+    restoring = _command(jobs, "restore", changelog.restore_totals, restore, "changes", "totals", "rejects")
     restoring.add_argument("--wide", action="store_true", help="accept totals beyond 32 bits, as 'dump' may write")
-    _command(jobs, "dump", _summary(changelog.as_changes), dump, "totals", "output")
-    _command(jobs, "export", _summary(codecs.export_json), export, "totals", "output")
-    expiry = _command(jobs, "expire", _summary(totals.expire), expire, "totals", retention_ms=totals.RETENTION_MS)
+    _command(jobs, "dump", changelog.as_changes, dump, "totals", "output")
+    _command(jobs, "export", codecs.export_json, export, "totals", "output")
+    expiry = _command(jobs, "expire", totals.expire, expire, "totals", retention_ms=totals.RETENTION_MS)
     expiry.add_argument("--now", required=True, help="the stream's event time, as an ISO instant")
-    _command(jobs, "compact", _summary(Table.compact), compact, "totals")
-    _command(jobs, "superseded", _summary(Table.superseded), superseded, "totals")
+    _command(jobs, "compact", Table.compact, compact, "totals")
+    _command(jobs, "superseded", Table.superseded, superseded, "totals")
 
 
 def _add_log_jobs(jobs) -> None:
@@ -203,10 +203,10 @@ def _add_log_jobs(jobs) -> None:
     def decode(spark: SparkSession, a: Arguments) -> None:
         codecs.decode_log(_read(spark, a.frames, schemas.LOGIN_FRAMES), _registry(spark, a), a.output, a.rejects)
 
-    validation = _command(jobs, "validate", _summary(codecs.validate_log), validate, "logins", "rejects")
+    validation = _command(jobs, "validate", codecs.validate_log, validate, "logins", "rejects")
     validation.add_argument("--strict", action="store_true", help="fail on an unusable row")
-    _command(jobs, "encode", _summary(codecs.encode_log), encode, "logins", "output", "rejects", schema_id=RECORD_SCHEMA_ID)
-    decoding = _command(jobs, "decode", _summary(codecs.decode_log), decode, "frames", "output", "rejects")
+    _command(jobs, "encode", codecs.encode_log, encode, "logins", "output", "rejects", schema_id=RECORD_SCHEMA_ID)
+    decoding = _command(jobs, "decode", codecs.decode_log, decode, "frames", "output", "rejects")
     decoding.add_argument("--registry", help="table of writer schemas; without it only schema 1 is known")
 
 
@@ -219,13 +219,14 @@ def _add_model_jobs(jobs) -> None:
         features = address_models.address_features(_events(spark, a))
         address_models.score_addresses(features, a.model).write.parquet(a.output)
 
-    training = _command(jobs, "train", _summary(address_models.train_hostility_model), train, "logins", "labels", "model")
+    training = _command(jobs, "train", address_models.train_hostility_model, train, "logins", "labels", "model")
     training.add_argument("--before", default="9999-12-31T23:59:59Z", help="use only verdicts before this instant")
-    _command(jobs, "score", _summary(address_models.score_addresses), score, "logins", "model", "output")
+    _command(jobs, "score", address_models.score_addresses, score, "logins", "model", "output")
 
 
-def _command(commands, name: str, summary: str, action: Action, *locations: str, **numbers: int):
-    """Add a command with required ``locations`` and optional whole ``numbers``."""
+def _command(commands, name: str, about: str | Callable, action: Action, *locations: str, **numbers: int):
+    """Add a command with required ``locations`` and optional whole ``numbers``, described by a text or a docstring."""
+    summary = about if isinstance(about, str) else _summary(about)
     parser = commands.add_parser(name, help=summary, description=summary)
     parser.set_defaults(action=action)
     for location in locations:

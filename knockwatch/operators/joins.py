@@ -20,8 +20,8 @@ def attach(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
     well rules that sharing out. A side that is measured to be small is still broadcast.
     """
     key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn("key_hash", key_hash).join(details.withColumn("key_hash", key_hash), ["key_hash", *keys], how)
-    return joined.drop("key_hash")
+    rows, details = rows.withColumn("key_hash", key_hash), details.withColumn("key_hash", key_hash)
+    return rows.join(details, ["key_hash", *keys], how).drop("key_hash")
 
 
 def tiled_self_join(

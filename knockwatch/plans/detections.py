@@ -15,7 +15,8 @@ def attack_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ATTACK_EPISODES_SQL = f"""{with_events()},
 flagged AS (
-    SELECT username, window_start_ms, sum(loginattempt) AS total, max(seq) AS last_seq, arg_max(ipadress, seq) AS address,
+    SELECT username, window_start_ms, sum(loginattempt) AS total, max(seq) AS last_seq,
+        arg_max(ipadress, seq) AS address,
         window_start_ms - 10000 * row_number() OVER (PARTITION BY username ORDER BY window_start_ms) AS run
     FROM events GROUP BY username, window_start_ms HAVING total >= 5
 )
@@ -30,7 +31,8 @@ def boundary_split_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BOUNDARY_SPLIT_BURSTS_SQL = f"""{with_events()},
-summed AS (SELECT *, sum(loginattempt) OVER (PARTITION BY username ORDER BY event_ms RANGE 9999 PRECEDING) AS span FROM events)
+summed AS (SELECT *, sum(loginattempt) OVER (PARTITION BY username ORDER BY event_ms RANGE 9999 PRECEDING) AS span
+    FROM events)
 SELECT e.username, e.window_start_ms, coalesce(p.loginattempt, 0) AS previous_total,
     sum(e.loginattempt)::BIGINT AS window_total, max(span)::BIGINT AS peak_trailing
 FROM summed e LEFT JOIN totals p ON p.username = e.username AND p.window_start_ms = e.window_start_ms - 10000
@@ -73,7 +75,8 @@ def machine_paced_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MACHINE_PACED_ADDRESSES_SQL = f"""{with_events()},
 gaps AS (
-    SELECT ipadress, event_date, event_ms - lag(event_ms) OVER (PARTITION BY ipadress, event_date ORDER BY event_ms) AS gap
+    SELECT ipadress, event_date,
+        event_ms - lag(event_ms) OVER (PARTITION BY ipadress, event_date ORDER BY event_ms) AS gap
     FROM events WHERE ipadress <> '' QUALIFY gap > 0
 )
 SELECT ipadress, event_date, count(*) AS gap_count, median_gap_ms,

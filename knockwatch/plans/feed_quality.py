@@ -67,7 +67,8 @@ def resend_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RESEND_INFLATION_SQL = f"""{with_events()},
-copies AS (SELECT *, row_number() OVER (PARTITION BY username, ipadress, loginattempt, "timestamp") > 1 AS extra FROM events)
+copies AS (SELECT *, row_number() OVER (PARTITION BY username, ipadress, loginattempt, "timestamp") > 1 AS extra
+    FROM events)
 SELECT username, window_start_ms, count(*) FILTER (extra) AS extra_copies, sum(loginattempt)::BIGINT AS counted_total,
     (sum(loginattempt) FILTER (NOT extra))::BIGINT AS distinct_total
 FROM copies GROUP BY ALL HAVING extra_copies > 0"""

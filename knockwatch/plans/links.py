@@ -45,7 +45,8 @@ scores AS (
         0.15 * base + 0.85 * sum(user_score / addresses) OVER (PARTITION BY ipadress)
     FROM scores WHERE step < 10
 )
-SELECT username, count(*) AS address_count, any_value(user_score) AS risk FROM scores WHERE step = 10 GROUP BY username"""
+SELECT username, count(*) AS address_count, any_value(user_score) AS risk
+FROM scores WHERE step = 10 GROUP BY username"""
 
 
 def similar_address_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

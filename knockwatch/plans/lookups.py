@@ -20,7 +20,8 @@ requests AS (
 ),
 user_answers AS (
     SELECT request_id, username, window_start_ms, {RESULT}
-    FROM requests JOIN live_totals USING (username) WHERE endpoint = 'user' AND window_start_ms BETWEEN from_ms AND to_ms
+    FROM requests JOIN live_totals USING (username)
+    WHERE endpoint = 'user' AND window_start_ms BETWEEN from_ms AND to_ms
 )"""
 
 
@@ -91,7 +92,8 @@ def lookup_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
 LOOKUP_AS_OF_REQUEST_SQL = f"""{_WITH_REQUESTS}
 SELECT request_id, window_start_ms, (sum(loginattempt) FILTER (seen))::BIGINT AS "failattemptCount",
     arg_max(ipadress, seq) FILTER (seen) AS "ipAddress", sum(loginattempt)::BIGINT AS final_total
-FROM (SELECT *, epoch_us(received_at) // 1000 <= epoch_us(asked_at) // 1000 AS seen FROM requests JOIN kept USING (username))
+FROM (SELECT *, epoch_us(received_at) // 1000 <= epoch_us(asked_at) // 1000 AS seen
+    FROM requests JOIN kept USING (username))
 WHERE endpoint = 'user' AND window_start_ms BETWEEN from_ms AND to_ms GROUP BY ALL HAVING bool_or(seen)"""
 
 
@@ -102,7 +104,8 @@ def lookup_exact_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOOKUP_EXACT_RANGE_SQL = f"""{_WITH_REQUESTS},
 covered AS (
-    SELECT request_id, loginattempt FROM requests JOIN events ON event_ms BETWEEN from_ms AND to_ms WHERE endpoint = 'all'
+    SELECT request_id, loginattempt FROM requests JOIN events ON event_ms BETWEEN from_ms AND to_ms
+    WHERE endpoint = 'all'
     UNION ALL
     SELECT request_id, loginattempt FROM requests JOIN events USING (username)
     WHERE endpoint = 'user' AND event_ms BETWEEN from_ms AND to_ms

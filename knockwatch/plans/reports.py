@@ -27,7 +27,8 @@ def top_users_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_USERS_PER_DAY_SQL = f"""{with_events()},
 weighed AS (SELECT *, sum(loginattempt) OVER (PARTITION BY username, window_start_ms) AS total FROM events)
-SELECT event_date, (row_number() OVER (PARTITION BY event_date ORDER BY sum(loginattempt) DESC, username))::INT AS place,
+SELECT event_date,
+    (row_number() OVER (PARTITION BY event_date ORDER BY sum(loginattempt) DESC, username))::INT AS place,
     username, sum(loginattempt)::BIGINT AS attempts, max(total)::BIGINT AS peak_total,
     first(window_start_ms ORDER BY total DESC, window_start_ms) AS peak_start_ms, arg_max(ipadress, seq) AS ipadress
 FROM weighed GROUP BY event_date, username QUALIFY place <= 10"""
@@ -41,7 +42,8 @@ def window_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 WINDOW_ROLLUPS_SQL = f"""{with_events()},
 weighed AS (SELECT *, sum(loginattempt) OVER (PARTITION BY username, window_start_ms) AS total FROM events)
 SELECT grain, username, event_ms - event_ms % size AS period_start_ms, sum(loginattempt)::BIGINT AS attempts,
-    count(DISTINCT window_start_ms) AS window_count, max(total)::BIGINT AS peak_total, arg_max(ipadress, seq) AS ipadress
+    count(DISTINCT window_start_ms) AS window_count, max(total)::BIGINT AS peak_total,
+        arg_max(ipadress, seq) AS ipadress
 FROM (SELECT *, unnest(['minute', 'hour', 'day']) AS grain, unnest([60000, 3600000, 86400000]) AS size FROM weighed)
 GROUP BY ALL"""
 

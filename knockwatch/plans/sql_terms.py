@@ -7,7 +7,8 @@ def instant(text: str) -> str:
     """Epoch milliseconds of a well-formed instant, else null."""
     return rf"""CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{{1,9}})?Z')
             AND {text} NOT LIKE '0000%'
-        THEN epoch_ms(TRY_CAST({text}[1:19] AS TIMESTAMP)) + TRY_CAST(rpad(rtrim({text}[21:23], 'Z'), 3, '0') AS INT) END"""
+        THEN epoch_ms(TRY_CAST({text}[1:19] AS TIMESTAMP))
+            + TRY_CAST(rpad(rtrim({text}[21:23], 'Z'), 3, '0') AS INT) END"""
 
 
 def day(ms: str) -> str:
@@ -34,7 +35,9 @@ live_totals AS (SELECT username, window_start_ms, {TOTAL} FROM kept GROUP BY ALL
 
 def parsed(table: str, text: str, columns: str) -> str:
     """A subquery: ``columns``, whether ``text`` is well-formed record JSON (``ok``), and if so its fields."""
-    strings = " AND ".join(f"json_type(doc, '$.{name}') = 'VARCHAR'" for name in RECORD_FIELDS if name != "loginattempt")
+    strings = " AND ".join(
+        f"json_type(doc, '$.{name}') = 'VARCHAR'" for name in RECORD_FIELDS if name != "loginattempt"
+    )
     return f"""(
     SELECT {columns},
         coalesce({strings} AND json_type(doc, '$.loginattempt') IN ('BIGINT', 'UBIGINT')

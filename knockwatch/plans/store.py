@@ -17,11 +17,14 @@ def backfill_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the complete 10-second totals per user, late events included."""
     table = backfill(read_events(spark, data_dir), run_folder(spark, "totals"))
     end = Tumbling().end().alias("window_end_ms")
-    return table.read().select("username", "window_start_ms", end, "event_count", "loginattempt", "ipadress", "timestamp")
+    return table.read().select(
+        "username", "window_start_ms", end, "event_count", "loginattempt", "ipadress", "timestamp"
+    )
 
 
 BACKFILL_WINDOW_TOTALS_SQL = f"""{with_events()}
-SELECT username, window_start_ms, window_start_ms + 10000 AS window_end_ms, event_count, loginattempt, ipadress, "timestamp"
+SELECT username, window_start_ms, window_start_ms + 10000 AS window_end_ms, event_count, loginattempt,
+    ipadress, "timestamp"
 FROM totals"""
 
 
@@ -67,7 +70,8 @@ def merge_events_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGE_EVENTS_INTO_STORE_SQL = f"""{with_events()}
 SELECT username, window_start_ms, coalesce(old.loginattempt, 0) + coalesce(new.loginattempt, 0) AS loginattempt,
     coalesce(new.ipadress, old.ipadress) AS ipadress, coalesce(new."timestamp", old."timestamp") AS "timestamp",
-    CASE WHEN old.loginattempt IS NULL THEN 'inserted' WHEN new.loginattempt IS NULL THEN 'kept' ELSE 'updated' END AS outcome
+    CASE WHEN old.loginattempt IS NULL THEN 'inserted' WHEN new.loginattempt IS NULL THEN 'kept'
+        ELSE 'updated' END AS outcome
 FROM ({RESTORE_WINDOW_STORE_SQL}) old FULL JOIN totals new USING (username, window_start_ms)"""
 
 

@@ -190,7 +190,8 @@ def new_address_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEW_ADDRESS_STREAM_SQL = f"""{with_events()},
 firsts AS (
-    SELECT *, lag(ipadress) OVER (PARTITION BY username ORDER BY seq) AS previous_address FROM events WHERE ipadress <> ''
+    SELECT *, lag(ipadress) OVER (PARTITION BY username ORDER BY seq) AS previous_address
+    FROM events WHERE ipadress <> ''
     QUALIFY seq = min(seq) OVER (PARTITION BY username, ipadress)
 )
 SELECT username, ipadress, seq, event_ms, row_number() OVER (PARTITION BY username ORDER BY seq) AS known_addresses,
@@ -231,7 +232,8 @@ def ingest_published_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INGEST_PUBLISHED_RESULTS_SQL = f"""
 {with_events(parsed("published_results", "record_value", "result_seq AS seq, 0 AS shard"))}
-SELECT username, window_start_ms, arg_max(loginattempt, seq)::BIGINT AS loginattempt, arg_max(ipadress, seq) AS ipadress,
+SELECT username, window_start_ms, arg_max(loginattempt, seq)::BIGINT AS loginattempt,
+    arg_max(ipadress, seq) AS ipadress,
     arg_max("timestamp", seq) AS "timestamp", count(DISTINCT seq) AS publications
 FROM events GROUP BY ALL"""
 

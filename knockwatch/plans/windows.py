@@ -55,7 +55,8 @@ def sliding_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SLIDING_WINDOW_TOTALS_SQL = f"""{with_events()}
-SELECT seq, username, event_ms, count(*) OVER span AS event_count, (sum(loginattempt) OVER span)::BIGINT AS trailing_total
+SELECT seq, username, event_ms, count(*) OVER span AS event_count,
+    (sum(loginattempt) OVER span)::BIGINT AS trailing_total
 FROM events WINDOW span AS (PARTITION BY username ORDER BY event_ms RANGE 5000 PRECEDING)"""
 
 
@@ -65,7 +66,8 @@ def interval_join_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INTERVAL_JOIN_PAIRS_SQL = f"""{with_events()}
-SELECT a.seq AS seq_a, b.seq AS seq_b, username, b.event_ms - a.event_ms AS gap_ms, a.ipadress = b.ipadress AS same_address
+SELECT a.seq AS seq_a, b.seq AS seq_b, username, b.event_ms - a.event_ms AS gap_ms,
+    a.ipadress = b.ipadress AS same_address
 FROM events a JOIN events b USING (username) WHERE a.seq < b.seq AND abs(gap_ms) <= 5000"""
 
 
@@ -75,7 +77,8 @@ def match_user_or_ip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MATCH_USER_OR_IP_SQL = f"""{with_events()}
-SELECT a.username AS username_a, a.window_start_ms AS start_a_ms, b.username AS username_b, b.window_start_ms AS start_b_ms,
+SELECT a.username AS username_a, a.window_start_ms AS start_a_ms, b.username AS username_b,
+    b.window_start_ms AS start_b_ms,
     CASE WHEN a.username <> b.username THEN 'ip' WHEN a.ipadress = b.ipadress THEN 'both' ELSE 'user' END AS matched_on
 FROM totals a JOIN totals b ON a.window_start_ms // 60000 = b.window_start_ms // 60000
 WHERE (a.window_start_ms, a.username) < (b.window_start_ms, b.username)

@@ -79,6 +79,12 @@ def from_messages(messages: DataFrame, schema: str) -> DataFrame:
     raise ValueError(f"A topic cannot carry rows of the shape {schema}")
 
 
+def create_log(spark: SparkSession, location: str) -> None:
+    """Make a log's folder if it is missing, so that readers can start first. Topics are the broker's to create."""
+    if not Topic.at(location):
+        Folder(spark, location).create()
+
+
 def append_to_log(rows: DataFrame, location: str, layout: Layout, label: str, key: Column, value: Column) -> None:
     """Append ``rows`` to a folder, exactly once per ``label``, or send their ``key`` and ``value`` to a topic.
 

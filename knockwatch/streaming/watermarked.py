@@ -28,7 +28,8 @@ from knockwatch.sources.tables import Layout
 from knockwatch.streaming.job import StreamJob, run_batches
 
 CLOSED_WINDOWS = (
-    "username string, window_start_ms bigint, event_count bigint, loginattempt bigint, ipadress string, timestamp string"
+    "username string, window_start_ms bigint, event_count bigint, loginattempt bigint, "
+    "ipadress string, timestamp string"
 )
 CLOSED_SESSIONS = (
     "username string, first_ms bigint, last_ms bigint, event_count bigint, loginattempt bigint, ipadress string"

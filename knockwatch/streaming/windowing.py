@@ -14,7 +14,7 @@ from knockwatch.operators.joins import attach
 from knockwatch.operators.scan import Arrivals
 from knockwatch.operators.windows import WINDOW_KEY, Tumbling, total_columns, tumbling_totals, with_running_total
 from knockwatch.session import run_together
-from knockwatch.sources.logs import append_to_log
+from knockwatch.sources.logs import append_to_log, create_log
 from knockwatch.sources.store import WINDOW_TOTALS, add_to_totals, totals_table
 from knockwatch.sources.tables import Layout, Table
 from knockwatch.streaming.job import Batch, StreamJob, run_event_batches
@@ -40,14 +40,14 @@ def publish_closed_windows(
     source holds frames, otherwise typed records. With ``totals``, the job also keeps the table at
     that location current, so that lookups and published records rest on the same events.
     """
+    create_log(spark, job.output)
     open_windows = job.state_table(spark, "open_windows", OPEN_WINDOWS)
 
     def handle(batch: Batch) -> None:
         kept = drop_late(batch.events, windows, batch.clocks_before)
         carried = open_windows.read(before=batch.label)
-        timed = attach(
-            kept.select(*carried.columns).unionByName(carried), batch.clocks_after.select("shard", "event_ms"), ["shard"]
-        )
+        parts = kept.select(*carried.columns).unionByName(carried)
+        timed = attach(parts, batch.clocks_after.select("shard", "event_ms"), ["shard"])
         is_closed = windows.closing_time() <= F.col("event_ms")
         closed, still_open = (
             timed.where(side).groupBy(*WINDOW_KEY, "shard").agg(*total_columns()) for side in (is_closed, ~is_closed)

@@ -73,7 +73,8 @@ def _logins(chance: random.Random, count: int) -> list[tuple]:
     arrivals += [(T0 - 6 * DAY + tick * 4_000_000, ("bob", "203.0.113.5")) for tick in range(12)]
     rows, seq = [], -(2**63)
     for number, (received, regular) in enumerate(sorted(arrivals, key=lambda arrival: arrival[0])):
-        username, address = regular or (chance.choice(["admin", *chance.choices(USERNAMES, k=2)]), chance.choice(ADDRESSES))
+        anybody = chance.choice(["admin", *chance.choices(USERNAMES, k=2)]), chance.choice(ADDRESSES)
+        username, address = regular or anybody
         shift = chance.choice([0] * 12 + [4, 5, 6, -1, -5_000, -10_000, -30_000, -DAY, 1_000, 1_001, 7_000])
         record = [username, address, chance.choice(WEIGHTS), iso(received + shift)]
         if regular:
@@ -105,7 +106,8 @@ def _json(chance: random.Random, record: tuple) -> str | None:
     fields = list(zip(RECORD_FIELDS, record)) + [("agent", {"username": "relay"})] * chance.randrange(2)
     text = json.dumps(dict(chance.sample(fields, len(fields))), ensure_ascii=chance.random() < 0.5)
     damaged = [
-        None, "", "null", f"[{text}]", f"{text} x", f"{text}{text}", text[:-1], text.replace('"username"', '"Username"'),
+        None, "", "null", f"[{text}]", f"{text} x", f"{text}{text}", text[:-1],
+        text.replace('"username"', '"Username"'),
         text[:-1] + ', "loginattempt": 1}', text.replace('"loginattempt": 1', '"loginattempt": 1.0'), f" {text}\t\r",
     ]
     return chance.choice(damaged) if chance.random() < 0.15 else text
@@ -115,7 +117,8 @@ def _change(chance: random.Random, row: tuple) -> tuple:
     text = _json(chance, row[4:])
     payload = None if text is None or chance.random() < 0.1 else text.encode().replace(b"user7", b"user\xff")
     anchor = chance.choice(_anchors())
-    return row[0], chance.choice(["admin", "ann", ""]), moment(anchor - anchor % 10_000 + chance.randrange(9) * 10_000), payload
+    window_start = moment(anchor - anchor % 10_000 + chance.randrange(9) * 10_000)
+    return row[0], chance.choice(["admin", "ann", ""]), window_start, payload
 
 
 def _request(chance: random.Random, number: int) -> tuple:

@@ -55,12 +55,14 @@ def varint(number: int) -> bytes:
 
 
 def frame(schema_id: int, *values: str | int) -> bytes:
-    fields = [varint(value) if isinstance(value, int) else varint(len(value.encode())) + value.encode() for value in values]
+    values = [value if isinstance(value, int) else value.encode() for value in values]
+    fields = [varint(value) if isinstance(value, int) else varint(len(value)) + value for value in values]
     return b"\0" + schema_id.to_bytes(4) + b"".join(fields)
 
 
 def avro_schema(fields: dict) -> str:
-    return json.dumps({"type": "record", "name": "Login", "fields": [{"name": n, "type": t} for n, t in fields.items()]})
+    declared = [{"name": name, "type": kind} for name, kind in fields.items()]
+    return json.dumps({"type": "record", "name": "Login", "fields": declared})
 
 
 def decode(data: bytes | None, registry: dict[int, str]) -> dict:

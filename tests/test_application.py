@@ -110,7 +110,8 @@ def test_broker_messages_take_the_shape_of_each_log(spark):
 
 @pytest.fixture
 def logins(tmp_path):
-    rows = log_of(*[(f"user{n % 6}", f"a{n // 8}", n * 100, 3) for n in range(16)], ("zed", "z", 90_000), ("user0", "late", 0))
+    burst = [(f"user{n % 6}", f"a{n // 8}", n * 100, 3) for n in range(16)]
+    rows = log_of(*burst, ("zed", "z", 90_000), ("user0", "late", 0))
     return write_rows(tmp_path / "logins.parquet", rows)
 
 
@@ -174,7 +175,8 @@ def test_query_and_model_commands(spark, tmp_path, capsys, sample_dir):
 
 def test_mistakes_end_with_a_message(spark, tmp_path, capsys, logins):
     command(capsys, f"store backfill --logins {logins} --totals {tmp_path}/totals")
-    for location, bound, message in (("totals", "yesterday", "not an instant"), ("typo", iso(T0), "no table of totals")):
+    mistakes = [("totals", "yesterday", "not an instant"), ("typo", iso(T0), "no table of totals")]
+    for location, bound, message in mistakes:
         with pytest.raises(SystemExit):
             main(f"lookup --totals {tmp_path}/{location} --from {bound} --to {iso(T0)}".split())
         assert message in capsys.readouterr().err

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from knockwatch.analytics import address_models, rhythms, sketches
 from knockwatch.functions.instants import DAY_MS, HOUR_MS, parse_instant
@@ -59,7 +60,8 @@ def test_rolling_distinct_users(spark, folder):
     rows = estimates.approx_rolling_distinct_users(spark, folder).collect()
     assert sorted(row.hour_start_ms for row in rows) == sorted(hours)
     for row in rows:
-        trailing = [event["username"] for age in range(24) for event in hours.get(row.hour_start_ms - age * HOUR_MS, [])]
+        day = [row.hour_start_ms - age * HOUR_MS for age in range(24)]
+        trailing = [event["username"] for hour in day for event in hours.get(hour, [])]
         assert row.trailing_events == len(trailing)
         assert_counts(row.trailing_users, trailing)
         assert_counts(row.hour_users, [event["username"] for event in hours[row.hour_start_ms]])
@@ -88,11 +90,16 @@ def test_heavy_addresses(spark, folder):
         assert_heavy([row for row in rows if row.event_date == day], addresses)
 
 
-def test_heavy_addresses_among_more_addresses_than_counters(spark):
+@pytest.mark.parametrize("partitions_per_merge", [3, 512])
+def test_bounds_hold_with_far_more_values_than_a_summary_keeps(spark, monkeypatch, partitions_per_merge):
+    monkeypatch.setattr(sketches, "PARTITIONS_PER_MERGE", partitions_per_merge)
     addresses = ["heavy"] * 20_000 + ["barely"] * 300 + ["light"] * 149 + [f"rare{n}" for n in range(39_551)]
     random.Random(2).shuffle(addresses)
-    events = events_of(spark, log_of(*[("ann", address, 0) for address in addresses]))
+    events = events_of(spark, log_of(*[("ann", address, at) for at, address in enumerate(addresses)])).repartition(8)
     assert_heavy(sketches.heavy_addresses(events).collect(), addresses)
+    assert_counts(sketches.daily_distinct(events).first().pair_estimate, addresses)
+    delayed = sketches.delay_quantiles(events.withColumn("received_at", F.lit(moment(T0 + len(addresses)))))
+    assert_quantiles(delayed.collect(), {0: range(1, len(addresses) + 1)})
 
 
 def test_total_quantiles(spark, folder):
@@ -111,8 +118,9 @@ def test_delay_quantiles(spark, folder):
 
 def test_classifier_ranks_addresses_that_were_judged_only_later(spark, folder, larger_dir):
     rows = {row.ipadress: row for row in estimates.hostile_address_classifier(spark, folder).collect()}
-    decided = [row for row in read_rows(folder, "address_labels") if row["hostile"] is not None and row["ipadress"] in rows]
-    trained = {row["ipadress"] for row in decided if millis(row["reviewed_at"]) < parse_instant(estimates.TRAINING_CUTOFF)}
+    labels, cutoff = read_rows(folder, "address_labels"), parse_instant(estimates.TRAINING_CUTOFF)
+    decided = [row for row in labels if row["hostile"] is not None and row["ipadress"] in rows]
+    trained = {row["ipadress"] for row in decided if millis(row["reviewed_at"]) < cutoff}
     assert set(rows) == set(events_by(folder, lambda event: event["ipadress"])) - {""}
     assert {address for address, row in rows.items() if row.in_training} == trained
     assert all(0 <= row.score <= 1 for row in rows.values())

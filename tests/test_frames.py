@@ -66,7 +66,7 @@ def test_only_flat_schemas_with_the_record_fields_are_usable(spark):
     plain = by_hand.avro_schema(schemas.RECORD_TYPES)
     cases = {
         plain: True,
-        by_hand.avro_schema(schemas.RECORD_TYPES | {"username": {"type": "string", "avro.java.string": "String"}}): True,
+        by_hand.avro_schema(schemas.RECORD_TYPES | {"username": {"type": "string", "doc": "who"}}): True,
         by_hand.avro_schema(schemas.RECORD_TYPES | {"loginattempt": "long"}): False,
         by_hand.avro_schema(schemas.RECORD_TYPES | {"note": ["null", "string"]}): False,
         by_hand.avro_schema(schemas.RECORD_TYPES | {"note": [{"type": "string"}]}): False,
@@ -83,7 +83,8 @@ def test_only_flat_schemas_with_the_record_fields_are_usable(spark):
 
 def test_whole_log_decodes_as_by_hand(spark, data_dir):
     registry = {row["schema_id"]: row["schema_json"] for row in read_rows(data_dir, "login_schemas")}
-    expected = [(row["seq"], *by_hand.decode(row["frame"], registry).values()) for row in read_rows(data_dir, "login_frames")]
+    frames = read_rows(data_dir, "login_frames")
+    expected = [(row["seq"], *by_hand.decode(row["frame"], registry).values()) for row in frames]
     assert bag(decode_login_frames(spark, data_dir)) == bag(expected)
 
 
@@ -91,7 +92,8 @@ def test_whole_log_decodes_as_by_hand(spark, data_dir):
 def test_jobs_store_good_rows_and_quarantine_the_rest(spark, tmp_path, runs):
     good, incomplete = login(1, "ann", "a", 0), (2, 0, moment(T0), None, "bob", None, None, "x")
     for _ in range(runs):
-        frames, unencoded = encode_log(frame_of(spark, [good, incomplete]), f"{tmp_path}/frames", f"{tmp_path}/unencoded")
+        logins = frame_of(spark, [good, incomplete])
+        frames, unencoded = encode_log(logins, f"{tmp_path}/frames", f"{tmp_path}/unencoded")
     assert bag(unencoded.read()) == bag([(*incomplete, "missing ipadress,loginattempt")])
 
     foreign = (3, 0, moment(T0), None, b"foreign")

@@ -104,7 +104,8 @@ def test_no_similar_pair_is_missed(spark, least):
     chance = random.Random(3)
     lists = [range(start, start + size) for start, size in ((0, 8), (4, 12), (10, 30))]
     targets = {f"a{n:02}": {"admin", *(f"u{i}" for i in lists[n % 3] if chance.random() < 0.7)} for n in range(45)}
-    targets |= {"copy": targets["a01"], "gateway": {f"u{i}" for i in range(400)}}
+    targets |= {f"copy{n}": targets[f"a{n % 8:02}"] for n in range(20)}
+    targets |= {"gateway": {f"u{i}" for i in range(400)}}
     events = events_of(spark, log_of(*[(user, address, 0) for address, users in targets.items() for user in users]))
     expected = [
         (a, b, len(x & y), len(x & y) / len(x | y))

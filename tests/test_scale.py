@@ -70,7 +70,7 @@ def test_running_sum_of_a_dominant_key_is_exact_and_spread_over_tasks(spark):
 
 
 def test_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):
-    rows = spark.range(0, 60_000, 1, 16).select("id", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key"))
+    rows = spark.range(0, 60_000, 1, 16).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
     tiny = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
@@ -109,10 +109,15 @@ def test_flood_from_one_username_is_not_compared_with_itself(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["live_window_table", "lookup_as_of_request", "new_address_stream", "load_login_files", "sliding_window_totals"]
+    "name",
+    ["live_window_table", "lookup_as_of_request", "new_address_stream", "load_login_files", "sliding_window_totals"],
 )
 def test_results_do_not_depend_on_broadcasts_or_session_modes(spark, awkward_dir, name):
-    modes = {"spark.sql.adaptive.enabled": "false", "spark.sql.ansi.enabled": "false", "spark.sql.shuffle.partitions": "3"}
+    modes = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.ansi.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
+    }
     with settings(spark, NO_BROADCAST | modes):
         assert bag(QUERIES[name](spark, awkward_dir)) == bag(run_sql(awkward_dir, statement_of(name)))
 

@@ -116,7 +116,8 @@ def test_main_job_in_batches_with_a_grace_longer_than_its_windows(spark, awkward
     registry, parts = read_input(spark, awkward_dir, "login_schemas"), segments(awkward_dir, "login_frames")
     run = partial(windowing.publish_closed_windows, spark, windows=Tumbling(7_000, 15_500), registry=registry)
     run_in_segments(run, job, parts, schemas.LOGIN_FRAMES)
-    assert bag(job.output_table(spark, windowing.PUBLISHED_WINDOWS).read()) == bag(by_hand.published(events, 7_000, 15_500))
+    output = job.output_table(spark, windowing.PUBLISHED_WINDOWS).read()
+    assert bag(output) == bag(by_hand.published(events, 7_000, 15_500))
     used = {event["seq"] for event in events}
     quarantined = quarantine_table(spark, job.quarantine, schemas.LOGIN_FRAMES).read()
     assert bag(quarantined.drop("reason")) == bag([row for row in sum(parts, []) if row[0] not in used])
@@ -125,11 +126,13 @@ def test_main_job_in_batches_with_a_grace_longer_than_its_windows(spark, awkward
 
 def published(spark, job):
     records = job.output_table(spark, windowing.PUBLISHED_WINDOWS).read().collect()
-    return sorted((row.key, json.loads(row.value)["loginattempt"], json.loads(row.value)["ipadress"]) for row in records)
+    values = [(row.key, json.loads(row.value)) for row in records]
+    return sorted((key, value["loginattempt"], value["ipadress"]) for key, value in values)
 
 
 def test_one_users_event_closes_everybodys_windows(spark, job):
-    jean, thomas = [("jean", "192.13.12.15", at) for at in (0, 500, 1000)], [("thomas", "192.13.14.15", at) for at in (0, 1000)]
+    jean = [("jean", "192.13.12.15", at) for at in (0, 500, 1000)]
+    thomas = [("thomas", "192.13.14.15", at) for at in (0, 1000)]
     append(job, log_of(*jean, *thomas, ("jean", "", 15_500)))
     windowing.publish_closed_windows(spark, job)
     assert published(spark, job) == [("jean", 3, "192.13.12.15"), ("thomas", 2, "192.13.14.15")]
@@ -139,7 +142,12 @@ def test_one_users_event_closes_everybodys_windows(spark, job):
 
 
 AROUND_THE_GRACE = log_of(
-    ("a", "ip1", 1000), ("b", "ip9", 10_004), ("a", "ip2", 500), ("b", "ip9", 10_005), ("a", "ip3", 9999), ("b", "ip8", 10_000)
+    ("a", "ip1", 1000),
+    ("b", "ip9", 10_004),
+    ("a", "ip2", 500),
+    ("b", "ip9", 10_005),
+    ("a", "ip3", 9999),
+    ("b", "ip8", 10_000),
 )
 
 

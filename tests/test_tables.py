@@ -87,7 +87,11 @@ def test_label_cannot_leave_the_table(table, notes):
 
 def test_lookups_select_window_starts_and_sum_in_64_bits(spark, tmp_path):
     rows = log_of(
-        ("a", "ip1", 0, 3), ("a", "ip2", 9999, 4), ("a", "ip3", 10_000, 2**31 - 1), ("a", "ip3", 10_001), ("A", "ip4", 10_002, 0)
+        ("a", "ip1", 0, 3),
+        ("a", "ip2", 9999, 4),
+        ("a", "ip3", 10_000, 2**31 - 1),
+        ("a", "ip3", 10_001),
+        ("A", "ip4", 10_002, 0),
     )
     table = totals.rebuild_live_totals(events_of(spark, rows), str(tmp_path))
     first, second = ("a", T0, 7, "ip2"), ("a", T0 + 10_000, 2**31, "ip3")
@@ -122,7 +126,8 @@ def test_backlogs_merge_alike_in_pieces_and_only_once(spark, awkward_dir, tmp_pa
         totals.merge_backlog(logins.where(part), f"{tmp_path}/totals", f"{tmp_path}/rejects", backlog)
     events = read_events(spark, awkward_dir)
     assert bag(totals_table(spark, f"{tmp_path}/totals").read()) == bag(tumbling_totals(events), *WINDOW_TOTALS.names)
-    assert quarantine_table(spark, f"{tmp_path}/rejects", schemas.LOGINS).read().count() == logins.count() - events.count()
+    rejects = quarantine_table(spark, f"{tmp_path}/rejects", schemas.LOGINS).read()
+    assert rejects.count() == logins.count() - events.count()
 
 
 def test_expiry_is_strict_at_the_cutoff_and_repeatable(spark, tmp_path):
@@ -141,5 +146,6 @@ def test_restore_from_a_dump_gives_the_table_back_and_quarantines_damage(spark,
     for _ in range(2):
         table = changelog.restore_totals(changes, f"{tmp_path}/totals", f"{tmp_path}/rejects")
     assert bag(table.read()) == bag(original, *WINDOW_TOTALS.names)
-    assert bag(quarantine_table(spark, f"{tmp_path}/rejects", schemas.STORE_CHANGES).read()) == bag([(*damaged, "not_json")])
+    rejects = quarantine_table(spark, f"{tmp_path}/rejects", schemas.STORE_CHANGES).read()
+    assert bag(rejects) == bag([(*damaged, "not_json")])
     assert len(list(Path(table.location).glob("*/day=2021-03-18"))) == 2
