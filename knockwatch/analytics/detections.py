@@ -136,7 +136,9 @@ def daily_spikes(events: DataFrame, min_events: int = 10, factor: int = 3, days_
     before = Window.partitionBy("username").orderBy(F.unix_date("event_date")).rangeBetween(-days_back, -1)
     # There is one baseline per calendar day, so fewer than three million.
     compared = daily.withColumn("earlier", F.sum("event_count").over(before)).join(F.broadcast(baselines), "event_date")
-    count, days, earlier = F.col("event_count"), F.col("baseline_days"), or_zero("earlier")
+    count = F.col("event_count")
+    days = F.col("baseline_days")
+    earlier = or_zero("earlier")
     return compared.where((count >= min_events) & (count * days > earlier * factor)).select(
         "username", "event_date", "event_count", "baseline_days", (earlier / days).alias("baseline_mean")
     )

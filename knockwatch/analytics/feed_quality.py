@@ -67,7 +67,8 @@ def fast_clocks(logins: DataFrame, tolerance_ms: int = CLOCK_TOLERANCE_MS, windo
     """
     clocked = windows.assign(with_stream_time(to_events(logins), Arrivals(logins)))
     clock, time = F.col("stream_time_ms"), F.col("event_ms")
-    is_late, is_fast = clock >= windows.closing_time(), F.col("lead_ms") > tolerance_ms
+    is_late = clock >= windows.closing_time()
+    is_fast = F.col("lead_ms") > tolerance_ms
     notable = clocked.withColumn("lead_ms", time - F.unix_millis("received_at")).where(is_late | is_fast)
     notable = materialize(notable.drop("received_at", "record_key", "loginattempt", "timestamp"))
     damage = notable.where(is_late).groupBy("shard", clock.alias("advanced_to")).agg(
@@ -106,6 +107,19 @@ def inflated_windows(events: DataFrame, windows: Tumbling = Tumbling()) -> DataF
     return totals.where(F.col("extra_copies") > 0)
 
 
+def shard_loads(events: DataFrame) -> DataFrame:
+    """How evenly routing by username has spread the events, and whether it kept each username in one shard."""
+    loads = materialize(events.groupBy("shard", "username").agg(F.count("*").alias("events")))
+    homes = loads.groupBy("username").agg(F.count("*").alias("shards"))
+    return attach(loads, homes, ["username"]).groupBy("shard").agg(
+        F.sum("events").alias("event_count"),
+        F.count("*").alias("user_count"),
+        F.count_if(F.col("shards") > 1).alias("shared_users"),
+        top_by("username", "events").alias("top_username"),
+        F.max("events").alias("top_user_events"),
+    )
+
+
 def split_windows(kept: DataFrame) -> DataFrame:
     """The windows whose events came through several shards, each of which publishes only its own part."""
     parts = kept.groupBy(*WINDOW_KEY, "shard").agg(F.sum("loginattempt").alias("part"))

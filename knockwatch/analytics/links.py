@@ -95,7 +95,8 @@ def hostile_distances(events: DataFrame, labels: DataFrame) -> DataFrame:
     sources = _hostile(labels).join(unreached.select("ipadress").distinct(), "ipadress")
     frontier, size = materialize_counted(sources.withColumn("nearest_source", F.col("ipadress")))
     nearest = F.min("nearest_source").alias("nearest_source")
-    reached, hops = frontier.withColumn("hops", F.lit(0)), 0
+    reached = frontier.withColumn("hops", F.lit(0))
+    hops = 0
     while size:
         hops += 1
         users = attach(unreached, frontier, ["ipadress"]).groupBy("username").agg(nearest)

@@ -85,11 +85,15 @@ def unusual_days(events: DataFrame, windows: Tumbling = Tumbling()) -> DataFrame
 def _weekly_profile(week: list[Row]) -> list[float]:
     """The expected count for each hour of the week, from at most 168 rows of sums."""
     slots = [(weekday, hour) for weekday in range(7) for hour in range(24)]
-    profile, coarse_means = dict.fromkeys(slots, 0.0), dict.fromkeys(slots, 0.0)
-    observations, squares = sum(row.days for row in week), sum(row.squares for row in week)
-    coarse_groups, coarse_residual = 0, squares
+    profile = dict.fromkeys(slots, 0.0)
+    coarse_means = dict.fromkeys(slots, 0.0)
+    observations = sum(row.days for row in week)
+    squares = sum(row.squares for row in week)
+    coarse_groups = 0
+    coarse_residual = squares
     for season in _SEASONS:
-        days, totals = defaultdict(int), defaultdict(float)
+        days = defaultdict(int)
+        totals = defaultdict(float)
         for row in week:
             days[season(row.weekday, row.hour)] += row.days
             totals[season(row.weekday, row.hour)] += row.total
@@ -102,7 +106,8 @@ def _weekly_profile(week: list[Row]) -> list[float]:
                 mean = totals[group] / days[group]
                 profile[slot] += trust * (mean - coarse_means[slot])
                 coarse_means[slot] = mean
-        coarse_groups, coarse_residual = len(days), residual
+        coarse_groups = len(days)
+        coarse_residual = residual
     return [max(profile[slot], 0.0) for slot in slots]
 
 
@@ -150,9 +155,11 @@ def _population(days: DataFrame) -> Row:
 
 def _departure(name: str, usual: float, between: float, within: float) -> Column:
     """The z-score of a day's measure under a random-effects model fitted to the account's other days."""
-    value, account = F.col(name), Window.partitionBy("username")
+    value = F.col(name)
+    account = Window.partitionBy("username")
     others = F.count("*").over(account) - 1
-    total, squares = F.sum(value).over(account) - value, F.sum(value * value).over(account) - value * value
+    total = F.sum(value).over(account) - value
+    squares = F.sum(value * value).over(account) - value * value
     scatter = squares - total * total / F.greatest(others, F.lit(1))
     noise = (scatter + _PRIOR_DAYS * within) / (F.greatest(others - 1, F.lit(0)) + _PRIOR_DAYS)
     noise = F.greatest(noise, F.lit(_MIN_VARIANCE))

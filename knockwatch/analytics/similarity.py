@@ -50,7 +50,8 @@ def _with_representative(tried: DataFrame, min_targets: int) -> DataFrame:
     sets = tried.groupBy("ipadress").agg(
         F.count("*").alias("size"), *[part.alias(name) for name, part in digest.items()]
     )
-    sets, identity = sets.where(F.col("size") >= min_targets), ["size", *digest]
+    sets = sets.where(F.col("size") >= min_targets)
+    identity = ["size", *digest]
     firsts = sets.groupBy(*identity).agg(F.min("ipadress").alias("representative"))
     return attach(sets, firsts, identity).drop(*digest)
 
@@ -67,13 +68,15 @@ def _candidates(targets: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose first common username leaves enough of both sets to reach ``similarity``."""
     popularity = targets.groupBy("username").agg(F.floor(F.log2(F.count("*")) * 4).alias("popularity"))
     rarity = F.col("popularity") * _SLICES_PER_RARITY + F.pmod(F.xxhash64("username"), F.lit(_SLICES_PER_RARITY))
-    weighed, is_large = attach(targets, popularity, ["username"]), F.col("size") > _SLICES_PER_RARITY
+    weighed = attach(targets, popularity, ["username"])
+    is_large = F.col("size") > _SLICES_PER_RARITY
     ranked = scan.with_preceding(weighed, ["ipadress"], rarity, ["username"], is_large, rank=scan.total(F.lit(1)))
     rest = F.col("size") - F.col("rank")
     fronts = ranked.where(rest >= similarity * F.col("size")).select("username", "size", "ipadress", rest.alias("rest"))
 
     pairs = tiled_self_join(materialize(fronts), ["username"], ["size", "ipadress"])
-    both_sizes, share = F.col("a.size") + F.col("b.size"), similarity / (1 + similarity)
+    both_sizes = F.col("a.size") + F.col("b.size")
+    share = similarity / (1 + similarity)
     # The first condition follows from the second, but concerns one side and so is applied before the join.
     viable = (F.col("a.rest") >= 2 * share * F.col("a.size")) & (F.least("a.rest", "b.rest") >= share * both_sizes)
     return pairs.where(viable).select(

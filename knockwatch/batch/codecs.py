@@ -32,7 +32,8 @@ def validate_log(logins: DataFrame, rejects: str, strict: bool = False, windows:
 def decode_log(frames: DataFrame, registry: DataFrame, output: str, rejects: str) -> tuple[Table, Table]:
     """Store decodable frames as typed rows in ``output``, and the others with their bytes in ``rejects``."""
     spark = frames.sparkSession
-    decoded, table = materialize(decode_frames(frames, registry)), Table(spark, output, DECODED_LOG)
+    decoded = materialize(decode_frames(frames, registry))
+    table = Table(spark, output, DECODED_LOG)
     run_together(spark, lambda: table.replace(accepted(decoded)), lambda: quarantine(decoded, rejects, _FAILED_FRAME))
     return table, quarantine_table(spark, rejects, _FAILED_FRAME)
 
@@ -42,7 +43,8 @@ def encode_log(logins: DataFrame, output: str, rejects: str, schema_id: int = RE
     spark = logins.sparkSession
     missing = F.concat_ws(",", *[F.when(F.col(name).isNull(), name) for name in schemas.RECORD_FIELDS])
     checked = logins.withColumn("status", F.when(missing == "", "ok").otherwise(F.concat(F.lit("missing "), missing)))
-    frames, table = accepted(checked).withColumn("frame", encode_frame(schema_id)), Table(spark, output, FRAME_LOG)
+    frames = accepted(checked).withColumn("frame", encode_frame(schema_id))
+    table = Table(spark, output, FRAME_LOG)
     run_together(spark, lambda: table.replace(frames), lambda: quarantine(checked, rejects, schemas.LOGINS))
     return table, quarantine_table(spark, rejects, schemas.LOGINS)
 

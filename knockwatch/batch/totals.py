@@ -78,7 +78,7 @@ def stream_time(events: DataFrame) -> int | None:
 def expire(table: Table, now_ms: int | None, retention_ms: int = RETENTION_MS) -> None:
     """Remove the windows that started ``retention_ms`` or more before the event time ``now_ms``.
 
-    Only the days that remain are read and rewritten; the expired files become superseded.
+    Only the days that remain are read and rewritten, and the live job may go on adding meanwhile.
     """
     if now_ms is not None:
-        table.replace(table.between(from_ms=now_ms - retention_ms + 1))
+        table.drop_before(now_ms - retention_ms + 1)

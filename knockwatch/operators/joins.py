@@ -19,8 +19,10 @@ def attach(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
     shares a partitioning with an aggregation before or after it. Joining on a hash of the keys as
     well rules that sharing out. A side that is measured to be small is still broadcast.
     """
-    key_hash = F.xxhash64(*keys)
-    rows, details = rows.withColumn("key_hash", key_hash), details.withColumn("key_hash", key_hash)
+    if any(rows.schema[key].dataType != details.schema[key].dataType for key in keys):
+        raise TypeError(f"The keys {list(keys)} must have the same types on both sides, or their hashes would differ")
+    rows = rows.withColumn("key_hash", F.xxhash64(*keys))
+    details = details.withColumn("key_hash", F.xxhash64(*keys))
     return rows.join(details, ["key_hash", *keys], how).drop("key_hash")
 
 
@@ -37,28 +39,18 @@ def tiled_self_join(
     """
     crowded, crowded_keys = materialize_counted(_crowded_keys(rows, keys, unlike, tile_rows))
     packed = rows.select(*keys, F.struct(*[name for name in rows.columns if name not in keys]).alias("row"))
-    is_common = F.lit(False)
     if crowded_keys:
-        packed = attach(packed, crowded, keys, "left").fillna(1, ["a_slices", "b_slices"])
-        if unlike:
-            is_common = F.col("row")[unlike].eqNullSafe(F.col("common"))
-    left, right = packed.where(~is_common), packed.withColumn("b_is_common", is_common)
-    if crowded_keys:
-        left, right = _spread(left, "a", "b", order), _spread(right, "b", "a", order)
-    on = [*keys, "a_slice", "b_slice"] if crowded_keys else list(keys)
-    left = left.select(*on, F.col("row").alias("a"))
-    right = right.select(*on, F.col("row").alias("b"), "b_is_common")
-    if crowded_keys:
-        # Tiles are small to shuffle but large to join, so their partitions must not be coalesced by size.
-        partitions = shuffle_partitions(rows.sparkSession)
-        left, right = left.repartition(partitions, *on), right.repartition(partitions, *on)
+        pairs = _join_in_tiles(packed, crowded, keys, order, unlike)
+    else:
+        pairs = packed.withColumnRenamed("row", "a").join(packed.withColumnRenamed("row", "b"), list(keys))
+        pairs = pairs.withColumn("b_is_common", F.lit(False))
 
     a, b = F.col("a"), F.col("b")
     in_order = _fields(a, order) < _fields(b, order)
     if not unlike:
-        return left.join(right, on).where(in_order).select(*keys, a, b)
+        return pairs.where(in_order).select(*keys, a, b)
     # A pair with a common row is met only once, with that row on the right; any other pair twice.
-    pairs = left.join(right, on).where((a[unlike] != b[unlike]) & (in_order | F.col("b_is_common")))
+    pairs = pairs.where((a[unlike] != b[unlike]) & (in_order | F.col("b_is_common")))
     return pairs.select(*keys, F.when(in_order, a).otherwise(b).alias("a"), F.when(in_order, b).otherwise(a).alias("b"))
 
 
@@ -93,14 +85,27 @@ def _crowded_keys(rows: DataFrame, keys: Sequence[str], unlike: str | None, tile
     return sizes.where(F.col("b_rows") > tile_rows).withColumns(slices).drop("a_rows", "b_rows")
 
 
-def _spread(packed: DataFrame, own: str, other: str, order: Sequence[str]) -> DataFrame:
-    """Put each row in one slice of its own side, and offer it to every slice of the other side."""
-    return packed.withColumns(
-        {
-            f"{own}_slice": F.pmod(F.xxhash64(_fields(F.col("row"), order)), F.col(f"{own}_slices")),
-            f"{other}_slice": F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1)),
-        }
-    )
+def _join_in_tiles(
+    packed: DataFrame, crowded: DataFrame, keys: Sequence[str], order: Sequence[str], unlike: str | None
+) -> DataFrame:
+    """Join each slice of a key's left side to each slice of its right side. Other keys have one slice."""
+    sliced = attach(packed, crowded, keys, "left").fillna(1, ["a_slices", "b_slices"])
+    is_common = F.col("row")[unlike].eqNullSafe(F.col("common")) if unlike else F.lit(False)
+    salt = F.xxhash64(_fields(F.col("row"), order))
+    tile = [*keys, "a_slice", "b_slice"]
+
+    def side(rows: DataFrame, own: str, other: str, *extra: Column) -> DataFrame:
+        tiled = rows.select(
+            *keys,
+            F.pmod(salt, F.col(f"{own}_slices")).alias(f"{own}_slice"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1)).alias(f"{other}_slice"),
+            F.col("row").alias(own),
+            *extra,
+        )
+        # Tiles are small to shuffle but large to join, so their partitions must not be coalesced by size.
+        return tiled.repartition(shuffle_partitions(rows.sparkSession), *tile)
+
+    return side(sliced.where(~is_common), "a", "b").join(side(sliced, "b", "a", is_common.alias("b_is_common")), tile)
 
 
 def _fields(row: Column, names: Sequence[str]) -> Column:

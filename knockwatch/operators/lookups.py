@@ -11,6 +11,7 @@ from knockwatch.functions.columns import or_zero
 from knockwatch.functions.instants import DAY_MS, HOUR_MS, floor_to, instant_ms
 from knockwatch.functions.rendering import RESULT_FIELDS, compact_json, result_columns
 from knockwatch.operators import scan
+from knockwatch.operators.events import accepted
 from knockwatch.operators.joins import attach
 from knockwatch.operators.windows import WINDOW_KEY, Tumbling, total_columns
 from knockwatch.session import materialize
@@ -100,35 +101,22 @@ def exact_range_totals(events: DataFrame, requests: DataFrame) -> DataFrame:
     Each is the difference of two running sums, so the cost does not grow with the length or the
     overlap of the ranges.
     """
-    valid = requests.where(F.col("status") == "ok")
-    everyone, user = F.lit(""), F.concat(F.lit("="), F.col("username"))
+    valid = accepted(requests)
     ends = F.array(
         F.struct((F.col("from_ms") - 1).alias("event_ms"), F.lit(-1).alias("sign")),
         F.struct(F.col("to_ms").alias("event_ms"), F.lit(1).alias("sign")),
     )
-    scope = F.when(F.col("endpoint") == "all", everyone).otherwise(user).alias("scope")
+    scope = _scope(everyone=F.col("endpoint") == "all")
     probes = materialize(valid.where("from_ms <= to_ms").select("request_id", scope, F.inline(ends)))
-
-    point = ["event_ms", "scope"]
-    asked_about = valid.where(F.col("endpoint") == "user").select("username").distinct()
-    own = attach(events, asked_about, ["username"], "left_semi").select(user.alias("scope"), "event_ms", "loginattempt")
-    scoped = own.union(events.select(everyone, "event_ms", "loginattempt"))
-    points = scoped.unionByName(probes.select(*point), allowMissingColumns=True).groupBy(*point).agg(
-        F.count("loginattempt").alias("events"), F.coalesce(F.sum("loginattempt"), F.lit(0)).alias("weight")
-    )
-    running = scan.with_preceding(
-        points, ["scope"], floor_to("event_ms", HOUR_MS), ["event_ms"],
-        earlier_events=scan.total(F.col("events")), earlier_weight=scan.total(F.col("weight")),
-    )
-    sums = attach(probes, running, point).groupBy("request_id").agg(
-        F.sum(F.col("sign") * (F.col("earlier_events") + F.col("events"))).alias("event_count"),
-        F.sum(F.col("sign") * (F.col("earlier_weight") + F.col("weight"))).alias("attempts"),
+    sums = attach(probes, _sums_up_to(events, probes), ["scope", "event_ms"]).groupBy("request_id").agg(
+        F.sum(F.col("sign") * F.col("event_count")).alias("event_count"),
+        F.sum(F.col("sign") * F.col("attempts")).alias("attempts"),
     )
     return valid.join(sums, "request_id", "left").select("request_id", or_zero("event_count"), or_zero("attempts"))
 
 
 def _valid(requests: DataFrame, endpoint: str) -> DataFrame:
-    return requests.where((F.col("status") == "ok") & (F.col("endpoint") == endpoint))
+    return accepted(requests).where(F.col("endpoint") == endpoint)
 
 
 def _as_answers(matches: DataFrame) -> DataFrame:
@@ -167,8 +155,12 @@ def _totals_at(kept: DataFrame, moments: DataFrame) -> DataFrame:
         F.coalesce(F.sum("loginattempt"), F.lit(0)).alias("added"), F.max(F.struct("seq", "ipadress")).alias("last")
     )
     running = scan.with_preceding(
-        steps, WINDOW_KEY, floor_to("asked_ms", HOUR_MS), ["asked_ms"],
-        added_before=scan.total(F.col("added")), last_before=scan.greatest(F.col("last")),
+        steps,
+        keys=WINDOW_KEY,
+        block=floor_to("asked_ms", HOUR_MS),
+        order=["asked_ms"],
+        added_before=scan.total(F.col("added")),
+        last_before=scan.greatest(F.col("last")),
     )
     return running.select(
         *WINDOW_KEY,
@@ -176,3 +168,33 @@ def _totals_at(kept: DataFrame, moments: DataFrame) -> DataFrame:
         (F.col("added_before") + F.col("added")).alias("loginattempt"),
         F.greatest("last_before", "last")["ipadress"].alias("ipadress"),
     )
+
+
+def _scope(everyone: Column) -> Column:
+    """Whose events are summed. The prefix keeps any username, even the empty one, apart from everyone."""
+    return F.when(everyone, "all").otherwise(F.concat(F.lit("user "), "username")).alias("scope")
+
+
+def _sums_up_to(events: DataFrame, probes: DataFrame) -> DataFrame:
+    """Each ``scope``'s ``event_count`` and ``attempts`` up to and including every ``event_ms`` in ``probes``."""
+    own = events.select(_scope(everyone=F.lit(False)), "event_ms", "loginattempt")
+    pooled = events.select(_scope(everyone=F.lit(True)), "event_ms", "loginattempt")
+    relevant = attach(own, probes.select("scope").distinct(), ["scope"], "left_semi").unionByName(pooled)
+    timeline = relevant.unionByName(probes.select("scope", "event_ms"), allowMissingColumns=True)
+    points = timeline.groupBy("event_ms", "scope").agg(
+        F.count("loginattempt").alias("events"), F.sum(or_zero("loginattempt")).alias("weight")
+    )
+    running = scan.with_preceding(
+        points,
+        keys=["scope"],
+        block=floor_to("event_ms", HOUR_MS),
+        order=["event_ms"],
+        earlier_events=scan.total(F.col("events")),
+        earlier_weight=scan.total(F.col("weight")),
+    )
+    return running.select(
+        "scope",
+        "event_ms",
+        (F.col("earlier_events") + F.col("events")).alias("event_count"),
+        (F.col("earlier_weight") + F.col("weight")).alias("attempts"),
+    )

@@ -46,7 +46,8 @@ FROM {parsed("login_lines", "line", "line_id, file_name")}"""
 def decode_login_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every frame by its writer schema, or say why it fails."""
     folder = run_folder(spark, "decode")
-    frames, registry = read_input(spark, data_dir, "login_frames"), read_input(spark, data_dir, "login_schemas")
+    frames = read_input(spark, data_dir, "login_frames")
+    registry = read_input(spark, data_dir, "login_schemas")
     decoded, failed = decode_log(frames, registry, f"{folder}/logins", f"{folder}/quarantine")
     rows = decoded.read().withColumn("reason", F.lit("ok")).unionByName(failed.read(), allowMissingColumns=True)
     return rows.select("seq", F.col("reason").alias("status"), "schema_id", *RECORD_FIELDS)

@@ -39,7 +39,8 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hostile_address_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn hostility from the analysts' earlier verdicts, save the model, and score every address with it."""
-    features, model = address_models.address_features(read_events(spark, data_dir)), run_folder(spark, "model")
+    features = address_models.address_features(read_events(spark, data_dir))
+    model = run_folder(spark, "model")
     known = address_models.verdicts(read_input(spark, data_dir, "address_labels"), TRAINING_CUTOFF)
     address_models.train_hostility_model(features, known, model)
     scores = address_models.score_addresses(features, model).join(known, "ipadress", "left")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from knockwatch.analytics import feed_quality
 from knockwatch.operators.clock import drop_late
-from knockwatch.plans.sql_terms import with_events
+from knockwatch.plans.sql_terms import millis, utc, with_events
 from knockwatch.sources.inputs import read_events, read_input
 
 
@@ -43,7 +43,7 @@ def fast_clock_damage(spark: SparkSession, data_dir: str) -> DataFrame:
 FAST_CLOCK_DAMAGE_SQL = f"""{with_events()},
 holders AS (SELECT shard, event_ms AS stream_time_ms, min(seq) AS holder FROM events GROUP BY ALL),
 charged AS (SELECT holder, username AS victim FROM events JOIN holders USING (shard, stream_time_ms) WHERE late)
-SELECT seq, shard, username, ipadress, event_ms - epoch_us(received_at) // 1000 AS lead_ms,
+SELECT seq, shard, username, ipadress, event_ms - {millis("received_at")} AS lead_ms,
     count(victim) AS late_count, count(DISTINCT victim) AS affected_users
 FROM events LEFT JOIN charged ON holder = seq WHERE lead_ms > 1000 GROUP BY ALL"""
 
@@ -54,7 +54,7 @@ def hourly_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOURLY_FEED_HEALTH_SQL = f"""{with_events()}
-SELECT l.shard, epoch_us(l.received_at) // 3600000000 * 3600000 AS hour_start_ms, count(*) AS row_count,
+SELECT l.shard, epoch_ms(date_trunc('hour', {utc("l.received_at")})) AS hour_start_ms, count(*) AS row_count,
     count(*) - count(event_ms) AS unusable_count, count(*) FILTER (event_ms < e.stream_time_ms) AS out_of_order_count,
     count(*) FILTER (late) AS late_count,
     max(max(event_ms)) OVER (PARTITION BY l.shard ORDER BY hour_start_ms) AS stream_time_ms
@@ -74,6 +74,22 @@ SELECT username, window_start_ms, count(*) FILTER (extra) AS extra_copies, sum(l
 FROM copies GROUP BY ALL HAVING extra_copies > 0"""
 
 
+def shard_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shard's load, its busiest user, and how many of its users also appear in another shard."""
+    return feed_quality.shard_loads(read_events(spark, data_dir))
+
+
+SHARD_BALANCE_SQL = f"""{with_events()},
+weighed AS (
+    SELECT *, count(*) OVER (PARTITION BY username, shard) AS here, count(*) OVER (PARTITION BY username) AS anywhere
+    FROM events
+)
+SELECT shard, count(*) AS event_count, count(DISTINCT username) AS user_count,
+    count(DISTINCT username) FILTER (here < anywhere) AS shared_users,
+    first(username ORDER BY here DESC, username) AS top_username, max(here) AS top_user_events
+FROM weighed GROUP BY shard"""
+
+
 def shard_split_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows that were published in parts because their user's events were routed to several shards."""
     return feed_quality.split_windows(drop_late(read_events(spark, data_dir)))

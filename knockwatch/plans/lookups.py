@@ -7,7 +7,7 @@ from knockwatch.batch.totals import rebuild_live_totals
 from knockwatch.operators import lookups
 from knockwatch.operators.clock import drop_late, live_totals
 from knockwatch.operators.events import rejected
-from knockwatch.plans.sql_terms import RESULT, instant, with_events
+from knockwatch.plans.sql_terms import RESULT, instant, millis, with_events
 from knockwatch.session import materialize, run_folder, run_together
 from knockwatch.sources.inputs import read_events, read_input
 from knockwatch.sources.store import quarantine
@@ -92,8 +92,7 @@ def lookup_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
 LOOKUP_AS_OF_REQUEST_SQL = f"""{_WITH_REQUESTS}
 SELECT request_id, window_start_ms, (sum(loginattempt) FILTER (seen))::BIGINT AS "failattemptCount",
     arg_max(ipadress, seq) FILTER (seen) AS "ipAddress", sum(loginattempt)::BIGINT AS final_total
-FROM (SELECT *, epoch_us(received_at) // 1000 <= epoch_us(asked_at) // 1000 AS seen
-    FROM requests JOIN kept USING (username))
+FROM (SELECT *, {millis("received_at")} <= {millis("asked_at")} AS seen FROM requests JOIN kept USING (username))
 WHERE endpoint = 'user' AND window_start_ms BETWEEN from_ms AND to_ms GROUP BY ALL HAVING bool_or(seen)"""
 
 
@@ -124,7 +123,8 @@ def _live_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_totals_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Store the live totals, and beside them the requests that have to be refused."""
-    folder, requests = run_folder(spark, "lookups"), _requests(spark, data_dir)
+    folder = run_folder(spark, "lookups")
+    requests = _requests(spark, data_dir)
     table, _ = run_together(
         spark,
         lambda: rebuild_live_totals(read_events(spark, data_dir), f"{folder}/totals"),

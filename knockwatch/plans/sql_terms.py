@@ -11,16 +11,21 @@ def instant(text: str) -> str:
             + TRY_CAST(rpad(rtrim({text}[21:23], 'Z'), 3, '0') AS INT) END"""
 
 
-def day(ms: str) -> str:
-    """The UTC date of epoch milliseconds."""
-    return f"CAST(epoch_ms({ms}) AS DATE)"
+def utc(timestamp: str) -> str:
+    """A timestamp column as the time on a clock in UTC."""
+    return f"make_timestamp(epoch_us({timestamp}))"
+
+
+def millis(timestamp: str) -> str:
+    """A timestamp column as epoch milliseconds, rounded down."""
+    return f"epoch_ms(date_trunc('millisecond', {utc(timestamp)}))"
 
 
 def with_events(log: str = "logins") -> str:
     """A WITH clause: the ``events`` of a log, those ``kept``, and their ``totals`` and ``live_totals``."""
     return f"""
 WITH RECURSIVE events AS (
-    SELECT *, event_ms - event_ms % 10000 AS window_start_ms, {day("event_ms")} AS event_date,
+    SELECT *, event_ms - event_ms % 10000 AS window_start_ms, epoch_ms(event_ms)::DATE AS event_date,
         max(event_ms) OVER (PARTITION BY shard ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
             AS stream_time_ms,
         max(event_ms) OVER (PARTITION BY shard) AS final_time_ms,

@@ -7,7 +7,7 @@ from knockwatch.batch.changelog import as_changes, restore_totals
 from knockwatch.batch.totals import apply_corrections, backfill, expire, merge_backlog, rebuild_live_totals, stream_time
 from knockwatch.operators.clock import live_totals, with_lateness
 from knockwatch.operators.windows import Tumbling, tumbling_totals
-from knockwatch.plans.sql_terms import TOTAL, parsed, with_events
+from knockwatch.plans.sql_terms import TOTAL, millis, parsed, with_events
 from knockwatch.session import run_folder, run_together
 from knockwatch.sources.inputs import read_events, read_input
 from knockwatch.sources.store import totals_table
@@ -37,9 +37,9 @@ def restore_window_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RESTORE_WINDOW_STORE_SQL = f"""
-SELECT entry AS username, window_start_ms, change_seq, loginattempt::BIGINT AS loginattempt, ipadress, "timestamp"
-FROM {parsed("store_changes", "try(decode(payload))",
-             "change_seq, username AS entry, epoch_us(window_start) // 1000 AS window_start_ms, payload")}
+SELECT entry AS username, {millis("window_start")} AS window_start_ms, change_seq,
+    loginattempt::BIGINT AS loginattempt, ipadress, "timestamp"
+FROM {parsed("store_changes", "try(decode(payload))", "change_seq, username AS entry, window_start, payload")}
 WHERE ok OR payload IS NULL
 QUALIFY change_seq = max(change_seq) OVER (PARTITION BY entry, window_start_ms) AND ok"""
 

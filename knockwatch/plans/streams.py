@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from knockwatch.application import load_profile, run_application, window_overview
 from knockwatch.operators.windows import Tumbling
-from knockwatch.plans.sql_terms import HOPS, RESULT, SESSIONS, TOTAL, day, parsed, with_events
+from knockwatch.plans.sql_terms import HOPS, RESULT, SESSIONS, TOTAL, parsed, utc, with_events
 from knockwatch.schemas import RECORD_FIELDS
 from knockwatch.session import run_folder
 from knockwatch.sources.inputs import input_path, read_input
@@ -207,7 +207,7 @@ def archive_login_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ARCHIVE_LOGIN_STREAM_SQL = f"""{with_events()}
-SELECT {day("epoch_us(l.received_at) // 1000")} AS received_date, l.shard, count(event_ms) AS archived,
+SELECT {utc("l.received_at")}::DATE AS received_date, l.shard, count(event_ms) AS archived,
     count(*) - count(event_ms) AS quarantined, min(seq) AS first_seq, max(seq) AS last_seq
 FROM logins l LEFT JOIN events USING (seq) GROUP BY ALL"""
 

@@ -11,7 +11,7 @@ from knockwatch.operators.windows import (
     tumbling_totals,
     with_event_time,
 )
-from knockwatch.plans.sql_terms import HOPS, SESSIONS, TOTAL, with_events
+from knockwatch.plans.sql_terms import HOPS, SESSIONS, TOTAL, millis, with_events
 from knockwatch.sources.inputs import read_events
 
 
@@ -24,7 +24,7 @@ def replay_final_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPLAY_FINAL_WINDOWS_SQL = f"""{with_events()},
 advances AS (SELECT shard, seq, event_ms, received_at FROM events WHERE event_ms > coalesce(stream_time_ms, -1))
-SELECT t.*, a.seq AS closed_by_seq, epoch_us(a.received_at) // 1000 - t.window_start_ms - 10000 AS wait_ms
+SELECT t.*, a.seq AS closed_by_seq, {millis("a.received_at")} - t.window_start_ms - 10000 AS wait_ms
 FROM (SELECT shard, username, window_start_ms, {TOTAL} FROM kept GROUP BY ALL) t
 ASOF JOIN advances a ON a.shard = t.shard AND t.window_start_ms + 10005 <= a.event_ms"""
 

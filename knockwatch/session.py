@@ -96,6 +96,11 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, so that they share the cluster, and return their results."""
+
+    def run(action: Callable[[], object]) -> object:
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor(len(actions)) as pool:
-        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(run), action) for action in actions]
         return [result.result() for result in pending]

@@ -15,6 +15,7 @@ from knockwatch.operators.json_records import parse_records
 from knockwatch.sources.folders import Folder
 from knockwatch.sources.tables import Layout, Table
 
+TOPIC_FORMAT = "kafka"
 _TOPIC_SCHEME = "kafka://"
 _MAX_PARTITIONS = 2**16
 
@@ -43,13 +44,14 @@ def read_log(spark: SparkSession, location: str, schema: str, files_per_batch: i
     """
     if topic := Topic.at(location):
         options = {"kafka.bootstrap.servers": topic.servers, "subscribe": topic.name, "startingOffsets": "earliest"}
-        return from_messages(spark.readStream.format("kafka").options(**options).load(), schema)
+        return from_messages(spark.readStream.format(TOPIC_FORMAT).options(**options).load(), schema)
     return file_reader(spark, files_per_batch).schema(schema).parquet(as_pattern(spark, location))
 
 
 def file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A stream reader for all visible files below a folder."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    # By default Spark passes over a new file whose modification time is more than a week behind the others.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
@@ -92,6 +94,7 @@ def append_to_log(rows: DataFrame, location: str, layout: Layout, label: str, ke
     """
     if topic := Topic.at(location):
         options = {"kafka.bootstrap.servers": topic.servers, "topic": topic.name}
-        rows.select(key.alias("key"), value.alias("value")).write.format("kafka").options(**options).save()
+        messages = rows.select(key.alias("key"), value.alias("value"))
+        messages.write.format(TOPIC_FORMAT).options(**options).mode("append").save()
     else:
         Table(rows.sparkSession, location, layout).add(rows, label)

@@ -12,7 +12,7 @@ from collections.abc import Collection
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -97,8 +97,13 @@ class Table:
         if len(_current(commits)) > 1:
             self._write(self._rows(commits), _covering(commits))
 
+    def drop_before(self, from_ms: int) -> None:
+        """Like :meth:`compact`, but keep only the rows whose time is ``from_ms`` or later."""
+        commits = self._commits()
+        self._write(self._rows(commits).where(self._within(from_ms, LAST_INSTANT_MS)), _covering(commits))
+
     def superseded(self) -> list[str]:
-        """The folders whose files no new reader needs. Their names must stay while their labels matter."""
+        """The commit folders that no new reader needs. Removing one also forgets that its label was used."""
         commits = self._commits()
         return [self._path(commit) for commit in commits[: len(commits) - len(_current(commits))]]
 
@@ -110,25 +115,35 @@ class Table:
         """The rows of the commits with these labels, whether or not they are still current."""
         return self._scan([commit for commit in self._commits() if commit.label in labels]).select(*self._schema.names)
 
-    def between(self, from_ms: int, to_ms: int = LAST_INSTANT_MS) -> DataFrame:
+    def between(self, from_ms: int, to_ms: int) -> DataFrame:
         """The current rows whose time lies in the range, both ends inclusive."""
-        days = F.col("day").between(utc_date(F.lit(from_ms)), utc_date(F.lit(to_ms)))
-        rows = self._rows(self._commits()).where(days & F.col(self.layout.time).between(from_ms, to_ms))
-        return rows.select(*self._schema.names)
+        return self._rows(self._commits()).where(self._within(from_ms, to_ms)).select(*self._schema.names)
 
     def around(self, rows: DataFrame, before: str | None = None, margin_ms: int = 0) -> DataFrame:
         """Like :meth:`read`, but skip days and times further than ``margin_ms`` from those of ``rows``."""
-        commits, time = self._commits(before), F.col(self.layout.time)
+        commits = self._commits(before)
         stored = self._rows(commits)
         if commits:
-            # One row per calendar day comes back, however many rows there are.
-            day = F.explode(F.sequence(utc_date(time - margin_ms), utc_date(time + margin_ms))).alias("day")
-            spans = rows.select(day, time).groupBy(F.col("day").cast("string")).agg(F.min(time), F.max(time)).collect()
-            days, lows, highs = zip(*spans) if spans else ((), (0,), (0,))
-            stored = stored.where(F.col("day").isin(*[F.lit(day).cast("date") for day in days]))
-            stored = stored.where(time.between(min(lows) - margin_ms, max(highs) + margin_ms))
+            stored = stored.where(self._near(rows, margin_ms))
         return stored.select(*self._schema.names)
 
+    def _within(self, from_ms: int, to_ms: int) -> Column:
+        days = F.col("day").between(utc_date(F.lit(from_ms)), utc_date(F.lit(to_ms)))
+        return days & F.col(self.layout.time).between(from_ms, to_ms)
+
+    def _near(self, rows: DataFrame, margin_ms: int) -> Column:
+        time = F.col(self.layout.time)
+        low = time - margin_ms
+        high = time + margin_ms
+        days = F.sequence(F.unix_date(utc_date(low)), F.unix_date(utc_date(high)))
+        per_day = rows.select(time, F.explode(days).alias("day")).groupBy("day")
+        # One row per calendar day comes back, however many rows there are.
+        spans = per_day.agg(F.min(low).alias("low"), F.max(high).alias("high")).collect()
+        if not spans:
+            return F.lit(False)
+        touched = F.col("day").isin([F.date_from_unix_date(F.lit(span.day)) for span in spans])
+        return touched & time.between(min(span.low for span in spans), max(span.high for span in spans))
+
     def _commits(self, before: str | None = None) -> list[_Commit]:
         names = filter(None, map(_COMMIT_NAME.fullmatch, self._folder.names()))
         commits = [_Commit(int(name[1]), int(name[2]), name[3]) for name in names]
@@ -145,11 +160,13 @@ class Table:
         return self.spark.read.schema(schema).option("basePath", self.location).parquet(*map(self._path, commits))
 
     def _rows(self, commits: list[_Commit]) -> DataFrame:
-        commits, key = _current(commits), list(self.layout.key)
+        commits = _current(commits)
+        key = list(self.layout.key)
         if len(commits) < 2 or not key:
             return self._scan(commits).drop("commit")
         # The oldest commit is usually by far the largest, so it is filtered rather than aggregated.
-        oldest, changes = self._scan(commits[:1]).drop("commit"), self._scan(commits[1:])
+        oldest = self._scan(commits[:1]).drop("commit")
+        changes = self._scan(commits[1:])
         key += ["day"] if self.layout.time else []
         unchanged = oldest.join(changes.select(*key), key, "left_anti")
         if len(commits) == 2:
@@ -161,7 +178,8 @@ class Table:
     def _write(self, rows: DataFrame, commit: _Commit) -> None:
         if not re.fullmatch(_LABEL, commit.label):
             raise ValueError(f"The label {commit.label!r} may hold only letters, digits, '_', '.' and '-'")
-        rows, folders = rows.select(*self._schema.names).to(self._schema), list(self.layout.folders)
+        rows = rows.select(*self._schema.names).to(self._schema)
+        folders = list(self.layout.folders)
         if self.layout.time:
             folders.append("day")
             rows = rows.withColumn("day", utc_date(self.layout.time))

@@ -75,6 +75,7 @@ def alert_on_trailing_total(
     Every username has its own clock and no grace: an event older than one before it is dropped.
     The job remembers, per username, one weight for each millisecond of its last span.
     """
+    job.pin(spark, span_ms=span_ms)
     alerts = job.output_table(spark, SLIDING_ALERTS)
     memory = job.state_table(spark, "recent_weights", _RECENT_WEIGHTS)
 

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from knockwatch import schemas
 from knockwatch.functions.instants import utc_date
-from knockwatch.operators.events import accepted, require_usable
 from knockwatch.operators.frames import encode_frame
 from knockwatch.operators.json_records import parse_records
 from knockwatch.operators.windows import WINDOW_KEY, Tumbling
@@ -33,6 +32,7 @@ def load_lines(spark: SparkSession, job: StreamJob, text_files: bool = True) ->
     The source is a folder of ``text_files``, or else a table of lines that are already numbered.
     A frame's position is its line's number; all frames go to shard 0 and so share one clock.
     """
+    log = job.output_table(spark, LOADED_FRAMES)
     last_line = job.state_table(spark, "last_line", _LAST_LINE)
 
     def numbered(text: DataFrame, label: str) -> DataFrame:
@@ -42,25 +42,8 @@ def load_lines(spark: SparkSession, job: StreamJob, text_files: bool = True) ->
         return lines
 
     def handle(rows: DataFrame, label: str) -> None:
-        checked = parse_records(numbered(rows, label) if text_files else rows, "line").persist()
-        envelope = {
-            "seq": F.col("line_id"),
-            "shard": F.lit(0),
-            "received_at": F.current_timestamp(),
-            "record_key": F.lit(None).cast("string"),
-            "frame": encode_frame(),
-        }
-        frames = accepted(checked).withColumns(envelope)
-        try:
-            if job.strict:
-                require_usable(checked, position="line_id")
-            run_together(
-                spark,
-                lambda: job.output_table(spark, LOADED_FRAMES).add(frames, label),
-                lambda: job.set_aside(checked, schemas.LOGIN_LINES, label),
-            )
-        finally:
-            checked.unpersist()
+        checked = parse_records(numbered(rows, label) if text_files else rows, "line")
+        job.screen(checked, schemas.LOGIN_LINES, label, lambda records: log.add(_as_log_entries(records), label))
 
     if text_files:
         return run_batches(read_text_lines(spark, job.source, job.files_per_batch).writeStream, job, handle)
@@ -122,6 +105,7 @@ def consume_results(
 
     A total beyond 32 bits counts as unusable, unless the log is ``wide``.
     """
+    job.pin(spark, size_ms=windows.size_ms)
     results = job.output_table(spark, RECEIVED_RESULTS)
     memory = job.state_table(spark, "publications", _PUBLICATIONS)
 
@@ -139,3 +123,14 @@ def consume_results(
         spark, job, handle, ordered=False, schema=schemas.PUBLISHED_RESULTS,
         decode=lambda rows: parse_records(rows, "record_value", wide),
     )
+
+
+def _as_log_entries(records: DataFrame) -> DataFrame:
+    return records.select(
+        F.col("line_id").alias("seq"),
+        F.lit(0).alias("shard"),
+        F.current_timestamp().alias("received_at"),
+        F.lit(None).cast("string").alias("record_key"),
+        encode_frame().alias("frame"),
+        "file_name",
+    )

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from knockwatch import schemas
 from knockwatch.operators.events import accepted, check_records, require_usable
 from knockwatch.session import run_together, scratch_space
+from knockwatch.sources.folders import Folder
 from knockwatch.sources.logs import read_log
 from knockwatch.sources.store import quarantine
 from knockwatch.sources.tables import Layout, Table
@@ -29,7 +30,8 @@ SHARD_CLOCKS = Layout("shard int, seq bigint, event_ms bigint")
 class StreamJob:
     """Where a stream reads and writes, and how it runs.
 
-    ``state`` holds its progress and memory and must be durable and its own. Unusable rows go to
+    ``state`` holds its progress and memory. It must be durable and belongs to this ``output``: a job
+    with new state reads the source from the start and adds it all again. Unusable rows go to
     ``quarantine`` if one is given, or stop the job if it is ``strict``. With an ``interval`` such as
     ``"10 seconds"`` the job keeps running; without one it works off the backlog and returns.
     ``compact_after`` keeps the number of commits in its state and in an upserted output below a limit.
@@ -61,6 +63,14 @@ class StreamJob:
         """The job's output. A log is never compacted, since a stream that reads it would see its rows again."""
         return Table(spark, self.output, layout, self.compact_after if layout.key else None)
 
+    def pin(self, spark: SparkSession, **parameters: int) -> None:
+        """Record the ``parameters`` that give the state its meaning, and refuse to resume with other ones."""
+        wanted = ",".join(f"{name}={value}" for name, value in parameters.items())
+        recorded = Folder(spark, f"{self.state}/parameters").names()
+        if recorded and recorded != [wanted]:
+            raise ValueError(f"The state at {self.state} was built with {recorded[0]}, not with {wanted}")
+        Folder(spark, f"{self.state}/parameters/{wanted}").create()
+
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start ``writer`` from where the job last stopped."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -72,10 +82,23 @@ class StreamJob:
             query.awaitTermination()
         return query
 
-    def set_aside(self, checked: DataFrame, schema: str, label: str) -> None:
-        """Add a micro-batch's unusable rows to the quarantine, if there is one."""
-        if self.quarantine:
-            quarantine(checked, self.quarantine, schema, label)
+    def screen(self, checked: DataFrame, schema: str, label: str, use: Callable[[DataFrame], None]) -> None:
+        """Pass a micro-batch's usable rows to ``use``, and quarantine the others or stop at them.
+
+        ``checked`` has the columns of the source's ``schema``, the log position first, and a ``status``.
+        """
+        # The rows are cached for a moment only, and compressing them would cost more than decoding them did.
+        checked.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
+        checked.persist()
+        try:
+            if self.strict:
+                require_usable(checked, position=checked.columns[0])
+            actions = [lambda: use(accepted(checked))]
+            if self.quarantine:
+                actions.append(lambda: quarantine(checked, self.quarantine, schema, label))
+            run_together(checked.sparkSession, *actions)
+        finally:
+            checked.unpersist()
 
 
 @dataclass(frozen=True)
@@ -117,23 +140,15 @@ def run_event_batches(
     """
     clocks = job.state_table(spark, "clocks", SHARD_CLOCKS)
 
-    def handle_events(events: DataFrame, label: str) -> None:
+    def as_batch(events: DataFrame, label: str) -> Batch:
         if not ordered:
-            return handle(Batch(events, label))
+            return Batch(events, label)
         before = clocks.read(before=label)
         clocks.replace(_advance(before, events), label)
-        return handle(Batch(events, label, before, clocks.written_by([label])))
+        return Batch(events, label, before, clocks.written_by([label]))
 
     def handle_rows(rows: DataFrame, label: str) -> None:
-        checked = check_records(decode(rows)).persist()
-        try:
-            if job.strict:
-                require_usable(checked, position=rows.columns[0])
-            run_together(
-                spark, lambda: handle_events(accepted(checked), label), lambda: job.set_aside(checked, schema, label)
-            )
-        finally:
-            checked.unpersist()
+        job.screen(check_records(decode(rows)), schema, label, lambda events: handle(as_batch(events, label)))
 
     return run_batches(job.read(spark, schema).writeStream, job, handle_rows)
 

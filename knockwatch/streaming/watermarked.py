@@ -59,6 +59,7 @@ def publish_hopping_windows(
     spark: SparkSession, job: StreamJob, windows: Hopping = Hopping(), grace_ms: int = GRACE_MS
 ) -> StreamingQuery:
     """Append each username's total per overlapping window once the watermark has passed it."""
+    job.pin(spark, size_ms=windows.size_ms, step_ms=windows.step_ms)
     return _append(hopping_totals(_watermarked_events(spark, job, grace_ms), windows), CLOSED_WINDOWS, job)
 
 
@@ -66,6 +67,7 @@ def publish_sessions(
     spark: SparkSession, job: StreamJob, gap_ms: int = SESSION_GAP_MS, grace_ms: int = GRACE_MS
 ) -> StreamingQuery:
     """Append each burst of a username's failures once ``gap_ms`` of silence and the grace have passed."""
+    job.pin(spark, gap_ms=gap_ms)
     events = _watermarked_events(spark, job, grace_ms)
     sessions = events.groupBy("username", F.session_window("event_time", f"{gap_ms} milliseconds"))
     return _append(sessions.agg(*span_columns(), *total_columns()), CLOSED_SESSIONS, job)

@@ -1,6 +1,7 @@
 """The window jobs whose results are exact to the single event and independent of batching and restarts."""
 
 from collections.abc import Callable
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ def publish_closed_windows(
     source holds frames, otherwise typed records. With ``totals``, the job also keeps the table at
     that location current, so that lookups and published records rest on the same events.
     """
+    job.pin(spark, **asdict(windows))
     create_log(spark, job.output)
     open_windows = job.state_table(spark, "open_windows", OPEN_WINDOWS)
 
@@ -70,6 +72,7 @@ def publish_closed_windows(
 
 def maintain_window_table(spark: SparkSession, job: StreamJob, windows: Tumbling = Tumbling()) -> StreamingQuery:
     """Keep the table of totals at ``job.output`` current, open windows included, for lookups to read."""
+    job.pin(spark, **asdict(windows))
     table = job.output_table(spark, WINDOW_TOTALS)
 
     def handle(batch: Batch) -> None:
@@ -87,6 +90,7 @@ def follow_running_totals(
     spark: SparkSession, job: StreamJob, windows: Tumbling, emit: Callable[[DataFrame, str], None]
 ) -> StreamingQuery:
     """Call ``emit`` with each micro-batch's kept events and their ``running_total``, and with its label."""
+    job.pin(spark, **asdict(windows))
     sums = job.state_table(spark, "sums", _SUMS)
 
     def handle(batch: Batch) -> None:

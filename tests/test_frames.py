@@ -81,6 +81,13 @@ def test_only_flat_schemas_with_the_record_fields_are_usable(spark):
     assert [row.usable for row in layouts.orderBy("schema_id").collect()] == list(cases.values())
 
 
+def test_record_fields_are_found_among_many_others(spark):
+    further = {f"extra{index}": ("int", "string")[index % 2] for index in range(36)}
+    registry = frame_of(spark, [(5, by_hand.avro_schema(further | schemas.RECORD_TYPES))], schemas.LOGIN_SCHEMAS)
+    frames = frame_of(spark, [(by_hand.frame(5, *[300, "x" * 200] * 18, *RECORD),)], "frame binary")
+    assert bag(decode_frames(frames, registry).where("status = 'ok'"), *schemas.RECORD_FIELDS) == bag([RECORD])
+
+
 def test_whole_log_decodes_as_by_hand(spark, data_dir):
     registry = {row["schema_id"]: row["schema_json"] for row in read_rows(data_dir, "login_schemas")}
     frames = read_rows(data_dir, "login_frames")

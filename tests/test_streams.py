@@ -218,6 +218,13 @@ def test_log_that_goes_backwards_stops_an_ordered_job(spark, job):
         windowing.publish_closed_windows(spark, job)
 
 
+def test_state_cannot_be_resumed_with_other_windows(spark, job):
+    append(job, AROUND_THE_GRACE)
+    windowing.publish_closed_windows(spark, job)
+    with pytest.raises(ValueError, match="built with size_ms=10000"):
+        windowing.publish_closed_windows(spark, job, Tumbling(size_ms=60_000))
+
+
 def test_missing_source_is_an_error(spark, job):
     with pytest.raises(FileNotFoundError, match=re.escape(job.source)):
         windowing.publish_closed_windows(spark, job)
