@@ -3,7 +3,7 @@
 import math
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -16,6 +16,9 @@ from knockwatch.operators.windows import Tumbling
 from knockwatch.session import materialize, materialize_counted
 
 _SIZE_COLUMNS = ("event_count", "user_count", "window_count")
+# A clustering is good once it leaves no more than this share of the scatter unexplained.
+_GOOD_FIT = 0.25
+_MOST_FITS = 8
 
 
 def behaviour_clusters(events: DataFrame, clusters: int = 5, windows: Tumbling = Tumbling()) -> DataFrame:
@@ -34,15 +37,8 @@ def behaviour_clusters(events: DataFrame, clusters: int = 5, windows: Tumbling =
     points, point_count = materialize_counted(sizes.groupBy(*_SIZE_COLUMNS).count())
     if point_count < 2:
         return sizes.withColumn("cluster_id", F.lit(0))
-
-    def located(rows: DataFrame) -> DataFrame:
-        logarithms = {f"log_{name}": F.log(name) for name in _SIZE_COLUMNS}
-        return VectorAssembler(inputCols=list(logarithms), outputCol="features").transform(rows.withColumns(logarithms))
-
-    learner = KMeans(
-        k=min(clusters, point_count), weightCol="count", predictionCol="cluster_id", maxIter=100, tol=1e-3, seed=1
-    )
-    return learner.fit(located(points)).transform(located(sizes)).select(*sizes.columns, "cluster_id")
+    model = _fit_clusters(_located(points), min(clusters, point_count))
+    return model.transform(_located(sizes)).select(*sizes.columns, "cluster_id")
 
 
 def address_features(events: DataFrame, windows: Tumbling = Tumbling()) -> DataFrame:
@@ -80,6 +76,25 @@ def score_addresses(features: DataFrame, location: str) -> DataFrame:
     return PipelineModel.load(location).transform(features).select("ipadress", "score")
 
 
+def _located(rows: DataFrame) -> DataFrame:
+    logarithms = {f"log_{name}": F.log(name) for name in _SIZE_COLUMNS}
+    return VectorAssembler(inputCols=list(logarithms), outputCol="features").transform(rows.withColumns(logarithms))
+
+
+def _fit_clusters(points: DataFrame, clusters: int) -> KMeansModel:
+    """Spark seeds k-means without regard to weights and may waste centres on outliers, so poor fits are retried."""
+    weight = F.col("count")
+    axes = [F.col(f"log_{name}") for name in _SIZE_COLUMNS]
+    scatter = sum(points.agg(*[F.sum(weight * x * x) - F.sum(weight * x) ** 2 / F.sum(weight) for x in axes]).first())
+    learner = KMeans(k=clusters, weightCol="count", predictionCol="cluster_id", maxIter=100, tol=1e-3)
+    fits = []
+    for seed in range(1, _MOST_FITS + 1):
+        fits.append(learner.setSeed(seed).fit(points))
+        if fits[-1].summary.trainingCost <= _GOOD_FIT * scatter:
+            break
+    return min(fits, key=lambda fit: fit.summary.trainingCost)
+
+
 def _timing_features(cells: DataFrame) -> DataFrame:
     start, events = F.col("window_start_ms"), F.col("events")
     per_window = cells.groupBy("ipadress", "window_start_ms").agg(F.sum("count").alias("events"))

@@ -10,6 +10,7 @@ from knockwatch.functions.instants import floor_to
 from knockwatch.session import materialize_counted, shuffle_partitions
 
 TILE_ROWS = 1_000
+MAX_BROADCAST_HASHES = 2_000_000
 
 
 def attach(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,6 +27,19 @@ def attach(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
     return rows.join(details, ["key_hash", *keys], how).drop("key_hash")
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop rows whose ``keys`` do not occur in ``wanted``, as far as that is possible without a shuffle.
+
+    The wanted keys are broadcast as 64-bit hashes if there are few enough. Otherwise all rows stay,
+    so this only suits callers for whom unwanted rows are a cost and not an error.
+    """
+    key_hash = F.xxhash64(*keys)
+    hashes, count = materialize_counted(wanted.select(key_hash.alias("wanted_hash")).distinct())
+    if count > MAX_BROADCAST_HASHES:
+        return rows
+    return rows.join(F.broadcast(hashes), key_hash == F.col("wanted_hash"), "left_semi")
+
+
 def tiled_self_join(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], unlike: str | None = None, tile_rows: int = TILE_ROWS
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from knockwatch.functions.instants import DAY_MS, HOUR_MS, floor_to, instant_ms
 from knockwatch.functions.rendering import RESULT_FIELDS, compact_json, result_columns
 from knockwatch.operators import scan
 from knockwatch.operators.events import accepted
-from knockwatch.operators.joins import attach
+from knockwatch.operators.joins import attach, prefilter
 from knockwatch.operators.windows import WINDOW_KEY, Tumbling, total_columns
 from knockwatch.session import materialize
 
@@ -149,7 +149,7 @@ def _in_range(totals: DataFrame, requests: DataFrame, keys: list[str], bucket_ms
 
 def _totals_at(kept: DataFrame, moments: DataFrame) -> DataFrame:
     """The total and address that a username's window had at each ``asked_ms`` in ``moments``."""
-    arrivals = attach(kept, moments.select(*WINDOW_KEY).distinct(), WINDOW_KEY, "left_semi")
+    arrivals = prefilter(kept, moments, WINDOW_KEY)
     timeline = arrivals.withColumnRenamed("received_ms", "asked_ms").unionByName(moments, allowMissingColumns=True)
     steps = timeline.groupBy(*WINDOW_KEY, "asked_ms").agg(
         F.coalesce(F.sum("loginattempt"), F.lit(0)).alias("added"), F.max(F.struct("seq", "ipadress")).alias("last")
@@ -179,7 +179,7 @@ def _sums_up_to(events: DataFrame, probes: DataFrame) -> DataFrame:
     """Each ``scope``'s ``event_count`` and ``attempts`` up to and including every ``event_ms`` in ``probes``."""
     own = events.select(_scope(everyone=F.lit(False)), "event_ms", "loginattempt")
     pooled = events.select(_scope(everyone=F.lit(True)), "event_ms", "loginattempt")
-    relevant = attach(own, probes.select("scope").distinct(), ["scope"], "left_semi").unionByName(pooled)
+    relevant = prefilter(own, probes, ["scope"]).unionByName(pooled)
     timeline = relevant.unionByName(probes.select("scope", "event_ms"), allowMissingColumns=True)
     points = timeline.groupBy("event_ms", "scope").agg(
         F.count("loginattempt").alias("events"), F.sum(or_zero("loginattempt")).alias("weight")

@@ -122,6 +122,12 @@ def test_results_do_not_depend_on_broadcasts_or_session_modes(spark, awkward_dir
         assert bag(QUERIES[name](spark, awkward_dir)) == bag(run_sql(awkward_dir, statement_of(name)))
 
 
+@pytest.mark.parametrize("name", ["lookup_as_of_request", "lookup_exact_range"])
+def test_lookups_are_the_same_with_too_many_requests_to_broadcast(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("knockwatch.operators.joins.MAX_BROADCAST_HASHES", 0)
+    assert bag(QUERIES[name](spark, awkward_dir)) == bag(run_sql(awkward_dir, statement_of(name)))
+
+
 def test_totals_take_one_shuffle_of_partial_aggregates_and_parse_once(spark, sample_dir, plan):
     text = plan(tumbling_totals(read_events(spark, sample_dir)))
     assert len(re.findall(r"\) Exchange", text)) == text.count("RLIKE") == 1
