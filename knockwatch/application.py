@@ -14,7 +14,6 @@ from knockwatch.batch.lookup import as_json_lines, lookup_all
 from knockwatch.functions.rendering import result_columns
 from knockwatch.operators.frames import record_registry
 from knockwatch.operators.windows import WINDOW_KEY, Tumbling
-from knockwatch.sources.logs import create_log
 from knockwatch.sources.store import totals_table
 from knockwatch.sources.tables import Table
 from knockwatch.streaming.ingest import load_lines
@@ -62,9 +61,6 @@ def run_application(spark: SparkSession, profile: Profile) -> str:
     Each call continues where the last one ended. Returns the new folder that holds the answer as
     JSON lines.
     """
-    for log in (profile.input_log, profile.output_log):
-        create_log(spark, log)
-
     loader = StreamJob(profile.lines, profile.input_log, f"{profile.state}/loader", f"{profile.quarantine}/lines")
     load_lines(spark, loader, profile.text_files)
     counter = StreamJob(

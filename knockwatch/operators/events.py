@@ -63,6 +63,11 @@ def with_address(events: DataFrame) -> DataFrame:
     return events.where(F.col("ipadress") != "")
 
 
+def route_by_username(events: DataFrame, shards: int) -> DataFrame:
+    """Assign each event one of ``shards`` by its username, so that a user's totals are never split."""
+    return events.withColumn("shard", F.pmod(F.hash("username"), F.lit(shards)))
+
+
 def fail_counts(events: DataFrame) -> DataFrame:
     """Key each event by its username and give it the shape and label of a lookup result."""
     results = events.select("seq", "username", *result_columns())

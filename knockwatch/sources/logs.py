@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from knockwatch import schemas
 from knockwatch.operators.json_records import parse_records
+from knockwatch.session import materialize
 from knockwatch.sources.folders import Folder
 from knockwatch.sources.tables import Layout, Table
 
@@ -81,6 +82,21 @@ def from_messages(messages: DataFrame, schema: str) -> DataFrame:
     raise ValueError(f"A topic cannot carry rows of the shape {schema}")
 
 
+def interleave_partitions(rows: DataFrame, after: int) -> DataFrame:
+    """Give one micro-batch of a topic's rows new positions that follow ``after`` and span all partitions.
+
+    Offsets of different partitions say nothing about each other. Each partition's stretch is spread
+    evenly over the batch, which keeps its own order and puts rows of about the same moment together.
+    """
+    rows = rows.withColumn("offset", F.expr(f"seq div {_MAX_PARTITIONS}"))
+    length = F.max("offset") - F.min("offset") + 1
+    stretches = materialize(rows.groupBy("shard").agg(F.min("offset").alias("first"), length.alias("length")))
+    longest = stretches.agg(F.max("length")).first()[0] or 1
+    slot = F.expr(f"(offset - first) * {longest} div length")
+    positioned = rows.join(stretches, "shard").withColumn("seq", slot * _MAX_PARTITIONS + F.col("shard") + (after + 1))
+    return positioned.drop("offset", "first", "length")
+
+
 def create_log(spark: SparkSession, location: str) -> None:
     """Make a log's folder if it is missing, so that readers can start first. Topics are the broker's to create."""
     if not Topic.at(location):

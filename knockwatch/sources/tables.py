@@ -156,7 +156,8 @@ class Table:
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         schema = f"{self.layout.columns}, commit string" + (", day date" if self.layout.time else "")
         if not commits:
-            return self.spark.range(1).select(F.inline(F.from_json(F.lit("[]"), f"array<struct<{schema}>>"))).limit(0)
+            # The limit tells the optimizer that there are no rows, so that joins with them disappear.
+            return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).option("basePath", self.location).parquet(*map(self._path, commits))
 
     def _rows(self, commits: list[_Commit]) -> DataFrame:

@@ -178,7 +178,11 @@ def _with_trailing_total(kept: DataFrame, span_ms: int) -> DataFrame:
 
 def _last_span(kept: DataFrame, span_ms: int) -> DataFrame:
     """Per username, the weights that later events can still reach: ``span_ms + 1`` of them at most."""
+    zone_ms = span_ms + 1
+    start = F.col("clock") - span_ms
     clocks = kept.groupBy("username").agg(F.max("event_ms").alias("clock"))
-    recent = attach(kept, clocks, ["username"]).where(F.col("event_ms") >= F.col("clock") - span_ms)
+    spans = clocks.withColumn("zone", F.explode(F.sequence(floor_to(start, zone_ms), "clock", F.lit(zone_ms))))
+    zoned = kept.withColumn("zone", floor_to("event_ms", zone_ms))
+    recent = attach(zoned, spans, ["zone", "username"]).where(F.col("event_ms") >= start)
     weights = F.collect_list(F.struct("event_ms", "loginattempt", "seq")).alias("recent")
     return millisecond_totals(recent).groupBy("username").agg(weights)

@@ -10,6 +10,7 @@ from knockwatch.operators.frames import encode_frame
 from knockwatch.operators.json_records import parse_records
 from knockwatch.operators.windows import WINDOW_KEY, Tumbling
 from knockwatch.session import run_together
+from knockwatch.sources.logs import append_to_log, create_log
 from knockwatch.sources.store import quarantine_table
 from knockwatch.sources.tables import Layout
 from knockwatch.sources.text_files import number_lines, read_text_lines
@@ -30,9 +31,10 @@ def load_lines(spark: SparkSession, job: StreamJob, text_files: bool = True) ->
     """Append each well-formed JSON line to the input log as a frame without a key, and quarantine the rest.
 
     The source is a folder of ``text_files``, or else a table of lines that are already numbered.
-    A frame's position is its line's number; all frames go to shard 0 and so share one clock.
+    In a folder, a frame's position is its line's number, and all frames share shard 0 and its clock.
+    A topic assigns its own positions as tasks send to it, so it does not keep the order of the lines.
     """
-    log = job.output_table(spark, LOADED_FRAMES)
+    create_log(spark, job.output)
     last_line = job.state_table(spark, "last_line", _LAST_LINE)
 
     def numbered(text: DataFrame, label: str) -> DataFrame:
@@ -43,7 +45,7 @@ def load_lines(spark: SparkSession, job: StreamJob, text_files: bool = True) ->
 
     def handle(rows: DataFrame, label: str) -> None:
         checked = parse_records(numbered(rows, label) if text_files else rows, "line")
-        job.screen(checked, schemas.LOGIN_LINES, label, lambda records: log.add(_as_log_entries(records), label))
+        job.screen(checked, schemas.LOGIN_LINES, label, lambda records: _append_frames(records, job.output, label))
 
     if text_files:
         return run_batches(read_text_lines(spark, job.source, job.files_per_batch).writeStream, job, handle)
@@ -125,8 +127,8 @@ def consume_results(
     )
 
 
-def _as_log_entries(records: DataFrame) -> DataFrame:
-    return records.select(
+def _append_frames(records: DataFrame, log: str, label: str) -> None:
+    entries = records.select(
         F.col("line_id").alias("seq"),
         F.lit(0).alias("shard"),
         F.current_timestamp().alias("received_at"),
@@ -134,3 +136,4 @@ def _as_log_entries(records: DataFrame) -> DataFrame:
         encode_frame().alias("frame"),
         "file_name",
     )
+    append_to_log(entries, log, LOADED_FRAMES, label, key=F.col("record_key"), value=F.col("frame"))

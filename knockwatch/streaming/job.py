@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from knockwatch import schemas
-from knockwatch.operators.events import accepted, check_records, require_usable
+from knockwatch.operators.events import accepted, check_records, require_usable, route_by_username
 from knockwatch.session import run_together, scratch_space
 from knockwatch.sources.folders import Folder
-from knockwatch.sources.logs import read_log
+from knockwatch.sources.logs import Topic, interleave_partitions, read_log
 from knockwatch.sources.store import quarantine
 from knockwatch.sources.tables import Layout, Table
 
+TOPIC_SHARDS = 3
 SHARD_CLOCKS = Layout("shard int, seq bigint, event_ms bigint")
 
 
@@ -30,11 +31,19 @@ SHARD_CLOCKS = Layout("shard int, seq bigint, event_ms bigint")
 class StreamJob:
     """Where a stream reads and writes, and how it runs.
 
-    ``state`` holds its progress and memory. It must be durable and belongs to this ``output``: a job
-    with new state reads the source from the start and adds it all again. Unusable rows go to
-    ``quarantine`` if one is given, or stop the job if it is ``strict``. With an ``interval`` such as
-    ``"10 seconds"`` the job keeps running; without one it works off the backlog and returns.
-    ``compact_after`` keeps the number of commits in its state and in an upserted output below a limit.
+    Attributes:
+        source: The log to read, from its earliest position.
+        output: Where results go.
+        state: The job's progress and memory. It must be durable and belongs to this ``output``: with
+            new state, a job reads the source from the start and adds it all again.
+        quarantine: Where unusable rows go. Without one they are skipped.
+        strict: Stop at an unusable row instead.
+        interval: Keep running and look for input this often, such as ``"10 seconds"``. Without one,
+            the job works off the backlog and returns.
+        files_per_batch: The most files in one micro-batch.
+        compact_after: Compact the state and an upserted output whenever they have this many commits.
+        shards: Route events by username into this many shards, rather than keep those of the log.
+            Events from a topic are always routed, since their senders need not have keyed them.
     """
 
     source: str
@@ -45,6 +54,7 @@ class StreamJob:
     interval: str | None = None
     files_per_batch: int | None = None
     compact_after: int | None = None
+    shards: int | None = None
 
     @classmethod
     def under(cls, folder: str, source: str, quarantined: bool = False) -> "StreamJob":
@@ -65,7 +75,7 @@ class StreamJob:
 
     def pin(self, spark: SparkSession, **parameters: int) -> None:
         """Record the ``parameters`` that give the state its meaning, and refuse to resume with other ones."""
-        wanted = ",".join(f"{name}={value}" for name, value in parameters.items())
+        wanted = ",".join(f"{name}={value}" for name, value in {**parameters, "shards": self.shards}.items())
         recorded = Folder(spark, f"{self.state}/parameters").names()
         if recorded and recorded != [wanted]:
             raise ValueError(f"The state at {self.state} was built with {recorded[0]}, not with {wanted}")
@@ -144,6 +154,11 @@ def run_event_batches(
         if not ordered:
             return Batch(events, label)
         before = clocks.read(before=label)
+        if Topic.at(job.source):
+            events = interleave_partitions(events, after=before.agg(F.max("seq")).first()[0] or 0)
+            events = route_by_username(events, job.shards or TOPIC_SHARDS)
+        elif job.shards:
+            events = route_by_username(events, job.shards)
         clocks.replace(_advance(before, events), label)
         return Batch(events, label, before, clocks.written_by([label]))
 

@@ -218,6 +218,12 @@ def test_log_that_goes_backwards_stops_an_ordered_job(spark, job):
         windowing.publish_closed_windows(spark, job)
 
 
+def test_routing_by_username_joins_what_the_logs_shards_split(spark, job):
+    append(job, log_of(("ann", "a", 0, 1, 0), ("ann", "b", 1, 1, 1), ("ann", "c", 20_000, 1, 2)))
+    windowing.publish_closed_windows(spark, replace(job, shards=4))
+    assert published(spark, job) == [("ann", 2, "b")]
+
+
 def test_state_cannot_be_resumed_with_other_windows(spark, job):
     append(job, AROUND_THE_GRACE)
     windowing.publish_closed_windows(spark, job)

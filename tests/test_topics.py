@@ -50,7 +50,8 @@ def stand_in_connector(messages: list[tuple], outbox: Path) -> type[DataSource]:
 
 
 def test_frames_from_a_topic_become_records_on_a_topic(spark, tmp_path, monkeypatch):
-    arrivals = [(0, 0, "ann", 0), (0, 1, "ann", 500), (0, 2, "bob", 20_000), (1, 0, "eve", 0)]
+    # One user's keyless messages lie in two partitions whose offsets are far apart.
+    arrivals = [(0, 0, "ann", 0), (0, 1, "ann", 20_000), (1, 9_000, "ann", 500), (1, 9_001, "ann", 20_500)]
     messages = [
         (None, by_hand.frame(1, username, "a", 1, iso(T0 + at)), partition, offset, moment(T0))
         for partition, offset, username, at in arrivals
