@@ -116,7 +116,7 @@ def test_delay_quantiles(spark, folder):
     assert_quantiles(estimates.approx_delay_quantiles(spark, folder).collect(), delays)
 
 
-def test_classifier_ranks_addresses_that_were_judged_only_later(spark, folder, larger_dir):
+def test_classifier_ranks_addresses_with_only_later_verdicts(spark, folder, larger_dir):
     rows = {row.ipadress: row for row in estimates.hostile_address_classifier(spark, folder).collect()}
     labels, cutoff = read_rows(folder, "address_labels"), parse_instant(estimates.TRAINING_CUTOFF)
     decided = [row for row in labels if row["hostile"] is not None and row["ipadress"] in rows]
