@@ -4,7 +4,7 @@ Nobody is ever paired with everyone else on a shared address: a gateway with a m
 stays a million edges. Every step is a join with one row per key, followed by an aggregation.
 """
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,26 +87,28 @@ def campaigns(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
 def hostile_distances(events: DataFrame, labels: DataFrame) -> DataFrame:
     """The ``hops`` from each address to its ``nearest_source`` among the hostile ones, over shared usernames.
 
-    This is a breadth-first search from all sources at once, until nothing new is reached. The edges
-    of an address are set aside once it is reached, so every hop works on less than the last.
+    This is a breadth-first search from all sources at once, until nothing new is reached. It alternates
+    between addresses and usernames, and a step can only lead back into the frontier before it, so no
+    set of all visited nodes is needed.
     """
-    spark = events.sparkSession
-    unreached = materialize(_edges(events))
-    sources = _hostile(labels).join(unreached.select("ipadress").distinct(), "ipadress")
-    frontier, size = materialize_counted(sources.withColumn("nearest_source", F.col("ipadress")))
-    nearest = F.min("nearest_source").alias("nearest_source")
-    reached = frontier.withColumn("hops", F.lit(0))
+    edges = materialize(_edges(events))
+
+    def advance(frontier: DataFrame, source: str, target: str, behind: DataFrame) -> tuple[DataFrame, int]:
+        offers = attach(edges, frontier, [source]).groupBy(target).agg(F.min("nearest_source").alias("nearest_source"))
+        return materialize_counted(offers.join(behind, target, "left_anti"))
+
+    sources = _hostile(labels).join(edges.select("ipadress").distinct(), "ipadress")
+    addresses, found = materialize_counted(sources.withColumn("nearest_source", F.col("ipadress")))
+    users = edges.select("username").limit(0)
+    reached = addresses.withColumn("hops", F.lit(0))
     hops = 0
-    while size:
+    while found:
         hops += 1
-        users = attach(unreached, frontier, ["ipadress"]).groupBy("username").agg(nearest)
-        rest = attach(unreached, frontier, ["ipadress"], "left_anti")
-        beyond = attach(rest, users, ["username"]).groupBy("ipadress").agg(nearest)
-        unreached, (frontier, size) = run_together(
-            spark, partial(materialize, rest), partial(materialize_counted, beyond)
-        )
-        reached = reached.unionByName(frontier.withColumn("hops", F.lit(hops)))
-        reached = reached if hops % _HOPS_PER_PLAN else materialize(reached)
+        users, _ = advance(addresses, "ipadress", "username", behind=users)
+        addresses, found = advance(users, "username", "ipadress", behind=addresses)
+        reached = reached.unionByName(addresses.withColumn("hops", F.lit(hops)))
+        if hops % _HOPS_PER_PLAN == 0:
+            reached = materialize(reached)
     return reached.select("ipadress", "hops", "nearest_source")
 
 
@@ -135,7 +137,8 @@ def account_risk(events: DataFrame, labels: DataFrame, steps: int = 10, damping:
     users = inflow(with_base(unscored, 1.0 if steps % 2 else 1 - damping), "ipadress", "username")
     for trip in range(1, (steps + 1) // 2):
         # Within one plan, Spark shuffles the edges only once per direction.
-        users = users if trip % _TRIPS_PER_PLAN else materialize(users)
+        if trip % _TRIPS_PER_PLAN == 0:
+            users = materialize(users)
         users = inflow(with_base(inflow(users, "username", "ipadress"), 1 - damping), "ipadress", "username")
     return users.select("username", F.col("degree").alias("address_count"), F.col("score").alias("risk"))
 

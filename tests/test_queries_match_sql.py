@@ -1,14 +1,27 @@
 """Every ready-made query that has an SQL statement returns exactly what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from knockwatch.plans.catalog import QUERIES, statement_of
 from tests.support import bag, run_sql
 
+STATED = [name for name in QUERIES if statement_of(name)]
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    """The queries' results, computed a few at a time, since one small query leaves most cores idle."""
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in STATED}
+    pool.shutdown(cancel_futures=True)
+
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_query_matches_its_statement(spark, data_dir, awkward_dir, name):
-    found, expected = QUERIES[name](spark, data_dir).toArrow(), run_sql(data_dir, statement_of(name))
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(results, data_dir, awkward_dir, name):
+    found = results[name].result()
+    expected = run_sql(data_dir, statement_of(name))
     assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
     assert bag(found) == bag(expected)
     assert found.num_rows or data_dir != awkward_dir, "the awkward tables should exercise every query"
