@@ -32,7 +32,11 @@ _FRAME_SQL = f"""CASE WHEN loginattempt IS NOT NULL THEN unhex(
 
 
 def load_login_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load JSON lines into the input log as frames, and say of each line whether it was loaded or rejected."""
+    """Load JSON lines into the input log as frames, and say of each line whether it was loaded or rejected.
+
+    One bad line must not hold up a file, nor vanish unnoticed. Only a line's shape is checked here; its
+    timestamp is left to the jobs that read the log.
+    """
     job = StreamJob.under(run_folder(spark, "load"), input_path(data_dir, "login_lines"), quarantined=True)
     load_lines(spark, job, text_files=False)
     return load_report(spark, job)
@@ -44,7 +48,11 @@ FROM {parsed("login_lines", "line", "line_id, file_name")}"""
 
 
 def decode_login_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every frame by its writer schema, or say why it fails."""
+    """Decode every frame by its writer schema, or say why it fails.
+
+    Senders upgrade at different times, so one log mixes schema versions. There is one row per frame,
+    with a ``status`` and, if that is ``ok``, the record.
+    """
     folder = run_folder(spark, "decode")
     frames = read_input(spark, data_dir, "login_frames")
     registry = read_input(spark, data_dir, "login_schemas")
@@ -54,7 +62,10 @@ def decode_login_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_login_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode every complete record as a frame; the frame of an incomplete one is null."""
+    """Encode every complete record as a frame; the frame of an incomplete one is null.
+
+    This turns a table back into wire format, to replay it into a log. There is one row per position.
+    """
     folder = run_folder(spark, "encode")
     frames, incomplete = encode_log(read_input(spark, data_dir, "logins"), f"{folder}/frames", f"{folder}/quarantine")
     return frames.read().select("seq", "frame").unionByName(incomplete.read().select("seq"), allowMissingColumns=True)
@@ -64,7 +75,11 @@ ENCODE_LOGIN_FRAMES_SQL = f"SELECT seq, {_FRAME_SQL} AS frame FROM logins"
 
 
 def validate_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every record its event time and window, or the reason why it cannot be used."""
+    """Give every record its event time and window, or the reason why it cannot be used.
+
+    Every other job passes over unusable records; this one shows how many there are and what is wrong
+    with them, one row per position.
+    """
     checked = validate_log(read_input(spark, data_dir, "logins"), run_folder(spark, "rejects"))
     return checked.select("seq", "status", "event_ms", "window_start_ms")
 
@@ -79,7 +94,10 @@ FROM (SELECT *, {instant('"timestamp"')} AS event_ms FROM logins)"""
 
 
 def event_fail_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event keyed by its username, in the shape of a lookup result and with a label."""
+    """Every event keyed by its username, in the shape of a lookup result and with a label.
+
+    Nothing is summed and nothing is late, so it shows the single failures behind a total.
+    """
     return fail_counts(read_events(spark, data_dir))
 
 
@@ -90,7 +108,11 @@ FROM events"""
 
 
 def export_totals_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export every window total as compact JSON, both as a store record and as a lookup result."""
+    """Export every window total as compact JSON, both as a store record and as a lookup result.
+
+    The lines are for systems that do not read Parquet. There is one row per username and window, late
+    events included.
+    """
     exported = export_json(tumbling_totals(read_events(spark, data_dir)), run_folder(spark, "export"))
     return exported.select("username", "window_start_ms", "record_json", "result_json")
 
@@ -103,7 +125,11 @@ FROM totals"""
 
 
 def ingest_store_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode a store's change log into typed rows, keeping deletions apart from damaged payloads."""
+    """Decode a store's change log into typed rows, keeping deletions apart from damaged payloads.
+
+    It shows how an entry came to its value, one row per change. A null payload is a deletion, which a
+    parser alone would confuse with damage.
+    """
     return change_history(read_input(spark, data_dir, "store_changes"))
 
 

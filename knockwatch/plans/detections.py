@@ -9,7 +9,11 @@ from knockwatch.sources.inputs import read_events
 
 
 def attack_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's back-to-back windows with many failures, merged into incidents."""
+    """Each user's back-to-back windows with many failures, merged into incidents.
+
+    An attack of ten minutes should be one ticket, not sixty. A window counts from a total of 5, and any
+    other window ends the episode.
+    """
     return detections.episodes(tumbling_totals(read_events(spark, data_dir)))
 
 
@@ -26,7 +30,11 @@ FROM flagged GROUP BY username, run"""
 
 
 def boundary_split_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bursts that escape the per-window threshold only because a boundary cuts them in two."""
+    """Bursts that escape the per-window threshold only because a boundary cuts them in two.
+
+    It measures the blind spot of fixed windows: 5 or more attempts within 10 seconds, yet fewer in both
+    windows involved.
+    """
     return detections.split_bursts(read_events(spark, data_dir))
 
 
@@ -40,7 +48,11 @@ GROUP BY 1, 2, p.loginattempt HAVING peak_trailing >= 5 AND window_total < 5 AND
 
 
 def distributed_attack_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts that were tried from many addresses within an hour."""
+    """Accounts that were tried from many addresses within an hour.
+
+    A total keeps only its last address, so a botnet looks like one source there. There is one row per
+    username and clock hour with 5 or more addresses.
+    """
     return detections.distributed_attacks(read_events(spark, data_dir))
 
 
@@ -57,7 +69,11 @@ FROM weighed GROUP BY ALL HAVING address_count >= 5"""
 
 
 def slow_guessing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Addresses that keep trying one account for many hours while staying under the threshold."""
+    """Addresses that keep trying one account for many hours while staying under the threshold.
+
+    Patience defeats every per-window alert. There is one row per username and address that met in 10 or
+    more clock hours.
+    """
     return detections.slow_guessing(read_events(spark, data_dir))
 
 
@@ -69,7 +85,11 @@ FROM weighed WHERE ipadress <> '' GROUP BY ALL HAVING active_hours >= 10 AND pea
 
 
 def machine_paced_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Addresses whose failures come at a steady beat."""
+    """Addresses whose failures come at a steady beat.
+
+    People are irregular; scripts and devices with an old password are not. There is one row per address
+    and day with 10 or more gaps, four fifths of them near the median.
+    """
     return detections.machine_pace(read_events(spark, data_dir))
 
 
@@ -86,7 +106,11 @@ GROUP BY ALL HAVING gap_count >= 10 AND 5 * steady_gaps >= 4 * gap_count"""
 
 
 def user_daily_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which an account failed far more often than in its own previous week."""
+    """Days on which an account failed far more often than in its own previous week.
+
+    No single threshold suits both a quiet account and a shared one. A spike has 10 or more events and
+    over three times the account's daily mean.
+    """
     return detections.daily_spikes(read_events(spark, data_dir))
 
 

@@ -12,33 +12,56 @@ TRAINING_CUTOFF = "2021-03-15T00:00:00Z"
 
 
 def approx_daily_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many accounts, addresses and pairs of both fail each day."""
+    """Estimate how many accounts, addresses and pairs of both fail each day.
+
+    Many more pairs than accounts mean scanning rather than typing errors. The standard error is under
+    1%.
+    """
     return sketches.daily_distinct(read_events(spark, data_dir))
 
 
 def approx_rolling_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store hourly summaries, and estimate from them the accounts that failed in each trailing 24 hours."""
+    """Store hourly summaries, and estimate from them the accounts that failed in each trailing 24 hours.
+
+    Distinct counts of hours cannot be added up, but their summaries can be merged, so the events are
+    read only once.
+    """
     table = sketches.add_hourly_sketches(read_events(spark, data_dir), run_folder(spark, "sketches"), "logins")
     return sketches.rolling_distinct_users(table.read())
 
 
 def approx_heavy_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's addresses with half a percent or more of all failures."""
+    """Each day's addresses with half a percent or more of all failures.
+
+    They are the first candidates for a block. None is missed, and none under a quarter of a percent is
+    listed.
+    """
     return sketches.heavy_addresses(read_events(spark, data_dir))
 
 
 def approx_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each day's typical and extreme window totals."""
+    """Estimate each day's typical and extreme window totals.
+
+    A threshold at the 999th permille flags about one window in a thousand.
+    """
     return sketches.total_quantiles(tumbling_totals(read_events(spark, data_dir)))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how long events take to reach each shard, up to the far tail."""
+    """Estimate how long events take to reach each shard, up to the far tail.
+
+    The tail says how long a grace would have to be to lose next to nothing. Senders with fast clocks
+    have negative delays.
+    """
     return sketches.delay_quantiles(read_events(spark, data_dir))
 
 
 def hostile_address_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn hostility from the analysts' earlier verdicts, save the model, and score every address with it."""
+    """Learn hostility from the analysts' earlier verdicts, save the model, and score every address with it.
+
+    Analysts see only a part of all addresses. Features come from the failures alone, and verdicts from
+    ``TRAINING_CUTOFF`` on are left out so that they can test the model.
+    """
     features = address_models.address_features(read_events(spark, data_dir))
     model = run_folder(spark, "model")
     known = address_models.verdicts(read_input(spark, data_dir, "address_labels"), TRAINING_CUTOFF)
@@ -48,15 +71,27 @@ def hostile_address_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def address_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Addresses sorted into at most five kinds of behaviour, without labels."""
+    """Addresses sorted into at most five kinds of behaviour, without labels.
+
+    Few events suggest typing errors, many on one account hammering, and many accounts spraying. The
+    numbers of the clusters mean nothing.
+    """
     return address_models.behaviour_clusters(read_events(spark, data_dir))
 
 
 def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest day's hourly volume, forecast from the days before it."""
+    """The latest day's hourly volume, forecast from the days before it.
+
+    It gives capacity plans and volume alarms an expected level. All rows count, usable or not, by their
+    hour of receipt.
+    """
     return rhythms.forecast_last_day(read_input(spark, data_dir, "logins"))
 
 
 def unusual_account_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All account-days, ranked by how far they depart from the account's usual hours, addresses and pace."""
+    """All account-days, ranked by how far they depart from the account's usual hours, addresses and pace.
+
+    It finds what no fixed rule describes, without labels. ``main_reason`` names the measure that stands
+    out most.
+    """
     return rhythms.unusual_days(read_events(spark, data_dir))

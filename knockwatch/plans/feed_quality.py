@@ -9,7 +9,11 @@ from knockwatch.sources.inputs import read_events, read_input
 
 
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that the live job drops because their window's grace had run out."""
+    """The events that the live job drops because their window's grace had run out.
+
+    A drop leaves no trace in the totals, so this is where to look for a missing failure. ``overdue_ms``
+    is how far the clock had moved past the window's closing.
+    """
     return feed_quality.late_arrivals(read_input(spark, data_dir, "logins"))
 
 
@@ -20,7 +24,11 @@ FROM events WHERE late"""
 
 
 def grace_period_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each candidate grace period would lose."""
+    """What each candidate grace period would lose.
+
+    A longer grace loses fewer events but delays every result. There is one row per shard and grace,
+    from none to an hour.
+    """
     return feed_quality.grace_sweep(read_input(spark, data_dir, "logins"))
 
 
@@ -36,7 +44,11 @@ FROM trials GROUP BY ALL"""
 
 
 def fast_clock_damage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events dated in the future, and the drops that each caused by pushing its shard's clock ahead."""
+    """Events dated in the future, and the drops that each caused by pushing its shard's clock ahead.
+
+    One sender with a wrong clock closes everybody's windows early. There is one row per event dated
+    more than a second after its receipt.
+    """
     return feed_quality.fast_clocks(read_input(spark, data_dir, "logins"))
 
 
@@ -49,7 +61,11 @@ FROM events LEFT JOIN charged ON holder = seq WHERE lead_ms > 1000 GROUP BY ALL"
 
 
 def hourly_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shard hour by hour: volume, unusable rows, disorder, drops and the progress of event time."""
+    """Each shard hour by hour: volume, unusable rows, disorder, drops and the progress of event time.
+
+    Totals that fall may mean fewer failures or a broken feed; this tells them apart. Hours are those of
+    receipt.
+    """
     return feed_quality.feed_health(read_input(spark, data_dir, "logins"))
 
 
@@ -62,7 +78,11 @@ FROM logins l LEFT JOIN events e USING (seq) GROUP BY l.shard, hour_start_ms"""
 
 
 def resend_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The window totals that redelivered records inflated, as counted and as they should be."""
+    """The window totals that redelivered records inflated, as counted and as they should be.
+
+    The live job counts every copy, which can raise false alerts. Only windows with a repeated record
+    have a row.
+    """
     return feed_quality.inflated_windows(read_events(spark, data_dir))
 
 
@@ -75,7 +95,10 @@ FROM copies GROUP BY ALL HAVING extra_copies > 0"""
 
 
 def shard_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shard's load, its busiest user, and how many of its users also appear in another shard."""
+    """Each shard's load, its busiest user, and how many of its users also appear in another shard.
+
+    Routing by username cannot split a busy account, so this shows whether more shards would help.
+    """
     return feed_quality.shard_loads(read_events(spark, data_dir))
 
 
@@ -91,7 +114,11 @@ FROM weighed GROUP BY shard"""
 
 
 def shard_split_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Windows that were published in parts because their user's events were routed to several shards."""
+    """Windows that were published in parts because their user's events were routed to several shards.
+
+    A consumer that keeps the last result per user and window would see only one part. With correct
+    routing there are no rows.
+    """
     return feed_quality.split_windows(drop_late(read_events(spark, data_dir)))
 
 
@@ -103,7 +130,11 @@ FROM weighed GROUP BY ALL HAVING shard_count > 1"""
 
 
 def username_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts whose failures are split over several spellings of the username."""
+    """Accounts whose failures are split over several spellings of the username.
+
+    Totals keep spellings apart, while a sign-in form may treat them alike, so an attacker can use them
+    to stay under a threshold. Case and surrounding blanks are ignored, accents are not.
+    """
     return feed_quality.spelling_variants(read_events(spark, data_dir))
 
 

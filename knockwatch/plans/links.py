@@ -16,22 +16,38 @@ edges AS (
 
 
 def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All accounts, grouped by any chain of shared addresses."""
+    """All accounts, grouped by any chain of shared addresses.
+
+    It bounds how far one compromised source could reach. Every username has a row, and a group is named
+    after its smallest username.
+    """
     return links.account_groups(read_events(spark, data_dir))
 
 
 def attack_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures that are close in time and share a user or an address, stitched into campaigns."""
+    """Failures that are close in time and share a user or an address, stitched into campaigns.
+
+    An attacker who changes address and target in turn still leaves one chain. There is one row per
+    campaign, named after its first arrival; a lone failure is one too.
+    """
     return links.campaigns(read_events(spark, data_dir))
 
 
 def hops_from_hostile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every address that shared accounts tie to a hostile one, and how closely."""
+    """Every address that shared accounts tie to a hostile one, and how closely.
+
+    It tells analysts where to look next. One hop is one shared username, and addresses that no hostile
+    one reaches have no row.
+    """
     return links.hostile_distances(read_events(spark, data_dir), read_input(spark, data_dir, "address_labels"))
 
 
 def account_risk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every account scored by the suspicion that flows to it from hostile addresses."""
+    """Every account scored by the suspicion that flows to it from hostile addresses.
+
+    An address spreads its suspicion over all that it tries, so being the one target of an attacker
+    weighs more than being one of a thousand.
+    """
     return links.account_risk(read_events(spark, data_dir), read_input(spark, data_dir, "address_labels"))
 
 
@@ -50,7 +66,11 @@ FROM scores WHERE step = 10 GROUP BY username"""
 
 
 def similar_address_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of addresses that try nearly the same set of accounts."""
+    """Pairs of addresses that try nearly the same set of accounts.
+
+    Machines that work through the same list probably have the same owner. Both have 10 or more targets
+    and share at least half of all that they try.
+    """
     return similar_addresses(read_events(spark, data_dir))
 
 

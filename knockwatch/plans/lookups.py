@@ -26,7 +26,11 @@ user_answers AS (
 
 
 def lookup_user_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every one-user lookup from the stored totals: that user's windows that start in the range."""
+    """Answer every one-user lookup from the stored totals: that user's windows that start in the range.
+
+    This is the help desk's question. There is one row per request and window, with the window's whole
+    total. Refused requests are stored beside the totals.
+    """
     return lookups.user_answers(*_stored_totals_and_requests(spark, data_dir))
 
 
@@ -34,7 +38,11 @@ LOOKUP_USER_RANGE_SQL = f"{_WITH_REQUESTS} SELECT * FROM user_answers"
 
 
 def lookup_all_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every all-users lookup from the stored totals: everyone's windows that start in the range."""
+    """Answer every all-users lookup from the stored totals: everyone's windows that start in the range.
+
+    This is the question after an incident. There is one row per request, username and window. Refused
+    requests are stored beside the totals.
+    """
     return lookups.all_user_answers(*_stored_totals_and_requests(spark, data_dir))
 
 
@@ -44,7 +52,11 @@ FROM requests JOIN live_totals t ON window_start_ms BETWEEN from_ms AND to_ms WH
 
 
 def lookup_json_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render the answer to each one-user lookup as a JSON array."""
+    """Render the answer to each one-user lookup as a JSON array.
+
+    It is the text that a client gets: the windows oldest first, ``[]`` if there are none, and null for
+    a request that is refused.
+    """
     return lookups.json_responses(_live_totals(spark, data_dir), _requests(spark, data_dir))
 
 
@@ -58,7 +70,10 @@ FROM requests LEFT JOIN (
 
 
 def lookup_all_json_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render the answer to each all-users lookup as pages of JSON."""
+    """Render the answer to each all-users lookup as pages of JSON.
+
+    Everyone's results do not fit one string, so there is one row per request, window and page.
+    """
     return lookups.json_pages(_live_totals(spark, data_dir), _requests(spark, data_dir))
 
 
@@ -72,7 +87,10 @@ FROM (
 
 
 def refused_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lookups that cannot be answered, and why."""
+    """The lookups that cannot be answered, and why.
+
+    A broken client otherwise looks just like a user without failures. There is one row per request.
+    """
     return rejected(_requests(spark, data_dir)).select("request_id", "endpoint", "reason")
 
 
@@ -85,7 +103,11 @@ FROM requests WHERE NOT valid"""
 
 
 def lookup_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each one-user lookup showed at the moment it was asked, while windows were still filling."""
+    """What each one-user lookup showed at the moment it was asked, while windows were still filling.
+
+    An audit has to know what somebody could see when they acted. ``final_total`` shows what the window
+    grew to afterwards.
+    """
     return lookups.answers_when_asked(drop_late(read_events(spark, data_dir)), _requests(spark, data_dir))
 
 
@@ -97,7 +119,11 @@ WHERE endpoint = 'user' AND window_start_ms BETWEEN from_ms AND to_ms GROUP BY A
 
 
 def lookup_exact_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One total per lookup over exactly its time range, rather than over whole windows."""
+    """One total per lookup over exactly its time range, rather than over whole windows.
+
+    Window lookups include events after the range and miss those in a window that began before it. This
+    counts by each event's own time, late ones too.
+    """
     return lookups.exact_range_totals(read_events(spark, data_dir), _requests(spark, data_dir))
 
 

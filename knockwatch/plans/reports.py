@@ -10,7 +10,11 @@ from knockwatch.sources.inputs import read_events
 
 
 def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many windows and accounts each candidate alert threshold would flag per day."""
+    """How many windows and accounts each candidate alert threshold would flag per day.
+
+    It shows the workload that a threshold would put on those who answer alerts, before it is switched
+    on.
+    """
     return reports.threshold_sweep(tumbling_totals(read_events(spark, data_dir)))
 
 
@@ -21,7 +25,11 @@ FROM (SELECT *, unnest([3, 5, 10, 20, 50]) AS threshold FROM totals) GROUP BY AL
 
 
 def top_users_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten accounts with the most failed attempts."""
+    """Each day's ten accounts with the most failed attempts.
+
+    It is the daily short list for a closer look, with each account's worst window and last address.
+    Ties go to the smaller username.
+    """
     return reports.daily_top_users(tumbling_totals(read_events(spark, data_dir)))
 
 
@@ -35,7 +43,11 @@ FROM weighed GROUP BY event_date, username QUALIFY place <= 10"""
 
 
 def window_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the 10-second totals rolled up to minutes, hours and days per user."""
+    """Store and return the 10-second totals rolled up to minutes, hours and days per user.
+
+    A question about a month then reads thirty rows per user, not a quarter of a million windows. The
+    worst window stays visible as ``peak_total``.
+    """
     return reports.store_rollups(tumbling_totals(read_events(spark, data_dir)), run_folder(spark, "rollups")).read()
 
 
@@ -49,7 +61,11 @@ GROUP BY ALL"""
 
 
 def failure_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """System-wide failures minute by minute without holes, beside the previous hour's level."""
+    """System-wide failures minute by minute without holes, beside the previous hour's level.
+
+    An outage shows as zeros and a mass attack as a jump, so empty minutes of any day with events get a
+    row too.
+    """
     return reports.minute_timeline(read_events(spark, data_dir))
 
 
@@ -63,7 +79,11 @@ FROM grid LEFT JOIN events ON event_ms - event_ms % 60000 = minute_start_ms GROU
 
 
 def subnet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures per day and IPv4 /24 network."""
+    """Failures per day and IPv4 /24 network.
+
+    An attacker with a block of addresses keeps each one quiet, but not the block. All that is not plain
+    IPv4 is counted as ``other``.
+    """
     return reports.daily_subnets(read_events(spark, data_dir))
 
 
@@ -77,7 +97,10 @@ FROM (SELECT *, split(ipadress, '.') AS parts FROM events) GROUP BY ALL"""
 
 
 def address_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source address with its volume, reach, time active, worst window and main target."""
+    """Each source address with its volume, reach, time active, worst window and main target.
+
+    It gives in one row what is needed to decide on blocking an address.
+    """
     return reports.profile_addresses(read_events(spark, data_dir))
 
 

@@ -14,7 +14,11 @@ from knockwatch.sources.store import totals_table
 
 
 def backfill_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the complete 10-second totals per user, late events included."""
+    """Store and return the complete 10-second totals per user, late events included.
+
+    This is the truth that the live job approximates, and the way to fill the table for the past. There
+    is one row per username and window, open or closed.
+    """
     table = backfill(read_events(spark, data_dir), run_folder(spark, "totals"))
     end = Tumbling().end().alias("window_end_ms")
     return table.read().select(
@@ -29,7 +33,11 @@ FROM totals"""
 
 
 def restore_window_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the table of totals from its JSON change log."""
+    """Rebuild the table of totals from its JSON change log.
+
+    A site that lost its table need not count its whole input again. There is one row per entry that the
+    log does not end by deleting.
+    """
     folder = run_folder(spark, "restore")
     table = restore_totals(read_input(spark, data_dir, "store_changes"), f"{folder}/totals", f"{folder}/quarantine")
     position = F.col("seq").alias("change_seq")
@@ -45,7 +53,10 @@ QUALIFY change_seq = max(change_seq) OVER (PARTITION BY entry, window_start_ms)
 
 
 def dump_window_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live totals as a compacted JSON change log, from which another site can restore them."""
+    """The live totals as a compacted JSON change log, from which another site can restore them.
+
+    Each username and window gives one change, at the position of the last event in its total.
+    """
     changes = as_changes(live_totals(read_events(spark, data_dir)))
     return changes.select("change_seq", "username", F.unix_millis("window_start").alias("window_start_ms"), "payload")
 
@@ -60,7 +71,11 @@ FROM (SELECT max(seq) AS change_seq, username, window_start_ms, {TOTAL} FROM kep
 
 
 def merge_events_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the table of totals, then fold a backlog of new events into it."""
+    """Restore the table of totals, then fold a backlog of new events into it.
+
+    This catches up on what arrived while the store was down, so no event counts as late. ``outcome``
+    tells whether a total is new, has grown or was left alone.
+    """
     folder = run_folder(spark, "merge")
     table = restore_totals(read_input(spark, data_dir, "store_changes"), f"{folder}/totals", f"{folder}/bad_payloads")
     merged = merge_backlog(read_input(spark, data_dir, "logins"), table.location, f"{folder}/bad_records", "logins")
@@ -76,7 +91,11 @@ FROM ({RESTORE_WINDOW_STORE_SQL}) old FULL JOIN totals new USING (username, wind
 
 
 def late_event_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the live totals, then repair every window that lost late events, and return the repairs."""
+    """Store the live totals, then repair every window that lost late events, and return the repairs.
+
+    A short grace keeps results prompt but makes them too low; this makes up for it afterwards.
+    ``live_total`` is null where every event of a window was late.
+    """
     marked = with_lateness(read_events(spark, data_dir))
     table = totals_table(spark, run_folder(spark, "totals"))
     table.replace(tumbling_totals(marked.where(~F.col("late"))))
@@ -94,7 +113,11 @@ FROM events GROUP BY ALL HAVING late_count > 0"""
 
 
 def window_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the live totals, expire those older than a day of event time, and return the rest."""
+    """Store the live totals, expire those older than a day of event time, and return the rest.
+
+    Lookups concern the recent past, and the table would otherwise grow for ever. Age is measured from
+    the newest event, so a pause in the feed expires nothing.
+    """
     events = read_events(spark, data_dir)
     table, now_ms = run_together(
         spark, lambda: rebuild_live_totals(events, run_folder(spark, "totals")), lambda: stream_time(events)

@@ -17,14 +17,22 @@ DRILL_STOP = "2021-03-17T09:02:05Z"
 
 
 def failed_login_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the input log and publish each user's 10-second total as a text record when its window closes."""
+    """Decode the input log and publish each user's 10-second total as a text record when its window closes.
+
+    This is the main job. Consumers get one final value per shard, username and window instead of every
+    update. Late events are dropped, and windows that no later event has closed are held back.
+    """
     job = _job(spark, data_dir, "login_frames", quarantined=True)
     windowing.publish_closed_windows(spark, job, registry=read_input(spark, data_dir, "login_schemas"))
     return job.output_table(spark, windowing.PUBLISHED_WINDOWS).read()
 
 
 def live_window_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the queryable table of window totals current from the stream, open windows included."""
+    """Keep the queryable table of window totals current from the stream, open windows included.
+
+    Lookups cannot wait for windows to close, so they read this table. It has one row per username and
+    window, whichever shards its events came through, without the late ones.
+    """
     job = _job(spark, data_dir, quarantined=True)
     windowing.maintain_window_table(spark, job)
     return totals_table(spark, job.output).read().select(
@@ -38,7 +46,11 @@ FROM live_totals"""
 
 
 def files_to_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole application on the waiting lines, and show what became of every window."""
+    """Run the whole application on the waiting lines, and show what became of every window.
+
+    It proves that loading, totalling, publishing and the lookup fit together. Each total says whether
+    its window was ``published`` and whether the default lookup returns it.
+    """
     profile = load_profile("table", root=run_folder(spark, "application"), lines=input_path(data_dir, "login_lines"))
     run_application(spark, profile)
     return window_overview(spark, profile)
@@ -51,7 +63,11 @@ FROM live_totals"""
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the window job with windows open, restart it on the grown log, and return all that it published."""
+    """Stop the window job with windows open, restart it on the grown log, and return all that it published.
+
+    Deployments and crashes stop the job in the middle of windows. The result must equal that of one
+    unbroken run; ``closed_in_run`` tells on which side of the stop each window closed.
+    """
     return restart_drill(read_input(spark, data_dir, "logins"), DRILL_STOP, run_folder(spark, "drill"))
 
 
@@ -65,7 +81,11 @@ FROM kept LEFT JOIN first_run USING (shard) WHERE window_start_ms + 10005 <= fin
 
 
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change stream of the window table: the new total after every accepted event."""
+    """The change stream of the window table: the new total after every accepted event.
+
+    It lets a consumer mirror the table or see how a total built up. No two updates are merged, not even
+    if a weight of zero leaves the total as it was.
+    """
     job = _job(spark, data_dir)
     windowing.log_running_totals(spark, job)
     return job.output_table(spark, windowing.TOTAL_UPDATES).read()
@@ -79,7 +99,11 @@ FROM kept"""
 
 
 def tumbling_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final 10-second totals under one watermark for the whole stream."""
+    """Final 10-second totals under one watermark for the whole stream.
+
+    Choose it over the exact job where a plain streaming aggregation is wanted and a straggler more or
+    less does not matter. There is one row per username and closed window.
+    """
     job = _job(spark, data_dir)
     watermarked.publish_tumbling_windows(spark, job)
     return spark.read.schema(watermarked.CLOSED_WINDOWS).parquet(job.output).drop("timestamp")
@@ -91,7 +115,11 @@ FROM totals WHERE window_start_ms + 10005 <= (SELECT max(event_ms) FROM events)"
 
 
 def hopping_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final totals of 5-second windows that start every 4 seconds, published as they close."""
+    """Final totals of 5-second windows that start every 4 seconds, published as they close.
+
+    Overlapping windows report a short burst sooner and cut it less often. There is one row per username
+    and closed window.
+    """
     job = _job(spark, data_dir)
     watermarked.publish_hopping_windows(spark, job)
     return spark.read.schema(watermarked.CLOSED_WINDOWS).parquet(job.output).drop("event_count")
@@ -102,7 +130,11 @@ SELECT * EXCLUDE (window_end_ms, event_count) FROM hops WHERE window_end_ms + 5
 
 
 def session_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each burst of a user's failures, published once 5 seconds of silence have ended it."""
+    """Each burst of a user's failures, published once 5 seconds of silence have ended it.
+
+    One attempt to break in becomes one row, however long it lasts. A burst that may still go on is held
+    back.
+    """
     job = _job(spark, data_dir)
     watermarked.publish_sessions(spark, job)
     return spark.read.schema(watermarked.CLOSED_SESSIONS).parquet(job.output)
@@ -113,7 +145,10 @@ SELECT * FROM sessions WHERE last_ms + 5005 <= (SELECT max(event_ms) FROM events
 
 
 def account_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per account, with its lifetime failures and last address."""
+    """One current row per account, with its lifetime failures and last address.
+
+    It answers "how is this account doing?" without adding up windows. No event is too late for it.
+    """
     job = _job(spark, data_dir)
     watermarked.maintain_account_status(spark, job)
     return job.output_table(spark, watermarked.ACCOUNT_STATUS).read()
@@ -126,7 +161,11 @@ FROM events GROUP BY username"""
 
 
 def threshold_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert per user and window, as soon as its running total reaches 5."""
+    """One alert per user and window, as soon as its running total reaches 5.
+
+    Waiting for the window to close would give an attacker the rest of it. The row names the event that
+    tipped the total, and is neither repeated nor taken back.
+    """
     job = _job(spark, data_dir)
     alerts.alert_on_window_total(spark, job)
     return job.output_table(spark, alerts.THRESHOLD_ALERTS).read()
@@ -138,7 +177,11 @@ QUALIFY seq = min(seq) OVER (PARTITION BY username, window_start_ms)"""
 
 
 def sliding_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every failure that finds its user at 5 or more attempts within the last 5 seconds."""
+    """Every failure that finds its user at 5 or more attempts within the last 5 seconds.
+
+    Unlike a window's alert, this one cannot be dodged by timing a burst around a boundary. There is one
+    row per flagged event.
+    """
     job = _job(spark, data_dir)
     alerts.alert_on_trailing_total(spark, job)
     return job.output_table(spark, alerts.SLIDING_ALERTS).read()
@@ -155,7 +198,11 @@ QUALIFY trailing_total >= 5"""
 
 
 def spray_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses that tried 5 or more different accounts within a minute."""
+    """The addresses that tried 5 or more different accounts within a minute.
+
+    A password tried once on many accounts never raises any one account's total, so this counts by
+    address. There is one row per address and minute, updated as it grows.
+    """
     job = _job(spark, data_dir)
     alerts.alert_on_spraying(spark, job)
     return job.output_table(spark, alerts.SPRAY_ALERTS).read()
@@ -168,7 +215,11 @@ FROM events WHERE ipadress <> '' GROUP BY ALL HAVING user_count >= 5"""
 
 
 def shared_address_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures against different accounts that come from one address at most 5 seconds apart."""
+    """Failures against different accounts that come from one address at most 5 seconds apart.
+
+    Few people mistype for two accounts within seconds. Each pair comes once, the earlier arrival as
+    ``a``.
+    """
     job = _job(spark, data_dir)
     alerts.pair_shared_addresses(spark, job)
     return job.output_table(spark, alerts.SHARED_ADDRESS_PAIRS).read()
@@ -182,7 +233,11 @@ WHERE ipadress <> '' AND a.seq < b.seq AND a.username <> b.username AND abs(gap_
 
 
 def new_address_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first failure of a known account from each address that is new to it."""
+    """The first failure of a known account from each address that is new to it.
+
+    An unfamiliar source is worth a notice to the account's owner. The row says how many addresses the
+    account had before, and which it used last.
+    """
     job = _job(spark, data_dir)
     alerts.notify_new_addresses(spark, job)
     return job.output_table(spark, alerts.NEW_ADDRESS_NOTICES).read()
@@ -200,7 +255,11 @@ FROM firsts WHERE previous_address IS NOT NULL"""
 
 
 def archive_login_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the log in a dated archive and a quarantine, and account for every row."""
+    """Land the log in a dated archive and a quarantine, and account for every row.
+
+    Logs are trimmed, but backfills need the whole history. The counts per day of receipt and shard come
+    from what was written, and add up to the log.
+    """
     job = _job(spark, data_dir, quarantined=True)
     ingest.archive_log(spark, job)
     return ingest.archive_report(spark, job)
@@ -213,7 +272,11 @@ FROM logins l LEFT JOIN events USING (seq) GROUP BY ALL"""
 
 
 def drop_resends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first copy of every record, so that later totals count each failure once."""
+    """The first copy of every record, so that later totals count each failure once.
+
+    Senders repeat a record when they miss its acknowledgement. Records are copies if all four fields
+    are equal.
+    """
     job = _job(spark, data_dir)
     ingest.drop_resends(spark, job)
     return job.output_table(spark, ingest.CLEAN_LOG).read().select("seq", *RECORD_FIELDS)
@@ -224,7 +287,11 @@ SELECT min(seq) AS seq, username, ipadress, loginattempt, "timestamp" FROM event
 
 
 def ingest_published_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume an output log into one row per user and window, despite redelivery."""
+    """Consume an output log into one row per user and window, despite redelivery.
+
+    A result that is sent again replaces the earlier one and is never added to it. ``publications``
+    shows how often that happened.
+    """
     job = _job(spark, data_dir, "published_results", quarantined=True)
     ingest.consume_results(spark, job)
     return job.output_table(spark, ingest.RECEIVED_RESULTS).read()

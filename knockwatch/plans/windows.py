@@ -16,7 +16,11 @@ from knockwatch.sources.inputs import read_events
 
 
 def replay_final_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the live job published, with the event that closed each window and how long the result waited."""
+    """What the live job published, with the event that closed each window and how long the result waited.
+
+    It checks or replaces a lost output log without running a stream. A long ``wait_ms`` means a quiet
+    shard, since only a later event can close a window.
+    """
     return final_totals(read_events(spark, data_dir)).select(
         "shard", "username", "window_start_ms", "loginattempt", "ipadress", "timestamp", "closed_by_seq", "wait_ms"
     )
@@ -30,7 +34,11 @@ ASOF JOIN advances a ON a.shard = t.shard AND t.window_start_ms + 10005 <= a.eve
 
 
 def hopping_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's totals in 5-second windows that start every 4 seconds."""
+    """Each user's totals in 5-second windows that start every 4 seconds.
+
+    The overlap shows short bursts that fixed windows would cut. An event counts fully in each of its
+    one or two windows, and none is late.
+    """
     return hopping_totals(with_event_time(read_events(spark, data_dir))).select(
         "username", "window_start_ms", "window_end_ms", "event_count", "loginattempt", "ipadress", "timestamp"
     )
@@ -40,7 +48,11 @@ HOPPING_WINDOW_TOTALS_SQL = f"{with_events()}, {HOPS} SELECT * FROM hops"
 
 
 def session_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's bursts of failures, ended by more than 5 seconds of silence."""
+    """Each user's bursts of failures, ended by more than 5 seconds of silence.
+
+    Bursts have their natural length rather than a window's. Each event lies in exactly one, and none is
+    late.
+    """
     sessions = session_totals(read_events(spark, data_dir))
     return sessions.select("username", "first_ms", "last_ms", "event_count", "loginattempt", "ipadress")
 
@@ -49,7 +61,11 @@ SESSION_WINDOW_TOTALS_SQL = f"{with_events()}, {SESSIONS} SELECT * FROM sessions
 
 
 def sliding_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event with its user's total over the 5 seconds up to it."""
+    """Every event with its user's total over the 5 seconds up to it.
+
+    It is the rate that a limiter would have seen, had the events come in time order. Events of one
+    millisecond get the same values.
+    """
     trailing = sliding_totals(read_events(spark, data_dir))
     return trailing.select("seq", "username", "event_ms", "event_count", "trailing_total")
 
@@ -61,7 +77,11 @@ FROM events WINDOW span AS (PARTITION BY username ORDER BY event_ms RANGE 5000 P
 
 
 def interval_join_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's failures that lie at most 5 seconds apart, and whether the address changed."""
+    """Each user's failures that lie at most 5 seconds apart, and whether the address changed.
+
+    A person does not change address within seconds; a pool of proxies does. Each pair comes once, the
+    earlier arrival as ``a``.
+    """
     return same_user_pairs(read_events(spark, data_dir))
 
 
@@ -72,7 +92,11 @@ FROM events a JOIN events b USING (username) WHERE a.seq < b.seq AND abs(gap_ms)
 
 
 def match_user_or_ip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The window totals within each minute that share a username or an address."""
+    """The window totals within each minute that share a username or an address.
+
+    These are the results that an investigator would read together. Each pair comes once, the earlier
+    window as ``a``, with what it ``matched_on``.
+    """
     return matching_totals(tumbling_totals(read_events(spark, data_dir)))
 
 
