@@ -119,26 +119,23 @@ class Table:
         """The current rows whose time lies in the range, both ends inclusive."""
         return self._rows(self._commits()).where(self._within(from_ms, to_ms)).select(*self._schema.names)
 
-    def around(self, rows: DataFrame, before: str | None = None, margin_ms: int = 0) -> DataFrame:
-        """Like :meth:`read`, but skip days and times further than ``margin_ms`` from those of ``rows``."""
+    def around(self, rows: DataFrame, before: str | None = None) -> DataFrame:
+        """Like :meth:`read`, but skip the days that ``rows`` lack, and the times before and after theirs."""
         commits = self._commits(before)
         stored = self._rows(commits)
         if commits:
-            stored = stored.where(self._near(rows, margin_ms))
+            stored = stored.where(self._near(rows))
         return stored.select(*self._schema.names)
 
     def _within(self, from_ms: int, to_ms: int) -> Column:
         days = F.col("day").between(utc_date(F.lit(from_ms)), utc_date(F.lit(to_ms)))
         return days & F.col(self.layout.time).between(from_ms, to_ms)
 
-    def _near(self, rows: DataFrame, margin_ms: int) -> Column:
+    def _near(self, rows: DataFrame) -> Column:
         time = F.col(self.layout.time)
-        low = time - margin_ms
-        high = time + margin_ms
-        days = F.sequence(F.unix_date(utc_date(low)), F.unix_date(utc_date(high)))
-        per_day = rows.select(time, F.explode(days).alias("day")).groupBy("day")
+        per_day = rows.groupBy(F.unix_date(utc_date(time)).alias("day"))
         # One row per calendar day comes back, however many rows there are.
-        spans = per_day.agg(F.min(low).alias("low"), F.max(high).alias("high")).collect()
+        spans = per_day.agg(F.min(time).alias("low"), F.max(time).alias("high")).collect()
         if not spans:
             return F.lit(False)
         touched = F.col("day").isin([F.date_from_unix_date(F.lit(span.day)) for span in spans])

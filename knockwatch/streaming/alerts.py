@@ -48,8 +48,9 @@ _TRIED_USERS = Layout(
     "minute_start_ms bigint, ipadress string, username string, event_count bigint, attempts bigint",
     time="minute_start_ms",
 )
-_KNOWN_ADDRESSES = Layout("username string, ipadress string, seq bigint", key=("username", "ipadress"))
-_SEEN_EVENTS = Layout("seq bigint, username string, ipadress string, event_ms bigint", time="event_ms")
+_KNOWN_PAIRS = Layout("username string, ipadress string")
+_ACCOUNT_ADDRESSES = Layout("username string, addresses bigint, ipadress string, seq bigint", key=("username",))
+_SEEN_EVENTS = Layout("seq bigint, username string, ipadress string, event_ms bigint, zone bigint", time="zone")
 
 
 def alert_on_window_total(
@@ -122,25 +123,41 @@ def alert_on_spraying(spark: SparkSession, job: StreamJob, min_users: int = SPRA
 
 
 def notify_new_addresses(spark: SparkSession, job: StreamJob) -> StreamingQuery:
-    """Report the first failure of an already known username from an address that is new to it."""
+    """Report the first failure of an already known username from an address that is new to it.
+
+    The job remembers every pair of username and address, and per username their number and the last one.
+    """
     notices = job.output_table(spark, NEW_ADDRESS_NOTICES)
-    memory = job.state_table(spark, "known_addresses", _KNOWN_ADDRESSES)
-    pair = ["username", "ipadress"]
+    known_pairs = job.state_table(spark, "known_pairs", _KNOWN_PAIRS)
+    accounts = job.state_table(spark, "accounts", _ACCOUNT_ADDRESSES)
+    pair = _KNOWN_PAIRS.names
 
     def handle(batch: Batch) -> None:
         events = with_address(batch.events).select(*pair, "seq", "event_ms")
-        # Each known address takes part as an earlier event without a time, at its latest position.
-        rows = events.unionByName(recall(memory, events, ["username"], batch.label), allowMissingColumns=True)
-        arrivals = scan.Arrivals(rows)
-        followed = arrivals.with_earlier(rows, ["username"], previous=scan.greatest(F.struct("seq", "ipadress")))
-        first = F.min_by(F.struct("seq", "event_ms", "previous"), "seq").alias("first")
-        firsts = materialize(followed.groupBy(*pair).agg(first).select(*pair, "first.*"))
-        counted = arrivals.with_earlier(firsts, ["username"], known_addresses=scan.total(F.lit(1)))
-        fresh = counted.where("event_ms IS NOT NULL AND known_addresses > 0")
+        arrivals = scan.Arrivals(events)
+        # A remembered account takes part as its last earlier event, which stands for all its addresses.
+        remembered = recall(accounts, events, ["username"], batch.label)
+        history = events.unionByName(remembered, allowMissingColumns=True)
+
+        followed = arrivals.with_earlier(history, ["username"], previous=scan.greatest(F.struct("seq", "ipadress")))
+        first = F.min_by(F.struct("seq", "event_ms", F.col("previous.ipadress").alias("previous_address")), "seq")
+        firsts = followed.groupBy(*pair).agg(first.alias("first")).select(*pair, "first.*")
+        unseen = firsts.join(recall(known_pairs, history, pair, batch.label), pair, "left_anti")
+        unseen = materialize(unseen).withColumn("addresses", F.lit(1))
+
+        counted = arrivals.with_earlier(
+            unseen.unionByName(remembered, allowMissingColumns=True),
+            ["username"],
+            known_addresses=scan.total(F.col("addresses")),
+        )
+        updated = history.unionByName(unseen.select(*history.columns)).groupBy("username").agg(
+            F.sum("addresses").alias("addresses"), last_arrival("ipadress"), F.max("seq").alias("seq")
+        )
         run_together(
             spark,
-            lambda: notices.add(fresh.withColumn("previous_address", F.col("previous.ipadress")), batch.label),
-            lambda: memory.add(events.groupBy(*pair).agg(last_arrival("seq")), batch.label),
+            lambda: notices.add(counted.where(F.col("known_addresses") > 0), batch.label),
+            lambda: known_pairs.add(unseen, batch.label),
+            lambda: accounts.add(updated, batch.label),
         )
 
     return run_event_batches(spark, job, handle)
@@ -151,12 +168,16 @@ def pair_shared_addresses(spark: SparkSession, job: StreamJob, within_ms: int =
 
     A pair is written when its second event arrives, however late that is.
     """
+    job.pin(spark, within_ms=within_ms)
     pairs = job.output_table(spark, SHARED_ADDRESS_PAIRS)
     memory = job.state_table(spark, "seen_events", _SEEN_EVENTS)
+    zone_ms = within_ms + 1
 
     def handle(batch: Batch) -> None:
-        events = with_address(batch.events)
-        earlier = recall(memory, events, ["ipadress"], batch.label, margin_ms=within_ms)
+        events = with_address(batch.events).withColumn("zone", floor_to("event_ms", zone_ms))
+        zone = F.col("zone")
+        reach = events.withColumn("zone", F.explode(F.array(zone - zone_ms, zone, zone + zone_ms)))
+        earlier = recall(memory, reach, ["zone", "ipadress"], batch.label)
         run_together(
             spark,
             lambda: pairs.add(shared_address_pairs(events, earlier, within_ms), batch.label),

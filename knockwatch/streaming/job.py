@@ -146,36 +146,34 @@ def run_event_batches(
     """Decode and check each micro-batch of the source, set unusable rows aside, and ``handle`` its events.
 
     Rows may lie in any order within a micro-batch. An ``ordered`` job stops with an error if a
-    micro-batch reaches back before a position that it has already handled in the same shard.
+    micro-batch reaches back before a position that it has already handled.
     """
     clocks = job.state_table(spark, "clocks", SHARD_CLOCKS)
 
-    def as_batch(events: DataFrame, label: str) -> Batch:
-        if not ordered:
-            return Batch(events, label)
-        before = clocks.read(before=label)
-        if Topic.at(job.source):
-            events = interleave_partitions(events, after=before.agg(F.max("seq")).first()[0] or 0)
-            events = route_by_username(events, job.shards or TOPIC_SHARDS)
-        elif job.shards:
-            events = route_by_username(events, job.shards)
-        clocks.replace(_advance(before, events), label)
-        return Batch(events, label, before, clocks.written_by([label]))
-
     def handle_rows(rows: DataFrame, label: str) -> None:
-        job.screen(check_records(decode(rows)), schema, label, lambda events: handle(as_batch(events, label)))
+        def handle_events(events: DataFrame) -> None:
+            handle(_clocked_batch(job, clocks, events, label) if ordered else Batch(events, label))
+
+        job.screen(check_records(decode(rows)), schema, label, handle_events)
 
     return run_batches(job.read(spark, schema).writeStream, job, handle_rows)
 
 
-def _advance(clocks: DataFrame, events: DataFrame) -> DataFrame:
-    """The clocks after ``events``. Evaluating them fails if an event is not past its shard's position."""
-    ticks = events.select("shard", "seq", "event_ms", F.col("seq").alias("new_seq")).unionByName(
-        clocks.withColumn("old_seq", F.col("seq")), allowMissingColumns=True
-    )
-    complaint = F.format_string(
-        "The log is out of order: position %s of shard %s came after position %s",
-        F.min("new_seq"), "shard", F.max("old_seq"),
-    )
-    position = F.when(F.min("new_seq") <= F.max("old_seq"), F.raise_error(complaint)).otherwise(F.max("seq"))
-    return ticks.groupBy("shard").agg(position.alias("seq"), F.max("event_ms").alias("event_ms"))
+def _clocked_batch(job: StreamJob, clocks: Table, events: DataFrame, label: str) -> Batch:
+    """Settle the positions and shards of ``events``, and advance the stored clocks past them."""
+    before = clocks.read(before=label)
+    last_seq = before.agg(F.max("seq")).first()[0]
+    shards = job.shards
+    if Topic.at(job.source):
+        events = interleave_partitions(events, after=last_seq or 0)
+        shards = shards or TOPIC_SHARDS
+    elif last_seq is not None:
+        first_seq = events.agg(F.min("seq")).first()[0]
+        if first_seq is not None and first_seq <= last_seq:
+            raise ValueError(f"The log is out of order: position {first_seq} came after position {last_seq}")
+    if shards:
+        events = route_by_username(events, shards)
+
+    ticks = events.select(*before.columns).unionByName(before)
+    clocks.replace(ticks.groupBy("shard").agg(F.max("seq").alias("seq"), F.max("event_ms").alias("event_ms")), label)
+    return Batch(events, label, before, clocks.written_by([label]))

@@ -8,10 +8,10 @@ from knockwatch.operators.joins import attach
 from knockwatch.sources.tables import Table
 
 
-def recall(memory: Table, rows: DataFrame, keys: Sequence[str], label: str, margin_ms: int = 0) -> DataFrame:
+def recall(memory: Table, rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """The rows that ``memory`` held before the micro-batch ``label`` for the ``keys`` that occur in ``rows``.
 
-    Of a memory that is laid out by time, only the part within ``margin_ms`` of ``rows`` is read.
+    Of a memory that is laid out by time, only the days and times of ``rows`` are read.
     """
-    stored = memory.around(rows, label, margin_ms) if memory.layout.time else memory.read(before=label)
+    stored = memory.around(rows, label) if memory.layout.time else memory.read(before=label)
     return attach(stored, rows.select(*keys).distinct(), keys, "left_semi")

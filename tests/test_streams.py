@@ -213,8 +213,8 @@ def test_strict_job_stops_before_writing(spark, job):
 def test_log_that_goes_backwards_stops_an_ordered_job(spark, job):
     append(job, AROUND_THE_GRACE[3:])
     windowing.publish_closed_windows(spark, job)
-    append(job, AROUND_THE_GRACE[:3])
-    with pytest.raises(StreamingQueryException, match="position 0 of shard 0 came after position 5"):
+    append(job, [login(2, "a", "ip1", 0, shard=1)])
+    with pytest.raises(StreamingQueryException, match="position 2 came after position 5"):
         windowing.publish_closed_windows(spark, job)
 
 

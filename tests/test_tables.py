@@ -73,10 +73,11 @@ def test_addition_during_a_compaction_survives_it(spark, table, notes, monkeypat
     assert bag(table.read(), "name", "note") == bag([("a", "meanwhile"), ("b", "first")])
 
 
-def test_around_reaches_over_midnight_but_skips_other_days(table, notes):
-    table.add(notes(*[("a", at, "x") for at in (DAY_MS - 6, DAY_MS - 5, 3 * DAY_MS + 9, 5 * DAY_MS + 9)]), "one")
-    probes = notes(("z", DAY_MS, "x"), ("z", 5 * DAY_MS + 9, "x"))
-    assert bag(table.around(probes, margin_ms=5), "at") == bag([(DAY_MS - 5,), (5 * DAY_MS + 9,)])
+def test_around_keeps_its_bounds_and_skips_other_days(table, notes):
+    times = [DAY_MS - 6, DAY_MS - 5, 3 * DAY_MS + 9, 5 * DAY_MS + 9, 5 * DAY_MS + 10]
+    table.add(notes(*[("a", at, "x") for at in times]), "one")
+    probes = notes(("z", DAY_MS - 5, "x"), ("z", 5 * DAY_MS + 9, "x"))
+    assert bag(table.around(probes), "at") == bag([(DAY_MS - 5,), (5 * DAY_MS + 9,)])
     assert table.around(notes()).collect() == []
 
 
