@@ -1,26 +1,18 @@
-"""What is usual: the feed's weekly rhythm, and each account's own habits."""
+"""Days on which an account departs from its own habits, learnt without labels."""
 
-from collections import defaultdict
-from collections.abc import Callable, Hashable
 from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from knockwatch.functions.columns import or_zero, sum_if
-from knockwatch.functions.instants import DAY_MS, HOUR_MS, floor_to, utc_date
+from knockwatch.functions.columns import sum_if
+from knockwatch.functions.instants import DAY_MS, HOUR_MS, utc_date
 from knockwatch.operators import scan
 from knockwatch.operators.joins import attach
 from knockwatch.operators.windows import Tumbling
 from knockwatch.session import materialize
 
-# Ever finer groupings of the week's 168 hours: by hour of day, by working day or weekend, by weekday.
-_SEASONS: tuple[Callable[[int, int], Hashable], ...] = (
-    lambda weekday, hour: hour,
-    lambda weekday, hour: (weekday >= 5, hour),
-    lambda weekday, hour: (weekday, hour),
-)
 _ASPECTS = ("volume", "pace", "hours", "addresses")
 # How many days of its own an account needs before they count as much as the population's habits.
 _PRIOR_DAYS = 2
@@ -28,34 +20,6 @@ _PRIOR_DAYS = 2
 _MIN_VARIANCE = 0.1
 
 
-def forecast_last_day(logins: DataFrame) -> DataFrame:
-    """Forecast the rows received in each hour of the latest day from the days before it, beside the ``actual``.
-
-    The forecast starts from the mean of each hour of day, and moves towards the means of the day's
-    type and of its weekday only as far as the history shows those differences to exceed noise.
-    """
-    hour_start, day = F.col("hour_start_ms"), F.col("day_ms")
-    received_hour = floor_to(F.unix_millis("received_at"), HOUR_MS).alias("hour_start_ms")
-    counts = materialize(logins.groupBy(received_hour).agg(F.count("*").alias("actual")))
-    days = counts.select(floor_to(hour_start, DAY_MS).alias("day_ms")).distinct()
-    grid = days.withColumn("hour_start_ms", F.explode(F.sequence(day, day + DAY_MS - 1, F.lit(HOUR_MS))))
-    hours = grid.join(counts, "hour_start_ms", "left").withColumns(
-        {
-            "actual": or_zero("actual"),
-            "weekday": F.weekday(utc_date(day)),
-            "hour": F.floor((hour_start - day) / HOUR_MS),
-        }
-    )
-
-    last_day = F.lit(days.agg(F.max(day)).first()[0])
-    actual = F.col("actual").cast("double")
-    week = hours.where(day < last_day).groupBy("weekday", "hour").agg(
-        F.count("*").alias("days"), F.sum(actual).alias("total"), F.sum(actual * actual).alias("squares")
-    )
-    forecast = F.lit(_weekly_profile(week.collect()))[F.col("weekday") * 24 + F.col("hour")]
-    return hours.where(day == last_day).select("hour_start_ms", "actual", forecast.alias("forecast"))
-
-
 def unusual_days(events: DataFrame, windows: Tumbling = Tumbling()) -> DataFrame:
     """Rank every account-day by how far it departs from the account's other days.
 
@@ -82,42 +46,6 @@ def unusual_days(events: DataFrame, windows: Tumbling = Tumbling()) -> DataFrame
     )
 
 
-def _weekly_profile(week: list[Row]) -> list[float]:
-    """The expected count for each hour of the week, from at most 168 rows of sums."""
-    slots = [(weekday, hour) for weekday in range(7) for hour in range(24)]
-    profile = dict.fromkeys(slots, 0.0)
-    coarse_means = dict.fromkeys(slots, 0.0)
-    observations = sum(row.days for row in week)
-    squares = sum(row.squares for row in week)
-    coarse_groups = 0
-    coarse_residual = squares
-    for season in _SEASONS:
-        days = defaultdict(int)
-        totals = defaultdict(float)
-        for row in week:
-            days[season(row.weekday, row.hour)] += row.days
-            totals[season(row.weekday, row.hour)] += row.total
-        residual = squares - sum(totals[group] ** 2 / days[group] for group in days)
-        trust = 1.0
-        if coarse_groups:
-            trust = _trust(coarse_residual - residual, len(days) - coarse_groups, residual, observations - len(days))
-        for slot in slots:
-            if (group := season(*slot)) in days:
-                mean = totals[group] / days[group]
-                profile[slot] += trust * (mean - coarse_means[slot])
-                coarse_means[slot] = mean
-        coarse_groups = len(days)
-        coarse_residual = residual
-    return [max(profile[slot], 0.0) for slot in slots]
-
-
-def _trust(explained: float, new_groups: int, residual: float, spare_observations: int) -> float:
-    """The share of the variation between finer groups that noise within them does not account for."""
-    if explained <= 0 or not new_groups or not spare_observations:
-        return 0.0
-    return max(1 - (residual / spare_observations) / (explained / new_groups), 0.0)
-
-
 def _measure_days(events: DataFrame, windows: Tumbling) -> DataFrame:
     key = ["username", "event_date"]
     dated = windows.assign(events).withColumn("event_date", utc_date("event_ms"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knockwatch.analytics import address_models, rhythms, sketches
+from knockwatch.analytics import address_models, anomalies, forecast, sketches
 from knockwatch.operators.windows import tumbling_totals
 from knockwatch.session import run_folder
 from knockwatch.sources.inputs import read_events, read_input
@@ -85,7 +85,7 @@ def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     It gives capacity plans and volume alarms an expected level. All rows count, usable or not, by their
     hour of receipt.
     """
-    return rhythms.forecast_last_day(read_input(spark, data_dir, "logins"))
+    return forecast.forecast_last_day(read_input(spark, data_dir, "logins"))
 
 
 def unusual_account_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,4 +94,4 @@ def unusual_account_days(spark: SparkSession, data_dir: str) -> DataFrame:
     It finds what no fixed rule describes, without labels. ``main_reason`` names the measure that stands
     out most.
     """
-    return rhythms.unusual_days(read_events(spark, data_dir))
+    return anomalies.unusual_days(read_events(spark, data_dir))

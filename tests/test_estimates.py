@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from knockwatch.analytics import address_models, rhythms, sketches
+from knockwatch.analytics import address_models, anomalies, forecast, sketches
 from knockwatch.functions.instants import DAY_MS, HOUR_MS, parse_instant
 from knockwatch.plans import estimates
 from knockwatch.sources.inputs import read_events, read_input
@@ -169,9 +169,9 @@ def errors_of_forecast_and_hourly_mean(rows, received):
     *earlier, last = sorted({hour // 24 for hour in counts})
     assert bag([row[:2] for row in rows]) == bag([(h * HOUR_MS, counts[h]) for h in range(last * 24, last * 24 + 24)])
     means = [sum(counts[day * 24 + hour] for day in earlier) / max(len(earlier), 1) for hour in range(24)]
-    _, actual, forecast = zip(*sorted(rows))
-    assert min(forecast) >= 0
-    return math.dist(actual, forecast) / math.sqrt(24), math.dist(actual, means) / math.sqrt(24)
+    _, actual, expected = zip(*sorted(rows))
+    assert min(expected) >= 0
+    return math.dist(actual, expected) / math.sqrt(24), math.dist(actual, means) / math.sqrt(24)
 
 
 def test_forecast_keeps_up_with_the_hourly_mean(spark, folder):
@@ -191,15 +191,22 @@ def test_forecast_learns_quiet_weekends_and_ignores_the_held_out_day(spark):
         for hour in range(8)
         for _ in range(2 if moment(T0 + day * DAY_MS).weekday() >= 5 else 20 + day % 3)
     ]
-    rows = rhythms.forecast_last_day(frame_of(spark, log_of(*history))).collect()
+    rows = forecast.forecast_last_day(frame_of(spark, log_of(*history))).collect()
     error, baseline = errors_of_forecast_and_hourly_mean(rows, [T0 + entry[2] for entry in history])
     assert error < baseline / 10
-    flooded = rhythms.forecast_last_day(frame_of(spark, log_of(*history, *[history[-1]] * 500)))
+    flooded = forecast.forecast_last_day(frame_of(spark, log_of(*history, *[history[-1]] * 500)))
     assert bag(flooded, "hour_start_ms", "forecast") == bag([(row.hour_start_ms, row.forecast) for row in rows])
 
 
+def test_forecast_does_not_expect_last_weeks_surge_again(spark):
+    steady = [("ann", "a", -day * DAY_MS) for day in range(14) for _ in range(10)]
+    surge = [("ann", "a", -7 * DAY_MS)] * 2_000
+    rows = forecast.forecast_last_day(frame_of(spark, log_of(*steady, *surge))).collect()
+    assert [row.forecast for row in rows] == pytest.approx([row.actual for row in rows])
+
+
 def test_forecast_without_history_is_zero(spark):
-    assert bag(rhythms.forecast_last_day(frame_of(spark, log_of(("ann", "a", 0)))), "forecast") == {(0.0,): 24}
+    assert bag(forecast.forecast_last_day(frame_of(spark, log_of(("ann", "a", 0)))), "forecast") == {(0.0,): 24}
 
 
 def test_planted_departures_outrank_an_account_that_is_always_busy(spark):
@@ -214,7 +221,7 @@ def test_planted_departures_outrank_an_account_that_is_always_busy(spark):
         *[("user2", f"stranger{n}", 4 * DAY_MS + n * 60_000) for n in range(9)],
         *[("user3", "home3", 5 * DAY_MS + (4 + n) * HOUR_MS) for n in range(9)],
     ]
-    ranked = rhythms.unusual_days(events_of(spark, log_of(*usual, *busy, *planted)))
+    ranked = anomalies.unusual_days(events_of(spark, log_of(*usual, *busy, *planted)))
     assert bag(ranked.where("place <= 3"), "username", "event_date", "main_reason") == bag(
         [
             (f"user{n}", moment(T0 + (n + 2) * DAY_MS).date(), reason)
