@@ -15,7 +15,7 @@ from knockwatch.operators.joins import attach
 from knockwatch.operators.windows import Tumbling
 from knockwatch.session import materialize, materialize_counted
 
-_SIZE_COLUMNS = ("event_count", "user_count", "window_count")
+_SIZES = ("event_count", "user_count", "window_count")
 # A clustering is good once it leaves no more than this share of the scatter unexplained.
 _GOOD_FIT = 0.25
 _MOST_FITS = 8
@@ -34,7 +34,7 @@ def behaviour_clusters(events: DataFrame, clusters: int = 5, windows: Tumbling =
             F.count_distinct(windows.start()).alias("window_count"),
         )
     )
-    points, point_count = materialize_counted(sizes.groupBy(*_SIZE_COLUMNS).count())
+    points, point_count = materialize_counted(sizes.groupBy(*_SIZES).count().sortWithinPartitions(*_SIZES))
     if point_count < 2:
         return sizes.withColumn("cluster_id", F.lit(0))
     model = _fit_clusters(_located(points), min(clusters, point_count))
@@ -77,14 +77,14 @@ def score_addresses(features: DataFrame, location: str) -> DataFrame:
 
 
 def _located(rows: DataFrame) -> DataFrame:
-    logarithms = {f"log_{name}": F.log(name) for name in _SIZE_COLUMNS}
+    logarithms = {f"log_{name}": F.log(name) for name in _SIZES}
     return VectorAssembler(inputCols=list(logarithms), outputCol="features").transform(rows.withColumns(logarithms))
 
 
 def _fit_clusters(points: DataFrame, clusters: int) -> KMeansModel:
     """Spark seeds k-means without regard to weights and may waste centres on outliers, so poor fits are retried."""
     weight = F.col("count")
-    axes = [F.col(f"log_{name}") for name in _SIZE_COLUMNS]
+    axes = [F.col(f"log_{name}") for name in _SIZES]
     scatter = sum(points.agg(*[F.sum(weight * x * x) - F.sum(weight * x) ** 2 / F.sum(weight) for x in axes]).first())
     learner = KMeans(k=clusters, weightCol="count", predictionCol="cluster_id", maxIter=100, tol=1e-3)
     fits = []

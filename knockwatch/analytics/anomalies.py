@@ -84,6 +84,7 @@ def _population(days: DataFrame) -> Row:
 def _departure(name: str, usual: float, between: float, within: float) -> Column:
     """The z-score of a day's measure under a random-effects model fitted to the account's other days."""
     value = F.col(name)
+    # An account has one row per day here, however many events it has.
     account = Window.partitionBy("username")
     others = F.count("*").over(account) - 1
     total = F.sum(value).over(account) - value

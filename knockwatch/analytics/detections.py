@@ -133,6 +133,7 @@ def daily_spikes(events: DataFrame, min_events: int = 10, factor: int = 3, days_
     baselines = daily.select("event_date").distinct().select(following.alias("event_date")).groupBy("event_date").agg(
         F.count("*").cast("int").alias("baseline_days")
     )
+    # A username has one row per day here, however many events it has.
     before = Window.partitionBy("username").orderBy(F.unix_date("event_date")).rangeBetween(-days_back, -1)
     # There is one baseline per calendar day, so fewer than three million.
     compared = daily.withColumn("earlier", F.sum("event_count").over(before)).join(F.broadcast(baselines), "event_date")

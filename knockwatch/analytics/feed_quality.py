@@ -93,6 +93,7 @@ def feed_health(logins: DataFrame, windows: Tumbling = Tumbling()) -> DataFrame:
         F.count_if(windows.closing_time() <= clock).alias("late_count"),
         F.max("event_ms").alias("stream_time_ms"),
     )
+    # A shard has one row per hour by now, so a plain window will do.
     return hours.withColumn("stream_time_ms", F.max(clock).over(Window.partitionBy("shard").orderBy("hour_start_ms")))
 
 

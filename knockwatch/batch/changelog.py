@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from knockwatch import schemas
 from knockwatch.functions.rendering import store_json
+from knockwatch.operators.events import accepted
 from knockwatch.operators.json_records import parse_records
 from knockwatch.operators.windows import WINDOW_KEY, last_arrival
-from knockwatch.session import run_together
+from knockwatch.session import materialize, run_together
 from knockwatch.sources.store import quarantine, totals_table
 from knockwatch.sources.tables import Table
 
@@ -19,36 +20,21 @@ def change_history(changes: DataFrame) -> DataFrame:
     return parsed.select("change_seq", status.alias("status"), *schemas.RECORD_FIELDS)
 
 
-def surviving_entries(changes: DataFrame, wide: bool = False) -> DataFrame:
-    """The totals that a change log ends with.
-
-    An entry's last readable change decides: a payload is its whole new value and null deletes it.
-    """
-    entries = changes.select(
-        F.col("change_seq").alias("seq"),
-        F.col("username").alias("entry"),
-        F.unix_millis("window_start").alias("window_start_ms"),
-        "payload",
-    )
-    readable = parse_records(entries, "payload", wide).where(F.col("status").isin("ok", "no_value"))
-    last = readable.withColumn("username", F.col("entry")).groupBy(*WINDOW_KEY).agg(
-        F.max("seq").alias("seq"), *map(last_arrival, ("loginattempt", "ipadress", "timestamp"))
-    )
-    return last.where(F.col("loginattempt").isNotNull())
-
-
 def restore_totals(changes: DataFrame, location: str, rejects: str, wide: bool = False) -> Table:
     """Replace a table of totals by the end state of a change log, all or nothing.
 
+    An entry's last readable change decides: a payload is its whole new value and null deletes it.
     Malformed payloads go to ``rejects``. So do totals beyond 32 bits, unless the log is ``wide``.
     """
     spark = changes.sparkSession
+    checked = materialize(_check_changes(changes, wide))
+    last = accepted(checked).groupBy(*WINDOW_KEY).agg(
+        F.max("seq").alias("seq"), last_arrival("loginattempt"), last_arrival("ipadress"), last_arrival("timestamp")
+    )
     table = totals_table(spark, location)
-    written = changes.where(F.col("payload").isNotNull()).withColumnRenamed("username", "entry")
-    checked = parse_records(written, "payload", wide).withColumn("username", F.col("entry"))
     run_together(
         spark,
-        lambda: table.replace(surviving_entries(changes, wide)),
+        lambda: table.replace(last.where(F.col("loginattempt").isNotNull())),
         lambda: quarantine(checked, rejects, schemas.STORE_CHANGES),
     )
     return table
@@ -62,3 +48,18 @@ def as_changes(totals: DataFrame) -> DataFrame:
         F.timestamp_millis("window_start_ms").alias("window_start"),
         store_json().cast("binary").alias("payload"),
     )
+
+
+def _check_changes(changes: DataFrame, wide: bool) -> DataFrame:
+    """Each change under its entry's username, not the payload's. Only a malformed payload is kept as bytes."""
+    parsed = parse_records(changes.withColumnRenamed("username", "entry"), "payload", wide)
+    readable = F.col("status").isin("ok", "no_value")
+    return parsed.withColumns(
+        {
+            "username": F.col("entry"),
+            "window_start_ms": F.unix_millis("window_start"),
+            "seq": F.col("change_seq"),
+            "status": F.when(readable, "ok").otherwise(F.col("status")),
+            "payload": F.when(~readable, F.col("payload")),
+        }
+    ).drop("entry")

@@ -61,6 +61,49 @@ def decode_login_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("seq", F.col("reason").alias("status"), "schema_id", *RECORD_FIELDS)
 
 
+DECODE_LOGIN_FRAMES_SQL = """
+WITH RECURSIVE layouts AS (
+    SELECT schema_id, schema_json ->> '$.fields[*].name' AS names, schema_json ->> '$.fields[*].type' AS kinds,
+        list_has_all(['string', 'int'], kinds) AND list_has_all(
+            [name || ' ' || kinds[place] FOR name, place IN names],
+            ['username string', 'ipadress string', 'loginattempt int', 'timestamp string']
+        ) AS usable
+    FROM login_schemas
+),
+headed AS (
+    SELECT * FROM (
+        SELECT seq, hex(frame) AS digits,
+            CASE WHEN digits LIKE '00________%' THEN ('0x' || digits[3:10])::BIGINT END AS schema_id
+        FROM login_frames
+    ) LEFT JOIN layouts USING (schema_id)
+),
+walk AS (
+    SELECT seq, kinds, digits[11:] AS rest, []::VARCHAR[] AS fields FROM headed WHERE usable
+    UNION ALL
+    SELECT seq, kinds[2:], rest[len(head) + 2 * size + 1:], list_append(fields, field)
+    FROM (
+        SELECT *, regexp_extract(rest, '^([89A-F].){0,4}[0-7].') AS head,
+            list_sum([
+                ('0x' || head[2 * i + 1:2 * i + 2])::BIGINT % 128 << 7 * i FOR i IN range(len(head) // 2)
+            ]) AS zigzag,
+            TRY_CAST(if(zigzag % 2 = 0, zigzag, -zigzag - 1) // 2 AS INT)::BIGINT AS number,
+            if(kinds[1] = 'string', number, 0) AS size,
+            if(kinds[1] = 'string', try(decode(unhex(substr(rest, len(head) + 1, 2 * size)))), number::VARCHAR) AS field
+        FROM walk WHERE len(kinds) > 0
+    ) WHERE field IS NOT NULL AND 2 * size BETWEEN 0 AND len(rest) - len(head)
+)
+SELECT seq,
+    CASE WHEN digits IS NULL THEN 'no_value' WHEN schema_id IS NULL THEN 'bad_header'
+        WHEN usable IS NULL THEN 'unknown_schema' WHEN NOT usable THEN 'unusable_schema'
+        WHEN fields IS NULL THEN 'bad_body' ELSE 'ok' END AS status,
+    schema_id,
+    fields[list_position(names, 'username')] AS username,
+    fields[list_position(names, 'ipadress')] AS ipadress,
+    fields[list_position(names, 'loginattempt')]::INT AS loginattempt,
+    fields[list_position(names, 'timestamp')] AS "timestamp"
+FROM headed LEFT JOIN (SELECT seq, fields FROM walk WHERE len(kinds) = 0) USING (seq)"""
+
+
 def encode_login_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every complete record as a frame; the frame of an incomplete one is null.
 

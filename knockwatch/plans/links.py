@@ -15,6 +15,18 @@ edges AS (
 )"""
 
 
+def _least_connected_sql(node: str) -> str:
+    """The term ``labels``: the least node that a chain of ``links`` connects each ``node`` of the events to."""
+    return f"""
+labels(node, label) USING KEY (node) AS (
+    SELECT DISTINCT {node}, {node} FROM events
+    UNION ALL
+    SELECT b, min(changed.label)
+    FROM labels changed JOIN (SELECT a, b FROM links UNION SELECT b, a FROM links) ON a = changed.node
+    JOIN recurring.labels known ON known.node = b WHERE changed.label < known.label GROUP BY b
+)"""
+
+
 def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """All accounts, grouped by any chain of shared addresses.
 
@@ -24,6 +36,16 @@ def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.account_groups(read_events(spark, data_dir))
 
 
+LINKED_ACCOUNT_GROUPS_SQL = f"""{_WITH_EDGES},
+links AS (SELECT username AS a, min(username) OVER (PARTITION BY ipadress) AS b FROM edges),
+{_least_connected_sql("username")}
+SELECT node AS username, label AS group_name, group_users, group_addresses
+FROM labels JOIN (
+    SELECT label, count(DISTINCT node) AS group_users, count(DISTINCT ipadress) AS group_addresses
+    FROM labels LEFT JOIN edges ON node = username GROUP BY label
+) USING (label)"""
+
+
 def attack_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures that are close in time and share a user or an address, stitched into campaigns.
 
@@ -33,6 +55,20 @@ def attack_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.campaigns(read_events(spark, data_dir))
 
 
+ATTACK_CAMPAIGNS_SQL = f"""{with_events()},
+links AS (
+    SELECT seq AS a, lag(seq) OVER line AS b
+    FROM (SELECT *, unnest(['user ' || username, 'address ' || nullif(ipadress, '')]) AS shared FROM events)
+    WHERE shared IS NOT NULL WINDOW line AS (PARTITION BY shared ORDER BY event_ms, seq)
+    QUALIFY event_ms - lag(event_ms) OVER line <= 5000
+),
+{_least_connected_sql("seq")}
+SELECT label AS campaign_seq, min(event_ms) AS first_ms, max(event_ms) AS last_ms, count(*) AS event_count,
+    sum(loginattempt)::BIGINT AS attempts, count(DISTINCT username) AS user_count,
+    count(DISTINCT nullif(ipadress, '')) AS address_count
+FROM events JOIN labels ON node = seq GROUP BY label"""
+
+
 def hops_from_hostile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address that shared accounts tie to a hostile one, and how closely.
 
@@ -42,6 +78,19 @@ def hops_from_hostile(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.hostile_distances(read_events(spark, data_dir), read_input(spark, data_dir, "address_labels"))
 
 
+HOPS_FROM_HOSTILE_SQL = f"""{_WITH_EDGES},
+reached(ipadress, hops, nearest_source) USING KEY (ipadress) AS (
+    SELECT DISTINCT ipadress, 0, ipadress FROM edges JOIN address_labels USING (ipadress) WHERE hostile
+    UNION ALL
+    SELECT ipadress, min(hops) + 1, min(nearest_source)
+    FROM (
+        SELECT username, min(hops) AS hops, min(nearest_source) AS nearest_source
+        FROM reached JOIN edges USING (ipadress) GROUP BY username
+    ) JOIN edges USING (username) ANTI JOIN recurring.reached USING (ipadress) GROUP BY ipadress
+)
+SELECT * FROM reached"""
+
+
 def account_risk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account scored by the suspicion that flows to it from hostile addresses.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from knockwatch.application import load_profile, run_application, window_overview
 from knockwatch.operators.windows import Tumbling
+from knockwatch.plans.codecs import DECODE_LOGIN_FRAMES_SQL
 from knockwatch.plans.sql_terms import HOPS, RESULT, SESSIONS, TOTAL, parsed, utc, with_events
 from knockwatch.schemas import RECORD_FIELDS
 from knockwatch.session import run_folder
@@ -27,6 +28,18 @@ def failed_login_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.output_table(spark, windowing.PUBLISHED_WINDOWS).read()
 
 
+FAILED_LOGIN_STREAM_SQL = f"""{with_events(f"({DECODE_LOGIN_FRAMES_SQL}) JOIN login_frames USING (seq)")}
+SELECT shard, username AS "key", window_start_ms,
+    printf(
+        '{{"username": %s, "ipadress": %s, "loginattempt": %d, "timestamp": %s}}',
+        to_json(username), to_json(ipadress), loginattempt, to_json("timestamp")
+    ) AS "value"
+FROM (
+    SELECT shard, username, window_start_ms, {TOTAL}
+    FROM kept WHERE window_start_ms + 10005 <= final_time_ms GROUP BY ALL
+)"""
+
+
 def live_window_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the queryable table of window totals current from the stream, open windows included.
 
