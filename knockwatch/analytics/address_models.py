@@ -13,7 +13,7 @@ from knockwatch.functions.instants import DAY_MS, HOUR_MS, floor_to, parse_insta
 from knockwatch.operators.events import with_address
 from knockwatch.operators.joins import attach
 from knockwatch.operators.windows import Tumbling
-from knockwatch.session import materialize, materialize_counted
+from knockwatch.session import materialize
 
 _SIZES = ("event_count", "user_count", "window_count")
 # A clustering is good once it leaves no more than this share of the scatter unexplained.
@@ -34,7 +34,8 @@ def behaviour_clusters(events: DataFrame, clusters: int = 5, windows: Tumbling =
             F.count_distinct(windows.start()).alias("window_count"),
         )
     )
-    points, point_count = materialize_counted(sizes.groupBy(*_SIZES).count().sortWithinPartitions(*_SIZES))
+    points = materialize(sizes.groupBy(*_SIZES).count().sortWithinPartitions(*_SIZES))
+    point_count = points.count()
     if point_count < 2:
         return sizes.withColumn("cluster_id", F.lit(0))
     model = _fit_clusters(_located(points), min(clusters, point_count))

@@ -16,7 +16,7 @@ from knockwatch.operators.events import with_address
 from knockwatch.operators.joins import attach
 from knockwatch.operators.runs import label_runs
 from knockwatch.operators.windows import SESSION_GAP_MS, span_columns
-from knockwatch.session import materialize, materialize_counted, run_together
+from knockwatch.session import materialize, run_together
 
 # How many iterations pile up in one plan before its lineage is cut.
 _HOPS_PER_PLAN = 8
@@ -93,19 +93,19 @@ def hostile_distances(events: DataFrame, labels: DataFrame) -> DataFrame:
     """
     edges = materialize(_edges(events))
 
-    def advance(frontier: DataFrame, source: str, target: str, behind: DataFrame) -> tuple[DataFrame, int]:
+    def advance(frontier: DataFrame, source: str, target: str, behind: DataFrame) -> DataFrame:
         offers = attach(edges, frontier, [source]).groupBy(target).agg(F.min("nearest_source").alias("nearest_source"))
-        return materialize_counted(offers.join(behind, target, "left_anti"))
+        return materialize(offers.join(behind, target, "left_anti"))
 
     sources = _hostile(labels).join(edges.select("ipadress").distinct(), "ipadress")
-    addresses, found = materialize_counted(sources.withColumn("nearest_source", F.col("ipadress")))
+    addresses = materialize(sources.withColumn("nearest_source", F.col("ipadress")))
     users = edges.select("username").limit(0)
     reached = addresses.withColumn("hops", F.lit(0))
     hops = 0
-    while found:
+    while not addresses.isEmpty():
         hops += 1
-        users, _ = advance(addresses, "ipadress", "username", behind=users)
-        addresses, found = advance(users, "username", "ipadress", behind=addresses)
+        users = advance(addresses, "ipadress", "username", behind=users)
+        addresses = advance(users, "username", "ipadress", behind=addresses)
         reached = reached.unionByName(addresses.withColumn("hops", F.lit(hops)))
         if hops % _HOPS_PER_PLAN == 0:
             reached = materialize(reached)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knockwatch.operators.joins import attach
-from knockwatch.session import materialize, materialize_counted
+from knockwatch.session import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,14 +20,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A node that is linked to nothing but itself has no row.
     """
     levels = []
-    edges, remaining = materialize_counted(_simple(edges))
-    while remaining:
+    edges = materialize(_simple(edges))
+    while not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(levels)))
         levels.append(leaders)
         for end in ("a", "b"):
             led = attach(edges.withColumnRenamed(end, "node"), leaders, ["node"])
             edges = led.drop("node").withColumnRenamed("leader", end)
-        edges, remaining = materialize_counted(_simple(edges))
+        edges = materialize(_simple(edges))
 
     labels = edges.toDF("node", "component").limit(0)
     for leaders in reversed(levels):

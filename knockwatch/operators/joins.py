@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from knockwatch.functions.columns import top_by
 from knockwatch.functions.instants import floor_to
-from knockwatch.session import materialize_counted, shuffle_partitions
+from knockwatch.session import materialize, shuffle_partitions
 
 TILE_ROWS = 1_000
 MAX_BROADCAST_HASHES = 2_000_000
@@ -34,8 +34,8 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     so this only suits callers for whom unwanted rows are a cost and not an error.
     """
     key_hash = F.xxhash64(*keys)
-    hashes, count = materialize_counted(wanted.select(key_hash.alias("wanted_hash")).distinct())
-    if count > MAX_BROADCAST_HASHES:
+    hashes = materialize(wanted.select(key_hash.alias("wanted_hash")).distinct())
+    if hashes.count() > MAX_BROADCAST_HASHES:
         return rows
     return rows.join(F.broadcast(hashes), key_hash == F.col("wanted_hash"), "left_semi")
 
@@ -51,13 +51,13 @@ def tiled_self_join(
     With ``unlike``, the two rows must differ in that column. The rows that hold a crowded key's most
     common value are then never compared with each other, so a flood of them costs linear time.
     """
-    crowded, crowded_keys = materialize_counted(_crowded_keys(rows, keys, unlike, tile_rows))
+    crowded = materialize(_crowded_keys(rows, keys, unlike, tile_rows))
     packed = rows.select(*keys, F.struct(*[name for name in rows.columns if name not in keys]).alias("row"))
-    if crowded_keys:
-        pairs = _join_in_tiles(packed, crowded, keys, order, unlike)
-    else:
+    if crowded.isEmpty():
         pairs = packed.withColumnRenamed("row", "a").join(packed.withColumnRenamed("row", "b"), list(keys))
         pairs = pairs.withColumn("b_is_common", F.lit(False))
+    else:
+        pairs = _join_in_tiles(packed, crowded, keys, order, unlike)
 
     a, b = F.col("a"), F.col("b")
     in_order = _fields(a, order) < _fields(b, order)

@@ -8,32 +8,43 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# No result depends on these; they only make jobs cheaper or sturdier.
-RECOMMENDED_SETTINGS = {
+# No result depends on any of these settings; they only make jobs cheaper or sturdier.
+_START_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+_RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session with the recommended settings, overridden by ``settings``."""
-    builder = SparkSession.builder.appName("knockwatch").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or join a session. Recommended settings fill in what ``settings`` and the cluster leave open."""
+    builder = SparkSession.builder.appName("knockwatch").config(map={**_START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_missing(spark, _RECOMMENDED_SETTINGS)
+    return spark
+
+
+def set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those ``settings`` that nobody has set yet, and return their names."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    return missing
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -89,13 +100,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, and count the rows in the same pass."""
-    written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")))
-    return stored, written.get["rows"]
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, so that they share the cluster, and return their results."""
 

@@ -95,7 +95,7 @@ def drop_resends(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     def handle(batch: Batch) -> None:
         first = F.min_by(F.struct("seq", "shard", "received_at", "record_key"), "seq").alias("first")
         firsts = batch.events.groupBy(*record).agg(first).select(*record, "first.*")
-        clean.add(firsts.join(clean.around(batch.events, before=batch.label), record, "left_anti"), batch.label)
+        clean.add(firsts.join(recall(clean, batch.events, record, batch.label), record, "left_anti"), batch.label)
 
     return run_event_batches(spark, job, handle)
 

@@ -24,6 +24,7 @@ from knockwatch.operators.windows import (
     total_columns,
     with_event_time,
 )
+from knockwatch.session import set_missing
 from knockwatch.sources.tables import Layout
 from knockwatch.streaming.job import StreamJob, run_batches
 
@@ -110,9 +111,7 @@ def _append(results: DataFrame, columns: str, job: StreamJob) -> StreamingQuery:
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Lend the session those state settings that it lacks. A query copies the settings when it starts."""
-    lent = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-    for name, value in lent.items():
-        spark.conf.set(name, value)
+    lent = set_missing(spark, _STATE_SETTINGS)
     try:
         yield
     finally:
