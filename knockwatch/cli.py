@@ -21,7 +21,7 @@ from knockwatch.plans.catalog import QUERIES
 from knockwatch.session import create_session, scratch_space
 from knockwatch.sources.store import totals_table
 from knockwatch.sources.tables import Table
-from knockwatch.streaming import alerts, ingest, watermarked, windowing
+from knockwatch.streaming import alerts, ingest, sessions, watermarked, windowing
 from knockwatch.streaming.job import StreamJob
 
 Arguments = argparse.Namespace
@@ -111,7 +111,7 @@ def _add_streams(jobs) -> None:
     )
     stream(
         "sessions",
-        watermarked.publish_sessions,
+        sessions.publish_sessions,
         lambda spark, a: [a.gap_ms, a.grace_ms],
         gap_ms=SESSION_GAP_MS,
         grace_ms=GRACE_MS,

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from knockwatch.functions.instants import floor_to
+from knockwatch.session import materialize
 
 CELLS_PER_BUCKET = 2**14
 
@@ -22,14 +23,17 @@ def merge_runs(cells: DataFrame, key: str, cell_ms: int, gap_ms: int, aggregates
     The aggregates must therefore accept their own results as input.
     """
     bucket_ms = cell_ms * CELLS_PER_BUCKET
+    bucketed = cells.withColumn("bucket", floor_to("first_ms", bucket_ms))
+    local = materialize(merge_spans(bucketed, ["bucket", key], gap_ms, aggregates))
+    to_edge = F.least(F.col("first_ms") - F.col("bucket"), F.col("bucket") + bucket_ms - F.col("last_ms"))
+    across_buckets = merge_spans(local.where(to_edge <= gap_ms), [key], gap_ms, aggregates)
+    return local.where(to_edge > gap_ms).drop("bucket").unionByName(across_buckets)
 
-    def merge(spans: DataFrame, group: list[str]) -> DataFrame:
-        runs = _with_run(spans, group, gap_ms, "first_ms").groupBy(*group, "run")
-        return runs.agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"), *aggregates).drop("run")
 
-    local = merge(cells.withColumn("bucket", floor_to("first_ms", bucket_ms)), ["bucket", key])
-    to_edge = F.least(F.col("first_ms") - F.col("bucket"), F.col("bucket") + bucket_ms - F.col("last_ms"))
-    return local.where(to_edge > gap_ms).drop("bucket").unionByName(merge(local.where(to_edge <= gap_ms), [key]))
+def merge_spans(spans: DataFrame, group: Sequence[str], gap_ms: int, aggregates: Sequence[Column]) -> DataFrame:
+    """Merge the spans of a ``group`` that overlap or lie within ``gap_ms``. A group must be small enough for a task."""
+    runs = _with_run(spans, group, gap_ms, "first_ms").groupBy(*group, "run")
+    return runs.agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"), *aggregates).drop("run")
 
 
 def label_runs(cells: DataFrame, keys: Sequence[str], cell_ms: int, gap_ms: int, cell_id: str) -> DataFrame:
@@ -47,7 +51,8 @@ def label_runs(cells: DataFrame, keys: Sequence[str], cell_ms: int, gap_ms: int,
 
 def _with_run(spans: DataFrame, group: Sequence[str], gap_ms: int, identity: str) -> DataFrame:
     in_time = Window.partitionBy(*group).orderBy("first_ms")
-    continues = F.col("first_ms") - F.lag("last_ms").over(in_time) <= gap_ms
+    reached = F.max("last_ms").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("first_ms") - reached <= gap_ms
     starts = spans.withColumn("run", F.when(continues, None).otherwise(F.col(identity)))
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return starts.withColumn("run", F.last("run", ignorenulls=True).over(so_far))

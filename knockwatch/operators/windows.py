@@ -82,6 +82,16 @@ def span_columns() -> list[Column]:
     return [F.min("event_ms").alias("first_ms"), F.max("event_ms").alias("last_ms"), F.count("*").alias("event_count")]
 
 
+def session_columns() -> list[Column]:
+    """The aggregates that fold parts of a session into a whole."""
+    return [
+        F.sum("event_count").alias("event_count"),
+        F.sum("loginattempt").alias("loginattempt"),
+        last_arrival("ipadress"),
+        F.max("seq").alias("seq"),
+    ]
+
+
 def tumbling_totals(events: DataFrame, windows: Tumbling = Tumbling(), per: Sequence[str] = ()) -> DataFrame:
     """One total per username and window, and per value of any further columns in ``per``."""
     return windows.assign(events).groupBy(*WINDOW_KEY, *per).agg(F.count("*").alias("event_count"), *total_columns())
@@ -103,8 +113,10 @@ def hopping_totals(events: DataFrame, windows: Hopping = Hopping()) -> DataFrame
 def session_totals(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """One total per username and burst of events that follow each other within ``gap_ms``."""
     cell_ms = gap_ms + 1
-    cells = events.groupBy(floor_to("event_ms", cell_ms), "username").agg(*span_columns(), *total_columns())
-    return merge_runs(cells, "username", cell_ms, gap_ms, [F.sum("event_count").alias("event_count"), *total_columns()])
+    cells = events.withColumn("event_count", F.lit(1)).groupBy(floor_to("event_ms", cell_ms), "username").agg(
+        F.min("event_ms").alias("first_ms"), F.max("event_ms").alias("last_ms"), *session_columns()
+    )
+    return merge_runs(cells, "username", cell_ms, gap_ms, session_columns())
 
 
 def millisecond_totals(events: DataFrame) -> DataFrame:

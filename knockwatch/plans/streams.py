@@ -10,7 +10,7 @@ from knockwatch.schemas import RECORD_FIELDS
 from knockwatch.session import run_folder
 from knockwatch.sources.inputs import input_path, read_input
 from knockwatch.sources.store import totals_table
-from knockwatch.streaming import alerts, ingest, watermarked, windowing
+from knockwatch.streaming import alerts, ingest, sessions, watermarked, windowing
 from knockwatch.streaming.drill import restart_drill
 from knockwatch.streaming.job import StreamJob
 
@@ -149,8 +149,8 @@ def session_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     back.
     """
     job = _job(spark, data_dir)
-    watermarked.publish_sessions(spark, job)
-    return spark.read.schema(watermarked.CLOSED_SESSIONS).parquet(job.output)
+    sessions.publish_sessions(spark, job)
+    return job.output_table(spark, sessions.CLOSED_SESSIONS).read()
 
 
 SESSION_WINDOW_STREAM_SQL = f"""{with_events()}, {SESSIONS}

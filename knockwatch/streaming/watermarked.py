@@ -9,14 +9,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from knockwatch.functions.rendering import result_columns
 from knockwatch.operators.events import to_events
 from knockwatch.operators.windows import (
     GRACE_MS,
-    SESSION_GAP_MS,
     Hopping,
     Tumbling,
     hopping_totals,
@@ -32,22 +30,18 @@ CLOSED_WINDOWS = (
     "username string, window_start_ms bigint, event_count bigint, loginattempt bigint, "
     "ipadress string, timestamp string"
 )
-CLOSED_SESSIONS = (
-    "username string, first_ms bigint, last_ms bigint, event_count bigint, loginattempt bigint, ipadress string"
-)
 ACCOUNT_STATUS = Layout(
     "username string, event_count bigint, failattemptCount bigint, first_ms bigint, last_ms bigint, ipAddress string",
     key=("username",),
 )
 
-# State lives on disk rather than on the heap, and a busy user's sessions are merged before the shuffle.
+# State lives on disk rather than on the heap, and each micro-batch saves only its changes to it.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -61,17 +55,11 @@ def publish_hopping_windows(
 ) -> StreamingQuery:
     """Append each username's total per overlapping window once the watermark has passed it."""
     job.pin(spark, size_ms=windows.size_ms, step_ms=windows.step_ms)
-    return _append(hopping_totals(_watermarked_events(spark, job, grace_ms), windows), CLOSED_WINDOWS, job)
-
-
-def publish_sessions(
-    spark: SparkSession, job: StreamJob, gap_ms: int = SESSION_GAP_MS, grace_ms: int = GRACE_MS
-) -> StreamingQuery:
-    """Append each burst of a username's failures once ``gap_ms`` of silence and the grace have passed."""
-    job.pin(spark, gap_ms=gap_ms)
-    events = _watermarked_events(spark, job, grace_ms)
-    sessions = events.groupBy("username", F.session_window("event_time", f"{gap_ms} milliseconds"))
-    return _append(sessions.agg(*span_columns(), *total_columns()), CLOSED_SESSIONS, job)
+    events = with_event_time(_events(spark, job)).withWatermark("event_time", f"{grace_ms} milliseconds")
+    totals = hopping_totals(events, windows).select(*Layout(CLOSED_WINDOWS).names)
+    with _state_settings(spark):
+        query = job.start(totals.writeStream.outputMode("append").format("parquet").option("path", job.output))
+    return job.finish(query)
 
 
 def maintain_account_status(spark: SparkSession, job: StreamJob) -> StreamingQuery:
@@ -97,17 +85,6 @@ def _events(spark: SparkSession, job: StreamJob) -> DataFrame:
     return to_events(job.read(spark))
 
 
-def _watermarked_events(spark: SparkSession, job: StreamJob, grace_ms: int) -> DataFrame:
-    return with_event_time(_events(spark, job)).withWatermark("event_time", f"{grace_ms} milliseconds")
-
-
-def _append(results: DataFrame, columns: str, job: StreamJob) -> StreamingQuery:
-    writer = results.select(*Layout(columns).names).writeStream.format("parquet").option("path", job.output)
-    with _state_settings(results.sparkSession):
-        query = job.start(writer.outputMode("append"))
-    return job.finish(query)
-
-
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Lend the session those state settings that it lacks. A query copies the settings when it starts."""

@@ -13,10 +13,11 @@ from pyspark.errors import StreamingQueryException
 from knockwatch import schemas
 from knockwatch.operators.windows import Tumbling
 from knockwatch.plans import streams
+from knockwatch.plans.windows import SESSION_WINDOW_TOTALS_SQL
 from knockwatch.sources.inputs import read_input
 from knockwatch.sources.store import WINDOW_TOTALS, quarantine_table, totals_table
 from knockwatch.sources.tables import Table
-from knockwatch.streaming import alerts, ingest, watermarked, windowing
+from knockwatch.streaming import alerts, ingest, sessions, watermarked, windowing
 from knockwatch.streaming.job import StreamJob
 from tests import by_hand
 from tests.support import T0, bag, log_of, login, moment, read_rows, run_sql, write_rows
@@ -87,6 +88,13 @@ def test_batching_restarts_and_replays_change_nothing(spark, awkward_dir, job, c
     assert_stored(spark, job, layout, awkward_dir, statement)
 
 
+def test_sessions_that_stay_open_are_extended_and_joined_by_later_batches(spark, awkward_dir, job):
+    century = 100 * 365 * 86_400_000
+    parts = [*segments(awkward_dir, "logins", in_order=False), [login(2**63 - 1, "zed", "z", 2 * century)]]
+    run_in_segments(partial(sessions.publish_sessions, spark, grace_ms=century), job, parts)
+    assert_stored(spark, job, sessions.CLOSED_SESSIONS, awkward_dir, SESSION_WINDOW_TOTALS_SQL)
+
+
 def test_results_are_consumed_once_despite_redelivery_in_other_batches(spark, awkward_dir, job):
     parts = segments(awkward_dir, "published_results", in_order=False)
     run_in_segments(partial(ingest.consume_results, spark), job, parts, schemas.PUBLISHED_RESULTS)
@@ -241,7 +249,7 @@ def test_missing_source_is_an_error(spark, job):
     [
         (watermarked.publish_tumbling_windows, [(3, "c")]),
         (watermarked.publish_hopping_windows, [(1, "a"), (2, "c"), (1, "c"), (1, "b")]),
-        (watermarked.publish_sessions, [(3, "c")]),
+        (sessions.publish_sessions, [(3, "c")]),
     ],
 )
 def test_watermarked_jobs_keep_open_state_and_never_reopen_a_result(spark, job, run, expected):
@@ -257,7 +265,7 @@ def test_watermarked_jobs_keep_open_state_and_never_reopen_a_result(spark, job,
     [
         (watermarked.publish_tumbling_windows, 10_005),
         (watermarked.publish_hopping_windows, 5_005),
-        (watermarked.publish_sessions, 7_005),
+        (sessions.publish_sessions, 7_005),
     ],
 )
 def test_watermarked_jobs_close_at_the_exact_millisecond(spark, job, run, closing_time):
