@@ -13,7 +13,7 @@ from knockwatch.sources.tables import Table
 def lookup_all(totals: Table, from_time: str, to_time: str) -> DataFrame:
     """Every user's windows, open or closed, that start between two ISO instants, both inclusive.
 
-    The bounds prune the table's day folders and row groups. A malformed bound raises ``ValueError``.
+    The bounds are pushed down to the table's folders and files. A malformed bound raises ``ValueError``.
     """
     rows = totals.between(parse_instant(from_time), parse_instant(to_time))
     return rows.select("username", "window_start_ms", *result_columns())

@@ -27,6 +27,30 @@ from knockwatch.streaming.job import StreamJob
 Arguments = argparse.Namespace
 Action = Callable[[SparkSession, Arguments], object]
 
+_OPTION_HELP = {
+    "changes": "Parquet table of a store's JSON change log",
+    "data": "folder of the input tables",
+    "frames": "Parquet log of framed Avro messages",
+    "labels": "Parquet table of verdicts on addresses",
+    "logins": "Parquet log of typed records",
+    "model": "folder of the saved model",
+    "output": "where results go",
+    "rejects": "where unusable rows go",
+    "source": "log to read: a folder, or kafka://host:port/topic",
+    "state": "durable folder for this job's progress and memory",
+    "totals": "stored table of window totals",
+    "gap_ms": "silence that ends a session",
+    "grace_ms": "how long past its end a window accepts events",
+    "min_users": "usernames within a minute that raise an alert",
+    "retention_ms": "how long a window is kept after its start",
+    "schema_id": "id to write into each frame's header",
+    "span_ms": "how far back an event's total reaches",
+    "step_ms": "time between the starts of two windows",
+    "threshold": "total that raises an alert",
+    "window_ms": "length of a window",
+    "within_ms": "greatest distance between the events of a pair",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
@@ -231,9 +255,10 @@ def _command(commands, name: str, about: str | Callable, action: Action, *locati
     parser = commands.add_parser(name, help=summary, description=summary)
     parser.set_defaults(action=action)
     for location in locations:
-        parser.add_argument(f"--{location}", required=True, metavar="LOCATION")
+        parser.add_argument(f"--{location}", required=True, metavar="LOCATION", help=_OPTION_HELP[location])
     for number, default in numbers.items():
-        parser.add_argument(f"--{number.replace('_', '-')}", type=int, default=default, help=f"default {default}")
+        meaning = f"{_OPTION_HELP[number]} (default {default})"
+        parser.add_argument(f"--{number.replace('_', '-')}", type=int, default=default, metavar="N", help=meaning)
     return parser
 
 

@@ -29,7 +29,7 @@ class Layout:
 
     With a ``key``, a row replaces the row with the same key in earlier commits. With a ``time``
     column of epoch milliseconds, files are laid out by its UTC day and sorted by it, below any
-    ``folders`` columns, so that a time range reads only the files and row groups that it needs.
+    ``folders`` columns, so that a time range opens only its own days and skips most of their pages.
     """
 
     columns: str

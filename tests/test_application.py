@@ -69,7 +69,7 @@ def test_lines_are_numbered_across_splits_files_and_runs(spark, tmp_path):
         load_lines(spark, job)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    # The last two lines are a blank one and one that is damaged on purpose.
+    # The last two lines are made up for the test: a blank one and one that is not UTF-8.
     (Path(job.source) / "0.jsonl.gz").write_bytes(gzip.compress("\n".join(lines[250:]).encode() + b"\n\n\xff"))
     os.utime(Path(job.source) / "0.jsonl.gz", (T0 / 1000, T0 / 1000))
     for _ in range(2):

@@ -1,3 +1,5 @@
+"""Encoding and decoding of framed Avro messages."""
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,6 +11,7 @@ from knockwatch.plans.codecs import decode_login_frames
 from tests import by_hand
 from tests.support import T0, bag, frame_of, login, moment, read_rows
 
+# A sign-in that is made up for the tests.
 RECORD = ("mike", "205.23.45.45", 1, "2021-03-17T09:02:00.000Z")
 
 
@@ -44,7 +47,7 @@ def test_every_truncation_is_refused_and_trailing_bytes_are_not(spark):
 
 
 def test_bodies_are_checked_field_by_field(spark):
-    # These frames are damaged on purpose.
+    # These frames are made up for the test, and damaged on purpose.
     header = b"\0\0\0\0\x01"
     cases = {
         header + b"\x01\0\0\0": "bad_body",

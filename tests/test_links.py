@@ -1,3 +1,5 @@
+"""The graph analyses against plain searches over the same rows."""
+
 import random
 from collections import defaultdict
 from itertools import pairwise

@@ -1,4 +1,7 @@
-"""Streams give the same result however their input is batched and wherever they are interrupted."""
+"""Streams give the same result however their input is batched and wherever they are interrupted.
+
+All names and addresses are made up for the tests.
+"""
 
 import json
 import random

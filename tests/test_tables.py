@@ -1,3 +1,5 @@
+"""Stored tables, and the jobs that build and maintain the table of totals."""
+
 from pathlib import Path
 
 import pytest
@@ -141,7 +143,7 @@ def test_expiry_is_strict_at_the_cutoff_and_repeatable(spark, tmp_path):
 
 def test_restore_from_a_dump_gives_the_table_back_and_quarantines_damage(spark, tmp_path):
     original = tumbling_totals(events_of(spark, log_of(("<ann>", "a", 0), ("<ann>", "b", 1), ("bob", "a", DAY_MS))))
-    # This payload is cut short on purpose.
+    # This payload is made up for the test, and cut short on purpose.
     damaged = (99, "<ann>", moment(T0), b'{"username":"other","ipa')
     changes = changelog.as_changes(original).union(frame_of(spark, [damaged], schemas.STORE_CHANGES))
     for _ in range(2):
@@ -150,3 +152,10 @@ def test_restore_from_a_dump_gives_the_table_back_and_quarantines_damage(spark,
     rejects = quarantine_table(spark, f"{tmp_path}/rejects", schemas.STORE_CHANGES).read()
     assert bag(rejects) == bag([(*damaged, "not_json")])
     assert len(list(Path(table.location).glob("*/day=2021-03-18"))) == 2
+
+
+@pytest.mark.parametrize(("wide", "restored"), [(False, []), (True, [(2**31,)])])
+def test_totals_beyond_32_bits_are_restored_only_from_a_wide_log(spark, tmp_path, wide, restored):
+    changes = changelog.as_changes(tumbling_totals(events_of(spark, log_of(*[("ann", "a", 0, 2**30)] * 2))))
+    table = changelog.restore_totals(changes, f"{tmp_path}/totals", f"{tmp_path}/rejects", wide)
+    assert bag(table.read(), "loginattempt") == bag(restored)
