@@ -6,7 +6,7 @@ tries bring no candidates, and unlike with hashing schemes no qualifying pair is
 with the very same set, known by a 128-bit digest, are compared once through one representative.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knockwatch.operators import scan
@@ -17,6 +17,7 @@ from knockwatch.session import materialize
 # Bounds are widened by this much so that floating-point error can only add candidates.
 _SLACK = 1e-6
 _SLICES_PER_RARITY = 256
+_SIGNATURE_WORDS = ("bits_0", "bits_1", "bits_2", "bits_3")
 
 
 def similar_addresses(events: DataFrame, min_targets: int = 10, min_similarity: float = 0.5) -> DataFrame:
@@ -48,7 +49,7 @@ def _with_representative(tried: DataFrame, min_targets: int) -> DataFrame:
     """Each address with enough targets, their number, and the least address that has just the same ones."""
     digest = {f"digest_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "username")) for seed in (1, 2)}
     sets = tried.groupBy("ipadress").agg(
-        F.count("*").alias("size"), *[part.alias(name) for name, part in digest.items()]
+        F.count("*").alias("size"), *_signature(), *[part.alias(name) for name, part in digest.items()]
     )
     sets = sets.where(F.col("size") >= min_targets)
     identity = ["size", *digest]
@@ -56,6 +57,16 @@ def _with_representative(tried: DataFrame, min_targets: int) -> DataFrame:
     return attach(sets, firsts, identity).drop(*digest)
 
 
+def _signature() -> list[Column]:
+    """Aggregates that set one bit per username. Two sets differ in at least as many usernames as bits."""
+    bit = F.pmod(F.xxhash64("username"), F.lit(64 * len(_SIGNATURE_WORDS))).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
+    return [
+        F.bit_or(F.when(F.floor(bit / 64) == index, mask).otherwise(0)).alias(word)
+        for index, word in enumerate(_SIGNATURE_WORDS)
+    ]
+
+
 def _for_all_members(matches: DataFrame, members: DataFrame) -> DataFrame:
     """Turn each match of two representatives, or of one with itself, into the matches of their addresses."""
     sides = matches.withColumn("representative", F.explode(F.array_distinct(F.array("smaller", "larger"))))
@@ -65,20 +76,23 @@ def _for_all_members(matches: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _candidates(targets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose first common username leaves enough of both sets to reach ``similarity``."""
+    """The pairs that can still reach ``similarity``, going by their first common username and their signatures."""
     popularity = targets.groupBy("username").agg(F.floor(F.log2(F.count("*")) * 4).alias("popularity"))
     rarity = F.col("popularity") * _SLICES_PER_RARITY + F.pmod(F.xxhash64("username"), F.lit(_SLICES_PER_RARITY))
     weighed = attach(targets, popularity, ["username"])
     is_large = F.col("size") > _SLICES_PER_RARITY
     ranked = scan.with_preceding(weighed, ["ipadress"], rarity, ["username"], is_large, rank=scan.total(F.lit(1)))
     rest = F.col("size") - F.col("rank")
-    fronts = ranked.where(rest >= similarity * F.col("size")).select("username", "size", "ipadress", rest.alias("rest"))
+    fronts = ranked.where(rest >= similarity * F.col("size")).select(
+        "username", "size", "ipadress", rest.alias("rest"), *_SIGNATURE_WORDS
+    )
 
     pairs = tiled_self_join(materialize(fronts), ["username"], ["size", "ipadress"])
     both_sizes = F.col("a.size") + F.col("b.size")
     share = similarity / (1 + similarity)
     # The first condition follows from the second, but concerns one side and so is applied before the join.
     viable = (F.col("a.rest") >= 2 * share * F.col("a.size")) & (F.least("a.rest", "b.rest") >= share * both_sizes)
-    return pairs.where(viable).select(
+    differing = sum(F.bit_count(F.col(f"a.{word}").bitwiseXOR(F.col(f"b.{word}"))) for word in _SIGNATURE_WORDS)
+    return pairs.where(viable & (both_sizes - differing >= 2 * share * both_sizes)).select(
         F.col("a.ipadress").alias("smaller"), F.col("b.ipadress").alias("larger"), both_sizes.alias("both_sizes")
     ).distinct()

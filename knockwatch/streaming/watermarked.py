@@ -1,8 +1,8 @@
-"""Aggregating streams on Spark's own state store, for the highest throughput.
+"""Plain streaming aggregations on Spark's own state store, which cost the least per micro-batch.
 
 The window jobs here share one clock, the watermark, which moves between micro-batches. A straggler
-is therefore counted if it comes in the same micro-batch as the event that closes its window. State
-is dropped once a window is published. Unusable rows are skipped; the archive job accounts for them.
+may therefore still be counted shortly after the event that closes its window. State is dropped once
+a window is published. Unusable rows are skipped; the archive job accounts for them.
 """
 
 from collections.abc import Iterator
