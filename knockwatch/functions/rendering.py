@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from knockwatch.schemas import RECORD_FIELDS, RECORD_TYPES
 
+# The fields of a lookup result, as clients know them.
 RESULT_FIELDS = ("username", "failattemptCount", "ipAddress")
+# The characters that a change log writes as escapes.
 _HTML_CHARACTERS = "<>&='"
 
 

@@ -8,6 +8,7 @@ from knockwatch.operators.windows import tumbling_totals
 from knockwatch.session import run_folder
 from knockwatch.sources.inputs import read_events, read_input
 
+# Verdicts from this instant on are held out.
 TRAINING_CUTOFF = "2021-03-15T00:00:00Z"
 
 

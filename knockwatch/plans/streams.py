@@ -14,6 +14,7 @@ from knockwatch.streaming import alerts, ingest, sessions, watermarked, windowin
 from knockwatch.streaming.drill import restart_drill
 from knockwatch.streaming.job import StreamJob
 
+# Where the restart drill stops the job: halfway through a window.
 DRILL_STOP = "2021-03-17T09:02:05Z"
 
 
