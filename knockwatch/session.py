@@ -96,7 +96,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     it is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
     """
     path = f"{_scratch_folder.get() or run_folder(rows.sparkSession, 'scratch')}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    # A dictionary could hide gigabytes of one long username in a small file; Snappy alone cannot.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path, compression="snappy")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -163,6 +163,14 @@ def test_codecs_generate_methods_that_the_jvm_will_compile(spark, sample_dir, pl
             assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan(rows, "codegen")))) < 8000
 
 
+def test_repetitive_rows_are_not_mistaken_for_a_small_table(spark, plan):
+    rows = spark.range(10**9)
+    few = materialize(spark.range(100).withColumn("username", F.lit("x" * 4_000)))
+    many = materialize(spark.range(150_000).withColumn("username", F.lit("x" * 4_000)))
+    assert "BroadcastHashJoin" in plan(attach(rows, few, ["id"]))
+    assert "BroadcastHashJoin" not in plan(attach(rows, many, ["id"]))
+
+
 def test_scratch_space_removes_only_what_was_made_inside_it(spark):
     def files(rows):
         return [Path(name.removeprefix("file://")) for name in materialize(rows).inputFiles()]
