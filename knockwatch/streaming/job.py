@@ -42,8 +42,8 @@ class StreamJob:
             the job works off the backlog and returns.
         files_per_batch: The most files in one micro-batch.
         compact_after: Compact the state and an upserted output whenever they have this many commits.
-        shards: Route events by username into this many shards, rather than keep those of the log.
-            Events from a topic are always routed, since their senders need not have keyed them.
+        shards: In a job with a clock per shard, route events by username into this many, rather than
+            keep the log's. Events from a topic are always routed, since senders need not key them.
     """
 
     source: str
