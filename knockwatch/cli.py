@@ -107,7 +107,7 @@ def _add_streams(jobs) -> None:
         parser.add_argument("--interval", help="keep running and look for input this often, such as '10 seconds'")
         parser.add_argument("--files-per-batch", type=int, help="most files per micro-batch")
         parser.add_argument("--compact-after", type=int, help="compact state and upserted tables at this many commits")
-        parser.add_argument("--shards", type=int, help="for jobs with a clock per shard: route by username into this many")
+        parser.add_argument("--shards", type=int, help="route by username into this many shards with own clocks")
         return parser
 
     tumbling = {"window_ms": Tumbling.size_ms, "grace_ms": GRACE_MS}
