@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from knockwatch.functions import avro
 from knockwatch.functions.columns import once
+from knockwatch.operators.joins import broadcast_if_few
 from knockwatch.schemas import RECORD_TYPES
 
 RECORD_SCHEMA_ID = 1
@@ -72,7 +73,7 @@ def decode_frames(frames: DataFrame, registry: DataFrame) -> DataFrame:
     ``unusable_schema`` or ``bad_body``. The record fields are null unless it is ``ok``. Fields are
     matched by name; further fields are checked but not returned, and trailing bytes are ignored.
     """
-    layouts = writer_layouts(registry)
+    layouts = broadcast_if_few(writer_layouts(registry))
     longest = layouts.where("usable").agg(F.max(F.size("field_types"))).first()[0] or 1
     frame = F.col("frame")
     has_header = (F.octet_length(frame) >= _HEADER_BYTES) & (F.substring(frame, 1, 1) == _MAGIC)

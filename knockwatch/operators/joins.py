@@ -10,6 +10,7 @@ from knockwatch.functions.instants import floor_to
 from knockwatch.session import materialize, shuffle_partitions
 
 TILE_ROWS = 1_000
+FEW_ROWS = 10_000
 MAX_BROADCAST_HASHES = 2_000_000
 
 
@@ -27,6 +28,11 @@ def attach(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
     return rows.join(details, ["key_hash", *keys], how).drop("key_hash")
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count ``rows``, and mark them for broadcast if they are few. For tables whose every key is hot."""
+    return F.broadcast(rows) if rows.count() <= FEW_ROWS else rows
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop rows whose ``keys`` do not occur in ``wanted``, as far as that is possible without a shuffle.
 

@@ -11,7 +11,7 @@ from knockwatch import schemas
 from knockwatch.functions.rendering import spaced_record_json
 from knockwatch.operators.clock import drop_late
 from knockwatch.operators.frames import decode_frames
-from knockwatch.operators.joins import attach
+from knockwatch.operators.joins import attach, broadcast_if_few
 from knockwatch.operators.scan import Arrivals
 from knockwatch.operators.windows import WINDOW_KEY, Tumbling, total_columns, tumbling_totals, with_running_total
 from knockwatch.session import run_together
@@ -49,7 +49,7 @@ def publish_closed_windows(
         kept = drop_late(batch.events, windows, batch.clocks_before)
         carried = open_windows.read(before=batch.label)
         parts = kept.select(*carried.columns).unionByName(carried)
-        timed = attach(parts, batch.clocks_after.select("shard", "event_ms"), ["shard"])
+        timed = attach(parts, broadcast_if_few(batch.clocks_after.select("shard", "event_ms")), ["shard"])
         is_closed = windows.closing_time() <= F.col("event_ms")
         closed, still_open = (
             timed.where(side).groupBy(*WINDOW_KEY, "shard").agg(*total_columns()) for side in (is_closed, ~is_closed)
