@@ -12,7 +12,7 @@ steps. Hashes travel in packs, one row per task and bucket, and tasks settle fre
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +28,8 @@ from knockwatch.session import shuffle_partitions
 
 WINDOW_WORDS = 13
 _BUCKET_TEXT_BYTES = 4 << 20
-_SPILL_ENTRIES = 500_000
+_LOT_ENTRIES = 500_000
 _CROWD = 8
-_SETTLED = -1
 
 # ``variant`` tells apart texts that share a ``doc_id``. Probes do without: a needless hit only costs time.
 _PROBE = np.dtype([("key", "u4"), ("doc_id", "i8"), ("word", "i4"), ("anchor", "?")])
@@ -186,41 +185,64 @@ def _exchange(
 
     def send(batches: Batches) -> Batches:
         for routes, entries in _gathered(map(entries_of, pieces(batches))):
-            order = np.argsort(routes)
-            routes, entries = routes[order], entries.take(order)
             settled, sent = settle(entries, run_bounds(routes, entries["key"]))
-            done = entries.compress(settled)
-            # Negative buckets hold settled entries, which only pass through, spread by document.
-            homes = _SETTLED - done["doc_id"] % buckets
-            order = np.argsort(homes)
-            yield _packs(homes[order], done.take(order))
-            yield _packs(((routes[sent] >> 32) * buckets >> 32).view(np.int64), entries.compress(sent))
-
-    def receive(batches: Batches) -> Batches:
-        for table in whole_groups(batches, "bucket"):
-            numbers = table["bucket"].to_numpy()
-            for start, end in pairwise(run_bounds(numbers)):
-                entries = _unpacked(table["pack"][start:end].to_pylist(), layout)
-                if numbers[start] > _SETTLED:
-                    entries = entries.take(np.argsort(entries["key"].astype(np.uint64)))
-                    entries = entries.compress(judge(entries, run_bounds(entries["key"])))
-                yield _marks(entries, owner)
-
-    packs = map_batches(texts, send, "bucket long, pack binary").repartition("bucket").sortWithinPartitions("bucket")
-    marks = map_batches(packs, receive, f"{texts.select(*owner).schema.toNullable().toDDL()}, marks array<int>")
-    return stored(marks.groupBy(*owner).agg(F.flatten(F.collect_list("marks")).alias("marks")))
+            yield _packs(_buckets_of(routes[sent], buckets), entries.compress(sent))
+            # Settled entries only pass through, in negative buckets that go by document.
+            for homes, done in _gathered([_by_owner(entries.compress(settled))]):
+                yield _packs(-1 - _buckets_of(homes, buckets), done)
+
+    def marked(bucket: int, entries: np.ndarray) -> Entries:
+        if bucket >= 0:
+            entries = entries.take(np.argsort(entries["key"].astype(np.uint64)))
+            entries = entries.compress(judge(entries, run_bounds(entries["key"])))
+        return _by_owner(entries)
+
+    def send_back(batches: Batches) -> Batches:
+        for homes, entries in _gathered(starmap(marked, _unpacked(batches, layout))):
+            yield _packs(_buckets_of(homes, buckets), entries)
+
+    def list_marks(batches: Batches) -> Batches:
+        return (_marks(entries) for _, entries in _unpacked(batches, layout))
+
+    rows = texts
+    for step in (send, send_back):
+        rows = map_batches(rows, step, "bucket long, pack binary").repartition("bucket").sortWithinPartitions("bucket")
+    return stored(map_batches(rows, list_marks, f"{texts.select(*owner).schema.toNullable().toDDL()}, marks array<int>"))
+
+
+def _by_owner(entries: np.ndarray) -> Entries:
+    """Route marked entries by their document. A mark that repeated rows have made again is dropped."""
+    homes = np.zeros(len(entries), np.uint64)
+    for name in _owner_fields(entries.dtype):
+        homes = mix(homes + GOLDEN + entries[name].astype(np.uint64))
+    places = homes + entries["word"].astype(np.uint64)
+    order = np.argsort(places)
+    distinct = order[run_bounds(places[order], entries["word"][order])[:-1]]
+    return homes[distinct], entries.take(distinct)
 
 
 def _gathered(parts: Iterable[Entries]) -> Iterator[Entries]:
+    """The parts in lots of bounded size, each sorted by route."""
+
+    def lot(held: list[Entries]) -> Entries:
+        routes, entries = map(np.concatenate, zip(*held))
+        order = np.argsort(routes)
+        return routes[order], entries.take(order)
+
     held, size = [], 0
     for part in parts:
         held.append(part)
         size += len(part[0])
-        if size >= _SPILL_ENTRIES:
-            yield tuple(map(np.concatenate, zip(*held)))
+        if size >= _LOT_ENTRIES:
+            yield lot(held)
             held, size = [], 0
     if size:
-        yield tuple(map(np.concatenate, zip(*held)))
+        yield lot(held)
+
+
+def _buckets_of(routes: np.ndarray, buckets: int) -> np.ndarray:
+    """Bucket numbers that rise with the routes."""
+    return ((routes >> 32) * buckets >> 32).view(np.int64)
 
 
 def _packs(buckets: np.ndarray, entries: np.ndarray) -> pa.RecordBatch:
@@ -231,16 +253,21 @@ def _packs(buckets: np.ndarray, entries: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": buckets[bounds[:-1]], "pack": pa.array(packs, pa.binary())})
 
 
-def _unpacked(packs: list[bytes], layout: np.dtype) -> np.ndarray:
-    columns = np.hstack([np.frombuffer(pack, np.uint8).reshape(layout.itemsize, -1) for pack in packs])
-    return np.ascontiguousarray(columns.T).view(layout).ravel()
+def _unpacked(batches: Batches, layout: np.dtype) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket with the entries of all its packs."""
+    for table in whole_groups(batches, "bucket"):
+        buckets = table["bucket"].to_numpy()
+        for start, end in pairwise(run_bounds(buckets)):
+            packs = [np.frombuffer(pack.as_buffer(), np.uint8) for pack in table["pack"][start:end]]
+            columns = np.hstack([pack.reshape(layout.itemsize, -1) for pack in packs])
+            yield buckets[start], np.ascontiguousarray(columns.T).view(layout).ravel()
 
 
-def _marks(entries: np.ndarray, owner: list[str]) -> pa.RecordBatch:
-    """The distinct word numbers of the entries, one row per document."""
-    fields = [*owner, "word"]
-    entries = entries.take(np.lexsort([entries[name] for name in reversed(fields)]))
-    entries = entries.take(run_bounds(*[entries[name] for name in fields])[:-1])
+def _marks(entries: np.ndarray) -> pa.RecordBatch:
+    """The word numbers of the entries, one row per document."""
+    owner = _owner_fields(entries.dtype)
+    entries = _by_owner(entries)[1]
+    entries = entries.take(np.lexsort([entries[name] for name in owner]))
     bounds = run_bounds(*[entries[name] for name in owner])
     columns = {name: entries[name][bounds[:-1]] for name in owner}
     return pa.record_batch(columns | {"marks": Ragged(entries["word"].copy(), bounds).to_arrow()})
