@@ -26,6 +26,10 @@ class Words(NamedTuple):
         """A 64-bit hash of each word, text by text."""
         return Ragged(hash_spans(self.data, self.starts, self.ends), self.bounds)
 
+    def first_bytes(self) -> np.ndarray:
+        """Up to eight bytes of each word, as a little-endian integer."""
+        return _load(self.data, self.starts, self.ends - self.starts)
+
     def strings(self) -> pa.Array:
         """All words, as one Arrow column."""
         cuts = np.concatenate([[0], np.column_stack([self.starts, self.ends]).ravel()])
