@@ -1,14 +1,29 @@
 """Ready-made queries: each operator with its production settings, over a folder of Parquet tables."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knockwatch.llm import chat, language_id, language_model, simhash, substrings
+from knockwatch.llm import (
+    bpe,
+    chat,
+    decontamination,
+    language_id,
+    language_model,
+    pii,
+    quality,
+    simhash,
+    substrings,
+    toxicity,
+)
 from knockwatch.llm.expressions import held_out
+from knockwatch.llm.pii_rules import BASE_KINDS
 from knockwatch.sources.inputs import input_path
 
 CLASSIFIER_FOLDS = 4
 LANGUAGE_MODEL_FOLDS = 7
+VOCABULARY_FILE = "word_bpe_49k.json"
 
 TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -56,6 +71,65 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains an item of the benchmark, and the closest such item."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(docs, benchmark)
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """A model of ``docs`` that has seen three quarters of the labels, so that the others can test it."""
+    return toxicity.train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out(CLASSIFIER_FOLDS)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether that is enough to reject it."""
+    docs = read_table(spark, data_dir, "documents")
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    scored = toxicity.with_toxicity(docs, toxicity_model(spark, docs, data_dir))
+    return scored.select("doc_id", held_out(CLASSIFIER_FOLDS), "score", predicted)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether it passes the base rules and is usual for its language and source."""
+    verdicts = quality.judge_quality(read_table(spark, data_dir, "documents"))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's token ids, their number, and a digest of what they decode to.
+
+    The vocabulary lies in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names.
+    """
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    encoded = bpe.encode_documents(docs, vocabulary, round_trip=True)
+    return encoded.select("doc_id", n_tokens, "token_ids", _sha256("decoded").alias("decoded_sha256"))
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of their ids and of the text that they decode to."""
+    ids = _sha256(F.concat_ws(" ", F.col("token_ids").cast("array<string>"))).alias("ids_sha256")
+    return tokenized(read_table(spark, data_dir, "documents")).select("doc_id", "n_tokens", ids, "decoded_sha256")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has personal data: counts and a digest of what the rules find, and all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    found = pii.with_personal_data(docs, pii.train_pii_tagger(pii.labelled_excerpts(docs)))
+    base, spans = F.col("personal_data.base"), F.col("personal_data.spans")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    digest = _sha256(listed(base)).alias("base_sha256")
+    return found.select("doc_id", *map(count, BASE_KINDS), digest, listed(spans).alias("spans"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat a passage of an earlier one, and a digest of what is left."""
     cut = substrings.remove_repeated_passages(read_table(spark, data_dir, "documents"))
