@@ -1,11 +1,8 @@
-import os
-from pathlib import Path
-
 import pytest
 
 from knockwatch.session import create_session
 from tests import awkward
-from tests.support import write_inputs
+from tests.support import folder_named_by, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -19,12 +16,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(folder_named_by("TEST_DATA_DIR") / "sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(folder_named_by("TEST_DATA_DIR") / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,6 @@
 """Builders for small inputs, and ways to compare results."""
 
+import os
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -7,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from knockwatch import schemas
 from knockwatch.operators.events import to_events
@@ -24,6 +26,13 @@ _ARROW_TYPES = {
 }
 
 
+def folder_named_by(variable: str) -> Path:
+    """The folder in an environment variable. Without it, the test that asks is skipped."""
+    if variable not in os.environ:
+        pytest.skip(f"{variable} is not set")
+    return Path(os.environ[variable])
+
+
 def moment(ms: int) -> datetime:
     return _EPOCH + timedelta(milliseconds=ms)
 
