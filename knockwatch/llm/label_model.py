@@ -13,8 +13,7 @@ UNKNOWN = -1
 # Before any data: how often a voter fires on negative and on positive rows, and how many rows that is worth.
 _PRIOR_FIRING = np.array([0.01, 0.3])
 _PRIOR_ROWS = 2.0
-_INDEPENDENT_STEPS = 30
-_CORRELATED_STEPS = 20
+_STEPS = 50
 
 
 class LabelModel(NamedTuple):
@@ -47,14 +46,14 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
     boost = max(counts[~known].sum() / max(counts[known].sum(), 1), 1)
     weights = counts * np.where(known, boost, 1.0)
     positive = 1 - 0.4 ** votes.sum(axis=1)
-    for step in range(_INDEPENDENT_STEPS + _CORRELATED_STEPS):
+    for _ in range(_STEPS):
         positive = np.where(known, labels, positive)
-        model = _maximise(votes, weights * np.stack([1 - positive, positive]), correlated=step >= _INDEPENDENT_STEPS)
+        model = _maximise(votes, weights * np.stack([1 - positive, positive]))
         positive = model.posterior(votes)
     return model
 
 
-def _maximise(votes: np.ndarray, weights: np.ndarray, correlated: bool) -> LabelModel:
+def _maximise(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     voters = np.arange(votes.shape[1])
     outcomes = np.stack([1 - votes, votes], axis=2).astype(float)
     prior = np.stack([1 - _PRIOR_FIRING, _PRIOR_FIRING], axis=1)
@@ -68,7 +67,7 @@ def _maximise(votes: np.ndarray, weights: np.ndarray, correlated: bool) -> Label
     independent = np.einsum("yia,yjb->yijab", alone, alone)
 
     information = np.einsum("y,yijab->ij", shares, joint * np.log(joint / independent))
-    parents = _strongest_tree(information) if correlated else voters
+    parents = _strongest_tree(information)
     tables = np.where((parents == voters)[:, None, None], independent[:, parents, voters], joint[:, parents, voters])
     firing = shares[:, None] * alone[:, :, 1]
     covariance = np.einsum("y,yij->ij", shares, (joint - independent)[..., 1, 1])
