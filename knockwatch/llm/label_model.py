@@ -1,8 +1,8 @@
 """A generative model of noisy voters, which turns their votes into the probability of a hidden label.
 
 Given the label, each voter fires with its own probability, which may depend on one other voter. These
-dependencies form the tree of greatest conditional mutual information (Chow and Liu, 1968), so that
-voters who repeat each other are not counted twice. The model is fitted by expectation maximisation.
+dependencies are the strong edges in a spanning tree of the voters' correlations, after Chow and Liu (1968),
+so that voters who repeat each other are not counted twice. The model is fitted by expectation maximisation.
 """
 
 from typing import NamedTuple
@@ -14,6 +14,8 @@ UNKNOWN = -1
 _PRIOR_FIRING = np.array([0.01, 0.3])
 _PRIOR_ROWS = 2.0
 _STEPS = 50
+# Weaker dependencies are left out, or they would explain away the agreement that reveals the label.
+_LEAST_CORRELATION = 0.25
 
 
 class LabelModel(NamedTuple):
@@ -66,19 +68,15 @@ def _maximise(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     alone = joint[:, voters, voters].sum(axis=3)
     independent = np.einsum("yia,yjb->yijab", alone, alone)
 
-    information = np.einsum("y,yijab->ij", shares, joint * np.log(joint / independent))
-    parents = _strongest_tree(information)
-    tables = np.where((parents == voters)[:, None, None], independent[:, parents, voters], joint[:, parents, voters])
-    firing = shares[:, None] * alone[:, :, 1]
-    covariance = np.einsum("y,yij->ij", shares, (joint - independent)[..., 1, 1])
     spread = np.sqrt(shares @ alone.prod(axis=2))
-    return LabelModel(
-        np.log(shares),
-        parents,
-        np.log(tables / tables.sum(axis=3, keepdims=True)),
-        firing[1] / firing.sum(axis=0),
-        covariance / np.outer(spread, spread),
-    )
+    correlations = np.einsum("y,yij->ij", shares, (joint - independent)[..., 1, 1]) / np.outer(spread, spread)
+    parents = _strongest_tree(correlations)
+    depends = (parents != voters) & (correlations[parents, voters] >= _LEAST_CORRELATION)
+    parents = np.where(depends, parents, voters)
+    tables = np.where(depends[:, None, None], joint[:, parents, voters], independent[:, parents, voters])
+    log_tables = np.log(tables / tables.sum(axis=3, keepdims=True))
+    firing = shares[:, None] * alone[:, :, 1]
+    return LabelModel(np.log(shares), parents, log_tables, firing[1] / firing.sum(axis=0), correlations)
 
 
 def _strongest_tree(strengths: np.ndarray) -> np.ndarray:
