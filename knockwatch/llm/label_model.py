@@ -13,9 +13,9 @@ UNKNOWN = -1
 # Before any data: how often a voter fires on negative and on positive rows, and how many rows that is worth.
 _PRIOR_FIRING = np.array([0.01, 0.3])
 _PRIOR_ROWS = 2.0
-_STEPS = 50
-# Weaker dependencies are left out, or they would explain away the agreement that reveals the label.
-_LEAST_CORRELATION = 0.25
+# The correlation that makes a dependency, step by step. At first only near copies count, or dependencies
+# would explain away the very agreement that reveals the label.
+_LEAST_CORRELATIONS = np.linspace(0.7, 0.1, 50)
 
 
 class LabelModel(NamedTuple):
@@ -48,14 +48,14 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
     boost = max(counts[~known].sum() / max(counts[known].sum(), 1), 1)
     weights = counts * np.where(known, boost, 1.0)
     positive = 1 - 0.4 ** votes.sum(axis=1)
-    for _ in range(_STEPS):
+    for least_correlation in _LEAST_CORRELATIONS:
         positive = np.where(known, labels, positive)
-        model = _maximise(votes, weights * np.stack([1 - positive, positive]))
+        model = _maximise(votes, weights * np.stack([1 - positive, positive]), least_correlation)
         positive = model.posterior(votes)
     return model
 
 
-def _maximise(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
+def _maximise(votes: np.ndarray, weights: np.ndarray, least_correlation: float) -> LabelModel:
     voters = np.arange(votes.shape[1])
     outcomes = np.stack([1 - votes, votes], axis=2).astype(float)
     prior = np.stack([1 - _PRIOR_FIRING, _PRIOR_FIRING], axis=1)
@@ -71,7 +71,7 @@ def _maximise(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     spread = np.sqrt(shares @ alone.prod(axis=2))
     correlations = np.einsum("y,yij->ij", shares, (joint - independent)[..., 1, 1]) / np.outer(spread, spread)
     parents = _strongest_tree(correlations)
-    depends = (parents != voters) & (correlations[parents, voters] >= _LEAST_CORRELATION)
+    depends = (parents != voters) & (correlations[parents, voters] >= least_correlation)
     parents = np.where(depends, parents, voters)
     tables = np.where(depends[:, None, None], joint[:, parents, voters], independent[:, parents, voters])
     log_tables = np.log(tables / tables.sum(axis=3, keepdims=True))
