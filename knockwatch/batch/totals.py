@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knockwatch import schemas
-from knockwatch.functions.instants import DAY_MS
 from knockwatch.operators.clock import live_totals
 from knockwatch.operators.events import check_records, to_events
 from knockwatch.operators.windows import WINDOW_KEY, Tumbling, total_columns, tumbling_totals
 from knockwatch.session import run_together
-from knockwatch.sources.store import WINDOW_TOTALS, add_to_totals, quarantine, totals_table
+from knockwatch.sources.store import RETENTION_MS, WINDOW_TOTALS, add_to_totals, quarantine, totals_table
 from knockwatch.sources.tables import Table
 
-RETENTION_MS = DAY_MS
 COUNTED_TOTALS = WINDOW_TOTALS.plus("event_count bigint")
 MERGED_TOTALS = WINDOW_TOTALS.plus("backlog string, was_stored boolean")
 CORRECTED_TOTALS = WINDOW_TOTALS.plus("late_count bigint, live_total bigint")
@@ -78,7 +76,7 @@ def stream_time(events: DataFrame) -> int | None:
 def expire(table: Table, now_ms: int | None, retention_ms: int = RETENTION_MS) -> None:
     """Remove the windows that started ``retention_ms`` or more before the event time ``now_ms``.
 
-    Only the days that remain are read and rewritten, and the live job may go on adding meanwhile.
+    Only the day in which the cutoff lies is read and rewritten, and the live job may go on adding meanwhile.
     """
     if now_ms is not None:
         table.drop_before(now_ms - retention_ms + 1)

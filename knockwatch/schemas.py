@@ -18,10 +18,14 @@ _ENVELOPE = "seq bigint, shard int, received_at timestamp, record_key string"
 
 LOGINS = f"{_ENVELOPE}, {RECORD}"
 LOGIN_FRAMES = f"{_ENVELOPE}, frame binary"
+UNDECODED_FRAMES = f"{LOGIN_FRAMES}, schema_id bigint"
+# A log whose only order is that of the offsets within each partition.
+PARTITIONED_LOGINS = f"{LOGINS}, partition_id int, log_offset bigint"
 LOGIN_SCHEMAS = "schema_id bigint, schema_json string"
 LOGIN_LINES = "line_id bigint, file_name string, line string"
 STORE_CHANGES = "change_seq bigint, username string, window_start timestamp, payload binary"
 PUBLISHED_RESULTS = "result_seq bigint, published_at timestamp, record_key string, record_value string"
+SHARD_RESULTS = "result_seq bigint, shard int, published_at timestamp, record_key string, record_value string"
 LOOKUP_REQUESTS = (
     "request_id bigint, asked_at timestamp, endpoint string, username string, from_time string, to_time string"
 )
@@ -36,4 +40,6 @@ INPUT_TABLES = {
     "published_results": PUBLISHED_RESULTS,
     "lookup_requests": LOOKUP_REQUESTS,
     "address_labels": ADDRESS_LABELS,
+    "site_logins": PARTITIONED_LOGINS,
+    "site_results": SHARD_RESULTS,
 }

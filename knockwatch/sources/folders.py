@@ -1,17 +1,27 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from copy import copy
+
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on whatever file system its location names. Nothing here deletes or overwrites."""
+    """A folder on whatever file system its location names."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.location = location.rstrip("/")
+        self._jvm = spark._jvm
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(self.location)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def child(self, name: str) -> "Folder":
+        """The folder ``name`` below this one."""
+        child = copy(self)
+        child.location = f"{self.location}/{name}".rstrip("/")
+        child._path = self._new_path(child.location)
+        return child
+
     def exists(self) -> bool:
         """Whether anything, folder or file, lies at this location."""
         return self._file_system.exists(self._path)
@@ -25,7 +35,14 @@ class Folder:
         """The sorted names of its entries; none if it is missing."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
+        # The listing crosses from the JVM as one string, since a call per entry would be slow in a long log.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._file_system.listStatus(self._path))
+        listing = self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+
+    def delete(self) -> None:
+        """Remove it with all that it holds. Only for a folder that the caller has made itself."""
+        self._file_system.delete(self._path, True)
 
     def rename(self, old: str, new: str) -> None:
         """Give one of its entries a name that is not taken."""

@@ -1,18 +1,30 @@
 """The stored table of window totals, and the quarantines that jobs keep beside their outputs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from knockwatch.functions.instants import DAY_MS
 from knockwatch.operators.events import rejected
 from knockwatch.operators.windows import WINDOW_KEY
 from knockwatch.sources.tables import Layout, Table
 
+RETENTION_MS = DAY_MS
+
 # ``seq`` is the log position that the address and the timestamp text came from.
 WINDOW_TOTALS = Layout(
     "username string, window_start_ms bigint, loginattempt bigint, ipadress string, timestamp string, seq bigint",
     key=WINDOW_KEY,
     time="window_start_ms",
 )
+# The same with one entry per shard, for a store whose entries expire by their own shard's clock.
+SHARD_TOTALS = Layout(
+    f"shard int, {WINDOW_TOTALS.columns}, expired_by_seq bigint",
+    key=(*WINDOW_KEY, "shard"),
+    time="window_start_ms",
+    deleted_by="expired_by_seq",
+)
 
 
 def totals_table(spark: SparkSession, location: str) -> Table:
@@ -20,14 +32,14 @@ def totals_table(spark: SparkSession, location: str) -> Table:
     return Table(spark, location, WINDOW_TOTALS)
 
 
-def add_to_totals(totals: DataFrame, stored: DataFrame) -> DataFrame:
+def add_to_totals(totals: DataFrame, stored: DataFrame, key: Sequence[str] = WINDOW_KEY) -> DataFrame:
     """Continue ``stored`` totals with the ``totals`` of later events; ``was_stored`` tells which existed."""
-    before = stored.select(*WINDOW_KEY, F.col("loginattempt").alias("stored"))
+    before = stored.select(*key, F.col("loginattempt").alias("stored"))
     continued = {
         "loginattempt": F.col("loginattempt") + F.coalesce("stored", F.lit(0)),
         "was_stored": F.col("stored").isNotNull(),
     }
-    return totals.join(before, list(WINDOW_KEY), "left").withColumns(continued).drop("stored")
+    return totals.join(before, list(key), "left").withColumns(continued).drop("stored")
 
 
 def quarantine_table(spark: SparkSession, location: str, source_schema: str) -> Table:

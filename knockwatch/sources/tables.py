@@ -3,7 +3,8 @@
 A commit is one ordinary Spark write into a hidden folder, which is then renamed into view. Like
 Spark's own streaming checkpoints, this needs a file system with atomic renames. Readers never see
 half a commit, and repeating a label does nothing, which makes retried jobs and micro-batches
-harmless. Files are never changed or deleted; see :meth:`Table.superseded`.
+harmless. A commit has a *part* for each day or bucket that it touches. Compaction and expiry
+supersede single parts, so their cost does not grow with the rest of the table.
 """
 
 import re
@@ -12,43 +13,63 @@ from collections.abc import Collection
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from knockwatch.functions.instants import LAST_INSTANT_MS, utc_date
+from knockwatch.functions.instants import DAY_MS, utc_date
 from knockwatch.sources.folders import Folder
 
-_LABEL = r"[A-Za-z0-9_.-]+"
-_COMMIT_NAME = re.compile(rf"commit=(\d+)-(\d+)-({_LABEL})")
+BUCKETS = 32
+_LABEL = r"[A-Za-z0-9_.-]*[A-Za-z0-9]"
+# The table's own labels begin with characters that a caller's cannot have.
+_PATCH, _UNNAMED = "~", "@"
+_COMMIT_NAME = re.compile(rf"commit=(\d+)-(\d+)-([{_PATCH}{_UNNAMED}]?{_LABEL})")
+_EMPTIED = "_emptied."
+_LABELS = "_labels"
 
 
 @dataclass(frozen=True)
 class Layout:
     """The shape of a table.
 
-    With a ``key``, a row replaces the row with the same key in earlier commits. With a ``time``
-    column of epoch milliseconds, files are laid out by its UTC day and sorted by it, below any
-    ``folders`` columns, so that a time range opens only its own days and skips most of their pages.
+    With a ``key``, a row replaces the row with the same key in earlier commits, and deletes it if its
+    column ``deleted_by`` is not null. With a ``time`` column of epoch milliseconds, files are laid out
+    by its UTC day and sorted by it, below any ``folders`` columns, so that a time range opens only
+    its own days and skips most of their pages. A table without one can be laid out by the hash of
+    the column ``spread_by`` instead.
     """
 
     columns: str
     key: tuple[str, ...] = ()
     time: str | None = None
     folders: tuple[str, ...] = ()
+    spread_by: str | None = None
+    deleted_by: str | None = None
 
     @property
     def names(self) -> list[str]:
         """The names of the columns."""
         return StructType.fromDDL(self.columns).names
 
+    @property
+    def place(self) -> str | None:
+        """The added column that says in which folder a row lies."""
+        return "day" if self.time else "bucket" if self.spread_by else None
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the column :attr:`place`."""
+        place = utc_date(self.time) if self.time else F.pmod(F.hash(self.spread_by), F.lit(BUCKETS))
+        return rows.withColumn(self.place, place)
+
     def plus(self, columns: str) -> "Layout":
         """This layout with further columns. Either layout can read a table written with the other."""
         return replace(self, columns=f"{self.columns}, {columns}")
 
 
 class _Commit(NamedTuple):
-    """Additions count up ``version``. A replacement covers one version and counts up ``rewrite``."""
+    """Additions count up ``version``. A rewrite covers one version: all of it, or as a patch only its own parts."""
 
     version: int
     rewrite: int
@@ -59,141 +80,218 @@ class _Commit(NamedTuple):
         return f"commit={self.version:012d}-{self.rewrite:012d}-{self.label}"
 
 
+_Parts = dict[str, list[_Commit]]
+
+
 class Table:
     """A stored table with one writer at a time and any number of readers.
 
     With ``compact_after``, the writer compacts the table whenever that many commits have piled up.
+    ``vacuum`` is for streams, which can only ever repeat their latest label. Each write then first
+    deletes what this same object wrote and has since superseded, so readers must finish within about
+    one micro-batch. Nothing else is ever deleted; see :meth:`superseded`.
     """
 
-    def __init__(self, spark: SparkSession, location: str, layout: Layout, compact_after: int | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, layout: Layout, compact_after: int | None = None, vacuum: bool = False
+    ) -> None:
         self.spark = spark
         self.layout = layout
         self._compact_after = compact_after
+        self._vacuum = vacuum
         self._folder = Folder(spark, location)
         self._schema = StructType.fromDDL(layout.columns)
+        self._listings: dict[_Commit, list[str]] = {}
+        self._own: set[_Commit] = set()
         self.location = self._folder.location
 
     def labels(self) -> list[str]:
-        """The labels of the completed commits, oldest first."""
+        """The labels of the commits that the table still has, oldest first."""
         return [commit.label for commit in self._commits()]
 
+    def was_rewritten(self) -> bool:
+        """Whether the folder may hold rows that are not current, so that it cannot be read file by file."""
+        return any(commit.rewrite for commit in self._commits()[1:])
+
     def add(self, rows: DataFrame, label: str) -> None:
         """Append ``rows``, or upsert them if the table has a key, which must then be unique among them."""
         commits = self._commits()
-        if all(commit.label != label for commit in commits):
-            self._write(rows, _Commit(commits[-1].version + 1 if commits else 1, 0, label))
-            if self._compact_after and len(_current(commits)) + 1 >= self._compact_after:
-                self.compact()
+        if self._begin(label, commits):
+            commits.append(_Commit(commits[-1].version + 1 if commits else 1, 0, label))
+            self._write(rows, commits[-1])
+            if self._compact_after:
+                piled_up = {commit for own in self._parts(commits).values() for commit in own[1:]}
+                if len(piled_up) + 1 >= self._compact_after:
+                    self.compact()
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows``, which may be derived from the table, its whole content."""
         commits = self._commits()
-        if all(commit.label != label for commit in commits):
-            self._write(rows, _covering(commits, label))
+        if label is None or self._begin(label, commits):
+            self._write(rows, self._covering(commits, label or _UNNAMED + uuid.uuid4().hex))
 
     def compact(self) -> None:
-        """Fold all commits into one, so that reads have nothing to merge. Safe beside a job that adds."""
+        """Fold the commits of each part that has several into one. Safe beside a job that adds."""
         commits = self._commits()
-        if len(_current(commits)) > 1:
-            self._write(self._rows(commits), _covering(commits))
+        if parts := {name: own for name, own in self._parts(commits).items() if len(own) > 1}:
+            self._write(self._rows(parts), self._covering(commits, _PATCH + uuid.uuid4().hex), parts)
 
     def drop_before(self, from_ms: int) -> None:
-        """Like :meth:`compact`, but keep only the rows whose time is ``from_ms`` or later."""
+        """Remove the rows whose time is before ``from_ms``. Only a day that is cut in two is read and rewritten."""
         commits = self._commits()
-        self._write(self._rows(commits).where(self._within(from_ms, LAST_INSTANT_MS)), _covering(commits))
+        if parts := {name: own for name, own in self._parts(commits).items() if _day_ms(name) < from_ms}:
+            cut = {name: own for name, own in parts.items() if _day_ms(name) + DAY_MS > from_ms}
+            rest = self._rows(cut).where(F.col(self.layout.time) >= from_ms)
+            self._write(rest, self._covering(commits, _PATCH + uuid.uuid4().hex), parts)
 
     def superseded(self) -> list[str]:
-        """The commit folders that no new reader needs. Removing one also forgets that its label was used."""
-        commits = self._commits()
-        return [self._path(commit) for commit in commits[: len(commits) - len(_current(commits))]]
+        """The folders that no new reader needs. The table remembers their labels when they are removed."""
+        self._listings.clear()
+        return [f"{self.location}/{commit.name}/{part}".rstrip("/") for commit, part in self._spent(self._commits())]
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the commit labelled ``before``."""
-        return self._rows(self._commits(before)).select(*self._schema.names)
+        return self._rows(self._parts(self._commits(before))).select(*self._schema.names)
 
     def written_by(self, labels: Collection[str]) -> DataFrame:
         """The rows of the commits with these labels, whether or not they are still current."""
-        return self._scan([commit for commit in self._commits() if commit.label in labels]).select(*self._schema.names)
+        folders = [commit.name for commit in self._commits() if commit.label in labels]
+        return self._scan(folders).select(*self._schema.names)
+
+    def days(self) -> list[int]:
+        """The start of each day that has rows. No file is read."""
+        return sorted(map(_day_ms, self._parts(self._commits())))
 
-    def between(self, from_ms: int, to_ms: int) -> DataFrame:
-        """The current rows whose time lies in the range, both ends inclusive."""
-        return self._rows(self._commits()).where(self._within(from_ms, to_ms)).select(*self._schema.names)
+    def between(self, from_ms: int, to_ms: int, before: str | None = None) -> DataFrame:
+        """Like :meth:`read`, for the rows whose time lies in the range, both ends inclusive."""
+        parts = self._parts(self._commits(before))
+        rows = self._rows({name: own for name, own in parts.items() if from_ms - DAY_MS < _day_ms(name) <= to_ms})
+        days = F.col("day").between(utc_date(F.lit(from_ms)), utc_date(F.lit(to_ms)))
+        return rows.where(days & F.col(self.layout.time).between(from_ms, to_ms)).select(*self._schema.names)
 
     def around(self, rows: DataFrame, before: str | None = None) -> DataFrame:
-        """Like :meth:`read`, but skip the days that ``rows`` lack, and the times before and after theirs."""
-        commits = self._commits(before)
-        stored = self._rows(commits)
-        if commits:
-            stored = stored.where(self._near(rows))
+        """Like :meth:`read`, for just the buckets or days of ``rows``, and in each day the times that they span."""
+        parts, place, time = self._parts(self._commits(before)), self.layout.place, self.layout.time
+        spans = {}
+        if parts:
+            # One row per calendar day or bucket comes back, however many rows there are.
+            per_place = self.layout.placed(rows).groupBy(place).agg(F.min(time or place), F.max(time or place))
+            found = per_place.withColumn(place, F.col(place).cast("string")).collect()
+            spans = {value: span for value, *span in found if f"{place}={value}" in parts}
+        stored = self._rows({f"{place}={value}": parts[f"{place}={value}"] for value in spans})
+        stored = stored.where(F.col(place).isin([F.lit(value).cast(stored.schema[place].dataType) for value in spans]))
+        if time and spans:
+            stored = stored.where(" OR ".join(f"{time} >= {low} AND {time} <= {high}" for low, high in spans.values()))
         return stored.select(*self._schema.names)
 
-    def _within(self, from_ms: int, to_ms: int) -> Column:
-        days = F.col("day").between(utc_date(F.lit(from_ms)), utc_date(F.lit(to_ms)))
-        return days & F.col(self.layout.time).between(from_ms, to_ms)
-
-    def _near(self, rows: DataFrame) -> Column:
-        time = F.col(self.layout.time)
-        per_day = rows.groupBy(F.unix_date(utc_date(time)).alias("day"))
-        # One row per calendar day comes back, however many rows there are.
-        spans = per_day.agg(F.min(time).alias("low"), F.max(time).alias("high")).collect()
-        if not spans:
-            return F.lit(False)
-        touched = F.col("day").isin([F.date_from_unix_date(F.lit(span.day)) for span in spans])
-        return touched & time.between(min(span.low for span in spans), max(span.high for span in spans))
-
     def _commits(self, before: str | None = None) -> list[_Commit]:
         names = filter(None, map(_COMMIT_NAME.fullmatch, self._folder.names()))
         commits = [_Commit(int(name[1]), int(name[2]), name[3]) for name in names]
         labels = [commit.label for commit in commits]
         return commits[: labels.index(before)] if before in labels else commits
 
-    def _path(self, commit: _Commit) -> str:
-        return f"{self.location}/{commit.name}"
-
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        schema = f"{self.layout.columns}, commit string" + (", day date" if self.layout.time else "")
-        if not commits:
+    def _entries(self, commit: _Commit) -> list[str]:
+        """A commit's parts, and its marks for the parts that it emptied. A table without places has one part."""
+        if self.layout.folders or not self.layout.place:
+            return [""]
+        if commit not in self._listings:
+            self._listings[commit] = [name for name in self._folder.child(commit.name).names() if "=" in name]
+        return self._listings[commit]
+
+    def _parts(self, commits: list[_Commit]) -> _Parts:
+        """For each part, the commits that hold its current rows, oldest first."""
+        parts = {}
+        for commit in commits[_last(commits, whole=True) :]:
+            for name in self._entries(commit):
+                if commit.rewrite:
+                    parts.pop(name.removeprefix(_EMPTIED), None)
+                if not name.startswith(_EMPTIED):
+                    parts.setdefault(name, []).append(commit)
+        return parts
+
+    def _spent(self, commits: list[_Commit]) -> list[tuple[_Commit, str]]:
+        """The superseded parts, with an empty name for a commit that is superseded as a whole."""
+        parts, first, present = self._parts(commits), _last(commits, whole=True), set()
+        spent = [(commit, "") for commit in commits[:first]]
+        for commit in commits[first : _last(commits, whole=False)]:
+            names = [name for name in self._entries(commit) if not name.startswith(_EMPTIED)]
+            stale = [name for name in names if commit not in parts.get(name, ())]
+            hides_rows = any(name.removeprefix(_EMPTIED) in present for name in set(self._entries(commit)) - set(names))
+            spent += [(commit, name) for name in (stale if hides_rows or stale != names else [""])]
+            present.update(names)
+        return spent
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        place = {"day": ", day date", "bucket": ", bucket int", None: ""}[self.layout.place]
+        schema = f"{self.layout.columns}, commit string{place}"
+        if not folders:
             # The limit tells the optimizer that there are no rows, so that joins with them disappear.
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.location).parquet(*map(self._path, commits))
-
-    def _rows(self, commits: list[_Commit]) -> DataFrame:
-        commits = _current(commits)
-        key = list(self.layout.key)
-        if len(commits) < 2 or not key:
-            return self._scan(commits).drop("commit")
-        # The oldest commit is usually by far the largest, so it is filtered rather than aggregated.
-        oldest = self._scan(commits[:1]).drop("commit")
-        changes = self._scan(commits[1:])
-        key += ["day"] if self.layout.time else []
-        unchanged = oldest.join(changes.select(*key), key, "left_anti")
-        if len(commits) == 2:
-            return unchanged.unionByName(changes.drop("commit"))
-        values = F.struct(*[name for name in oldest.columns if name not in key])
-        newest = changes.groupBy(*key).agg(F.max_by(values, "commit").alias("newest"))
-        return unchanged.unionByName(newest.select(*key, "newest.*"))
-
-    def _write(self, rows: DataFrame, commit: _Commit) -> None:
-        if not re.fullmatch(_LABEL, commit.label):
-            raise ValueError(f"The label {commit.label!r} may hold only letters, digits, '_', '.' and '-'")
+        paths = [f"{self.location}/{folder}" for folder in folders]
+        return self.spark.read.schema(schema).option("basePath", self.location).parquet(*paths)
+
+    def _rows(self, parts: _Parts) -> DataFrame:
+        firsts = [f"{own[0].name}/{name}" for name, own in parts.items()]
+        later = [f"{commit.name}/{name}" for name, own in parts.items() for commit in own[1:]]
+        if later and self.layout.key:
+            # A part's oldest commit is usually by far its largest, so it is filtered rather than aggregated.
+            key = [*self.layout.key, *filter(None, [self.layout.place])]
+            changes = self._scan(later)
+            unchanged = self._scan(firsts).drop("commit").join(changes.select(*key), key, "left_anti")
+            if any(len(own) > 2 for own in parts.values()):
+                values = F.struct(*[name for name in unchanged.columns if name not in key])
+                changes = changes.groupBy(*key).agg(F.max_by(values, "commit").alias("newest")).select(*key, "newest.*")
+            rows = unchanged.unionByName(changes.drop("commit"))
+        else:
+            rows = self._scan(firsts + later).drop("commit")
+        return rows.where(F.isnull(self.layout.deleted_by)) if self.layout.deleted_by else rows
+
+    def _begin(self, label: str, commits: list[_Commit]) -> bool:
+        """Whether ``label`` is new. If so, no earlier one can be replayed any more, and a vacuum is safe."""
+        if not re.fullmatch(_LABEL, label):
+            raise ValueError(f"The label {label!r} may hold only letters, digits, and before its end '_', '.' and '-'")
+        if any(commit.label == label for commit in commits) or self._folder.child(f"{_LABELS}/{label}").exists():
+            return False
+        for commit, part in self._spent(commits) if self._own else ():
+            if commit in self._own:
+                self._folder.child(f"{commit.name}/{part}").delete()
+                self._listings.pop(commit, None)
+                if not part:
+                    self._folder.child(f"{_LABELS}/{commit.label}").delete()
+                    self._own.remove(commit)
+        return True
+
+    def _covering(self, commits: list[_Commit], label: str) -> _Commit:
+        """A rewrite that sorts after ``commits`` but before any addition that follows. Their labels are noted first."""
+        for commit in commits[_last(commits, whole=False) :]:
+            if re.fullmatch(_LABEL, commit.label):
+                self._folder.child(f"{_LABELS}/{commit.label}").create()
+        version, rewrite, _ = commits[-1] if commits else (0, 0, None)
+        return _Commit(version, rewrite + 1, label)
+
+    def _write(self, rows: DataFrame, commit: _Commit, covered: Collection[str] = ()) -> None:
         rows = rows.select(*self._schema.names).to(self._schema)
         folders = list(self.layout.folders)
-        if self.layout.time:
-            folders.append("day")
-            rows = rows.withColumn("day", utc_date(self.layout.time))
+        if self.layout.place:
+            folders.append(self.layout.place)
             # Rebalancing, unlike repartitioning, splits a large day over many tasks.
-            rows = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, self.layout.time)
+            rows = self.layout.placed(rows).hint("rebalance", *folders)
+            rows = rows.sortWithinPartitions(*folders, self.layout.time or self.layout.spread_by)
         hidden = f"_pending-{uuid.uuid4().hex}"
         rows.write.partitionBy(*folders).parquet(f"{self.location}/{hidden}")
+        for part in covered:
+            if not self._folder.child(f"{hidden}/{part}").exists():
+                self._folder.child(f"{hidden}/{_EMPTIED}{part}").create()
         self._folder.rename(hidden, commit.name)
+        if self._vacuum:
+            self._own.add(commit)
 
 
-def _current(commits: list[_Commit]) -> list[_Commit]:
-    """The last replacement, if any, and the additions after it."""
-    return commits[max((index for index, commit in enumerate(commits) if commit.rewrite), default=0) :]
+def _last(commits: list[_Commit], whole: bool) -> int:
+    """The place of the last rewrite, or of the last that is ``whole`` and no patch. Without one it is 0."""
+    rewrites = [(index, commit.label) for index, commit in enumerate(commits) if commit.rewrite]
+    return max((index for index, label in rewrites if not (whole and label.startswith(_PATCH))), default=0)
 
 
-def _covering(commits: list[_Commit], label: str | None = None) -> _Commit:
-    """A replacement that sorts after ``commits`` but before any addition that follows them."""
-    version, rewrite, _ = commits[-1] if commits else (0, 0, None)
-    return _Commit(version, rewrite + 1, label or uuid.uuid4().hex)
+def _day_ms(part: str) -> int:
+    return int(np.datetime64(part.removeprefix("day="), "ms").astype(np.int64))

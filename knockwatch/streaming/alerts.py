@@ -42,14 +42,18 @@ SHARED_ADDRESS_PAIRS = Layout(
 )
 
 _RECENT_WEIGHTS = Layout(
-    "username string, recent array<struct<event_ms: bigint, loginattempt: bigint, seq: bigint>>", key=("username",)
+    "username string, recent array<struct<event_ms: bigint, loginattempt: bigint, seq: bigint>>",
+    key=("username",),
+    spread_by="username",
 )
 _TRIED_USERS = Layout(
     "minute_start_ms bigint, ipadress string, username string, event_count bigint, attempts bigint",
     time="minute_start_ms",
 )
-_KNOWN_PAIRS = Layout("username string, ipadress string")
-_ACCOUNT_ADDRESSES = Layout("username string, addresses bigint, ipadress string, seq bigint", key=("username",))
+_KNOWN_PAIRS = Layout("username string, ipadress string", spread_by="username")
+_ACCOUNT_ADDRESSES = Layout(
+    "username string, addresses bigint, ipadress string, seq bigint", key=("username",), spread_by="username"
+)
 _SEEN_EVENTS = Layout("seq bigint, username string, ipadress string, event_ms bigint, zone bigint", time="zone")
 
 

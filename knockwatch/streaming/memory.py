@@ -11,7 +11,6 @@ from knockwatch.sources.tables import Table
 def recall(memory: Table, rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """The rows that ``memory`` held before the micro-batch ``label`` for the ``keys`` that occur in ``rows``.
 
-    Of a memory that is laid out by time, only the days and times of ``rows`` are read.
+    Only the days and times of ``rows`` are read, or in a memory without time, the buckets of their usernames.
     """
-    stored = memory.around(rows, label) if memory.layout.time else memory.read(before=label)
-    return attach(stored, rows.select(*keys).distinct(), keys, "left_semi")
+    return attach(memory.around(rows, label), rows.select(*keys).distinct(), keys, "left_semi")
