@@ -1,6 +1,7 @@
 """Models of how addresses behave: kinds of behaviour without labels, and hostility from verdicts."""
 
 import math
+import warnings
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -18,14 +19,19 @@ from knockwatch.session import materialize
 _SIZES = ("event_count", "user_count", "window_count")
 # A clustering is good once it leaves no more than this share of the scatter unexplained.
 _GOOD_FIT = 0.25
+_ACCEPTABLE_FIT = 1 / 3
 _MOST_FITS = 8
 
 
+class LooseClusters(UserWarning):
+    """Even the best clustering that was found leaves more than a third of the scatter unexplained."""
+
+
 def behaviour_clusters(events: DataFrame, clusters: int = 5, windows: Tumbling = Tumbling()) -> DataFrame:
     """Assign each address a ``cluster_id`` by k-means on the logarithms of its events, usernames and windows.
 
     Most addresses share their point with many others, so the model learns from distinct points
-    weighted by how many addresses lie on them.
+    weighted by how many addresses lie on them. A poor fit is returned with a :class:`LooseClusters` warning.
     """
     sizes = materialize(
         with_address(events).groupBy("ipadress").agg(
@@ -93,7 +99,11 @@ def _fit_clusters(points: DataFrame, clusters: int) -> KMeansModel:
         fits.append(learner.setSeed(seed).fit(points))
         if fits[-1].summary.trainingCost <= _GOOD_FIT * scatter:
             break
-    return min(fits, key=lambda fit: fit.summary.trainingCost)
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    if best.summary.trainingCost > _ACCEPTABLE_FIT * scatter:
+        share = best.summary.trainingCost / scatter
+        warnings.warn(f"The clusters leave {share:.0%} of the scatter unexplained", LooseClusters, stacklevel=3)
+    return best
 
 
 def _timing_features(cells: DataFrame) -> DataFrame:

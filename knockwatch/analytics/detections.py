@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from knockwatch.functions.columns import or_zero, sum_if, top_by
 from knockwatch.functions.instants import HOUR_MS, floor_to, utc_date
 from knockwatch.operators.events import with_address
+from knockwatch.operators.joins import broadcast_if_few
 from knockwatch.operators.runs import merge_runs
 from knockwatch.operators.windows import (
     WINDOW_KEY,
@@ -135,8 +136,8 @@ def daily_spikes(events: DataFrame, min_events: int = 10, factor: int = 3, days_
     )
     # A username has one row per day here, however many events it has.
     before = Window.partitionBy("username").orderBy(F.unix_date("event_date")).rangeBetween(-days_back, -1)
-    # There is one baseline per calendar day, so fewer than three million.
-    compared = daily.withColumn("earlier", F.sum("event_count").over(before)).join(F.broadcast(baselines), "event_date")
+    compared = daily.withColumn("earlier", F.sum("event_count").over(before))
+    compared = compared.join(broadcast_if_few(baselines), "event_date")
     count = F.col("event_count")
     days = F.col("baseline_days")
     earlier = or_zero("earlier")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from knockwatch.functions.instants import parse_instant
 from knockwatch.functions.rendering import RESULT_FIELDS, compact_json, result_columns
+from knockwatch.operators.windows import WINDOW_KEY, total_columns
 from knockwatch.sources.tables import Table
 
 
@@ -16,6 +17,8 @@ def lookup_all(totals: Table, from_time: str, to_time: str) -> DataFrame:
     The bounds are pushed down to the table's folders and files. A malformed bound raises ``ValueError``.
     """
     rows = totals.between(parse_instant(from_time), parse_instant(to_time))
+    if "shard" in totals.layout.key:
+        rows = rows.groupBy(*WINDOW_KEY).agg(*total_columns())
     return rows.select("username", "window_start_ms", *result_columns())
 
 

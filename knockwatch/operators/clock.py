@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from knockwatch.functions.instants import floor_to
 from knockwatch.operators import scan
 from knockwatch.operators.joins import attach
-from knockwatch.operators.windows import Tumbling, tumbling_totals
+from knockwatch.operators.windows import WINDOW_KEY, Tumbling, total_columns, tumbling_totals
 from knockwatch.session import materialize
 
 SHARD_WINDOW = ("window_start_ms", "shard")
@@ -79,7 +79,8 @@ def final_totals(events: DataFrame, windows: Tumbling = Tumbling()) -> DataFrame
         (F.col("closer.received_ms") - windows.end()).alias("wait_ms"),
     )
     kept = attach(windows.assign(events), materialize(closed), SHARD_WINDOW).where("seq < closed_by_seq")
-    return tumbling_totals(kept, windows, per=["shard", "closed_by_seq", "wait_ms"])
+    closing = [F.max(name).alias(name) for name in ("closed_by_seq", "wait_ms")]
+    return kept.groupBy(*WINDOW_KEY, "shard").agg(*total_columns(), *closing)
 
 
 def with_stream_time(rows: DataFrame, arrivals: scan.Arrivals) -> DataFrame:

@@ -73,8 +73,9 @@ def decode_frames(frames: DataFrame, registry: DataFrame) -> DataFrame:
     ``unusable_schema`` or ``bad_body``. The record fields are null unless it is ``ok``. Fields are
     matched by name; further fields are checked but not returned, and trailing bytes are ignored.
     """
-    layouts = broadcast_if_few(writer_layouts(registry))
-    longest = layouts.where("usable").agg(F.max(F.size("field_types"))).first()[0] or 1
+    layouts = writer_layouts(registry)
+    count, longest = layouts.agg(F.count("*"), F.max(F.when(F.col("usable"), F.size("field_types")))).first()
+    layouts, longest = broadcast_if_few(layouts, count), longest or 1
     frame = F.col("frame")
     has_header = (F.octet_length(frame) >= _HEADER_BYTES) & (F.substring(frame, 1, 1) == _MAGIC)
     schema_id = F.conv(F.hex(F.substring(frame, 2, _HEADER_BYTES - 1)), 16, 10).cast("long")
@@ -94,6 +95,11 @@ def decode_frames(frames: DataFrame, registry: DataFrame) -> DataFrame:
     return rows.withColumn("decoded", decoded).select(*frames.columns, "decoded.*")
 
 
+def without_decoded_bytes(decoded: DataFrame) -> DataFrame:
+    """Keep the bytes of just the frames that failed, before the output of :func:`decode_frames` is stored."""
+    return decoded.withColumn("frame", F.when(F.col("status") != "ok", F.col("frame")))
+
+
 def _walk_fields(rows: DataFrame, most_fields: int) -> DataFrame:
     """Step over the writer's fields, noting each one's varint as ``number_<i>`` and its end as ``body_<i>``.
 

@@ -28,9 +28,9 @@ def attach(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
     return rows.join(details, ["key_hash", *keys], how).drop("key_hash")
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Count ``rows``, and mark them for broadcast if they are few. For tables whose every key is hot."""
-    return F.broadcast(rows) if rows.count() <= FEW_ROWS else rows
+def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Mark ``rows`` for broadcast if their ``count``, known or taken now, is small. For keys that are all hot."""
+    return F.broadcast(rows) if (rows.count() if count is None else count) <= FEW_ROWS else rows
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Strict parsing of sign-in records from JSON text or UTF-8 bytes.
+"""Strict parsing of sign-in records and lookup results from JSON text or UTF-8 bytes.
 
 ``from_json`` is too forgiving to guard a log: it turns numbers into strings, lets a repeated field
 win and ignores whatever follows the object. The variant parser keeps types and refuses repeats.
@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knockwatch.functions.columns import once
+from knockwatch.functions.rendering import RESULT_FIELDS
 from knockwatch.schemas import RECORD_TYPES
 
+_RESULT_TYPES = dict(zip(RESULT_FIELDS, ("string", "bigint", "string")))
 _VARIANT_TYPES = {"string": "STRING", "int": "BIGINT", "bigint": "BIGINT"}
 _BACKSLASH_OR_SURROGATE_PAIR = r"\\\\|\\u[dD][89abAB]..\\u[dD][c-fC-F].."
 _SURROGATE = r"\\u[dD][89a-fA-F]"
@@ -28,17 +30,15 @@ def parse_records(rows: DataFrame, source: str, wide: bool = False) -> DataFrame
     """
     types = RECORD_TYPES | {"loginattempt": "bigint"} if wide else RECORD_TYPES
     text = F.col(source).cast("string")
-    # The parser stops after the first complete value. Putting the text's own digest behind it, which
-    # the text cannot contain, shows whether the value really ended where the text does.
-    sealed = F.concat(F.lit("["), text, F.lit(',"'), F.col("seal"), F.lit('"]'))
-    parsed = rows.withColumn("seal", F.md5(source)).withColumn("parsed", F.try_parse_json(sealed))
+    parsed = _with_parsed(rows, source)
     fields = {name: F.col(f"parsed_{name}") for name in RECORD_TYPES}
-    parsed = parsed.withColumns({f"parsed_{name}": _typed_field(name, kind) for name, kind in types.items()})
+    typed = {f"parsed_{name}": _typed(F.col("parsed"), f"$[0].{name}", kind) for name, kind in types.items()}
+    parsed = parsed.withColumns(typed)
 
     status = (
         F.when(text.isNull(), "no_value")
-        .when(~F.is_valid_utf8(text) | _has_lone_surrogate(text), "not_unicode")
-        .when(~F.try_variant_get("parsed", "$[1]", "string").eqNullSafe(F.col("seal")), "not_json")
+        .when(~_is_unicode(text), "not_unicode")
+        .when(~_is_one_value(), "not_json")
         .when(reduce(and_, [field.isNotNull() for field in fields.values()]), "ok")
         .otherwise("not_a_record")
     )
@@ -47,12 +47,51 @@ def parse_records(rows: DataFrame, source: str, wide: bool = False) -> DataFrame
     return checked.select(*rows.columns, "record.*")
 
 
-def _typed_field(name: str, kind: str) -> Column:
-    path = f"$[0].{name}"
-    found = F.schema_of_variant(F.try_variant_get("parsed", path, "variant"))
-    return F.when(found == _VARIANT_TYPES[kind], F.try_variant_get("parsed", path, kind))
+def parse_results(rows: DataFrame, source: str) -> DataFrame:
+    """One row per lookup result in the text or binary column ``source``, which is one result or an array of them.
+
+    Adds the result's place ``item``, a ``status`` and the result fields. Any other payload gives one row
+    without values, whose status is not ``ok`` but ``no_value`` (null), ``no_results`` (``[]``) or ``malformed``.
+    """
+    text, results = F.col(source).cast("string"), F.col("results")
+    value = F.try_variant_get("parsed", "$[0]", "variant")
+    items = F.when(text.rlike(r"\A[ \t\r\n]*\["), value.try_cast("array<variant>")).otherwise(F.array(value))
+
+    def typed(item: Column) -> Column:
+        return F.struct(*[_typed(item, f"$.{name}", kind).alias(name) for name, kind in _RESULT_TYPES.items()])
+
+    def is_complete(result: Column) -> Column:
+        return reduce(and_, [result[name].isNotNull() for name in RESULT_FIELDS])
+
+    status = (
+        F.when(text.isNull(), "no_value")
+        .when(~_is_unicode(text) | ~_is_one_value(), "malformed")
+        .when(F.size(results) == 0, "no_results")
+        .when(F.forall(results, is_complete), "ok")
+        .otherwise("malformed")
+    )
+    checked = _with_parsed(rows, source).withColumn("results", F.transform(items, typed)).withColumn("status", status)
+    listed = checked.select("*", F.posexplode_outer(F.when(F.col("status") == "ok", results)).alias("item", "result"))
+    return listed.select(*rows.columns, F.coalesce("item", F.lit(0)).alias("item"), "status", "result.*")
+
+
+def _with_parsed(rows: DataFrame, source: str) -> DataFrame:
+    """Add ``parsed``, a variant array of the JSON value in ``source`` and of the text's digest, ``seal``."""
+    sealed = F.concat(F.lit("["), F.col(source).cast("string"), F.lit(',"'), F.col("seal"), F.lit('"]'))
+    return rows.withColumn("seal", F.md5(source)).withColumn("parsed", F.try_parse_json(sealed))
+
+
+def _is_one_value() -> Column:
+    """The parser stops after one value. The digest, which the text cannot contain, shows that the text did too."""
+    return F.try_variant_get("parsed", "$[1]", "string").eqNullSafe(F.col("seal"))
+
+
+def _typed(value: Column, path: str, kind: str) -> Column:
+    found = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+    return F.when(found == _VARIANT_TYPES[kind], F.try_variant_get(value, path, kind))
 
 
-def _has_lone_surrogate(text: Column) -> Column:
+def _is_unicode(text: Column) -> Column:
     """Half of a surrogate pair can be written as an escape but has no UTF-8 form."""
-    return text.contains("\\u") & F.regexp_replace(text, _BACKSLASH_OR_SURROGATE_PAIR, "").rlike(_SURROGATE)
+    has_lone_surrogate = F.regexp_replace(text, _BACKSLASH_OR_SURROGATE_PAIR, "").rlike(_SURROGATE)
+    return F.is_valid_utf8(text) & ~(text.contains("\\u") & has_lone_surrogate)

@@ -4,6 +4,8 @@ A lookup selects the windows whose start lies in its range, both ends inclusive,
 window's whole total. Ranges become equi-joins on time buckets, never nested loops.
 """
 
+from typing import Protocol
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +14,26 @@ from knockwatch.functions.instants import DAY_MS, HOUR_MS, floor_to, instant_ms
 from knockwatch.functions.rendering import RESULT_FIELDS, compact_json, result_columns
 from knockwatch.operators import scan
 from knockwatch.operators.events import accepted
-from knockwatch.operators.joins import attach, prefilter
+from knockwatch.operators.joins import attach, broadcast_if_few, prefilter
 from knockwatch.operators.windows import WINDOW_KEY, Tumbling, total_columns
 from knockwatch.session import materialize
 
 PAGE_ROWS = 100
+# Beyond this, the wanted buckets may be too large to broadcast whole, and their hashes thin out the totals first.
+_MANY_BUCKETS = 100_000
 _ERA_MS = 1024 * DAY_MS
 
 
+class StoredTotals(Protocol):
+    """A table of totals that is laid out by day, so that lookups can leave most of it unread."""
+
+    def days(self) -> list[int]:
+        """The start of each day that has totals."""
+
+    def around(self, rows: DataFrame) -> DataFrame:
+        """The totals of the days of ``rows``, within the ``window_start_ms`` that these span on each."""
+
+
 def check_requests(requests: DataFrame) -> DataFrame:
     """One row per request, with ``from_ms``, ``to_ms`` and a ``status``.
 
@@ -37,12 +51,12 @@ def check_requests(requests: DataFrame) -> DataFrame:
     return requests.distinct().withColumns(bounds).withColumn("status", status)
 
 
-def user_answers(totals: DataFrame, requests: DataFrame) -> DataFrame:
+def user_answers(totals: DataFrame | StoredTotals, requests: DataFrame) -> DataFrame:
     """Answer the one-user lookups among the checked ``requests``: a row per request and window."""
     return _as_answers(_in_range(totals, _valid(requests, "user"), ["username"], HOUR_MS))
 
 
-def all_user_answers(totals: DataFrame, requests: DataFrame) -> DataFrame:
+def all_user_answers(totals: DataFrame | StoredTotals, requests: DataFrame) -> DataFrame:
     """Answer the all-users lookups among the checked ``requests``: a row per request, username and window."""
     return _as_answers(_in_range(totals, _valid(requests, "all"), [], Tumbling.size_ms))
 
@@ -128,22 +142,32 @@ def _json_array(order: str) -> Column:
     return F.concat(F.lit("["), F.array_join(items["text"], ","), F.lit("]"))
 
 
-def _in_range(totals: DataFrame, requests: DataFrame, keys: list[str], bucket_ms: int) -> DataFrame:
+def _in_range(totals: DataFrame | StoredTotals, requests: DataFrame, keys: list[str], bucket_ms: int) -> DataFrame:
     """Join each request to the totals with equal ``keys`` that start in its range.
 
     ``bucket_ms`` divides a day. A range is first narrowed to the days that hold any total, so that
     a request for all time is spread over the buckets of those days only.
     """
     low, high, day = F.col("from_ms"), F.col("to_ms"), F.col("day_ms")
-    days = totals.select(floor_to("window_start_ms", DAY_MS).alias("day_ms")).distinct()
+    is_stored = not isinstance(totals, DataFrame)
+    if is_stored:
+        starts = totals.days()
+        days = requests.sparkSession.range(1).select(F.explode(F.lit(starts).cast("array<long>")).alias("day_ms"))
+    else:
+        days = materialize(totals.select(floor_to("window_start_ms", DAY_MS).alias("day_ms")).distinct())
+    calendar = broadcast_if_few(days.withColumn("era", floor_to(day, _ERA_MS)), len(starts) if is_stored else None)
     eras = F.explode(F.sequence(floor_to(low, _ERA_MS), high, F.lit(_ERA_MS)))
-    # Event times end with the year 9999, so there are fewer than three million days.
-    calendar = F.broadcast(days.withColumn("era", floor_to(day, _ERA_MS)))
     daily = requests.where(low <= high).withColumn("era", eras).join(calendar, "era")
     buckets = F.sequence(floor_to(F.greatest(low, day), bucket_ms), F.least(high, day + DAY_MS - 1), F.lit(bucket_ms))
     spread = daily.where(day.between(floor_to(low, DAY_MS), high)).withColumn("bucket", F.explode(buckets))
-    bucketed = totals.withColumn("bucket", floor_to("window_start_ms", bucket_ms))
     wanted = materialize(spread.select("request_id", "asked_at", low, high, "bucket", *keys))
+
+    if is_stored:
+        ends = F.array(F.greatest(low, "bucket"), F.least(high, F.col("bucket") + bucket_ms - 1))
+        totals = totals.around(wanted.select(F.explode(ends).alias("window_start_ms")))
+    bucketed = totals.withColumn("bucket", floor_to("window_start_ms", bucket_ms))
+    if wanted.count() > _MANY_BUCKETS:
+        bucketed = prefilter(bucketed, wanted, ["bucket", *keys])
     return attach(bucketed, wanted, ["bucket", *keys]).where(F.col("window_start_ms").between(low, high))
 
 

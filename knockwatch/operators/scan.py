@@ -13,12 +13,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from knockwatch.session import shuffle_partitions
+from knockwatch.session import materialize, shuffle_partitions
 
 ROWS_PER_BLOCK = 500_000
 MAX_BLOCKS = 2**17
 _DRAWS_PER_BLOCK = 8
 _MAX_BUSY_USERS = 10_000
+# Spark numbers the rows of a partition in the low bits of their ids.
+_ROW_BITS = 33
 
 
 class Fold(NamedTuple):
@@ -79,6 +81,20 @@ def with_preceding(
     return blocked.join(carried, group, "left").select(*rows.columns, *results)
 
 
+def with_position(rows: DataFrame, order: Sequence[str], after: int = 0) -> DataFrame:
+    """Add ``position``, which counts on from ``after`` without gaps. ``order`` must identify a row.
+
+    Rows are numbered within ranges of the order, and only the sizes of the ranges meet in one place.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = materialize(ranged.withColumn("row_id", F.monotonically_increasing_id()))
+    ranged = ranged.withColumn("range", F.shiftright("row_id", _ROW_BITS))
+    preceding = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+    starts = materialize(ranged.groupBy("range").count().select("range", preceding.alias("preceding")))
+    position = F.col("preceding") + F.col("row_id") % 2**_ROW_BITS + (after + 1)
+    return ranged.join(starts, "range").select(*rows.columns, position.alias("position"))
+
+
 class Arrivals:
     """A way to cut a log into blocks of modest size, and the usernames that need cutting.
 
@@ -86,11 +102,12 @@ class Arrivals:
     a range partitioning. They only lay out the work: no result depends on them.
     """
 
-    def __init__(self, log: DataFrame) -> None:
+    def __init__(self, log: DataFrame, position: str = "seq") -> None:
+        self._position = position
         count = log.count()
         blocks = min(max(count // ROWS_PER_BLOCK, 2 * shuffle_partitions(log.sparkSession)), MAX_BLOCKS)
         draws = blocks * _DRAWS_PER_BLOCK
-        marks = log.select(F.col("seq").cast("double"), F.xxhash64("username").alias("user"))
+        marks = log.select(F.col(position).cast("double").alias("seq"), F.xxhash64("username").alias("user"))
         drawn = marks.sample(draws / max(count, draws), seed=0).collect()
         self._cuts = sorted({0.0, *sorted(row.seq for row in drawn)[::_DRAWS_PER_BLOCK]})
         busiest = Counter(row.user for row in drawn).most_common(_MAX_BUSY_USERS)
@@ -98,7 +115,7 @@ class Arrivals:
 
     def with_block(self, rows: DataFrame) -> DataFrame:
         """Add ``arrival_block``, which rises with ``seq``."""
-        cutter = Bucketizer(splits=[float("-inf"), *self._cuts, float("inf")], inputCol="seq", outputCol="cut")
+        cutter = Bucketizer(splits=[float("-inf"), *self._cuts, float("inf")], inputCol=self._position, outputCol="cut")
         return cutter.transform(rows).withColumn("arrival_block", F.col("cut").cast("int")).drop("cut")
 
     def with_earlier(self, rows: DataFrame, keys: Sequence[str], **folds: Fold) -> DataFrame:

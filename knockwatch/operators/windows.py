@@ -49,6 +49,11 @@ class Tumbling:
         """The stream time from which the window in ``window_start_ms`` is closed."""
         return self.end() + self.grace_ms
 
+    def require_closed_within(self, retention_ms: int | None) -> None:
+        """Refuse a retention under which a window could expire while it still accepts events."""
+        if retention_ms and retention_ms < self.size_ms + self.grace_ms:
+            raise ValueError("The retention must be at least the window size plus the grace")
+
 
 @dataclass(frozen=True)
 class Hopping:

@@ -11,6 +11,7 @@ from knockwatch.plans.sql_terms import RESULT, instant, millis, with_events
 from knockwatch.session import materialize, run_folder, run_together
 from knockwatch.sources.inputs import read_events, read_input
 from knockwatch.sources.store import quarantine
+from knockwatch.sources.tables import Table
 
 _WITH_REQUESTS = f"""{with_events()},
 requests AS (
@@ -147,7 +148,7 @@ def _live_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(live_totals(read_events(spark, data_dir)).drop("timestamp", "seq", "event_count"))
 
 
-def _stored_totals_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _stored_totals_and_requests(spark: SparkSession, data_dir: str) -> tuple[Table, DataFrame]:
     """Store the live totals, and beside them the requests that have to be refused."""
     folder = run_folder(spark, "lookups")
     requests = _requests(spark, data_dir)
@@ -156,4 +157,4 @@ def _stored_totals_and_requests(spark: SparkSession, data_dir: str) -> tuple[Dat
         lambda: rebuild_live_totals(read_events(spark, data_dir), f"{folder}/totals"),
         lambda: quarantine(requests, f"{folder}/refused_requests", schemas.LOOKUP_REQUESTS),
     )
-    return table.read(), requests
+    return table, requests

@@ -164,6 +164,19 @@ def test_fewer_kinds_of_address_than_clusters(spark, kinds):
     assert len(bag(clustered, "cluster_id")) == len(bag(clustered, "event_count", "cluster_id")) == kinds
 
 
+def test_a_loose_clustering_is_reported(spark):
+    corners = [(users, windows, repeats) for users in (1, 6) for windows in (1, 6) for repeats in (1, 2)]
+    rows = log_of(
+        *[
+            (f"user{n % users}", f"a{number}", n % windows * 10_000)
+            for number, (users, windows, repeats) in enumerate(corners)
+            for n in range(6 * repeats)
+        ]
+    )
+    with pytest.warns(address_models.LooseClusters, match="unexplained"):
+        address_models.behaviour_clusters(events_of(spark, rows), clusters=2)
+
+
 def errors_of_forecast_and_hourly_mean(rows, received):
     counts = Counter(ms // HOUR_MS for ms in received)
     *earlier, last = sorted({hour // 24 for hour in counts})

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from knockwatch.analytics.reports import daily_top_users
 from knockwatch.batch.lookup import lookup_user
 from knockwatch.batch.totals import backfill
+from knockwatch.functions.instants import DAY_MS
 from knockwatch.operators import scan
 from knockwatch.operators.clock import drop_late
 from knockwatch.operators.frames import decode_frames, encode_frame
@@ -22,7 +23,9 @@ from knockwatch.operators.windows import tumbling_totals
 from knockwatch.plans.catalog import QUERIES, statement_of
 from knockwatch.session import materialize, run_together, scratch_space, shared_folder
 from knockwatch.sources.inputs import read_events, read_input
-from tests.support import T0, bag, frame_of, iso, run_sql
+from knockwatch.sources.tables import Layout, Table
+from knockwatch.streaming.memory import recall
+from tests.support import T0, bag, frame_of, iso, log_of, moment, run_sql, write_inputs
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -154,6 +157,34 @@ def test_lookup_prunes_every_scan_of_an_upserted_table(spark, sample_dir, tmp_pa
         assert f"GreaterThanOrEqual(window_start_ms,{T0})" in text and "EqualTo(username,admin)" in text
 
 
+@pytest.mark.parametrize("endpoint", ["user", "all"])
+def test_bulk_lookups_scan_only_the_requested_day_and_only_once(spark, tmp_path, plan, monkeypatch, endpoint):
+    monkeypatch.setattr("knockwatch.operators.lookups._MANY_BUCKETS", 0)
+    logins = log_of(*[("ann", "a", day * DAY_MS) for day in range(-2, 3)])
+    folder = write_inputs(tmp_path, logins=logins, lookup_requests=[(1, moment(T0), endpoint, "ann", iso(T0), iso(T0))])
+    answers = QUERIES[f"lookup_{endpoint}_range"](spark, folder)
+    assert len(re.findall(r"PartitionFilters: .*2021-03-17", plan(answers))) == answers.count() == 1
+    assert re.findall(r"day=([\d-]+)", str(answers.inputFiles())) == ["2021-03-17"]
+
+
+def test_one_straggler_does_not_make_a_batch_read_whole_days(spark, tmp_path, plan):
+    memory = Table(spark, str(tmp_path), Layout("at bigint", time="at"))
+    memory.add(spark.range(0, 5 * DAY_MS, DAY_MS // 10).toDF("at"), "earlier")
+    batch = frame_of(spark, [(0,), (4 * DAY_MS,), (4 * DAY_MS + 9,)], "at bigint")
+    recalled = recall(memory, batch, ["at"], "now")
+    assert sorted(re.findall(r"day=([\d-]+)", str(recalled.inputFiles()))) == ["1970-01-01", "1970-01-05"]
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "999"}):
+        assert "LessThanOrEqual(at,0)" in plan(recalled) and f"GreaterThanOrEqual(at,{4 * DAY_MS})" in plan(recalled)
+    assert memory.around(batch).count() == 2
+
+
+def test_keyed_state_is_read_by_the_buckets_of_the_batch(spark, tmp_path):
+    memory = Table(spark, str(tmp_path), Layout("username string", spread_by="username"))
+    memory.add(spark.range(1_000).selectExpr("concat('user', id) AS username"), "earlier")
+    recalled = recall(memory, frame_of(spark, [("user7",)], "username string"), ["username"], "now")
+    assert bag(recalled) == bag([("user7",)]) and len(recalled.inputFiles()) == 1 < len(memory.read().inputFiles())
+
+
 def test_codecs_generate_methods_that_the_jvm_will_compile(spark, sample_dir, plan):
     frames, registry, logins, lines = (
         read_input(spark, sample_dir, name) for name in ("login_frames", "login_schemas", "logins", "login_lines")
