@@ -4,6 +4,7 @@ import tomllib
 import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from importlib import resources
 from pathlib import Path
 
@@ -36,6 +37,9 @@ class Profile:
     answers: str
     window_ms: int
     grace_ms: int
+    retention_ms: int
+    compact_after: int
+    vacuum: bool
     lookup_from: str
     lookup_to: str
 
@@ -61,10 +65,15 @@ def run_application(spark: SparkSession, profile: Profile) -> str:
     Each call continues where the last one ended. Returns the new folder that holds the answer as
     JSON lines.
     """
-    loader = StreamJob(profile.lines, profile.input_log, f"{profile.state}/loader", f"{profile.quarantine}/lines")
+    job = partial(StreamJob, compact_after=profile.compact_after, vacuum=profile.vacuum)
+    loader = job(profile.lines, profile.input_log, f"{profile.state}/loader", f"{profile.quarantine}/lines")
     load_lines(spark, loader, profile.text_files)
-    counter = StreamJob(
-        profile.input_log, profile.output_log, f"{profile.state}/windows", f"{profile.quarantine}/frames"
+    counter = job(
+        profile.input_log,
+        profile.output_log,
+        f"{profile.state}/windows",
+        f"{profile.quarantine}/frames",
+        retention_ms=profile.retention_ms,
     )
     windows = Tumbling(profile.window_ms, profile.grace_ms)
     publish_closed_windows(spark, counter, windows, record_registry(spark), profile.totals)

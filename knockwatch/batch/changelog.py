@@ -20,11 +20,11 @@ def change_history(changes: DataFrame) -> DataFrame:
     return parsed.select("change_seq", status.alias("status"), *schemas.RECORD_FIELDS)
 
 
-def restore_totals(changes: DataFrame, location: str, rejects: str, wide: bool = False) -> Table:
+def restore_totals(changes: DataFrame, location: str, rejects: str, wide: bool = True) -> Table:
     """Replace a table of totals by the end state of a change log, all or nothing.
 
     An entry's last readable change decides: a payload is its whole new value and null deletes it.
-    Malformed payloads go to ``rejects``. So do totals beyond 32 bits, unless the log is ``wide``.
+    Malformed payloads go to ``rejects``. Totals may have 64 bits, or only 32 if the log is not ``wide``.
     """
     spark = changes.sparkSession
     checked = materialize(_check_changes(changes, wide))

@@ -1,12 +1,13 @@
 """Jobs that check whole logs and convert them between typed rows, Avro frames and JSON."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from knockwatch import schemas
 from knockwatch.functions.rendering import compact_json, result_columns
 from knockwatch.operators.events import accepted, check_records, require_usable
-from knockwatch.operators.frames import RECORD_SCHEMA_ID, decode_frames, encode_frame
+from knockwatch.operators.frames import RECORD_SCHEMA_ID, decode_frames, encode_frame, without_decoded_bytes
+from knockwatch.operators.json_records import parse_results
 from knockwatch.operators.windows import Tumbling
 from knockwatch.session import materialize, run_together
 from knockwatch.sources.store import quarantine, quarantine_table
@@ -14,7 +15,6 @@ from knockwatch.sources.tables import Layout, Table
 
 DECODED_LOG = Layout(f"{schemas.LOGINS}, schema_id bigint")
 FRAME_LOG = Layout(schemas.LOGIN_FRAMES)
-_FAILED_FRAME = f"{schemas.LOGIN_FRAMES}, schema_id bigint"
 
 
 def validate_log(logins: DataFrame, rejects: str, strict: bool = False, windows: Tumbling = Tumbling()) -> DataFrame:
@@ -30,22 +30,28 @@ def validate_log(logins: DataFrame, rejects: str, strict: bool = False, windows:
 
 
 def decode_log(frames: DataFrame, registry: DataFrame, output: str, rejects: str) -> tuple[Table, Table]:
-    """Store decodable frames as typed rows in ``output``, and the others with their bytes in ``rejects``."""
+    """Store decodable frames as typed rows in ``output``, and the others with their bytes in ``rejects``.
+
+    Running it again changes nothing. An ``output`` that holds other rows is refused.
+    """
     spark = frames.sparkSession
-    decoded = materialize(decode_frames(frames, registry))
+    decoded = materialize(without_decoded_bytes(decode_frames(frames, registry)))
     table = Table(spark, output, DECODED_LOG)
-    run_together(spark, lambda: table.replace(accepted(decoded)), lambda: quarantine(decoded, rejects, _FAILED_FRAME))
-    return table, quarantine_table(spark, rejects, _FAILED_FRAME)
+    _convert(decoded, accepted(decoded), table, rejects, schemas.UNDECODED_FRAMES)
+    return table, quarantine_table(spark, rejects, schemas.UNDECODED_FRAMES)
 
 
 def encode_log(logins: DataFrame, output: str, rejects: str, schema_id: int = RECORD_SCHEMA_ID) -> tuple[Table, Table]:
-    """Store complete records as a replayable log of frames in ``output``, and the others in ``rejects``."""
+    """Store complete records as a replayable log of frames in ``output``, and the others in ``rejects``.
+
+    Running it again changes nothing. An ``output`` that holds other rows is refused.
+    """
     spark = logins.sparkSession
     missing = F.concat_ws(",", *[F.when(F.col(name).isNull(), name) for name in schemas.RECORD_FIELDS])
     checked = logins.withColumn("status", F.when(missing == "", "ok").otherwise(F.concat(F.lit("missing "), missing)))
     frames = accepted(checked).withColumn("frame", encode_frame(schema_id))
     table = Table(spark, output, FRAME_LOG)
-    run_together(spark, lambda: table.replace(frames), lambda: quarantine(checked, rejects, schemas.LOGINS))
+    _convert(checked, frames, table, rejects, schemas.LOGINS)
     return table, quarantine_table(spark, rejects, schemas.LOGINS)
 
 
@@ -66,3 +72,35 @@ def export_json(totals: DataFrame, output: str) -> DataFrame:
         lambda: rendered.select("result_json").write.text(f"{output}/results"),
     )
     return rendered
+
+
+def read_result_files(spark: SparkSession, location: str) -> DataFrame:
+    """Each line of exported results or of a stored answer as a ``payload``, with its ``file_name``."""
+    lines = spark.read.options(recursiveFileLookup=True, lineSep="\n").text(location)
+    return lines.select("_metadata.file_name", F.col("value").cast("binary").alias("payload"))
+
+
+def import_results(payloads: DataFrame, rejects: str) -> DataFrame:
+    """Read the lookup-result JSON in ``payload`` back into typed rows, and store malformed payloads in ``rejects``.
+
+    A payload is one exported result or a whole answer. Returns the other columns of ``payloads`` with
+    each result's ``item``, ``status`` and values. Absent and empty answers have a status of their own.
+    """
+    is_damaged = F.col("status") == "malformed"
+    parsed = materialize(parse_results(payloads, "payload").withColumn("payload", F.when(is_damaged, F.col("payload"))))
+    quarantine(parsed.where(is_damaged), rejects, payloads.schema.toNullable().toDDL())
+    return parsed.drop("payload")
+
+
+def _convert(checked: DataFrame, rows: DataFrame, log: Table, rejects: str, source_schema: str) -> None:
+    """Write a log once. Streams read every file of a log, so a second version would be counted as well."""
+
+    def digest(rows: DataFrame) -> Row:
+        return rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*log.layout.names))).first()
+
+    writes = [lambda: quarantine(checked, rejects, source_schema)]
+    if not log.labels():
+        writes.append(lambda: log.add(rows, "converted"))
+    elif digest(log.read()) != digest(rows):
+        raise ValueError(f"The log at {log.location} already holds other rows; choose a new location")
+    run_together(checked.sparkSession, *writes)

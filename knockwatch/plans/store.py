@@ -11,6 +11,7 @@ from knockwatch.plans.sql_terms import TOTAL, millis, parsed, with_events
 from knockwatch.session import run_folder, run_together
 from knockwatch.sources.inputs import read_events, read_input
 from knockwatch.sources.store import totals_table
+from knockwatch.sources.tables import Table
 
 
 def backfill_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +39,7 @@ def restore_window_store(spark: SparkSession, data_dir: str) -> DataFrame:
     A site that lost its table need not count its whole input again. There is one row per entry that the
     log does not end by deleting.
     """
-    folder = run_folder(spark, "restore")
-    table = restore_totals(read_input(spark, data_dir, "store_changes"), f"{folder}/totals", f"{folder}/quarantine")
+    table = _restore_foreign_store(spark, data_dir, run_folder(spark, "restore"))
     position = F.col("seq").alias("change_seq")
     return table.read().select("username", "window_start_ms", position, "loginattempt", "ipadress", "timestamp")
 
@@ -77,7 +77,7 @@ def merge_events_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     tells whether a total is new, has grown or was left alone.
     """
     folder = run_folder(spark, "merge")
-    table = restore_totals(read_input(spark, data_dir, "store_changes"), f"{folder}/totals", f"{folder}/bad_payloads")
+    table = _restore_foreign_store(spark, data_dir, folder)
     merged = merge_backlog(read_input(spark, data_dir, "logins"), table.location, f"{folder}/bad_records", "logins")
     return merged.select("username", "window_start_ms", "loginattempt", "ipadress", "timestamp", "outcome")
 
@@ -128,3 +128,9 @@ def window_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WINDOW_RETENTION_SQL = f"""{with_events()}
 SELECT * FROM live_totals WHERE window_start_ms > (SELECT max(event_ms) FROM events) - 86400000"""
+
+
+def _restore_foreign_store(spark: SparkSession, data_dir: str, folder: str) -> Table:
+    """That site's totals have 32 bits, so a larger one is damage."""
+    changes = read_input(spark, data_dir, "store_changes")
+    return restore_totals(changes, f"{folder}/totals", f"{folder}/bad_payloads", wide=False)

@@ -1,21 +1,26 @@
 """The streaming jobs, each run over its input table as a backlog and read back from what it stored."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from knockwatch.application import load_profile, run_application, window_overview
+from knockwatch.operators.frames import RECORD_SCHEMA_ID
 from knockwatch.operators.windows import Tumbling
 from knockwatch.plans.codecs import DECODE_LOGIN_FRAMES_SQL
 from knockwatch.plans.sql_terms import HOPS, RESULT, SESSIONS, TOTAL, parsed, utc, with_events
 from knockwatch.schemas import RECORD_FIELDS
 from knockwatch.session import run_folder
 from knockwatch.sources.inputs import input_path, read_input
-from knockwatch.sources.store import totals_table
-from knockwatch.streaming import alerts, ingest, sessions, watermarked, windowing
-from knockwatch.streaming.drill import restart_drill
+from knockwatch.sources.store import SHARD_TOTALS, totals_table
+from knockwatch.sources.tables import Table
+from knockwatch.streaming import alerts, expiry, ingest, sessions, watermarked, windowing
+from knockwatch.streaming.drill import restart_drill, rollout_drill
 from knockwatch.streaming.job import StreamJob
 
 # Where the restart drill stops the job: halfway through a window.
 DRILL_STOP = "2021-03-17T09:02:05Z"
+# When the rollout drill registers all schemas but the first.
+DRILL_ROLLOUT = "2021-03-11T00:00:00Z"
 
 
 def failed_login_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +30,7 @@ def failed_login_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     update. Late events are dropped, and windows that no later event has closed are held back.
     """
     job = _job(spark, data_dir, "login_frames", quarantined=True)
-    windowing.publish_closed_windows(spark, job, registry=read_input(spark, data_dir, "login_schemas"))
+    windowing.publish_closed_windows(spark, job, registry=input_path(data_dir, "login_schemas"))
     return job.output_table(spark, windowing.PUBLISHED_WINDOWS).read()
 
 
@@ -304,10 +309,10 @@ def ingest_published_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume an output log into one row per user and window, despite redelivery.
 
     A result that is sent again replaces the earlier one and is never added to it. ``publications``
-    shows how often that happened.
+    shows how often that happened. That site's totals have 32 bits, so a larger one is damage.
     """
     job = _job(spark, data_dir, "published_results", quarantined=True)
-    ingest.consume_results(spark, job)
+    ingest.consume_results(spark, job, wide=False)
     return job.output_table(spark, ingest.RECEIVED_RESULTS).read()
 
 
@@ -319,5 +324,58 @@ SELECT username, window_start_ms, arg_max(loginattempt, seq)::BIGINT AS loginatt
 FROM events GROUP BY ALL"""
 
 
+def merge_partitions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge a partitioned log without keys into one arrival order, and route its events by username.
+
+    Lateness depends on order, and partitions have none between them. There is one row per event, with its
+    ``position`` in the merged log, the time ``arrival_ms`` that put it there, and its ``new_shard``.
+    """
+    job = _job(spark, data_dir, "site_logins", quarantined=True)
+    ingest.merge_partitions(spark, job)
+    return job.output_table(spark, ingest.MERGED_LOG).read().selectExpr(
+        "source_seq AS seq", "seq AS position", "arrival_ms", "shard AS new_shard", *RECORD_FIELDS
+    )
+
+
+def schema_rollout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the input log while new writer schemas are registered, and say what became of each frame.
+
+    Producers often ship before their schema is registered. Such frames wait with their bytes, and are
+    ``recovered`` without a restart.
+    """
+    frames, registry = (read_input(spark, data_dir, name) for name in ("login_frames", "login_schemas"))
+    is_early = F.col("schema_id") == RECORD_SCHEMA_ID
+    early, late = registry.where(is_early), registry.where(~is_early)
+    return rollout_drill(frames, early, late, DRILL_ROLLOUT, run_folder(spark, "drill"))
+
+
+SCHEMA_ROLLOUT_STREAM_SQL = f"""
+SELECT seq,
+    CASE WHEN status = 'unknown_schema' THEN 'waiting' WHEN status <> 'ok' THEN 'rejected'
+        WHEN schema_id <> {RECORD_SCHEMA_ID}
+            AND seq <= (SELECT max(seq) FROM login_frames WHERE received_at < TIMESTAMPTZ '{DRILL_ROLLOUT}')
+        THEN 'recovered' ELSE 'decoded' END AS outcome,
+    schema_id, username, ipadress, loginattempt, "timestamp"
+FROM ({DECODE_LOGIN_FRAMES_SQL})"""
+
+
+def store_expiry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a window store whose entries age out after a day, and return those that are stored or have expired.
+
+    Nobody has to clean up, and nothing vanishes unaccounted: ``expired_by_seq`` names the event whose
+    time ended an entry, and is null while it is still stored.
+    """
+    job, log = _job(spark, data_dir), Table(spark, run_folder(spark, "expired"), expiry.EXPIRY_LOG)
+    expiry.maintain_expiring_store(spark, job, log.location)
+    return job.output_table(spark, SHARD_TOTALS).read().union(log.read()).drop("timestamp", "seq")
+
+
+STORE_EXPIRY_STREAM_SQL = f"""{with_events()},
+advances AS (SELECT shard, seq, event_ms FROM events WHERE event_ms > coalesce(stream_time_ms, -1))
+SELECT t.* EXCLUDE ("timestamp"), a.seq AS expired_by_seq
+FROM (SELECT shard, username, window_start_ms, {TOTAL} FROM kept GROUP BY ALL) t
+ASOF LEFT JOIN advances a ON a.shard = t.shard AND t.window_start_ms + 86400000 <= a.event_ms"""
+
+
 def _job(spark: SparkSession, data_dir: str, table: str = "logins", quarantined: bool = False) -> StreamJob:
     return StreamJob.under(run_folder(spark, "stream"), input_path(data_dir, table), quarantined)

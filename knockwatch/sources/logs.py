@@ -4,6 +4,7 @@ Topics need Spark's Kafka connector on the class path.
 """
 
 import re
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,11 +13,11 @@ from pyspark.sql.streaming import DataStreamReader
 
 from knockwatch import schemas
 from knockwatch.operators.json_records import parse_records
-from knockwatch.session import materialize
 from knockwatch.sources.folders import Folder
 from knockwatch.sources.tables import Layout, Table
 
 TOPIC_FORMAT = "kafka"
+TOPIC_BATCH_ROWS = 5_000_000
 _TOPIC_SCHEME = "kafka://"
 _MAX_PARTITIONS = 2**16
 
@@ -38,22 +39,46 @@ class Topic(NamedTuple):
         return Topic(servers, name)
 
 
-def read_log(spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream a log with the declared ``schema`` from its earliest position.
+class BatchLimits(NamedTuple):
+    """The most ``files`` or ``bytes`` of a folder, and the most ``rows`` of a topic, in one micro-batch."""
+
+    files: int | None = None
+    bytes: int | None = None
+    rows: int = TOPIC_BATCH_ROWS
 
-    Without ``files_per_batch``, a micro-batch takes all files that have appeared since the last one.
-    """
-    if topic := Topic.at(location):
-        options = {"kafka.bootstrap.servers": topic.servers, "subscribe": topic.name, "startingOffsets": "earliest"}
-        return from_messages(spark.readStream.format(TOPIC_FORMAT).options(**options).load(), schema)
-    return file_reader(spark, files_per_batch).schema(schema).parquet(as_pattern(spark, location))
 
+def read_current(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """The rows at a location as a batch: those of its current commits, or if it has none, of all its files."""
 
-def file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A stream reader for all visible files below a folder."""
+    def read(columns: str) -> DataFrame:
+        table = Table(spark, location, Layout(columns))
+        if table.labels():
+            return table.read()
+        return spark.read.schema(columns).option("recursiveFileLookup", True).parquet(location)
+
+    return _in_shape(read, schema)
+
+
+def read_log(spark: SparkSession, location: str, schema: str, limits: BatchLimits = BatchLimits()) -> DataFrame:
+    """Stream a log with the declared ``schema`` from its earliest position."""
+    if topic := Topic.at(location):
+        options = {"kafka.bootstrap.servers": topic.servers, "subscribe": topic.name, "startingOffsets": "earliest"}
+        reader = spark.readStream.format(TOPIC_FORMAT).options(**options, maxOffsetsPerTrigger=limits.rows)
+        return from_messages(reader.load(), schema)
+    if Table(spark, location, Layout(schema)).was_rewritten():
+        raise ValueError(f"The table at {location} has been rewritten, so a stream would see rows twice")
+    reader, pattern = file_reader(spark, limits), as_pattern(spark, location)
+    return _in_shape(lambda columns: reader.schema(columns).parquet(pattern), schema)
+
+
+def file_reader(spark: SparkSession, limits: BatchLimits) -> DataStreamReader:
+    """A stream reader for all visible files below a folder. Without a limit, a micro-batch takes all new ones."""
+    if limits.files and limits.bytes:
+        raise ValueError("Limit a micro-batch by files or by bytes, not by both")
+    bounds = {"maxFilesPerTrigger": limits.files, "maxBytesPerTrigger": limits.bytes}
     # By default Spark passes over a new file whose modification time is more than a week behind the others.
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return reader.options(**{name: bound for name, bound in bounds.items() if bound})
 
 
 def as_pattern(spark: SparkSession, location: str) -> str:
@@ -67,36 +92,25 @@ def as_pattern(spark: SparkSession, location: str) -> str:
 def from_messages(messages: DataFrame, schema: str) -> DataFrame:
     """Give broker messages the shape of a log of frames, of JSON records or of published results.
 
-    Each partition becomes a shard. A position follows the offset and is unique across partitions.
+    Rows also keep their ``partition_id`` and ``log_offset``. A position is unique across partitions,
+    but gives their order only within one. A JSON record comes with its parse ``status``, and with the
+    ``message`` itself for the quarantine.
     """
     position = F.col("offset") * _MAX_PARTITIONS + F.col("partition")
-    key = F.col("key").cast("string").alias("record_key")
+    key, value = F.col("key").cast("string").alias("record_key"), F.col("value")
+    place = [F.col("partition").alias("partition_id"), F.col("offset").alias("log_offset")]
     if schema == schemas.PUBLISHED_RESULTS:
-        value = F.col("value").cast("string").alias("record_value")
-        return messages.select(position.alias("result_seq"), F.col("timestamp").alias("published_at"), key, value)
+        sent = [position.alias("result_seq"), F.col("timestamp").alias("published_at"), key]
+        return messages.select(*sent, value.cast("string").alias("record_value"), *place)
     envelope = [position.alias("seq"), F.col("partition").alias("shard"), F.col("timestamp").alias("received_at"), key]
     if schema == schemas.LOGIN_FRAMES:
-        return messages.select(*envelope, F.col("value").alias("frame"))
-    if schema == schemas.LOGINS:
-        return parse_records(messages.select(*envelope, "value"), "value").drop("value", "status")
+        return messages.select(*envelope, value.alias("frame"), *place)
+    if schema in (schemas.LOGINS, schemas.PARTITIONED_LOGINS):
+        records = parse_records(messages.select(*envelope, *place, value.alias("message")), "message")
+        return records.select(*Layout(schemas.PARTITIONED_LOGINS).names, "message", "status")
     raise ValueError(f"A topic cannot carry rows of the shape {schema}")
 
 
-def interleave_partitions(rows: DataFrame, after: int) -> DataFrame:
-    """Give one micro-batch of a topic's rows new positions that follow ``after`` and span all partitions.
-
-    Offsets of different partitions say nothing about each other. Each partition's stretch is spread
-    evenly over the batch, which keeps its own order and puts rows of about the same moment together.
-    """
-    rows = rows.withColumn("offset", F.expr(f"seq div {_MAX_PARTITIONS}"))
-    length = F.max("offset") - F.min("offset") + 1
-    stretches = materialize(rows.groupBy("shard").agg(F.min("offset").alias("first"), length.alias("length")))
-    longest = stretches.agg(F.max("length")).first()[0] or 1
-    slot = F.expr(f"(offset - first) * {longest} div length")
-    positioned = rows.join(stretches, "shard").withColumn("seq", slot * _MAX_PARTITIONS + F.col("shard") + (after + 1))
-    return positioned.drop("offset", "first", "length")
-
-
 def create_log(spark: SparkSession, location: str) -> None:
     """Make a log's folder if it is missing, so that readers can start first. Topics are the broker's to create."""
     if not Topic.at(location):
@@ -114,3 +128,11 @@ def append_to_log(rows: DataFrame, location: str, layout: Layout, label: str, ke
         messages.write.format(TOPIC_FORMAT).options(**options).mode("append").save()
     else:
         Table(rows.sparkSession, location, layout).add(rows, label)
+
+
+def _in_shape(read: Callable[[str], DataFrame], schema: str) -> DataFrame:
+    """Read a folder with ``schema``. Results that this library has published have a plain ``key`` and ``value``."""
+    if "record_value" not in Layout(schema).names:
+        return read(schema)
+    either = {f"record_{name}": F.coalesce(f"record_{name}", name) for name in ("key", "value")}
+    return read(f"{schema}, key string, value string").withColumns(either).drop("key", "value")

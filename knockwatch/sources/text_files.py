@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from knockwatch.session import materialize
-from knockwatch.sources.logs import as_pattern, file_reader
+from knockwatch.sources.logs import BatchLimits, as_pattern, file_reader
 
 
-def read_text_lines(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
+def read_text_lines(spark: SparkSession, location: str, limits: BatchLimits = BatchLimits()) -> DataFrame:
     """Stream every ``line`` of the files at ``location``, with the file and the split that it came from."""
-    text = file_reader(spark, files_per_batch).option("lineSep", "\n").text(as_pattern(spark, location))
+    text = file_reader(spark, limits).option("lineSep", "\n").text(as_pattern(spark, location))
     return text.select(
         F.col("value").alias("line"), "_metadata.file_name", "_metadata.file_path", "_metadata.file_block_start"
     )

@@ -1,4 +1,6 @@
-"""A restart drill: show on a real log that stopping the window job loses and repeats nothing."""
+"""Drills that replay a real log: stopping the window job, and rolling out schemas under the decoding job."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from knockwatch import schemas
 from knockwatch.functions.instants import parse_instant
 from knockwatch.operators.windows import Tumbling
 from knockwatch.sources.tables import Layout, Table
+from knockwatch.streaming.decoding import decode_with_recovery, decoding_report
 from knockwatch.streaming.job import StreamJob
 from knockwatch.streaming.windowing import PUBLISHED_WINDOWS, publish_closed_windows
 
@@ -25,9 +28,7 @@ def restart_drill(logins: DataFrame, stop_at: str, folder: str, windows: Tumblin
     job = StreamJob.under(folder, log.location)
     output = job.output_table(spark, PUBLISHED_WINDOWS)
 
-    last_seq = logins.where(F.unix_millis("received_at") < parse_instant(stop_at)).agg(F.max("seq")).first()[0]
-    before_stop = F.lit(False) if last_seq is None else F.col("seq") <= last_seq
-    arrivals = {1: logins.where(before_stop), 2: logins.where(~before_stop)}
+    arrivals = dict(enumerate(_cut(logins, stop_at), start=1))
     published = []
     for run in (1, 2, 3):
         if run in arrivals:
@@ -41,3 +42,36 @@ def restart_drill(logins: DataFrame, stop_at: str, folder: str, windows: Tumblin
         "shard", "total.username", "window_start_ms", "total.loginattempt", "total.ipadress", "total.timestamp",
         "closed_in_run",
     )
+
+
+def rollout_drill(frames: DataFrame, early: DataFrame, late: DataFrame, register_at: str, folder: str) -> DataFrame:
+    """Decode a log under the ``early`` schemas, registering the ``late`` ones at an instant while the job runs.
+
+    Everything is written below the unused location ``folder``. Returns the outcome of every frame.
+    """
+    spark = frames.sparkSession
+    log = Table(spark, f"{folder}/log", Layout(schemas.LOGIN_FRAMES))
+    registry = Table(spark, f"{folder}/registry", Layout(schemas.LOGIN_SCHEMAS))
+    job = StreamJob.under(folder, log.location, quarantined=True)
+    before, after = _cut(frames, register_at)
+
+    registry.add(early, "early")
+    log.add(before, "early")
+    query = decode_with_recovery(spark, replace(job, interval="100 milliseconds"), registry.location)
+    try:
+        query.processAllAvailable()
+        registry.add(late, "late")
+        log.add(after, "late")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    # If no frame followed the new schemas, it takes the end of a backlog to recover the kept ones.
+    decode_with_recovery(spark, job, registry.location)
+    return decoding_report(spark, job)
+
+
+def _cut(log: DataFrame, instant: str) -> tuple[DataFrame, DataFrame]:
+    """The log up to the last row that was received before ``instant``, and the rest."""
+    last_seq = log.where(F.unix_millis("received_at") < parse_instant(instant)).agg(F.max("seq")).first()[0]
+    is_before = F.lit(False) if last_seq is None else F.col("seq") <= last_seq
+    return log.where(is_before), log.where(~is_before)

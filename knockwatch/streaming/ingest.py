@@ -1,4 +1,4 @@
-"""Streams that take logs in: load files, archive the input, drop resends, consume published results."""
+"""Streams that take logs in: load files, merge partitions, archive the input, drop resends, consume results."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from knockwatch import schemas
 from knockwatch.functions.instants import utc_date
+from knockwatch.operators.events import accepted
 from knockwatch.operators.frames import encode_frame
 from knockwatch.operators.json_records import parse_records
 from knockwatch.operators.windows import WINDOW_KEY, Tumbling
 from knockwatch.session import run_together
-from knockwatch.sources.logs import append_to_log, create_log
+from knockwatch.sources.logs import Topic, create_log
 from knockwatch.sources.store import quarantine_table
 from knockwatch.sources.tables import Layout
 from knockwatch.sources.text_files import number_lines, read_text_lines
@@ -20,7 +21,9 @@ from knockwatch.streaming.memory import recall
 LOADED_FRAMES = Layout(f"{schemas.LOGIN_FRAMES}, file_name string")
 EVENT_ARCHIVE = Layout(f"{schemas.LOGINS}, event_ms bigint, received_ms bigint", time="received_ms")
 CLEAN_LOG = Layout(f"{schemas.LOGINS}, event_ms bigint", time="event_ms")
+MERGED_LOG = Layout(f"{schemas.LOGINS}, source_seq bigint, arrival_ms bigint")
 
+_ENVELOPE = ("shard", "received_at", "record_key")
 _RESULT = "username string, window_start_ms bigint, loginattempt bigint, ipadress string, timestamp string"
 RECEIVED_RESULTS = Layout(f"{_RESULT}, publications bigint", WINDOW_KEY, "window_start_ms")
 _PUBLICATIONS = Layout(f"{_RESULT}, result_seq bigint", time="window_start_ms")
@@ -31,10 +34,13 @@ def load_lines(spark: SparkSession, job: StreamJob, text_files: bool = True) ->
     """Append each well-formed JSON line to the input log as a frame without a key, and quarantine the rest.
 
     The source is a folder of ``text_files``, or else a table of lines that are already numbered.
-    In a folder, a frame's position is its line's number, and all frames share shard 0 and its clock.
-    A topic assigns its own positions as tasks send to it, so it does not keep the order of the lines.
+    A frame's position is its line's number, and all frames share shard 0 and its clock. The log must
+    be a folder: a topic would number the frames as parallel tasks happen to send them.
     """
+    if Topic.at(job.output):
+        raise ValueError("A topic would not keep the order of the lines; load them into a folder")
     create_log(spark, job.output)
+    log = job.output_table(spark, LOADED_FRAMES)
     last_line = job.state_table(spark, "last_line", _LAST_LINE)
 
     def numbered(text: DataFrame, label: str) -> DataFrame:
@@ -44,11 +50,12 @@ def load_lines(spark: SparkSession, job: StreamJob, text_files: bool = True) ->
         return lines
 
     def handle(rows: DataFrame, label: str) -> None:
-        checked = parse_records(numbered(rows, label) if text_files else rows, "line")
-        job.screen(checked, schemas.LOGIN_LINES, label, lambda records: _append_frames(records, job.output, label))
+        lines = numbered(rows, label) if text_files else rows
+        needed = ["file_name", *schemas.RECORD_FIELDS]
+        job.screen(lines, parse_records(lines, "line"), needed, label, lambda rows: log.add(_as_frames(rows), label))
 
     if text_files:
-        return run_batches(read_text_lines(spark, job.source, job.files_per_batch).writeStream, job, handle)
+        return run_batches(read_text_lines(spark, job.source, job.limits).writeStream, job, handle)
     return run_batches(job.read(spark, schemas.LOGIN_LINES).writeStream, job, handle)
 
 
@@ -60,6 +67,20 @@ def load_report(spark: SparkSession, job: StreamJob) -> DataFrame:
     return loaded.union(rejects.select("line_id", "file_name", F.lit("rejected"), F.lit(None)))
 
 
+def merge_partitions(spark: SparkSession, job: StreamJob) -> StreamingQuery:
+    """Merge a partitioned log into one arrival order, and append its events to a log that is keyed by username.
+
+    Any other job can take that log as its source. An event's position in the old one is its ``source_seq``.
+    """
+    create_log(spark, job.output)
+    log = job.output_table(spark, MERGED_LOG)
+
+    def handle(batch: Batch) -> None:
+        log.add(batch.events.withColumn("record_key", F.col("username")), batch.label)
+
+    return run_event_batches(spark, job, handle, ordered=False, schema=schemas.PARTITIONED_LOGINS)
+
+
 def archive_log(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     """Append every event, however late, to a table laid out by day of receipt."""
     archive = job.output_table(spark, EVENT_ARCHIVE)
@@ -67,7 +88,7 @@ def archive_log(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     def handle(batch: Batch) -> None:
         archive.add(batch.events.withColumn("received_ms", F.unix_millis("received_at")), batch.label)
 
-    return run_event_batches(spark, job, handle, ordered=False)
+    return run_event_batches(spark, job, handle, ordered=False, keep=_ENVELOPE)
 
 
 def archive_report(spark: SparkSession, job: StreamJob) -> DataFrame:
@@ -97,15 +118,15 @@ def drop_resends(spark: SparkSession, job: StreamJob) -> StreamingQuery:
         firsts = batch.events.groupBy(*record).agg(first).select(*record, "first.*")
         clean.add(firsts.join(recall(clean, batch.events, record, batch.label), record, "left_anti"), batch.label)
 
-    return run_event_batches(spark, job, handle)
+    return run_event_batches(spark, job, handle, keep=_ENVELOPE)
 
 
 def consume_results(
-    spark: SparkSession, job: StreamJob, windows: Tumbling = Tumbling(), wide: bool = False
+    spark: SparkSession, job: StreamJob, windows: Tumbling = Tumbling(), wide: bool = True
 ) -> StreamingQuery:
     """Keep the last published result per username and window, and count its distinct ``publications``.
 
-    A total beyond 32 bits counts as unusable, unless the log is ``wide``.
+    Totals may have 64 bits. If the log is not ``wide``, those beyond 32 bits count as unusable.
     """
     job.pin(spark, size_ms=windows.size_ms)
     results = job.output_table(spark, RECEIVED_RESULTS)
@@ -122,13 +143,13 @@ def consume_results(
         )
 
     return run_event_batches(
-        spark, job, handle, ordered=False, schema=schemas.PUBLISHED_RESULTS,
-        decode=lambda rows: parse_records(rows, "record_value", wide),
+        spark, job, handle, ordered=False, schema=schemas.PUBLISHED_RESULTS, keep=(),
+        decode=lambda rows, label: parse_records(rows, "record_value", wide),
     )
 
 
-def _append_frames(records: DataFrame, log: str, label: str) -> None:
-    entries = records.select(
+def _as_frames(checked: DataFrame) -> DataFrame:
+    return accepted(checked).select(
         F.col("line_id").alias("seq"),
         F.lit(0).alias("shard"),
         F.current_timestamp().alias("received_at"),
@@ -136,4 +157,3 @@ def _append_frames(records: DataFrame, log: str, label: str) -> None:
         encode_frame().alias("frame"),
         "file_name",
     )
-    append_to_log(entries, log, LOADED_FRAMES, label, key=F.col("record_key"), value=F.col("frame"))

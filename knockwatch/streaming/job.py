@@ -7,9 +7,11 @@ in tables. Every write carries the micro-batch's label and every read of state a
 before that label, so a micro-batch that is replayed after a crash completes just its missing writes.
 """
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +21,18 @@ from knockwatch import schemas
 from knockwatch.operators.events import accepted, check_records, require_usable, route_by_username
 from knockwatch.session import run_together, scratch_space
 from knockwatch.sources.folders import Folder
-from knockwatch.sources.logs import Topic, interleave_partitions, read_log
+from knockwatch.sources.logs import TOPIC_BATCH_ROWS, BatchLimits, Topic, read_current, read_log
 from knockwatch.sources.store import quarantine
 from knockwatch.sources.tables import Layout, Table
+from knockwatch.streaming.merging import PartitionMerger, Unread, behind_the_end_of, served_in_the_batch
 
-TOPIC_SHARDS = 3
+ROUTED_SHARDS = 3
+COMPACT_AFTER = 20
 SHARD_CLOCKS = Layout("shard int, seq bigint, event_ms bigint")
+# Beside each clock lie the first position of the latest batch and the last before it, to check the order.
+_CHECKED_CLOCKS = SHARD_CLOCKS.plus("first_seq bigint, seq_before bigint")
+_MERGE_COLUMNS = ("partition_id", "log_offset", "received_at")
+_CLOSING = "closing."
 
 
 @dataclass(frozen=True)
@@ -40,10 +48,15 @@ class StreamJob:
         strict: Stop at an unusable row instead.
         interval: Keep running and look for input this often, such as ``"10 seconds"``. Without one,
             the job works off the backlog and returns.
-        files_per_batch: The most files in one micro-batch.
-        compact_after: Compact the state and an upserted output whenever they have this many commits.
+        files_per_batch: The most files of a folder in one micro-batch. Each file must continue the log.
+        bytes_per_batch: The same limit in bytes. Without either, a batch takes all new files, in any order.
+        rows_per_batch: The most messages of a topic in one micro-batch.
+        compact_after: Compact the changed days of the state and of upserted tables at this many commits.
+        vacuum: Delete what this run has written and then superseded, instead of leaving it for old readers.
+        retention_ms: Let stored totals expire when the stream's own time has moved this far past them.
         shards: In a job with a clock per shard, route events by username into this many, rather than
-            keep the log's. Events from a topic are always routed, since senders need not key them.
+            keep the log's. Events from a partitioned log are routed unless it is ``keyed``.
+        keyed: The senders partition the log by username, so each partition is a shard.
     """
 
     source: str
@@ -53,29 +66,44 @@ class StreamJob:
     strict: bool = False
     interval: str | None = None
     files_per_batch: int | None = None
-    compact_after: int | None = None
+    bytes_per_batch: int | None = None
+    rows_per_batch: int = TOPIC_BATCH_ROWS
+    compact_after: int | None = COMPACT_AFTER
+    vacuum: bool = False
+    retention_ms: int | None = None
     shards: int | None = None
+    keyed: bool = False
 
     @classmethod
     def under(cls, folder: str, source: str, quarantined: bool = False) -> "StreamJob":
         """A job over the backlog of ``source`` that keeps all it writes below one ``folder``."""
         return cls(source, f"{folder}/output", f"{folder}/state", f"{folder}/quarantine" if quarantined else None)
 
+    @property
+    def limits(self) -> BatchLimits:
+        """How large a micro-batch may be."""
+        return BatchLimits(self.files_per_batch, self.bytes_per_batch, self.rows_per_batch)
+
     def read(self, spark: SparkSession, schema: str = schemas.LOGINS) -> DataFrame:
         """The source as a stream."""
-        return read_log(spark, self.source, schema, self.files_per_batch)
+        return read_log(spark, self.source, schema, self.limits)
+
+    def kept_table(self, spark: SparkSession, location: str, layout: Layout) -> Table:
+        """A table that the job compacts and vacuums as it goes."""
+        return Table(spark, location, layout, self.compact_after, self.vacuum)
 
     def state_table(self, spark: SparkSession, name: str, layout: Layout) -> Table:
         """One of the tables in the job's state."""
-        return Table(spark, f"{self.state}/{name}", layout, self.compact_after)
+        return self.kept_table(spark, f"{self.state}/{name}", layout)
 
     def output_table(self, spark: SparkSession, layout: Layout) -> Table:
         """The job's output. A log is never compacted, since a stream that reads it would see its rows again."""
-        return Table(spark, self.output, layout, self.compact_after if layout.key else None)
+        return self.kept_table(spark, self.output, layout) if layout.key else Table(spark, self.output, layout)
 
     def pin(self, spark: SparkSession, **parameters: int) -> None:
         """Record the ``parameters`` that give the state its meaning, and refuse to resume with other ones."""
-        wanted = ",".join(f"{name}={value}" for name, value in {**parameters, "shards": self.shards}.items())
+        shards = "partitions" if self.keyed else self.shards
+        wanted = ",".join(f"{name}={value}" for name, value in {**parameters, "shards": shards}.items())
         recorded = Folder(spark, f"{self.state}/parameters").names()
         if recorded and recorded != [wanted]:
             raise ValueError(f"The state at {self.state} was built with {recorded[0]}, not with {wanted}")
@@ -92,33 +120,42 @@ class StreamJob:
             query.awaitTermination()
         return query
 
-    def screen(self, checked: DataFrame, schema: str, label: str, use: Callable[[DataFrame], None]) -> None:
-        """Pass a micro-batch's usable rows to ``use``, and quarantine the others or stop at them.
+    def screen(
+        self, rows: DataFrame, checked: DataFrame, needed: Sequence[str], label: str, use: Callable[[DataFrame], None]
+    ) -> None:
+        """Pass the ``needed`` columns and ``status`` of a micro-batch to ``use``, and set its unusable rows aside.
 
-        ``checked`` has the columns of the source's ``schema``, the log position first, and a ``status``.
+        ``checked`` is the source's ``rows``, whose first column is their position, with a ``status``.
+        Raw frames and lines are cached only where they are bound for the quarantine.
         """
+        source = rows.drop("status")
+        columns = list(dict.fromkeys([source.columns[0], *needed, "status"]))
+        evidence = [F.when(F.col("status") != "ok", F.col(name)).alias(name) for name in source.drop(*columns).columns]
         # The rows are cached for a moment only, and compressing them would cost more than decoding them did.
         checked.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
-        checked.persist()
+        cached = checked.select(*columns, *(evidence if self.quarantine else ())).persist()
         try:
             if self.strict:
-                require_usable(checked, position=checked.columns[0])
-            actions = [lambda: use(accepted(checked))]
+                require_usable(cached, position=columns[0])
+            actions = [lambda: use(cached.select(*columns))]
             if self.quarantine:
-                actions.append(lambda: quarantine(checked, self.quarantine, schema, label))
+                actions.append(lambda: quarantine(cached, self.quarantine, source.schema.toNullable().toDDL(), label))
             run_together(checked.sparkSession, *actions)
         finally:
-            checked.unpersist()
+            cached.unpersist()
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch of events, and for ordered jobs the shards' clocks before and after it."""
+    """One micro-batch of events. Ordered jobs also get the shards' clocks before and after it, and their range."""
 
     events: DataFrame
     label: str
     clocks_before: DataFrame | None = None
     clocks_after: DataFrame | None = None
+    shard_count: int = 0
+    slowest_ms: int | None = None
+    fastest_ms: int | None = None
 
 
 def run_batches(writer: DataStreamWriter, job: StreamJob, handle: Callable[[DataFrame, str], None]) -> StreamingQuery:
@@ -134,6 +171,33 @@ def run_batches(writer: DataStreamWriter, job: StreamJob, handle: Callable[[Data
     return job.finish(query)
 
 
+def run_to_the_end(
+    source: DataFrame,
+    job: StreamJob,
+    handle: Callable[[DataFrame, str], None],
+    first_written: Table,
+    has_work_left: Callable[[], bool],
+) -> StreamingQuery:
+    """:func:`run_batches`, and after a backlog one more batch without rows if the job ``has_work_left``.
+
+    Spark does not know of that closing batch. If it is the latest in the table that ``handle`` writes
+    first, it may have been interrupted, and is replayed before anything else.
+    """
+    spark = source.sparkSession
+
+    def close(label: str) -> None:
+        with scratch_space(spark):
+            handle(spark.createDataFrame([], source.schema).limit(0), label)
+
+    for label in first_written.labels()[-1:]:
+        if label.startswith(_CLOSING):
+            close(label)
+    query = run_batches(source.writeStream, job, handle)
+    if not job.interval and has_work_left():
+        close(_CLOSING + uuid.uuid4().hex)
+    return query
+
+
 def run_event_batches(
     spark: SparkSession,
     job: StreamJob,
@@ -141,39 +205,61 @@ def run_event_batches(
     *,
     ordered: bool = True,
     schema: str = schemas.LOGINS,
-    decode: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    decode: Callable[[DataFrame, str], DataFrame] = lambda rows, label: rows,
+    keep: Sequence[str] = ("shard",),
 ) -> StreamingQuery:
     """Decode and check each micro-batch of the source, set unusable rows aside, and ``handle`` its events.
 
+    Events have their position, the record, its time and the columns in ``keep``. Those of a topic or
+    another partitioned log get new positions in its merged order.
+
     Rows may lie in any order within a micro-batch. An ``ordered`` job stops with an error if a
     micro-batch reaches back before a position that it has already handled.
     """
-    clocks = job.state_table(spark, "clocks", SHARD_CLOCKS)
+    source = job.read(spark, schema)
+    clocks = job.state_table(spark, "clocks", _CHECKED_CLOCKS)
+    needed, shards, merger = [*keep, *schemas.RECORD_FIELDS, "event_ms"], job.shards, None
+    if {"seq", *_MERGE_COLUMNS} <= set(source.columns):
+        merger = PartitionMerger(partial(job.state_table, spark), _unread_partitions(spark, job, schema))
+        needed, shards = [*needed, *_MERGE_COLUMNS], shards or ROUTED_SHARDS
+
+    def handle_checked(checked: DataFrame, label: str) -> None:
+        events = merger.release(checked, label) if merger else accepted(checked)
+        if merger and job.keyed:
+            events = events.withColumn("shard", F.col("partition_id"))
+        elif shards:
+            events = route_by_username(events, shards)
+        handle(_clocked_batch(clocks, events, label) if ordered else Batch(events, label))
 
     def handle_rows(rows: DataFrame, label: str) -> None:
-        def handle_events(events: DataFrame) -> None:
-            handle(_clocked_batch(job, clocks, events, label) if ordered else Batch(events, label))
-
-        job.screen(check_records(decode(rows)), schema, label, handle_events)
+        job.screen(rows, check_records(decode(rows, label)), needed, label, partial(handle_checked, label=label))
 
-    return run_batches(job.read(spark, schema).writeStream, job, handle_rows)
+    if merger:
+        return run_to_the_end(source, job, handle_rows, merger.progress, merger.holds_events)
+    return run_batches(source.writeStream, job, handle_rows)
 
 
-def _clocked_batch(job: StreamJob, clocks: Table, events: DataFrame, label: str) -> Batch:
-    """Settle the positions and shards of ``events``, and advance the stored clocks past them."""
-    before = clocks.read(before=label)
-    last_seq = before.agg(F.max("seq")).first()[0]
-    shards = job.shards
+def _unread_partitions(spark: SparkSession, job: StreamJob, schema: str) -> Unread:
     if Topic.at(job.source):
-        events = interleave_partitions(events, after=last_seq or 0)
-        shards = shards or TOPIC_SHARDS
-    elif last_seq is not None:
-        first_seq = events.agg(F.min("seq")).first()[0]
-        if first_seq is not None and first_seq <= last_seq:
-            raise ValueError(f"The log is out of order: position {first_seq} came after position {last_seq}")
-    if shards:
-        events = route_by_username(events, shards)
-
-    ticks = events.select(*before.columns).unionByName(before)
-    clocks.replace(ticks.groupBy("shard").agg(F.max("seq").alias("seq"), F.max("event_ms").alias("event_ms")), label)
-    return Batch(events, label, before, clocks.written_by([label]))
+        # A job that keeps running has no closing batch, so it lets go once a batch is far from full.
+        return served_in_the_batch(job.rows_per_batch // 2 if job.interval else 0)
+    if job.files_per_batch or job.bytes_per_batch:
+        return behind_the_end_of(read_current(spark, job.source, schema))
+    return lambda progress: ()
+
+
+def _clocked_batch(clocks: Table, events: DataFrame, label: str) -> Batch:
+    """Advance the stored clocks past ``events``. The same pass finds out whether they continue the log."""
+    before = clocks.read(before=label).select(*SHARD_CLOCKS.names)
+    ticks = events.select(*before.columns, F.col("seq").alias("first_seq"))
+    ticks = ticks.unionByName(before.withColumn("seq_before", F.col("seq")), allowMissingColumns=True)
+    latest = [F.max(name).alias(name) for name in ("seq", "event_ms", "seq_before")]
+    clocks.replace(ticks.groupBy("shard").agg(*latest, F.min("first_seq").alias("first_seq")), label)
+
+    after = clocks.written_by([label])
+    first_seq, last_seq, *summary = after.coalesce(1).agg(
+        F.min("first_seq"), F.max("seq_before"), F.count("*"), F.min("event_ms"), F.max("event_ms")
+    ).first()
+    if None not in (first_seq, last_seq) and first_seq <= last_seq:
+        raise ValueError(f"The log is out of order: position {first_seq} came after position {last_seq}")
+    return Batch(events, label, before, after.select(*before.columns), *summary)

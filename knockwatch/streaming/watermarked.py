@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from knockwatch.functions.rendering import result_columns
@@ -23,6 +24,7 @@ from knockwatch.operators.windows import (
     with_event_time,
 )
 from knockwatch.session import set_missing
+from knockwatch.sources.logs import Topic
 from knockwatch.sources.tables import Layout
 from knockwatch.streaming.job import StreamJob, run_batches
 
@@ -82,7 +84,11 @@ def maintain_account_status(spark: SparkSession, job: StreamJob) -> StreamingQue
 def _events(spark: SparkSession, job: StreamJob) -> DataFrame:
     if job.quarantine or job.strict:
         raise ValueError("This job skips unusable rows; run the archive job on the same log to quarantine them")
-    return to_events(job.read(spark))
+    events = to_events(job.read(spark))
+    if Topic.at(job.source):
+        # Offsets of different partitions cannot be compared, so the broker's time decides which event came last.
+        return events.withColumn("seq", F.struct("received_at", "partition_id", "log_offset"))
+    return events
 
 
 @contextmanager

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from knockwatch import schemas
+from knockwatch.functions.instants import DAY_MS
 from knockwatch.functions.rendering import spaced_record_json
 from knockwatch.operators.clock import drop_late
 from knockwatch.operators.frames import decode_frames
@@ -15,12 +16,15 @@ from knockwatch.operators.joins import attach, broadcast_if_few
 from knockwatch.operators.scan import Arrivals
 from knockwatch.operators.windows import WINDOW_KEY, Tumbling, total_columns, tumbling_totals, with_running_total
 from knockwatch.session import run_together
-from knockwatch.sources.logs import append_to_log, create_log
-from knockwatch.sources.store import WINDOW_TOTALS, add_to_totals, totals_table
+from knockwatch.sources.logs import Topic, append_to_log, create_log
+from knockwatch.sources.store import WINDOW_TOTALS, add_to_totals
 from knockwatch.sources.tables import Layout, Table
-from knockwatch.streaming.job import Batch, StreamJob, run_event_batches
+from knockwatch.streaming.decoding import LiveRegistry
+from knockwatch.streaming.job import ROUTED_SHARDS, Batch, StreamJob, run_event_batches
 
 PUBLISHED_WINDOWS = Layout("shard int, key string, window_start_ms bigint, value string")
+# Consumers also find a position, which is that of the last event in the total, and the time of sending.
+_SENT_WINDOWS = PUBLISHED_WINDOWS.plus("result_seq bigint, published_at timestamp")
 TOTAL_UPDATES = Layout(
     "seq bigint, username string, window_start_ms bigint, running_total bigint, ipadress string, timestamp string"
 )
@@ -32,51 +36,58 @@ def publish_closed_windows(
     spark: SparkSession,
     job: StreamJob,
     windows: Tumbling = Tumbling(),
-    registry: DataFrame | None = None,
+    registry: DataFrame | str | None = None,
     totals: str | None = None,
 ) -> StreamingQuery:
     """Publish one record per shard, username and window when the shard's clock closes the window.
 
     The key is the username and the value is the total as JSON text. With a schema ``registry`` the
-    source holds frames, otherwise typed records. With ``totals``, the job also keeps the table at
-    that location current, so that lookups and published records rest on the same events.
+    source holds frames, otherwise typed records. A registry that is given by its location is read
+    anew for every micro-batch. With ``totals``, the job also keeps the table at that location
+    current, so that lookups and published records rest on the same events.
     """
+    windows.require_closed_within(job.retention_ms)
     job.pin(spark, **asdict(windows))
     create_log(spark, job.output)
     open_windows = job.state_table(spark, "open_windows", OPEN_WINDOWS)
+    table = job.kept_table(spark, totals, WINDOW_TOTALS) if totals else None
 
     def handle(batch: Batch) -> None:
         kept = drop_late(batch.events, windows, batch.clocks_before)
         carried = open_windows.read(before=batch.label)
         parts = kept.select(*carried.columns).unionByName(carried)
-        timed = attach(parts, broadcast_if_few(batch.clocks_after.select("shard", "event_ms")), ["shard"])
+        clocks = broadcast_if_few(batch.clocks_after.select("shard", "event_ms"), batch.shard_count)
+        timed = attach(parts, clocks, ["shard"])
         is_closed = windows.closing_time() <= F.col("event_ms")
         closed, still_open = (
             timed.where(side).groupBy(*WINDOW_KEY, "shard").agg(*total_columns()) for side in (is_closed, ~is_closed)
         )
         records = closed.withColumns({"key": F.col("username"), "value": spaced_record_json()})
+        records = records.withColumns({"result_seq": F.col("seq"), "published_at": F.current_timestamp()})
         writes = [
-            lambda: append_to_log(records, job.output, PUBLISHED_WINDOWS, batch.label, F.col("key"), F.col("value")),
+            lambda: append_to_log(records, job.output, _SENT_WINDOWS, batch.label, F.col("key"), F.col("value")),
             lambda: open_windows.replace(still_open, batch.label),
         ]
-        if totals:
-            writes.append(lambda: _upsert_totals(totals_table(spark, totals), kept, windows, batch.label))
+        if table:
+            writes.append(lambda: _upsert_totals(table, job, batch, kept, windows))
         run_together(spark, *writes)
 
     if registry is None:
         return run_event_batches(spark, job, handle)
+    known = LiveRegistry(spark, job, registry).at if isinstance(registry, str) else lambda label: registry
     return run_event_batches(
-        spark, job, handle, schema=schemas.LOGIN_FRAMES, decode=lambda frames: decode_frames(frames, registry)
+        spark, job, handle, schema=schemas.LOGIN_FRAMES, decode=lambda rows, label: decode_frames(rows, known(label))
     )
 
 
 def maintain_window_table(spark: SparkSession, job: StreamJob, windows: Tumbling = Tumbling()) -> StreamingQuery:
     """Keep the table of totals at ``job.output`` current, open windows included, for lookups to read."""
+    windows.require_closed_within(job.retention_ms)
     job.pin(spark, **asdict(windows))
     table = job.output_table(spark, WINDOW_TOTALS)
 
     def handle(batch: Batch) -> None:
-        _upsert_totals(table, drop_late(batch.events, windows, batch.clocks_before), windows, batch.label)
+        _upsert_totals(table, job, batch, drop_late(batch.events, windows, batch.clocks_before), windows)
 
     return run_event_batches(spark, job, handle)
 
@@ -89,9 +100,15 @@ def log_running_totals(spark: SparkSession, job: StreamJob, windows: Tumbling =
 def follow_running_totals(
     spark: SparkSession, job: StreamJob, windows: Tumbling, emit: Callable[[DataFrame, str], None]
 ) -> StreamingQuery:
-    """Call ``emit`` with each micro-batch's kept events and their ``running_total``, and with its label."""
+    """Call ``emit`` with each micro-batch's kept events and their ``running_total``, and with its label.
+
+    A day's sums are forgotten once its windows have closed in every shard. That is only certain if the
+    job routes the events, and so knows all shards. Otherwise they stay for the job's retention, if any.
+    """
+    windows.require_closed_within(job.retention_ms)
     job.pin(spark, **asdict(windows))
     sums = job.state_table(spark, "sums", _SUMS)
+    all_shards = None if job.keyed else job.shards or (Topic.at(job.source) and ROUTED_SHARDS)
 
     def handle(batch: Batch) -> None:
         kept = drop_late(batch.events, windows, batch.clocks_before)
@@ -101,9 +118,18 @@ def follow_running_totals(
             lambda: emit(with_running_total(kept, Arrivals(batch.events), opening), batch.label),
             lambda: sums.add(add_to_totals(tumbling_totals(kept, windows), opening), batch.label),
         )
+        is_complete = batch.shard_count == all_shards
+        _expire_days(sums, batch, windows.size_ms + windows.grace_ms if is_complete else job.retention_ms)
 
     return run_event_batches(spark, job, handle)
 
 
-def _upsert_totals(table: Table, kept: DataFrame, windows: Tumbling, label: str) -> None:
-    table.add(add_to_totals(tumbling_totals(kept, windows), table.around(kept, before=label)), label)
+def _upsert_totals(table: Table, job: StreamJob, batch: Batch, kept: DataFrame, windows: Tumbling) -> None:
+    table.add(add_to_totals(tumbling_totals(kept, windows), table.around(kept, before=batch.label)), batch.label)
+    _expire_days(table, batch, job.retention_ms)
+
+
+def _expire_days(table: Table, batch: Batch, retention_ms: int | None) -> None:
+    """Drop the whole days that even the slowest shard has left ``retention_ms`` behind. No row is read."""
+    if retention_ms and batch.slowest_ms is not None:
+        table.drop_before((batch.slowest_ms - retention_ms) // DAY_MS * DAY_MS)
