@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from knockwatch import schemas
 from knockwatch.analytics import address_models
 from knockwatch.application import load_profile, run_application
-from knockwatch.batch import changelog, codecs, lookup, totals
+from knockwatch.batch import changelog, codecs, lookup, reconcile, totals
 from knockwatch.functions.instants import parse_instant
 from knockwatch.operators.clock import with_lateness
 from knockwatch.operators.events import to_events
@@ -19,9 +20,10 @@ from knockwatch.operators.matching import PAIR_SPAN_MS
 from knockwatch.operators.windows import GRACE_MS, SESSION_GAP_MS, SLIDING_SPAN_MS, Hopping, Tumbling
 from knockwatch.plans.catalog import QUERIES
 from knockwatch.session import create_session, scratch_space
-from knockwatch.sources.store import totals_table
-from knockwatch.sources.tables import Table
-from knockwatch.streaming import alerts, ingest, sessions, watermarked, windowing
+from knockwatch.sources.logs import read_current
+from knockwatch.sources.store import SHARD_TOTALS, WINDOW_TOTALS
+from knockwatch.sources.tables import Layout, Table
+from knockwatch.streaming import alerts, decoding, expiry, ingest, sessions, watermarked, windowing
 from knockwatch.streaming.job import StreamJob
 
 Arguments = argparse.Namespace
@@ -30,19 +32,25 @@ Action = Callable[[SparkSession, Arguments], object]
 _OPTION_HELP = {
     "changes": "Parquet table of a store's JSON change log",
     "data": "folder of the input tables",
+    "expiry_log": "where expired entries go",
     "frames": "Parquet log of framed Avro messages",
     "labels": "Parquet table of verdicts on addresses",
     "logins": "Parquet log of typed records",
     "model": "folder of the saved model",
     "output": "where results go",
+    "payloads": "text files of exported results or of answers",
+    "registry": "table of writer schemas",
+    "results": "Parquet log of published results, with their shards",
     "rejects": "where unusable rows go",
     "source": "log to read: a folder, or kafka://host:port/topic",
     "state": "durable folder for this job's progress and memory",
     "totals": "stored table of window totals",
+    "compact_after": "commits at which changed days of state and upserted tables are compacted",
     "gap_ms": "silence that ends a session",
     "grace_ms": "how long past its end a window accepts events",
     "min_users": "usernames within a minute that raise an alert",
     "retention_ms": "how long a window is kept after its start",
+    "rows_per_batch": "most messages of a topic per micro-batch",
     "schema_id": "id to write into each frame's header",
     "span_ms": "how far back an event's total reaches",
     "step_ms": "time between the starts of two windows",
@@ -78,6 +86,8 @@ def _parser() -> argparse.ArgumentParser:
     ask.add_argument("--from", dest="from_time", required=True, help="first window start, as an ISO instant")
     ask.add_argument("--to", dest="to_time", required=True, help="last window start, as an ISO instant")
     ask.add_argument("--username", help="one user instead of all")
+    ask.add_argument("--output", help="new folder for the answer as JSON lines; use it for large answers")
+    ask.add_argument("--expiring", action="store_true", help="the table is that of 'stream expiring-store'")
 
     query = _command(commands, "query", "run a ready-made query over a folder of input tables", _query, "data")
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the 'queries' command")
@@ -101,13 +111,17 @@ def _add_streams(jobs) -> None:
             job = StreamJob(**{field.name: getattr(a, field.name) for field in dataclasses.fields(StreamJob)})
             run(spark, job, *options(spark, a)).awaitTermination()
 
+        numbers |= {"rows_per_batch": StreamJob.rows_per_batch, "compact_after": StreamJob.compact_after}
         parser = _command(jobs, name, run, action, "source", "output", "state", **numbers)
         parser.add_argument("--quarantine", help="where unusable rows go")
         parser.add_argument("--strict", action="store_true", help="stop at an unusable row")
         parser.add_argument("--interval", help="keep running and look for input this often, such as '10 seconds'")
-        parser.add_argument("--files-per-batch", type=int, help="most files per micro-batch")
-        parser.add_argument("--compact-after", type=int, help="compact state and upserted tables at this many commits")
+        parser.add_argument("--files-per-batch", type=int, help="most files per micro-batch, if each continues the log")
+        parser.add_argument("--bytes-per-batch", type=int, help="the same limit in bytes")
+        parser.add_argument("--retention-ms", type=int, help="let stored totals expire this far behind the stream")
+        parser.add_argument("--vacuum", action="store_true", help="delete what this run writes and then supersedes")
         parser.add_argument("--shards", type=int, help="route by username into this many shards with own clocks")
+        parser.add_argument("--keyed", action="store_true", help="the topic's partitions already go by username")
         return parser
 
     tumbling = {"window_ms": Tumbling.size_ms, "grace_ms": GRACE_MS}
@@ -116,13 +130,17 @@ def _add_streams(jobs) -> None:
     publish = stream(
         "publish",
         windowing.publish_closed_windows,
-        lambda spark, a: [_windows(a), None if a.decoded else _registry(spark, a), a.totals],
+        lambda spark, a: [_windows(a), None if a.decoded else a.registry or record_registry(spark), a.totals],
         **tumbling,
     )
     publish.add_argument("--registry", help="table of writer schemas; without it only schema 1 is known")
     publish.add_argument("--decoded", action="store_true", help="the source holds typed records, not frames")
     publish.add_argument("--totals", help="also keep the table of totals at this location current")
     stream("window-table", windowing.maintain_window_table, lambda spark, a: [_windows(a)], **tumbling)
+    expiring = stream(
+        "expiring-store", expiry.maintain_expiring_store, lambda spark, a: [a.expiry_log, _windows(a)], **tumbling
+    )
+    _add_location(expiring, "expiry_log")
     stream("running-totals", windowing.log_running_totals, lambda spark, a: [_windows(a)], **tumbling)
     stream("tumbling", watermarked.publish_tumbling_windows, lambda spark, a: [_windows(a)], **tumbling)
     stream(
@@ -158,12 +176,17 @@ def _add_streams(jobs) -> None:
     stream("spray-alerts", alerts.alert_on_spraying, lambda spark, a: [a.min_users], min_users=alerts.SPRAY_USERS)
     stream("new-addresses", alerts.notify_new_addresses)
     stream("shared-addresses", alerts.pair_shared_addresses, lambda spark, a: [a.within_ms], within_ms=PAIR_SPAN_MS)
+    stream("merge-partitions", ingest.merge_partitions)
+    _add_location(stream("decode", decoding.decode_with_recovery, lambda spark, a: [a.registry]), "registry")
     stream("archive", ingest.archive_log)
     stream("drop-resends", ingest.drop_resends)
     consume = stream(
-        "consume", ingest.consume_results, lambda spark, a: [Tumbling(a.window_ms), a.wide], window_ms=Tumbling.size_ms
+        "consume",
+        ingest.consume_results,
+        lambda spark, a: [Tumbling(a.window_ms), not a.narrow],
+        window_ms=Tumbling.size_ms,
     )
-    consume.add_argument("--wide", action="store_true", help="accept totals beyond 32 bits")
+    consume.add_argument("--narrow", action="store_true", help="treat totals beyond 32 bits as damage")
 
 
 def _add_store_jobs(jobs) -> None:
@@ -178,13 +201,14 @@ def _add_store_jobs(jobs) -> None:
         totals.rebuild_live_totals(_events(spark, a), a.totals, _windows(a))
 
     def merge(spark: SparkSession, a: Arguments) -> None:
-        totals.merge_backlog(_read(spark, a.logins, schemas.LOGINS), a.totals, a.rejects, a.label, _windows(a))
+        totals.merge_backlog(read_current(spark, a.logins, schemas.LOGINS), a.totals, a.rejects, a.label, _windows(a))
 
     def correct(spark: SparkSession, a: Arguments) -> None:
         totals.apply_corrections(with_lateness(_events(spark, a), _windows(a)), a.totals, a.label)
 
     def restore(spark: SparkSession, a: Arguments) -> None:
-        changelog.restore_totals(_read(spark, a.changes, schemas.STORE_CHANGES), a.totals, a.rejects, a.wide)
+        changes = read_current(spark, a.changes, schemas.STORE_CHANGES)
+        changelog.restore_totals(changes, a.totals, a.rejects, wide=not a.narrow)
 
     def dump(spark: SparkSession, a: Arguments) -> None:
         changelog.as_changes(_stored(spark, a).read()).write.parquet(a.output)
@@ -209,35 +233,46 @@ def _add_store_jobs(jobs) -> None:
     ):
         parser.add_argument("--label", required=True, help="names this change; repeating a label does nothing")
     restoring = _command(jobs, "restore", changelog.restore_totals, restore, "changes", "totals", "rejects")
-    restoring.add_argument("--wide", action="store_true", help="accept totals beyond 32 bits, as 'dump' may write")
+    restoring.add_argument("--narrow", action="store_true", help="treat totals beyond 32 bits as damage")
     _command(jobs, "dump", changelog.as_changes, dump, "totals", "output")
     _command(jobs, "export", codecs.export_json, export, "totals", "output")
-    expiry = _command(jobs, "expire", totals.expire, expire, "totals", retention_ms=totals.RETENTION_MS)
-    expiry.add_argument("--now", required=True, help="the stream's event time, as an ISO instant")
+    expiring = _command(jobs, "expire", totals.expire, expire, "totals", retention_ms=totals.RETENTION_MS)
+    expiring.add_argument("--now", required=True, help="the stream's event time, as an ISO instant")
     _command(jobs, "compact", Table.compact, compact, "totals")
     _command(jobs, "superseded", Table.superseded, superseded, "totals")
 
 
 def _add_log_jobs(jobs) -> None:
     def validate(spark: SparkSession, a: Arguments) -> None:
-        codecs.validate_log(_read(spark, a.logins, schemas.LOGINS), a.rejects, a.strict)
+        codecs.validate_log(read_current(spark, a.logins, schemas.LOGINS), a.rejects, a.strict)
 
     def encode(spark: SparkSession, a: Arguments) -> None:
-        codecs.encode_log(_read(spark, a.logins, schemas.LOGINS), a.output, a.rejects, a.schema_id)
+        codecs.encode_log(read_current(spark, a.logins, schemas.LOGINS), a.output, a.rejects, a.schema_id)
 
     def decode(spark: SparkSession, a: Arguments) -> None:
-        codecs.decode_log(_read(spark, a.frames, schemas.LOGIN_FRAMES), _registry(spark, a), a.output, a.rejects)
+        codecs.decode_log(read_current(spark, a.frames, schemas.LOGIN_FRAMES), _registry(spark, a), a.output, a.rejects)
+
+    def compare(spark: SparkSession, a: Arguments) -> None:
+        logins = read_current(spark, a.logins, schemas.LOGINS)
+        results = read_current(spark, a.results, schemas.SHARD_RESULTS)
+        reconcile.reconcile(logins, results, a.output, a.rejects, _windows(a))
+
+    def import_results(spark: SparkSession, a: Arguments) -> None:
+        codecs.import_results(codecs.read_result_files(spark, a.payloads), a.rejects).write.parquet(a.output)
 
     validation = _command(jobs, "validate", codecs.validate_log, validate, "logins", "rejects")
     validation.add_argument("--strict", action="store_true", help="fail on an unusable row")
     _command(jobs, "encode", codecs.encode_log, encode, "logins", "output", "rejects", schema_id=RECORD_SCHEMA_ID)
-    decoding = _command(jobs, "decode", codecs.decode_log, decode, "frames", "output", "rejects")
-    decoding.add_argument("--registry", help="table of writer schemas; without it only schema 1 is known")
+    decoder = _command(jobs, "decode", codecs.decode_log, decode, "frames", "output", "rejects")
+    decoder.add_argument("--registry", help="table of writer schemas; without it only schema 1 is known")
+    numbers = {"window_ms": Tumbling.size_ms, "grace_ms": GRACE_MS}
+    _command(jobs, "reconcile", reconcile.reconcile, compare, "logins", "results", "output", "rejects", **numbers)
+    _command(jobs, "import-results", codecs.import_results, import_results, "payloads", "output", "rejects")
 
 
 def _add_model_jobs(jobs) -> None:
     def train(spark: SparkSession, a: Arguments) -> None:
-        known = address_models.verdicts(_read(spark, a.labels, schemas.ADDRESS_LABELS), a.before)
+        known = address_models.verdicts(read_current(spark, a.labels, schemas.ADDRESS_LABELS), a.before)
         address_models.train_hostility_model(address_models.address_features(_events(spark, a)), known, a.model)
 
     def score(spark: SparkSession, a: Arguments) -> None:
@@ -255,26 +290,33 @@ def _command(commands, name: str, about: str | Callable, action: Action, *locati
     parser = commands.add_parser(name, help=summary, description=summary)
     parser.set_defaults(action=action)
     for location in locations:
-        parser.add_argument(f"--{location}", required=True, metavar="LOCATION", help=_OPTION_HELP[location])
+        _add_location(parser, location)
     for number, default in numbers.items():
         meaning = f"{_OPTION_HELP[number]} (default {default})"
         parser.add_argument(f"--{number.replace('_', '-')}", type=int, default=default, metavar="N", help=meaning)
     return parser
 
 
+def _add_location(parser: argparse.ArgumentParser, name: str) -> None:
+    parser.add_argument(f"--{name.replace('_', '-')}", required=True, metavar="LOCATION", help=_OPTION_HELP[name])
+
+
 def _run(spark: SparkSession, a: Arguments) -> None:
     overrides = {name: value for name in ("root", "lines") if (value := getattr(a, name))}
     print(run_application(spark, load_profile(a.profile, a.settings, **overrides)))
 
 
 def _lookup(spark: SparkSession, a: Arguments) -> None:
+    table = _stored(spark, a, SHARD_TOTALS if a.expiring else WINDOW_TOTALS)
     if a.username is None:
-        answer = lookup.lookup_all(_stored(spark, a), a.from_time, a.to_time)
+        answer = lookup.lookup_all(table, a.from_time, a.to_time)
     else:
-        answer = lookup.lookup_user(_stored(spark, a), a.username, a.from_time, a.to_time)
-    for piece in lookup.as_json_array(answer):
-        print(piece, end="")
-    print()
+        answer = lookup.lookup_user(table, a.username, a.from_time, a.to_time)
+    if a.output:
+        lookup.as_json_lines(answer).write.text(a.output)
+    else:
+        sys.stdout.writelines(lookup.as_json_array(answer))
+        print()
 
 
 def _query(spark: SparkSession, a: Arguments) -> None:
@@ -298,20 +340,16 @@ def _windows(a: Arguments) -> Tumbling:
     return Tumbling(a.window_ms, a.grace_ms)
 
 
-def _read(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(location)
-
-
 def _events(spark: SparkSession, a: Arguments) -> DataFrame:
-    return to_events(_read(spark, a.logins, schemas.LOGINS))
+    return to_events(read_current(spark, a.logins, schemas.LOGINS))
 
 
 def _registry(spark: SparkSession, a: Arguments) -> DataFrame:
-    return _read(spark, a.registry, schemas.LOGIN_SCHEMAS) if a.registry else record_registry(spark)
+    return read_current(spark, a.registry, schemas.LOGIN_SCHEMAS) if a.registry else record_registry(spark)
 
 
-def _stored(spark: SparkSession, a: Arguments) -> Table:
-    table = totals_table(spark, a.totals)
+def _stored(spark: SparkSession, a: Arguments, layout: Layout = WINDOW_TOTALS) -> Table:
+    table = Table(spark, a.totals, layout)
     if not table.labels():
         raise FileNotFoundError(f"There is no table of totals at {a.totals}")
     return table

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knockwatch.batch.changelog import change_history
-from knockwatch.batch.codecs import decode_log, encode_log, export_json, validate_log
+from knockwatch.batch.codecs import decode_log, encode_log, export_json, import_results, read_result_files, validate_log
 from knockwatch.operators.events import fail_counts
 from knockwatch.operators.windows import tumbling_totals
 from knockwatch.plans.sql_terms import RESULT, instant, parsed, with_events
@@ -167,6 +167,20 @@ SELECT username, window_start_ms,
 FROM totals"""
 
 
+def reimport_exported_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every window total as a lookup result, and read the files back into typed rows.
+
+    It shows that a consumer gets exactly what was exported, whatever the names hold and however large
+    the totals are. There is one row per exported line.
+    """
+    folder = run_folder(spark, "export")
+    export_json(tumbling_totals(read_events(spark, data_dir)), folder)
+    return import_results(read_result_files(spark, f"{folder}/results"), f"{folder}/damaged").drop("file_name", "item")
+
+
+REIMPORT_EXPORTED_RESULTS_SQL = f"{with_events()} SELECT 'ok' AS status, username, {RESULT} FROM totals"
+
+
 def ingest_store_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode a store's change log into typed rows, keeping deletions apart from damaged payloads.
 

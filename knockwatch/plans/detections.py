@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from knockwatch.analytics import detections
+from knockwatch.analytics import detections, lockouts
 from knockwatch.operators.windows import tumbling_totals
 from knockwatch.plans.sql_terms import with_events
 from knockwatch.sources.inputs import read_events
@@ -128,3 +128,30 @@ daily AS (
 )
 SELECT username, event_date, event_count, baseline_days, earlier / baseline_days AS baseline_mean
 FROM daily JOIN days USING (event_date) WHERE event_count >= 10 AND event_count * baseline_days > 3 * earlier"""
+
+
+def replay_account_lockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The locks that a 15-minute lockout after 5 attempts in a window would have set, and what they would block.
+
+    It shows before the rule is switched on how many guesses it would stop, and whom it would shut out.
+    There is one row per lock; failures during a lock do not extend it.
+    """
+    return lockouts.replay_lockouts(tumbling_totals(read_events(spark, data_dir)))
+
+
+REPLAY_ACCOUNT_LOCKOUTS_SQL = f"""{with_events()},
+flagged AS MATERIALIZED (
+    SELECT username, window_start_ms + 10000 AS lock_start_ms, loginattempt AS trigger_total
+    FROM totals WHERE loginattempt >= 5
+),
+locks AS (
+    SELECT username, min(lock_start_ms) AS lock_start_ms FROM flagged GROUP BY username
+    UNION ALL
+    SELECT username, min(f.lock_start_ms) FROM locks l JOIN flagged f USING (username)
+    WHERE f.lock_start_ms - 10000 >= l.lock_start_ms + 900000 GROUP BY username
+)
+SELECT l.username, lock_start_ms, lock_start_ms + 900000 AS lock_end_ms, trigger_total,
+    count(seq) AS blocked_events, coalesce(sum(loginattempt), 0)::BIGINT AS blocked_attempts
+FROM (SELECT * FROM locks JOIN flagged USING (username, lock_start_ms)) l
+LEFT JOIN events e ON e.username = l.username AND event_ms >= lock_start_ms AND event_ms < lock_start_ms + 900000
+GROUP BY ALL"""

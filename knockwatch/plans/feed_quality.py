@@ -1,10 +1,12 @@
-"""How trustworthy the feed is: lateness, wrong clocks, resends and spellings."""
+"""How trustworthy the feed is: lateness, wrong clocks, resends, spellings and wrong results."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from knockwatch.analytics import feed_quality
+from knockwatch.batch.reconcile import reconcile
 from knockwatch.operators.clock import drop_late
-from knockwatch.plans.sql_terms import millis, utc, with_events
+from knockwatch.plans.sql_terms import TOTAL, millis, parsed, utc, with_events
+from knockwatch.session import run_folder
 from knockwatch.sources.inputs import read_events, read_input
 
 
@@ -149,3 +151,32 @@ SELECT lower(regexp_replace(trimmed, '(\pL[.'':]*)Σ([.'':]*(?:$|[^\pL.'':]))',
     count(*) AS spellings, sum(n)::BIGINT AS event_count, sum(weight)::BIGINT AS attempts,
     first(username ORDER BY n DESC, username) AS main_spelling, max(n) AS main_event_count
 FROM spelt GROUP BY folded_name HAVING spellings > 1"""
+
+
+def reconcile_published_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare a site's output log with a replay of its input log, and list what it got wrong.
+
+    A job can lose, repeat or miscount results without any error. There is one row per shard, username
+    and window with a ``finding``, beside the expected and the last published values.
+    """
+    folder = run_folder(spark, "reconcile")
+    logins, results = (read_input(spark, data_dir, name) for name in ("site_logins", "site_results"))
+    return reconcile(logins, results, f"{folder}/findings", f"{folder}/unusable").read()
+
+
+RECONCILE_PUBLISHED_RESULTS_SQL = f"""
+SELECT shard, username, window_start_ms,
+    CASE WHEN p.total IS NULL THEN 'missing' WHEN e.loginattempt IS NULL THEN 'unexpected'
+        WHEN (e.loginattempt, e.ipadress, e."timestamp") <> (p.total, p.address, p.instant) THEN 'differing'
+        WHEN p.sent > 1 THEN 'repeated' END AS finding,
+    coalesce(p.sent, 0) AS publications,
+    e.loginattempt AS expected_total, e.ipadress AS expected_ipadress, e."timestamp" AS expected_timestamp,
+    p.total AS published_total, p.address AS published_ipadress, p.instant AS published_timestamp
+FROM ({with_events("site_logins")}
+    SELECT shard, username, window_start_ms, {TOTAL}
+    FROM kept WHERE window_start_ms + 10005 <= final_time_ms GROUP BY ALL
+) e FULL JOIN ({with_events(parsed("site_results", "record_value", "result_seq AS seq, shard", total="BIGINT"))}
+    SELECT shard, username, window_start_ms, count(DISTINCT seq) AS sent, arg_max(loginattempt, seq) AS total,
+        arg_max(ipadress, seq) AS address, arg_max("timestamp", seq) AS instant
+    FROM events GROUP BY ALL
+) p USING (shard, username, window_start_ms) WHERE finding IS NOT NULL"""

@@ -38,7 +38,7 @@ totals AS (SELECT username, window_start_ms, event_date, count(*) AS event_count
 live_totals AS (SELECT username, window_start_ms, {TOTAL} FROM kept GROUP BY ALL)"""
 
 
-def parsed(table: str, text: str, columns: str) -> str:
+def parsed(table: str, text: str, columns: str, total: str = "INT") -> str:
     """A subquery: ``columns``, whether ``text`` is well-formed record JSON (``ok``), and if so its fields."""
     strings = " AND ".join(
         f"json_type(doc, '$.{name}') = 'VARCHAR'" for name in RECORD_FIELDS if name != "loginattempt"
@@ -46,11 +46,11 @@ def parsed(table: str, text: str, columns: str) -> str:
     return f"""(
     SELECT {columns},
         coalesce({strings} AND json_type(doc, '$.loginattempt') IN ('BIGINT', 'UBIGINT')
-            AND TRY_CAST(doc ->> 'loginattempt' AS INT) IS NOT NULL
+            AND TRY_CAST(doc ->> 'loginattempt' AS {total}) IS NOT NULL
             AND len(json_keys(doc)) = list_unique(json_keys(doc)), false) AS ok,
         CASE WHEN ok THEN doc ->> 'username' END AS username,
         CASE WHEN ok THEN doc ->> 'ipadress' END AS ipadress,
-        CASE WHEN ok THEN TRY_CAST(doc ->> 'loginattempt' AS INT) END AS loginattempt,
+        CASE WHEN ok THEN TRY_CAST(doc ->> 'loginattempt' AS {total}) END AS loginattempt,
         CASE WHEN ok THEN doc ->> 'timestamp' END AS "timestamp"
     FROM (SELECT *, CASE WHEN json_valid({text}) THEN {text} END AS doc FROM {table})
 )"""
