@@ -56,7 +56,24 @@ def tables(seed: int, rows: int = 1500) -> dict[str, list[tuple]]:
         built[name] += built[name][::5]
     for table in built.values():
         chance.shuffle(table)
-    return built
+    return built | _site(chance, rows // 3)
+
+
+def _site(chance: random.Random, count: int) -> dict[str, list[tuple]]:
+    """A partitioned log whose clocks tie and step back, and a faulty output log of it."""
+    offsets, rows = dict.fromkeys((0, 1, 7), 0), []
+    for seq, shard, received_at, *rest in _logins(chance, count):
+        partition = chance.choice([0, 0, 0, 1, 7])
+        offsets[partition] += chance.choice([0, 1, 1, 10**12])
+        received_at = received_at.replace(microsecond=0) - timedelta(seconds=chance.choice([0] * 9 + [90]))
+        rows.append((seq, shard, received_at, *rest, partition, offsets[partition]))
+    events = by_hand.events([dict(zip(("seq", "shard", "received_at", "key", *RECORD_FIELDS), row)) for row in rows])
+    results = []
+    for shard, username, _, value in by_hand.published(events, grace=0):
+        wrong = value.replace('"loginattempt": 1', '"loginattempt": 11')
+        for text in chance.choice([[value]] * 5 + [[], [value, value], [value, wrong], [wrong, value], [value[:-1]]]):
+            results.append((len(results), chance.choice([shard] * 20 + [9]), moment(T0), username, text))
+    return {"site_logins": chance.sample(rows, len(rows)), "site_results": results + results[::7]}
 
 
 def _anchors() -> list[int]:

@@ -1,4 +1,7 @@
-"""The application and its command line, from text files to answers. All names and addresses are made up."""
+"""The application and its command line, from text files to answers.
+
+The demo's events and answers are the golden values of FIXTURES.md. All others are made up for the tests.
+"""
 
 import gzip
 import json
@@ -51,6 +54,10 @@ def test_open_windows_answer_lookups_before_anything_is_published(spark, tmp_pat
     assert command(capsys, lookup) == f"[{ANDREW},{MIKE}]"
     assert command(capsys, f"{lookup} --username mike") == f"[{MIKE}]"
     assert command(capsys, f"{lookup} --username Mike") == "[]"
+    command(capsys, f"{lookup} --output {tmp_path}/answer")
+    command(capsys, f"log import-results --payloads {tmp_path}/answer --output {tmp_path}/in --rejects {tmp_path}/bad")
+    imported = spark.read.parquet(f"{tmp_path}/in")
+    assert bag(imported, "username", "failattemptCount") == bag([("mike", 4), ("andrew", 5)])
 
     write_lines(tmp_path / "incoming/another.jsonl", [line("zed", "z", 60_000), line("mike", "too late", 1)])
     run_application(spark, profile)
@@ -102,7 +109,8 @@ def test_broker_messages_take_the_shape_of_each_log(spark):
     for schema, last_value in (
         (schemas.LOGIN_FRAMES, value), (schemas.LOGINS, iso(T0)), (schemas.PUBLISHED_RESULTS, value.decode())
     ):
-        log = from_messages(messages, schema)
+        assert bag(from_messages(messages, schema), "partition_id", "log_offset") == bag([(0, 7), (1, 7), (0, 8)])
+        log = from_messages(messages, schema).select(frame_of(spark, [], schema).columns)
         first, second, third = log.collect()
         assert log.dtypes == frame_of(spark, [], schema).dtypes
         assert first[0] < second[0] < third[0] and first[-1] == last_value

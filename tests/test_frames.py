@@ -11,7 +11,7 @@ from knockwatch.plans.codecs import decode_login_frames
 from tests import by_hand
 from tests.support import T0, bag, frame_of, login, moment, read_rows
 
-# A sign-in that is made up for the tests.
+# The golden sign-in of FIXTURES.md.
 RECORD = ("mike", "205.23.45.45", 1, "2021-03-17T09:02:00.000Z")
 
 

@@ -1,14 +1,12 @@
 """Streams give the same result however their input is batched and wherever they are interrupted.
 
-All names and addresses are made up for the tests.
+The events of jean and thomas are the golden values of FIXTURES.md. All others are made up for the tests.
 """
 
 import json
-import random
 import re
 from dataclasses import replace
 from functools import partial
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -23,7 +21,7 @@ from knockwatch.sources.tables import Table
 from knockwatch.streaming import alerts, ingest, sessions, watermarked, windowing
 from knockwatch.streaming.job import StreamJob
 from tests import by_hand
-from tests.support import T0, bag, log_of, login, moment, read_rows, run_sql, write_rows
+from tests.support import T0, append, bag, log_of, login, moment, read_rows, run_in_segments, run_sql, segments
 
 ORDERED_JOBS = [
     (windowing.maintain_window_table, WINDOW_TOTALS, streams.LIVE_WINDOW_TABLE_SQL),
@@ -45,38 +43,6 @@ def job(tmp_path):
     return StreamJob.under(str(tmp_path), f"{tmp_path}/log")
 
 
-def append(job, rows, schema=schemas.LOGINS):
-    """Add a file to the job's source; it is hidden until it is complete."""
-    hidden = Path(write_rows(Path(job.source) / "_arriving", rows, schema))
-    hidden.rename(hidden.with_name(f"{len(list(hidden.parent.iterdir())):04}.parquet"))
-
-
-def segments(folder, table, in_order=True):
-    """A table cut into three files that follow each other in the log, each shuffled inside."""
-    chance = random.Random(11)
-    rows = [tuple(row.values()) for row in read_rows(folder, table)]
-    rows.sort(key=lambda row: row[0] if in_order else chance.random())
-    cuts = [0, len(rows) * 2 // 5, len(rows) * 2 // 5 + 25, len(rows)]
-    return [chance.sample(rows[start:end], end - start) for start, end in zip(cuts, cuts[1:])]
-
-
-def lose_last_acknowledgement(job):
-    """Leave things as after a crash between a micro-batch's writes and Spark's record that it ended."""
-    commits = Path(job.state) / "progress" / "commits"
-    last = max(int(file.name) for file in commits.glob("[0-9]*"))
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
-def run_in_segments(run, job, parts, schema=schemas.LOGINS):
-    for number, rows in enumerate(parts):
-        append(job, rows, schema)
-        run(job)
-        if number == 1:
-            lose_last_acknowledgement(job)
-            run(job)
-
-
 def assert_stored(spark, job, layout, folder, statement):
     expected = run_sql(folder, statement)
     columns = [name for name in expected.column_names if name in layout.names]

@@ -1,29 +1,52 @@
-"""The main job between two topics, with a stand-in for the connector that has its columns and options."""
+"""Jobs on partitioned logs, with a stand-in for the broker's connector that has its columns and options.
+
+All names, addresses and damaged messages are made up for the tests.
+"""
 
 import json
+import random
 import uuid
+from dataclasses import replace
 from pathlib import Path
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourceStreamReader, WriterCommitMessage
 
+from knockwatch import schemas
 from knockwatch.operators.frames import record_registry
+from knockwatch.plans import streams
 from knockwatch.sources import logs
+from knockwatch.sources.store import quarantine_table
+from knockwatch.sources.tables import Table
+from knockwatch.streaming import ingest, sessions, watermarked
 from knockwatch.streaming.job import StreamJob
-from knockwatch.streaming.windowing import publish_closed_windows
+from knockwatch.streaming.windowing import PUBLISHED_WINDOWS, publish_closed_windows
 from tests import by_hand
-from tests.support import T0, iso, moment
+from tests.support import T0, append, bag, iso, login, millis, moment, read_rows, write_rows
+
+TOPIC = "kafka://broker:9092/logins"
 
 
 def stand_in_connector(messages: list[tuple], outbox: Path) -> type[DataSource]:
+    partitions = {str(key): [row for row in messages if row[2] == key] for key in {row[2] for row in messages}}
+
     class Reader(SimpleDataSourceStreamReader):
+        def __init__(self, limit):
+            self.limit = limit
+
         def initialOffset(self):
-            return {"next": 0}
+            return dict.fromkeys(sorted(partitions), 0)
 
         def read(self, start):
-            return iter(messages[start["next"] :]), {"next": len(messages)}
+            # Like the real connector, it shares a batch out in proportion to each partition's backlog.
+            lags = {key: len(partitions[key]) - done for key, done in start.items()}
+            share = min(self.limit / max(sum(lags.values()), 1), 1)
+            end = {key: start[key] + (lag and max(int(lag * share), 1)) for key, lag in lags.items()}
+            return self.readBetweenOffsets(start, end), end
 
         def readBetweenOffsets(self, start, end):
-            return iter(messages[start["next"] : end["next"]])
+            return iter([row for key, rows in partitions.items() for row in rows[start[key] : end[key]]])
 
     class Writer(DataSourceWriter):
         def write(self, rows):
@@ -40,7 +63,7 @@ def stand_in_connector(messages: list[tuple], outbox: Path) -> type[DataSource]:
 
         def simpleStreamReader(self, schema):
             assert (self.options["subscribe"], self.options["startingOffsets"]) == ("logins", "earliest")
-            return Reader()
+            return Reader(int(self.options["maxOffsetsPerTrigger"]))
 
         def writer(self, schema, overwrite):
             assert (self.options["topic"], self.options["kafka.bootstrap.servers"]) == ("results", "broker:9092")
@@ -49,20 +72,138 @@ def stand_in_connector(messages: list[tuple], outbox: Path) -> type[DataSource]:
     return Connector
 
 
-def test_frames_from_a_topic_become_records_on_a_topic(spark, tmp_path, monkeypatch):
+@pytest.fixture
+def topic_job(spark, tmp_path, monkeypatch):
+    """Puts messages on the topic, and gives a job that reads it."""
+
+    def with_messages(messages: list[tuple]) -> StreamJob:
+        (tmp_path / "outbox").mkdir()
+        spark.dataSource.register(stand_in_connector(messages, tmp_path / "outbox"))
+        monkeypatch.setattr(logs, "TOPIC_FORMAT", "stand_in")
+        return StreamJob.under(f"{tmp_path}/job", TOPIC)
+
+    return with_messages
+
+
+def message(partition: int, offset: int, username: str, address: str, at: int) -> tuple:
+    value = json.dumps(dict(zip(schemas.RECORD_FIELDS, (username, address, 1, iso(T0 + at)))))
+    return None, value.encode(), partition, offset, moment(T0 + at)
+
+
+def work_off(query) -> None:
+    """Only a job that keeps running takes the stand-in's messages in several batches."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
+def merged_by_hand(rows: list[dict]) -> list[tuple]:
+    clocks = {}
+    for row in sorted(rows, key=lambda row: (row["log_offset"], row["seq"])):
+        received = millis(row["received_at"])
+        row["arrival_ms"] = clocks[row["partition_id"]] = max(received, clocks.get(row["partition_id"], received))
+    events = sorted(by_hand.events(rows), key=lambda row: (row["arrival_ms"], row["partition_id"], row["log_offset"]))
+    return [(event["seq"], position, event["arrival_ms"]) for position, event in enumerate(events, start=1)]
+
+
+def test_frames_from_a_topic_become_records_on_a_topic(spark, tmp_path, topic_job):
     # One user's keyless messages lie in two partitions whose offsets are far apart.
     arrivals = [(0, 0, "ann", 0), (0, 1, "ann", 20_000), (1, 9_000, "ann", 500), (1, 9_001, "ann", 20_500)]
-    messages = [
-        (None, by_hand.frame(1, username, "a", 1, iso(T0 + at)), partition, offset, moment(T0))
-        for partition, offset, username, at in arrivals
-    ]
-    outbox = tmp_path / "outbox"
-    outbox.mkdir()
-    spark.dataSource.register(stand_in_connector(messages, outbox))
-    monkeypatch.setattr(logs, "TOPIC_FORMAT", "stand_in")
-
-    job = StreamJob("kafka://broker:9092/logins", "kafka://broker:9092/results", f"{tmp_path}/state")
-    publish_closed_windows(spark, job, registry=record_registry(spark))
-
-    (sent,) = [message for file in outbox.iterdir() for message in json.loads(file.read_text())]
+    job = topic_job(
+        [
+            (None, by_hand.frame(1, username, "a", 1, iso(T0 + at)), partition, offset, moment(T0 + at))
+            for partition, offset, username, at in arrivals
+        ]
+    )
+    publish_closed_windows(spark, replace(job, output="kafka://broker:9092/results"), registry=record_registry(spark))
+    (sent,) = [sent for file in (tmp_path / "outbox").iterdir() for sent in json.loads(file.read_text())]
     assert sent["key"] == "ann" and json.loads(sent["value"])["loginattempt"] == 2
+
+
+def test_uneven_partitions_publish_what_a_folder_does_in_one_batch_or_many(spark, tmp_path, larger_dir, topic_job):
+    chance, rows = random.Random(5), sorted(read_rows(larger_dir, "logins"), key=lambda row: row["seq"])
+    for number, row in enumerate(rows):
+        shares = (8, 1, 1) if number < len(rows) / 3 else (0, 5, 1) if number < len(rows) / 2 else (1, 1, 6)
+        row |= {"partition_id": chance.choices(range(3), shares)[0], "log_offset": number * 2}
+    values = [json.dumps({name: row[name] for name in schemas.RECORD_FIELDS}).encode() for row in rows]
+    job = topic_job([(None, v, r["partition_id"], r["log_offset"], r["received_at"]) for v, r in zip(values, rows)])
+
+    positions = {seq: position for seq, position, _ in merged_by_hand(rows)}
+    in_order = [(positions[row["seq"]], *list(row.values())[1:8]) for row in rows if row["seq"] in positions]
+    folder = replace(StreamJob.under(f"{tmp_path}/folder", write_rows(tmp_path / "log.parquet", in_order)), shards=3)
+    bounded = replace(StreamJob.under(f"{tmp_path}/bounded", TOPIC), rows_per_batch=8_000)
+    work_off(publish_closed_windows(spark, replace(bounded, interval="10 milliseconds")))
+    for each in (folder, job, bounded):
+        publish_closed_windows(spark, each)
+
+    expected, at_once, in_batches = (each.output_table(spark, PUBLISHED_WINDOWS) for each in (folder, job, bounded))
+    assert len(in_batches.labels()) >= 4 and expected.read().count() > 15_000
+    assert bag(expected.read()) == bag(at_once.read()) == bag(in_batches.read())
+
+
+@pytest.mark.parametrize(
+    "run", [watermarked.maintain_account_status, watermarked.publish_tumbling_windows, sessions.publish_sessions]
+)
+def test_the_last_address_goes_by_time_and_not_by_offset(spark, topic_job, run):
+    job = topic_job(
+        [message(0, 9_000, "ann", "old", 0), message(1, 0, "ann", "new", 900), message(1, 1, "bob", "z", 60_000)]
+    )
+    work_off(run(spark, replace(job, interval="10 milliseconds")))
+    (row,) = spark.read.parquet(job.output).where("username = 'ann'").collect()
+    assert "new" in row.asDict().values()
+
+
+def test_a_keyed_topic_keeps_one_clock_per_partition_and_quarantines_the_bytes(spark, tmp_path, topic_job):
+    mistyped = b'{"username": 7, "ipadress": "a", "loginattempt": 1, "timestamp": "x"}'
+    behind = [(*message(1, offset, "bob", "b", at)[:4], moment(T0 + 10**6)) for offset, at in ((0, 0), (1, 20_000))]
+    job = topic_job([message(0, 0, "ann", "a", 99_000), (b"key", mistyped, 0, 4, moment(T0)), *behind])
+    job = replace(job, keyed=True, quarantine=f"{tmp_path}/quarantine")
+    publish_closed_windows(spark, job)
+    assert bag(job.output_table(spark, PUBLISHED_WINDOWS).read(), "shard", "key") == bag([(1, "bob")])
+    kept = bag(spark.read.parquet(job.quarantine), "partition_id", "log_offset", "record_key", "message", "reason")
+    assert kept == bag([(0, 4, "key", mistyped, "not_a_record")])
+
+
+def test_lines_are_not_loaded_into_a_topic(spark, tmp_path):
+    with pytest.raises(ValueError, match="order of the lines"):
+        ingest.load_lines(spark, StreamJob(str(tmp_path), TOPIC, f"{tmp_path}/state"))
+
+
+def test_merged_order_is_that_of_sorting_by_hand(spark, data_dir):
+    merged = streams.merge_partitions_stream(spark, data_dir).collect()
+    assert bag([row[:3] for row in merged]) == bag(merged_by_hand(read_rows(data_dir, "site_logins")))
+    routes = {(row.username, row.new_shard) for row in merged}
+    assert len(routes) == len(dict(routes)) and set(dict(routes).values()) in (set(), {0, 1, 2})
+
+
+def test_partitions_that_are_read_behind_others_hold_them_back(spark, awkward_dir, tmp_path):
+    rows = sorted(read_rows(awkward_dir, "site_logins"), key=lambda r: (-r["partition_id"], r["log_offset"], r["seq"]))
+    job = replace(StreamJob.under(str(tmp_path), f"{tmp_path}/log", quarantined=True), bytes_per_batch=1)
+    for start in range(0, len(rows), 200):
+        append(job, [tuple(row.values()) for row in rows[start : start + 200]], schemas.PARTITIONED_LOGINS)
+    ingest.merge_partitions(spark, job)
+
+    log, expected = job.output_table(spark, ingest.MERGED_LOG), merged_by_hand([dict(row) for row in rows])
+    assert len(log.labels()) == 3 and bag(log.read(), "source_seq", "seq", "arrival_ms") == bag(expected)
+    others = [tuple(row.values()) for row in rows if row["seq"] not in {event[0] for event in expected}]
+    assert bag(quarantine_table(spark, job.quarantine, schemas.PARTITIONED_LOGINS).read().drop("reason")) == bag(others)
+
+    append(job, [(*login(0, "ann", "a", 0), 0, -1)], schemas.PARTITIONED_LOGINS)
+    with pytest.raises(StreamingQueryException, match="went back to earlier offsets"):
+        ingest.merge_partitions(spark, job)
+
+
+def test_a_crash_while_the_last_held_events_are_released_loses_nothing(spark, topic_job, monkeypatch):
+    job, write = topic_job([message(0, 0, "ann", "a", 0), message(1, 0, "bob", "b", 5)]), Table._write
+
+    def write_or_crash(table, rows, commit):
+        if table.location == job.output and commit.label.startswith("closing"):
+            raise OSError("simulated crash")
+        write(table, rows, commit)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated crash"):
+        patch.setattr(Table, "_write", write_or_crash)
+        ingest.merge_partitions(spark, job)
+    ingest.merge_partitions(spark, job)
+    assert bag(job.output_table(spark, ingest.MERGED_LOG).read(), "seq", "username") == bag([(1, "ann"), (2, "bob")])
