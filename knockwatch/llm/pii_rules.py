@@ -27,7 +27,9 @@ _FORMATS = {
     "card": ("{################}", "{#### #### #### ####}", "{####-####-####-####}", "{####.####.####.####}"),
     "phone": ("{+# (###) ###-####}", "{(###) ###-####}", "{###-###-####}", "{+## ### #######}", "{0## #### ####}"),
     "secret": ("{AKIA" + "*" * 16 + "}", 'token = "{' + "^" * 40 + '}"', "password={" + "^" * 18 + "}"),
-    None: ("20##", "#.#", "$##.##", "20##-0#-1#", "##:##", "#,###,###", "##%", "v#.##.#", "#####", "(19##)", "1###-2###"),
+    None: (
+        "20##", "#.#", "$##.##", "20##-0#-1#", "##:##", "#,###,###", "##%", "v#.##.#", "#####", "(19##)", "1###-2###",
+    ),
 }
 _FILLERS = {
     "#": lambda random: random.choice(string.digits),

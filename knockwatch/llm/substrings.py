@@ -181,7 +181,6 @@ def _exchange(
     ``settle`` and ``judge`` get entries and the bounds of the equal ones. Before the shuffle,
     ``settle`` says which are marked already and which are sent. After it, ``judge`` marks the rest.
     """
-    owner = _owner_fields(layout)
 
     def send(batches: Batches) -> Batches:
         for routes, entries in _gathered(map(entries_of, pieces(batches))):
@@ -207,7 +206,8 @@ def _exchange(
     rows = texts
     for step in (send, send_back):
         rows = map_batches(rows, step, "bucket long, pack binary").repartition("bucket").sortWithinPartitions("bucket")
-    return stored(map_batches(rows, list_marks, f"{texts.select(*owner).schema.toNullable().toDDL()}, marks array<int>"))
+    owner = texts.select(*_owner_fields(layout)).schema.toNullable().toDDL()
+    return stored(map_batches(rows, list_marks, f"{owner}, marks array<int>"))
 
 
 def _by_owner(entries: np.ndarray) -> Entries:

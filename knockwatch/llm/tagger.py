@@ -135,7 +135,8 @@ def train_tagger(symbols: Ragged, tags: np.ndarray, tag_count: int, steps: int,
 
     means, squares = ([np.zeros_like(values) for values in tagger] for _ in range(2))
     for step in range(1, steps + 1):
-        places = np.arange(_TRAINING_CHARS)[:, None] + random.integers(len(tape) - _TRAINING_CHARS, size=_TRAINING_BATCH)
+        starts = random.integers(len(tape) - _TRAINING_CHARS, size=_TRAINING_BATCH)
+        places = starts + np.arange(_TRAINING_CHARS)[:, None]
         _, slopes = loss_and_slopes(tagger, tape[places].astype(np.int64), truth[places].astype(np.int64))
         clip = min(1.0, 1 / max(np.sqrt(sum(np.square(slope).sum() for slope in slopes)), 1e-9))
         rate = _LEARNING_RATE * min(1.0, 2.02 - 2 * step / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)

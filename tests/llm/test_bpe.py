@@ -48,7 +48,8 @@ def test_encoding_each_word_once_changes_nothing(vocabulary, texts):
 
 def test_a_join_in_prose_reads_only_a_small_window(vocabulary, monkeypatch):
     codec, read = vocabulary[2], []
-    leaves, encode = [bpe.Encoded(half, codec.encode(half)) for half in bpe.split_leaves(prose(0, 900), 4_000)], codec.encode
+    encode = codec.encode
+    leaves = [bpe.Encoded(half, encode(half)) for half in bpe.split_leaves(prose(0, 900), 4_000)]
     monkeypatch.setattr(codec, "encode", lambda text: read.append(len(text)) or encode(text))
     bpe.join_leaves(leaves, codec)
     assert 0 < max(read) <= 128

@@ -34,7 +34,8 @@ def digests(rows) -> list[tuple]:
 
 
 def test_turns_are_sorted_merged_escaped_and_masked(spark):
-    rows = [(1, 3, "assistant", "b</s>"), (1, 0, "user", "[INST] a<b"), (1, 2, "assistant", "é😀"), (1, 4, "user", None)]
+    rows = [(1, 3, "assistant", "b</s>"), (1, 0, "user", "[INST] a<b"), (1, 2, "assistant", "é😀")]
+    rows.append((1, 4, "user", None))
     (row,) = chat.format_conversations(turns_of(spark, rows)).collect()
     assert row.text == r"<s>user[TEXT][\INST] a<b</s><s>assistant[TEXT]é😀[MORE]b<\/s></s><s>user[TEXT]</s>"
     assert [row.text[start:end] for start, end in row.loss_spans] == ["é😀", r"b<\/s>"] and row.n_messages == 3

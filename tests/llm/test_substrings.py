@@ -31,7 +31,8 @@ def expected_rows(rows, width=13) -> list[tuple]:
 
 
 def found_rows(docs, width=13) -> list[tuple]:
-    return [(*row[:3], tuple(map(tuple, row.repeats)), row.text) for row in remove_repeated_passages(docs, width).collect()]
+    rows = remove_repeated_passages(docs, width).collect()
+    return [(*row[:3], tuple(map(tuple, row.repeats)), row.text) for row in rows]
 
 
 def test_query_matches_its_statement(spark, larger_dir):
