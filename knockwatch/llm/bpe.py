@@ -6,6 +6,7 @@ the tokens on both sides. The result is exactly the encoding of the whole text,
 """
 
 import os
+import string
 import unicodedata
 from collections.abc import Iterator
 from itertools import chain, pairwise
@@ -32,6 +33,8 @@ _WORDS_AT_ONCE = 5_000
 _ROWS_DECODED_AT_ONCE = 256
 # The first bytes of Unicode's white space in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_ENDS_WORD = np.isin(np.arange(256), list(b".,;:!?#$%&*"))
 _PROBE = "It's one  of the\n\n U.S. (tests) , 12 345 é ́ ok ? "
 
 
@@ -51,8 +54,9 @@ class Codec:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokens = pa.array(map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size())), pa.string())
-        by_word = self._encode_each(_cut_words(pa.array([_PROBE])).values).values
-        self._words_are_independent = np.array_equal(by_word, self.encode(_PROBE))
+        probe = " ".join([_PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())])
+        by_word = self._encode_each(_cut_words(pa.array([probe])).values).values
+        self._words_are_independent = np.array_equal(by_word, self.encode(probe))
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of one text, without added special tokens."""
@@ -203,11 +207,13 @@ def _common_prefix(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def _cut_words(texts: pa.Array) -> Ragged:
-    """Cut each text before every space that is followed by something other than white space."""
+    """Cut each text before every space that no white space follows, and between a letter and punctuation."""
     data, bounds = text_bytes(texts)
     is_cut = data[: bounds[-1] + 1] == ord(" ")
     spaces = np.flatnonzero(is_cut)
     is_cut[spaces[_MAY_BEGIN_SPACE[data[spaces + 1]]]] = False
+    marks = np.flatnonzero(_ENDS_WORD[data])
+    is_cut[marks[_IS_LETTER[data[marks - 1]]]] = True
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return Ragged(cut_strings(data, cuts), np.searchsorted(cuts, bounds))
