@@ -19,6 +19,11 @@ def held_out(folds: int, remainder: int = 2) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder).alias("held_out")
 
 
+def drawn(column: str, wanted: int, total: int) -> Column:
+    """A repeatable draw of about ``wanted`` in ``total`` rows by the hash of a column, which treats copies alike."""
+    return F.pmod(F.xxhash64(column), F.lit(max(total, 1))) < wanted
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if the body uses it for every element of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

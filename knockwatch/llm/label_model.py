@@ -12,7 +12,7 @@ import numpy as np
 UNKNOWN = -1
 # Before any data: how often a voter fires on negative and on positive rows, and how many rows that is worth.
 _PRIOR_FIRING = np.array([0.01, 0.3])
-_PRIOR_ROWS = 2.0
+_PRIOR_ROWS = 0.1
 # The correlation that makes a dependency, step by step. At first only near copies count, or dependencies
 # would explain away the very agreement that reveals the label.
 _LEAST_CORRELATIONS = np.linspace(0.7, 0.1, 50)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knockwatch.llm.batches import of_text, stored
-from knockwatch.llm.expressions import whole_text
+from knockwatch.llm.expressions import drawn, whole_text
 from knockwatch.llm.pii_rules import KINDS, Span, base_spans, in_order, is_plausible, secret_spans, with_made_up_value
 from knockwatch.llm.tagger import Tagger, symbols_of, train_tagger
 
@@ -38,14 +38,14 @@ def labelled_excerpts(docs: DataFrame, count: int = MAX_EXAMPLES) -> DataFrame:
     """
     total = max(docs.count(), 1)
     per_text = min(max(math.ceil(count / total), 2), _MOST_EXCERPTS_PER_TEXT)
-    drawn = docs.select(whole_text()).where(F.pmod(F.xxhash64("text"), F.lit(total)) < math.ceil(count / per_text))
+    sample = docs.select(whole_text()).where(drawn("text", math.ceil(count / per_text), total))
     example = pa.struct({"text": pa.string(), "spans": _SPANS_TYPE})
 
     def excerpts(texts: pa.Array) -> pa.Array:
         return pa.array([_excerpts(text, per_text) for text in texts.to_pylist()], pa.list_(example))
 
     examples = of_text(docs.sparkSession, excerpts, f"array<struct<text: string, spans: {_SPANS}>>")
-    return drawn.distinct().select(F.inline(examples))
+    return sample.distinct().select(F.inline(examples))
 
 
 def train_pii_tagger(examples: DataFrame, max_examples: int = MAX_EXAMPLES, steps: int = TRAINING_STEPS) -> Tagger:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from knockwatch.llm.arrays import Ragged, bounds_of
 from knockwatch.llm.batches import of_text, stored
-from knockwatch.llm.expressions import whole_text
+from knockwatch.llm.expressions import drawn, whole_text
 from knockwatch.llm.features import count_keys
 from knockwatch.llm.label_model import UNKNOWN, LabelModel, fit_label_model
 from knockwatch.llm.voters import TermCounter, Voters, built_in_voters, covering_lexicons, distinct_terms_of
@@ -63,12 +63,12 @@ def train_toxicity(
     """
     spark = docs.sparkSession
     verdicts = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
+    verdicts = verdicts.where(drawn("doc_id", max_labelled, verdicts.count()))
     verdicts = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     verdicts = stored(verdicts.orderBy(F.xxhash64("doc_id")).limit(max_labelled))
     texts = docs.select("doc_id", whole_text()).join(F.broadcast(verdicts), "doc_id", "left").fillna(UNKNOWN, ["toxic"])
-    drawn = F.pmod(F.xxhash64("text"), F.lit(max(docs.count(), 1))) < max_unlabelled
-    sample = texts.where((F.col("toxic") != UNKNOWN) | drawn).groupBy("text").agg(F.max("toxic").alias("toxic"))
-    sample = stored(sample)
+    sample = texts.where((F.col("toxic") != UNKNOWN) | drawn("text", max_unlabelled, docs.count()))
+    sample = stored(sample.groupBy("text").agg(F.max("toxic").alias("toxic")))
 
     voters = voters or built_in_voters()
     mined = _mine_lexicons(sample.where(F.col("toxic") != UNKNOWN), max_labelled, max_terms)
