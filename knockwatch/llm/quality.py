@@ -83,18 +83,18 @@ def judge_quality(
     """
     statistics = text_statistics(docs, ["doc_id", "lang", "source"])
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    rows = stored(statistics).withColumn("base_failed", failed)
+    # From the narrowest group to the whole table.
+    groups = [F.xxhash64(F.to_json(F.array(F.lit(""), *keys))) for keys in (["lang", "source"], ["lang"], [])]
+    rows = stored(statistics.withColumn("groups", F.array(*groups))).withColumn("base_failed", failed)
     rows = rows.withColumn("point", F.when(~F.col("base_failed"), F.array(*map(F.expr, _COORDINATES))))
 
-    groups = [F.xxhash64(F.to_json(F.array(*keys))) for keys in (["lang", "source"], ["lang"])]
-    groups.append(F.lit(0).cast("long"))
-    points = rows.where(~F.col("base_failed")).select(F.explode(F.array(*groups)).alias("group"), "point")
+    points = rows.where(~F.col("base_failed")).select(F.explode("groups").alias("group"), "point")
     estimates = fit_mcd(stored(points.distinct()), len(_COORDINATES), min_group_docs, support)
     estimates = broadcast_if_few(estimates.select("group", F.struct("centre", "factor").alias("offered")))
 
     rows = rows.withColumn("estimate", F.lit(None))
-    for group in groups:
-        rows = attach(rows.withColumn("group", group), estimates, ["group"], "left")
+    for level in range(len(groups)):
+        rows = attach(rows.withColumn("group", F.get("groups", level)), estimates, ["group"], "left")
         rows = rows.withColumn("estimate", F.coalesce("estimate", "offered")).drop("offered")
     rows = with_distance(rows.select("*", "estimate.*"), len(_COORDINATES))
 
