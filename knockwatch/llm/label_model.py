@@ -15,7 +15,7 @@ _PRIOR_FIRING = np.array([0.01, 0.3])
 _PRIOR_ROWS = 0.1
 # The correlation that makes a dependency, step by step. At first only near copies count, or dependencies
 # would explain away the very agreement that reveals the label.
-_LEAST_CORRELATIONS = np.linspace(0.7, 0.1, 50)
+_LEAST_CORRELATIONS = np.linspace(0.7, 0.1, 25)
 
 
 class LabelModel(NamedTuple):
@@ -47,7 +47,8 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
     known = labels != UNKNOWN
     boost = max(counts[~known].sum() / max(counts[known].sum(), 1), 1)
     weights = counts * np.where(known, boost, 1.0)
-    positive = 1 - 0.4 ** votes.sum(axis=1)
+    # Where the votes cannot settle it, this first guess stands: one vote is doubtful, and two are convincing.
+    positive = 1 - 0.4 ** np.square(votes.sum(axis=1))
     for least_correlation in _LEAST_CORRELATIONS:
         positive = np.where(known, labels, positive)
         model = _maximise(votes, weights * np.stack([1 - positive, positive]), least_correlation)

@@ -19,7 +19,7 @@ from knockwatch.llm.batches import of_text, stored
 from knockwatch.llm.expressions import drawn, whole_text
 from knockwatch.llm.features import count_keys
 from knockwatch.llm.label_model import UNKNOWN, LabelModel, fit_label_model
-from knockwatch.llm.voters import TermCounter, Voters, built_in_voters, covering_lexicons, distinct_terms_of
+from knockwatch.llm.voters import TermCounter, Voters, built_in_voters, covering_lexicons, terms_of
 
 THRESHOLD = 0.3
 MAX_LABELLED = 20_000
@@ -42,8 +42,8 @@ class ToxicityModel(NamedTuple):
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
-        rows, columns, values = _features(self.counter, *self.counter.read(texts))
-        return pa.array(_sigmoid(self.bias + np.bincount(rows, values * self.weights[columns], len(texts))))
+        rows, columns = _features(self.counter, *self.counter.read(texts))
+        return pa.array(_sigmoid(self.bias + np.bincount(rows, self.weights[columns], len(texts))))
 
 
 def train_toxicity(
@@ -111,14 +111,14 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
 
 def _mine_lexicons(labelled: DataFrame, max_rows: int, max_terms: int) -> dict[str, np.ndarray]:
     counter = TermCounter(Voters({}, {}), _telling_terms(labelled, max_terms))
-    toxic, _, terms, _ = _read_examples(labelled, counter, max_rows)
+    toxic, _, terms = _read_examples(labelled, counter, max_rows)
     covers = covering_lexicons(terms, toxic > 0, _MINED_LEXICONS)
     return {f"mined_{number}": counter.terms[cover] for number, cover in enumerate(covers, 1) if len(cover)}
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     """The terms that mostly occur in toxic examples, from the most frequent down."""
-    counts = count_keys(examples, distinct_terms_of, F.col("toxic") >= 0.5)
+    counts = count_keys(examples, terms_of, F.col("toxic") >= 0.5)
     toxic, total = F.sum(F.col("count") * F.col("label")), F.sum("count")
     terms = counts.groupBy("key").agg(toxic.alias("toxic"), (toxic / total).alias("precision"))
     terms = terms.where((F.col("toxic") >= _LEAST_TOXIC_DOCS) & (F.col("precision") >= _LEAST_PRECISION))
@@ -126,50 +126,39 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     return np.array([row["key"] for row in best.collect()], np.int64).view(np.uint64)
 
 
-def _read_examples(
-    examples: DataFrame, counter: TermCounter, max_rows: int
-) -> tuple[np.ndarray, np.ndarray, Ragged, np.ndarray]:
+def _read_examples(examples: DataFrame, counter: TermCounter, max_rows: int) -> tuple[np.ndarray, np.ndarray, Ragged]:
     """The ``toxic`` column of at most ``max_rows`` examples, and what ``counter`` reads from them."""
 
     def read(texts: pa.Array) -> pa.Array:
-        votes, terms, counts = counter.read(texts)
-        fields = {"votes": votes, "terms": terms.to_arrow(), "counts": Ragged(counts, terms.bounds).to_arrow()}
-        return pa.record_batch(fields).to_struct_array()
+        votes, terms = counter.read(texts)
+        return pa.record_batch({"votes": votes, "terms": terms.to_arrow()}).to_struct_array()
 
-    reading = of_text(examples.sparkSession, read, "votes long, terms array<long>, counts array<long>")
+    reading = of_text(examples.sparkSession, read, "votes long, terms array<long>")
     rows = examples.select("toxic", F.xxhash64("text").alias("draw"), reading.alias("reading"))
     table = stored(rows.select("toxic", "draw", "reading.*")).orderBy("draw").limit(max_rows).toArrow()
-    terms, counts = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts"))
     bounds = bounds_of(pc.list_value_length(table["terms"]).to_numpy())
-    return table["toxic"].to_numpy(), table["votes"].to_numpy(), Ragged(terms, bounds), counts
+    terms = Ragged(pc.list_flatten(table["terms"]).to_numpy(), bounds)
+    return table["toxic"].to_numpy(), table["votes"].to_numpy(), terms
 
 
 def _vote_matrix(counter: TermCounter, votes: np.ndarray) -> np.ndarray:
     return votes[:, None] >> np.arange(len(counter.voters.names())) & 1
 
 
-def _features(
-    counter: TermCounter, votes: np.ndarray, terms: Ragged, counts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, columns and values of a sparse matrix with damped term counts, and then the votes."""
+def _features(counter: TermCounter, votes: np.ndarray, terms: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the ones in a matrix that has the terms first, and then the votes."""
     rows, voters = np.nonzero(_vote_matrix(counter, votes))
-    return (
-        np.concatenate([terms.owners(), rows]),
-        np.concatenate([terms.values, len(counter.terms) + voters]),
-        np.concatenate([1 + np.log(counts), np.ones(len(rows))]),
-    )
+    return np.concatenate([terms.owners(), rows]), np.concatenate([terms.values, len(counter.terms) + voters])
 
 
-def _fit_logistic(
-    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, targets: np.ndarray, width: int
-) -> tuple[np.ndarray, float]:
+def _fit_logistic(rows: np.ndarray, columns: np.ndarray, targets: np.ndarray, width: int) -> tuple[np.ndarray, float]:
     """Ridge regression on soft targets by RMSProp. No weight is negative, so padding cannot hide abuse."""
     # One clean example without features keeps the bias low even if there is no other.
     targets = np.append(targets, 0.0)
     parameters, travelled = np.zeros(width + 1), np.ones(width + 1)
     for _ in range(_DESCENT_STEPS):
-        errors = _sigmoid(parameters[-1] + np.bincount(rows, values * parameters[columns], len(targets))) - targets
-        slope = np.append(np.bincount(columns, values * errors[rows], width) + _RIDGE * parameters[:-1], errors.sum())
+        errors = _sigmoid(parameters[-1] + np.bincount(rows, parameters[columns], len(targets))) - targets
+        slope = np.append(np.bincount(columns, errors[rows], width) + _RIDGE * parameters[:-1], errors.sum())
         travelled = 0.95 * travelled + slope**2
         parameters -= 0.3 * slope / np.sqrt(travelled + 1)
         np.maximum(parameters[:-1], 0, out=parameters[:-1])

@@ -1,4 +1,8 @@
-"""Lexicon and pattern voters for toxicity, and the terms that lexicons are made of."""
+"""Lexicon and pattern voters for toxicity, and the terms that lexicons are made of.
+
+A term is a word or a stem together with how often a text must have it: once, twice or three times. A stem
+that harmless words share now and then may still be telling when it is repeated.
+"""
 
 from typing import NamedTuple
 
@@ -6,10 +10,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from knockwatch.llm.arrays import KeyIndex, Ragged, mix, run_bounds
+from knockwatch.llm.arrays import KeyIndex, Ragged, mix, ranges, run_bounds
 from knockwatch.llm.words import folded_words
 
 STEM_BYTES = (4, 5, 6, 7)
+_MOST_TIMES = 3
+_TIMES_BITS = 2
 
 # Common English words of abuse, by kind. Those of other languages are mined from labels.
 WORD_LISTS = {
@@ -40,55 +46,41 @@ class Voters(NamedTuple):
 
 
 class TermCounter:
-    """Reads from texts the votes of ``voters``, and how often their terms and some ``further`` ones occur."""
+    """Reads from texts the votes of ``voters``, and which of their terms and of some ``further`` ones occur."""
 
     def __init__(self, voters: Voters, further: np.ndarray | None = None) -> None:
         self.voters = voters
         lists = [*voters.lexicons.values(), np.zeros(0, np.uint64) if further is None else further]
         self.terms = np.unique(np.concatenate(lists))
         self._index = KeyIndex(self.terms)
+        self._forms = KeyIndex(np.unique(self.terms >> _TIMES_BITS))
         self._voter_bits = np.zeros(len(self.terms), np.int64)
         for bit, lexicon in enumerate(voters.lexicons.values()):
             self._voter_bits[self._index.find(lexicon)] |= 1 << bit
 
-    def read(self, texts: pa.Array) -> tuple[np.ndarray, Ragged, np.ndarray]:
-        """Each text's votes as bits, the places of its distinct terms in ``self.terms``, and their counts."""
-        keys, bounds = terms_of(texts)
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, Ragged]:
+        """Each text's votes as bits, and the places of its terms in ``self.terms``."""
+        forms = _forms_of(texts)
+        keys, bounds = _as_terms(forms.where(self._forms.find(forms.values) >= 0))
         places = self._index.find(keys)
         found = Ragged(places, bounds).where(places >= 0)
-        cells, counts = np.unique(found.owners() * len(self.terms) + found.values, return_counts=True)
-        rows, places = np.divmod(cells, max(len(self.terms), 1))
 
         votes = np.zeros(len(texts), np.int64)
-        np.bitwise_or.at(votes, rows, self._voter_bits[places])
+        np.bitwise_or.at(votes, found.owners(), self._voter_bits[found.values])
         for bit, pattern in enumerate(self.voters.patterns.values(), len(self.voters.lexicons)):
             votes |= pc.match_substring_regex(texts, pattern).cast(pa.int64()).to_numpy() << bit
-        return votes, Ragged(places, np.searchsorted(rows, np.arange(len(texts) + 1))), counts
+        return votes, found
 
 
 def built_in_voters() -> Voters:
     """The voters that need no labels."""
-    lexicons = {name: folded_words(pa.array([words])).hashes().values for name, words in WORD_LISTS.items()}
-    return Voters(lexicons, PATTERNS)
+    hashes = {name: folded_words(pa.array([words])).hashes().values for name, words in WORD_LISTS.items()}
+    return Voters({name: keys >> _TIMES_BITS << _TIMES_BITS for name, keys in hashes.items()}, PATTERNS)
 
 
 def terms_of(texts: pa.Array) -> Ragged:
-    """The keys of each lower-cased word and of its stems, which are its first few bytes."""
-    words = folded_words(texts)
-    heads, lengths = words.first_bytes(), words.ends - words.starts
-    keys = np.column_stack([words.hashes().values, *[heads & ((1 << 8 * size) - 1) for size in STEM_BYTES]])
-    long_enough = lengths[:, None] >= np.array([1, *STEM_BYTES])
-    return Ragged(keys.ravel(), words.bounds * keys.shape[1]).where(long_enough.ravel())
-
-
-def distinct_terms_of(texts: pa.Array) -> Ragged:
-    """Like :func:`terms_of`, with each term once per text."""
-    terms = terms_of(texts)
-    pairs = mix(terms.values) + terms.owners().view(np.uint64)
-    order = np.argsort(pairs)
-    wanted = np.zeros(len(pairs), bool)
-    wanted[order[run_bounds(pairs[order])[:-1]]] = True
-    return terms.where(wanted)
+    """The keys of all terms that each text has, each once."""
+    return _as_terms(_forms_of(texts))
 
 
 def covering_lexicons(terms: Ragged, toxic: np.ndarray, count: int, least_gain: float = 3) -> list[np.ndarray]:
@@ -109,3 +101,23 @@ def covering_lexicons(terms: Ragged, toxic: np.ndarray, count: int, least_gain:
         lexicons.append(np.array(chosen, int))
         cost[lexicons[-1]] = np.inf
     return lexicons
+
+
+def _forms_of(texts: pa.Array) -> Ragged:
+    """The keys of each lower-cased word and of its stems, which are its first few bytes."""
+    words = folded_words(texts)
+    heads, lengths = words.first_bytes(), words.ends - words.starts
+    stems = [heads & ((1 << 8 * size) - 1) for size in STEM_BYTES]
+    keys = np.column_stack([words.hashes().values >> _TIMES_BITS, *stems])
+    long_enough = lengths[:, None] >= np.array([1, *STEM_BYTES])
+    return Ragged(keys.ravel(), words.bounds * keys.shape[1]).where(long_enough.ravel())
+
+
+def _as_terms(forms: Ragged) -> Ragged:
+    """One key for each of the first few times that a text has a form."""
+    pairs = mix(forms.values) + forms.owners().view(np.uint64)
+    order = np.argsort(pairs)
+    sizes = np.diff(run_bounds(pairs[order]))
+    times = np.empty(len(pairs), np.uint64)
+    times[order] = ranges(np.zeros_like(sizes), sizes).values
+    return Ragged(forms.values << _TIMES_BITS | times, forms.bounds).where(times < _MOST_TIMES)
