@@ -54,7 +54,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text()).withColumn("variant", F.hash("text"))
     ordered = texts.where(F.col("doc_id").isNotNull())
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(text_bytes // _BUCKET_TEXT_BYTES, 4 * shuffle_partitions(docs.sparkSession))
+    buckets = max(text_bytes // _BUCKET_TEXT_BYTES, shuffle_partitions(docs.sparkSession))
     block_words = (window_words + 1) // 2
 
     probes = partial(_probes, block_words=block_words)
