@@ -35,7 +35,7 @@ _ROWS_DECODED_AT_ONCE = 256
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _ENDS_WORD = np.isin(np.arange(256), list(b".,;:!?#$%&*"))
-_PROBE = "It's one  of the\n\n U.S. (tests) , 12 345 é ́ ok ? "
+_PROBE = "It's one  of the\n\n U.S. (tests) , 12 345 e\u0301 \u0301 ok ? "
 
 
 class Encoded(NamedTuple):

@@ -49,7 +49,7 @@ def odd_texts() -> list[tuple[int | None, str | None]]:
         (2, ""),
         (3, " \t\n\x0b\x0c\r "),
         (4, "One"),
-        (5, "ÉCOLE école   \U0001f600\U0001f600 漢字 İ ﻿ \x00 tab\tand\r\nbreak"),
+        (5, "ÉCOLE e\u0301cole \u00a0 \U0001f600\U0001f600 漢字 İ \ufeff \x00 tab\tand\r\nbreak"),
         (6, f"{prose(6, 30_000)} {shared}"),
         (7, "x" * 70_000),
         (8, shared),

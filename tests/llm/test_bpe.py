@@ -13,7 +13,8 @@ from knockwatch.llm import bpe, queries
 from tests.llm.support import documents, odd_texts, prose, strings
 from tests.support import bag
 
-FRAGMENTS = ["a", "ab", "the", " ", "\n", "'s", "'", "!", "7", "Σ", "İ", "é", "̣", " ", "한", "ᄀ", "ᅡ"]
+FRAGMENTS = ["a", "ab", "the", " ", "\n", "'s", "'", "!", "7", "Σ", "İ"]
+FRAGMENTS += ["e\u0301", "\u0323", "\u00a0", "한", "\u1100", "\u1161"]
 RUNS = st.tuples(st.sampled_from([*FRAGMENTS, "<|endoftext|>", "😀", "."]), st.sampled_from([1, 1, 1, 2, 3, 70, 301]))
 TEXTS = st.lists(RUNS, max_size=25).map(lambda runs: "".join(fragment * times for fragment, times in runs))
 

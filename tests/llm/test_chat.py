@@ -45,7 +45,7 @@ def test_sample_and_hostile_conversations_are_read_back_exactly(spark, sample_di
     chance = random.Random(3)
     rows = [tuple(row.values()) for row in read_rows(sample_dir, "conversations")]
     for turn in range(600):
-        text = "".join(chance.choices([*FRAGMENTS, "﻿", "😀"], k=chance.randrange(6)))
+        text = "".join(chance.choices([*FRAGMENTS, "\ufeff", "😀"], k=chance.randrange(6)))
         role = chance.choice(["user", "assistant", "assistant", "</s>[TEXT]", None])
         rows.append((chance.choice([-1, -2, None, -10 - turn]), turn, role, chance.choice([text, text, None])))
     rows += [(-3, 1, "assistant", "twice")] * 2 + [(-3, 1, "assistant", "tied"), (-3, None, "user", "y" * 200_000)]

@@ -12,7 +12,7 @@ from knockwatch.llm.batches import pieces, whole_groups
 from knockwatch.llm.words import folded_words, spaced_words
 from tests.llm.support import strings, words_of
 
-TEXTS = st.lists(st.text("aZ9 \t\n\x0b\x00é́—漢 \U0001f600.", max_size=90), max_size=6)
+TEXTS = st.lists(st.text("aZ9 \t\n\x0b\x00é\u0301—漢\u00a0\U0001f600.", max_size=90), max_size=6)
 KEYS = st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 40))
 
 

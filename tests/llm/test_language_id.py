@@ -32,7 +32,7 @@ def test_known_words_come_first_and_unseen_ones_back_off(spark, profiles):
         "qqдаqq": "cc",
         "qqßqq": "bb",
         "qqq www": "bb",
-        "12 + 3 = 15 ́": "und",
+        "12 + 3 = 15 \u0301": "und",
     }
     found = identify_languages(documents(spark, list(enumerate(cases))), profiles).orderBy("doc_id").collect()
     assert [row.lang_pred for row in found] == list(cases.values())
