@@ -167,7 +167,8 @@ EXAMPLES = {
     ),
     "shard_split_windows": Example(
         logins(
-            ("ann", "a", 0, 4), ("ann", "a", 1, -1, 1), ("bob", "a", 0), ("cy", "a", 10**5, 1, 1), ("bob", "a", 0, 1, 1)
+            ("ann", "a", 0, 4), ("ann", "a", 1, -1, 1), ("bob", "a", 0),
+            ("cy", "a", 10**5, 1, 1), ("bob", "a", 0, 1, 1),
         ),
         [("ann", T0, 2, 3, 4)],
     ),
