@@ -11,6 +11,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# For writes that nobody can see before they have ended, and which so need no success marker.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 # No result depends on any of these settings; they only make jobs cheaper or sturdier.
 _START_SETTINGS = {
@@ -97,7 +99,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = f"{_scratch_folder.get() or run_folder(rows.sparkSession, 'scratch')}/{uuid.uuid4().hex}"
     # A dictionary could hide gigabytes of one long username in a small file; Snappy alone cannot.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path, compression="snappy")
+    rows.write.options(**UNMARKED).option("parquet.enable.dictionary", False).parquet(path, compression="snappy")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from knockwatch.functions.instants import DAY_MS, utc_date
+from knockwatch.session import UNMARKED
 from knockwatch.sources.folders import Folder
 
 BUCKETS = 32
@@ -195,7 +196,10 @@ class Table:
         if self.layout.folders or not self.layout.place:
             return [""]
         if commit not in self._listings:
-            self._listings[commit] = [name for name in self._folder.child(commit.name).names() if "=" in name]
+            names = self._folder.child(commit.name).names()
+            if any(name.endswith(".parquet") for name in names):
+                raise ValueError(f"The table at {self.location} is not laid out by {self.layout.place}")
+            self._listings[commit] = [name for name in names if "=" in name]
         return self._listings[commit]
 
     def _parts(self, commits: list[_Commit]) -> _Parts:
@@ -278,7 +282,7 @@ class Table:
             rows = self.layout.placed(rows).hint("rebalance", *folders)
             rows = rows.sortWithinPartitions(*folders, self.layout.time or self.layout.spread_by)
         hidden = f"_pending-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*folders).parquet(f"{self.location}/{hidden}")
+        rows.write.options(**UNMARKED).partitionBy(*folders).parquet(f"{self.location}/{hidden}")
         for part in covered:
             if not self._folder.child(f"{hidden}/{part}").exists():
                 self._folder.child(f"{hidden}/{_EMPTIED}{part}").create()

@@ -83,6 +83,12 @@ def test_around_keeps_its_bounds_and_skips_other_days(table, notes):
     assert table.around(notes()).collect() == []
 
 
+def test_rows_of_another_layout_are_refused_rather_than_overlooked(spark, table, notes):
+    Table(spark, table.location, Layout(NOTES.columns)).add(notes(("a", 0, "x")), "one")
+    with pytest.raises(ValueError, match="not laid out by day"):
+        table.read()
+
+
 def test_label_cannot_leave_the_table(table, notes):
     with pytest.raises(ValueError):
         table.add(notes(), "../elsewhere")

@@ -159,7 +159,8 @@ EXAMPLES = {
         [(0, NINE, 4, 0, 2, 1, T0 + 10_005), (0, NINE + HOUR_MS, 1, 1, 0, 0, T0 + 10_005)],
     ),
     "resend_inflation": Example(
-        logins(*[("ann", "a", 0, -2)] * 3, ("ann", "a", 1, 5), ("bob", "a", 0), ("bob", "b", 0)), [("ann", T0, 2, -1, 3)]
+        logins(*[("ann", "a", 0, -2)] * 3, ("ann", "a", 1, 5), ("bob", "a", 0), ("bob", "b", 0)),
+        [("ann", T0, 2, -1, 3)],
     ),
     "shard_balance": Example(
         logins(("bob", "a", 0), ("ann", "a", 0), ("ann", "a", 0, 1, 1), ("ann", "a", 0, 1, 1)),
