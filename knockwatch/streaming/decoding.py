@@ -8,7 +8,7 @@ from knockwatch import schemas
 from knockwatch.operators.events import accepted, require_usable
 from knockwatch.operators.frames import decode_frames, without_decoded_bytes
 from knockwatch.session import materialize, run_together
-from knockwatch.sources.logs import read_current
+from knockwatch.sources.logs import Topic, read_current
 from knockwatch.sources.store import quarantine, quarantine_table
 from knockwatch.sources.tables import Layout, Table
 from knockwatch.streaming.job import StreamJob, run_to_the_end
@@ -40,6 +40,8 @@ def decode_with_recovery(spark: SparkSession, job: StreamJob, registry: str) ->
     A recovered record keeps its position, so it lands behind later ones. Jobs that need the log in
     order stop there; ``recovered`` marks such records, to merge them as a backlog instead.
     """
+    if Topic.at(job.source):
+        raise ValueError("A typed log needs one order, which a topic lacks; decode frames from a folder")
     live, log, waiting = LiveRegistry(spark, job, registry), job.output_table(spark, TYPED_LOG), _waiting(spark, job)
 
     def new_ids(known: DataFrame, before: str | None = None) -> DataFrame:

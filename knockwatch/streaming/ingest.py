@@ -72,6 +72,7 @@ def merge_partitions(spark: SparkSession, job: StreamJob) -> StreamingQuery:
 
     Any other job can take that log as its source. An event's position in the old one is its ``source_seq``.
     """
+    job.pin(spark)
     create_log(spark, job.output)
     log = job.output_table(spark, MERGED_LOG)
 
