@@ -6,7 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from knockwatch.llm.batches import stored
 from knockwatch.llm.expressions import let, places, whole_text
+from knockwatch.operators import scan
+from knockwatch.operators.joins import attach, broadcast_if_few
+
+SEGMENT_TURNS = 1 << 16
+SEGMENT_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -48,49 +54,44 @@ class ChatTemplate:
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), segment_turns: int | None = None
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    segment_turns: int = SEGMENT_TURNS,
+    segment_bytes: int = SEGMENT_BYTES,
 ) -> DataFrame:
-    """Per ``conv_id``: the formatted ``text``, its ``n_messages``, and the ``loss_spans`` to train on.
+    """Per ``conv_id`` and ``segment``: the formatted ``text``, its ``n_messages``, and the ``loss_spans`` to train on.
 
     Adjacent turns of one role merge into one message. A loss span is the escaped text of one turn
-    of the trained role, in code points from 0, end exclusive. A conversation becomes one string;
-    for those that could outgrow a row, ``segment_turns`` gives one row per ``segment`` of that many
-    turn numbers instead, and spreads them over tasks.
+    of the trained role, in code points from 0, end exclusive.
+
+    A conversation of ordinary size ``is_whole`` in segment 0. A larger one is cut between turns into
+    segments of at most ``segment_turns`` turns and about ``segment_bytes``, which different tasks format.
+    Each is a complete text, and no turn is lost, so no group that is collected grows with the input.
 
     Turns go by ``turn``, nulls last, ties by role and text. A null role or text is empty, a text of
     any length counts whole, and repeated rows are repeated turns. Rows without a ``conv_id`` form one
     conversation. Further columns are ignored, and an empty table gives an empty result.
     """
-    keys = ["conv_id", "segment"] if segment_turns else ["conv_id"]
-    rows = turns.select(
-        "conv_id",
-        F.floor(F.col("turn") / (segment_turns or 1)).alias("segment"),
-        "turn",
-        template.escape(whole_text("role")).alias("role"),
-        template.escape(whole_text()).alias("text"),
-    )
-    in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("turn"), "role", "text")
-    rows = rows.withColumn("opens", ~F.col("role").eqNullSafe(F.lag("role").over(in_order)))
-    header = len(template.closing + template.opening + template.body) + F.length("role")
-    written = F.when(F.col("opens"), header).otherwise(len(template.separator)) + F.length("text")
-    end = F.sum(written).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - len(template.closing)
-    collected = F.sort_array(F.collect_list(F.struct("end", "opens", "role", "text")))
-    conversations = rows.withColumn("end", end).groupBy(*keys).agg(collected.alias("turns"))
-
-    def rendered(message: Column) -> Column:
-        said = F.array_join(message.texts, template.separator)
-        return F.concat(F.lit(template.opening), message.role, F.lit(template.body), said, F.lit(template.closing))
-
-    def span(turn: Column) -> Column:
-        return F.struct((turn.end - F.length(turn.text)).alias("start"), turn.end.alias("end"))
-
-    trained = F.filter("turns", lambda turn: turn.role == template.trained_role)
-    return conversations.withColumn("messages", _merged(F.col("turns"))).select(
-        *keys,
-        F.array_join(F.transform("messages", rendered), "").alias("text"),
-        F.size("messages").cast("long").alias("n_messages"),
-        F.transform(trained, span).alias("loss_spans"),
-    )
+    least_room = max(segment_bytes // segment_turns, 1)
+    capacity = least_room * segment_turns
+    room = F.greatest(F.octet_length("role") + F.octet_length("text"), F.lit(least_room))
+    rows = turns.select("conv_id", "turn", whole_text("role"), whole_text())
+    # As JSON, even a null id equals itself in a join.
+    conversation = F.to_json(F.array("conv_id"))
+    rows = rows.withColumns({"conversation": conversation, "room": room})
+    sizes = rows.groupBy("conv_id").agg(F.sum("room").alias("room"))
+    large = stored(sizes.where(F.col("room") > capacity).select(conversation.alias("conversation")))
+
+    def whole(rows: DataFrame) -> DataFrame:
+        marks = {"segment": F.lit(0).cast("long"), "is_whole": F.lit(True)}
+        return _formatted(rows, ["conv_id"], template).withColumns(marks)
+
+    if not (count := large.count()):
+        return whole(rows)
+    large = broadcast_if_few(large, count)
+    ordinary, oversized = (attach(rows, large, ["conversation"], how) for how in ("left_anti", "left_semi"))
+    segments = stored(_formatted(_with_segment(oversized, capacity), ["conv_id", "segment"], template))
+    return whole(ordinary).unionByName(segments.withColumn("is_whole", F.lit(False)))
 
 
 def parsed_turns(text: Column, template: ChatTemplate = ChatTemplate()) -> Column:
@@ -117,6 +118,45 @@ def masked_texts(text: Column, loss_spans: Column, template: ChatTemplate = Chat
     return let(F.encode(text, "UTF-32"), lambda wide: F.transform(loss_spans, lambda span: under(wide, span)))
 
 
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
+
+
+def _with_segment(rows: DataFrame, capacity: int) -> DataFrame:
+    """Number the segments by the ``room`` that earlier turns take, summed within ranges and then across them."""
+    ranged = stored(rows.repartitionByRange("conv_id", *_turn_order()).withColumn("range", F.spark_partition_id()))
+    taken = scan.total(F.col("room"))
+    scanned = scan.with_preceding(ranged, ["conversation"], F.col("range"), _turn_order(), taken=taken)
+    return scanned.withColumn("segment", F.expr(f"taken div {capacity}"))
+
+
+def _formatted(rows: DataFrame, keys: list[str], template: ChatTemplate) -> DataFrame:
+    """Collect, sort, merge and concatenate the escaped turns that share their ``keys``."""
+    in_order = Window.partitionBy(*keys).orderBy(*_turn_order())
+    rows = rows.withColumn("opens", ~F.col("role").eqNullSafe(F.lag("role").over(in_order)))
+    rows = rows.withColumns({"speaker": template.escape(F.col("role")), "said": template.escape(F.col("text"))})
+    header = len(template.closing + template.opening + template.body) + F.length("speaker")
+    written = F.when(F.col("opens"), header).otherwise(len(template.separator)) + F.length("said")
+    end = F.sum(written).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - len(template.closing)
+    escaped = F.struct("end", "opens", F.col("speaker").alias("role"), F.col("said").alias("text"))
+    conversations = rows.withColumn("end", end).groupBy(*keys).agg(F.sort_array(F.collect_list(escaped)).alias("turns"))
+
+    def rendered(message: Column) -> Column:
+        said = F.array_join(message.texts, template.separator)
+        return F.concat(F.lit(template.opening), message.role, F.lit(template.body), said, F.lit(template.closing))
+
+    def span(turn: Column) -> Column:
+        return F.struct((turn.end - F.length(turn.text)).alias("start"), turn.end.alias("end"))
+
+    trained = F.filter("turns", lambda turn: turn.role == template.trained_role)
+    return conversations.withColumn("messages", _merged(F.col("turns"))).select(
+        *keys,
+        F.array_join(F.transform("messages", rendered), "").alias("text"),
+        F.size("messages").cast("long").alias("n_messages"),
+        F.transform(trained, span).alias("loss_spans"),
+    )
+
+
 def _merged(turns: Column) -> Column:
     """Gather each run of turns of one role into a ``role`` and its ``texts``, in time linear in the turns."""
 

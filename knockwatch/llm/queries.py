@@ -17,6 +17,7 @@ from knockwatch.llm import (
     substrings,
     toxicity,
 )
+from knockwatch.llm.digests import digest_parts
 from knockwatch.llm.expressions import held_out
 from knockwatch.llm.pii_rules import BASE_KINDS
 from knockwatch.sources.inputs import input_path
@@ -52,23 +53,30 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_fold(scores, LANGUAGE_MODEL_FOLDS)
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, then digest the turns and the masked text as they are read back from the result."""
-    read_back = chat.format_conversations(turns).select(
+def chat_digests(turns: DataFrame, segment_turns: int = chat.SEGMENT_TURNS) -> DataFrame:
+    """Format conversations, then digest the turns and the masked text as they are read back from the result.
+
+    There is one row per conversation, also for one that had to be formatted in several segments.
+    """
+    read_back = chat.format_conversations(turns, segment_turns=segment_turns).select(
         "*",
         chat.parsed_turns(F.col("text")).alias("turns"),
         F.array_join(chat.masked_texts(F.col("text"), F.col("loss_spans")), "").alias("trained"),
     )
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    return read_back.select(
+    columns = [
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
-        _sha256(F.array_join(lines, "")).alias("turns_sha256"),
+        F.array_join(lines, "").alias("turns_sha256"),
         F.length("trained").cast("long").alias("loss_chars"),
-        _sha256("trained").alias("loss_sha256"),
+        F.col("trained").alias("loss_sha256"),
         F.length("text").cast("long").alias("formatted_chars"),
         "n_messages",
-    )
+    ]
+    texts = ["turns_sha256", "loss_sha256"]
+    whole = read_back.where("is_whole").select(*columns).withColumns({name: _sha256(name) for name in texts})
+    cut = read_back.where("NOT is_whole").select(*columns, "segment")
+    return whole if cut.isEmpty() else whole.unionByName(digest_parts(cut, "conv_id", "segment", texts))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,29 @@ def test_a_huge_conversation_can_be_cut_into_segments(spark):
     assert queries.chat_digests(turns).first().n_messages == 20_000
 
 
+def test_segments_lose_nothing_whatever_the_turn_numbers(spark):
+    chance = random.Random(5)
+    rows = [(7, 0, "user", "short"), (7, 1, "assistant", "one")] + [(3, 1, "assistant", "again")] * 120
+    for number in range(900):
+        turn = chance.choice([None, 4, number * 10**12, -number])
+        text = "".join(chance.choices([*FRAGMENTS, "😀"], k=chance.randrange(4)))
+        rows.append((chance.choice([1, None]), turn, chance.choice(["user", "assistant", None]), text or None))
+    turns = turns_of(spark, rows)
+
+    segments = chat.format_conversations(turns, segment_turns=50)
+    assert segments.agg(F.max(F.size(chat.parsed_turns(F.col("text"))))).first()[0] == 50
+    assert bag(segments.where("is_whole"), "conv_id", "segment") == bag([(7, 0)])
+    read_back = queries.chat_digests(turns, segment_turns=50).drop("formatted_chars", "n_messages")
+    assert bag(read_back) == bag([row[:-1] for row in digests(rows)])
+
+
+def test_long_turns_fill_a_segment_sooner(spark):
+    turns = turns_of(spark, [(1, turn, "user", "x" * 996) for turn in range(20)])
+    segments = chat.format_conversations(turns, segment_turns=100, segment_bytes=5_000)
+    sizes = segments.select("segment", F.size(chat.parsed_turns(F.col("text"))))
+    assert bag(sizes) == bag([(segment, 5) for segment in range(4)])
+
+
 def test_plan_has_one_shuffle_and_no_python(spark, sample_dir, capsys):
     queries.chat_digests(queries.read_table(spark, sample_dir, "conversations")).explain()
     plan = capsys.readouterr().out
