@@ -51,14 +51,20 @@ def labelled_excerpts(docs: DataFrame, count: int = MAX_EXAMPLES) -> DataFrame:
 def train_pii_tagger(examples: DataFrame, max_examples: int = MAX_EXAMPLES, steps: int = TRAINING_STEPS) -> Tagger:
     """Fit the tagger to at most ``max_examples`` short rows of ``text`` and ``spans``, drawn by hash.
 
-    Null counts as empty in both columns. Without examples, the tagger adds nothing to the rules.
+    Null counts as empty in both columns, a span with a null in it is ignored, and one that overhangs its
+    text is clipped. A kind that is not among the ``KINDS`` is an error. Without examples, the tagger adds
+    nothing to the rules.
     """
-    rows = stored(examples.select(whole_text(), "spans")).orderBy(F.xxhash64("text")).limit(max_examples).toArrow()
+    spans = F.filter("spans", lambda span: span.kind.isNotNull() & span.start.isNotNull() & (span.end > 0))
+    rows = stored(examples.select(whole_text(), spans.alias("spans")))
+    rows = rows.orderBy(F.xxhash64("text"), F.xxhash64("spans")).limit(max_examples).toArrow()
     symbols = symbols_of(rows["text"].combine_chunks())
     tags = np.zeros(len(symbols.values), np.uint8)
     for first, end, spans in zip(symbols.bounds, symbols.bounds[1:], rows["spans"].to_pylist()):
         for span in spans or ():
-            tags[first:end][span["start"] : span["end"]] = 1 + KINDS.index(span["kind"])
+            if span["kind"] not in KINDS:
+                raise ValueError(f"The kind {span['kind']!r} is not one of {KINDS}")
+            tags[first:end][max(span["start"], 0) : span["end"]] = 1 + KINDS.index(span["kind"])
     return train_tagger(symbols, tags, 1 + len(KINDS), steps if len(rows) else 0)
 
 

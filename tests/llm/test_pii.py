@@ -4,6 +4,7 @@ Every address, number and credential here is made up for the tests.
 """
 
 import hashlib
+import pickle
 import re
 from itertools import product
 from random import Random
@@ -126,3 +127,15 @@ def test_empty_table(spark):
     untrained = pii.train_pii_tagger(pii.labelled_excerpts(documents(spark, [])))
     assert pii.with_personal_data(documents(spark, []), untrained).collect() == []
     assert list(untrained.spans(strings(["", "call (202) 555-0143"]))) == list(untrained.spans(strings([""]))) == []
+
+
+def test_damaged_labels_teach_what_the_sound_ones_do(spark):
+    def tagger_from(spans):
+        schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
+        examples = spark.createDataFrame([("ann@example.org wrote", spans), (None, None)], schema)
+        return pickle.dumps(pii.train_pii_tagger(examples, steps=3))
+
+    damaged = [None, (None, 0, 3), ("ip", None, 3), ("ip", 16, None), ("ip", -5, -1), ("email", -2, 15)]
+    assert tagger_from(damaged) == tagger_from([("email", 0, 15)]) != tagger_from([])
+    with pytest.raises(ValueError, match="shoe size"):
+        tagger_from([("shoe size", 0, 3)])
