@@ -1,5 +1,6 @@
 """Benchmark leaks: planted ones are found, and clean documents are left alone."""
 
+import random
 import re
 from functools import cache
 
@@ -68,6 +69,28 @@ def test_recall_with_far_more_items_than_dimensions_and_several_shards(spark):
     assert len(pairs) >= 297 and all(doc_id < 300 and item_id == doc_id * 5 for doc_id, item_id in pairs)
 
 
+def test_recall_of_paraphrases_against_whole_text_subsequences(spark):
+    chance = random.Random(1)
+    items = [prose(f"item {number}", 15 + number % 40, "bb").lower().replace(".", "").split() for number in range(300)]
+    texts = []
+    for number in range(200):
+        host = prose(number, 60, "bb").lower().replace(".", "").split()
+        item, changed = items[number], (0.1, 0.2, 0.3, 0.4, 1)[number % 5]
+        paraphrase = [chance.choice(host) if chance.random() < changed else word for word in item[:-3]]
+        texts.append(host[: number % 60] + paraphrase + item[-3:] + host[number % 60 :])
+
+    def leaks(item, words):
+        answered = f" {' '.join(item[-3:])} " in f" {' '.join(words)} "
+        return common_subsequence(item, words) >= (0.5 if answered else 0.7) * len(item)
+
+    expected = {number for number, words in enumerate(texts) if any(leaks(item, words) for item in items)}
+    benchmark = frame_of(spark, [(number, " ".join(item), None) for number, item in enumerate(items)], BENCHMARK)
+    judged = find_contamination(documents(spark, list(enumerate(map(" ".join, texts)))), benchmark)
+    found = {row.doc_id for row in judged.where("contaminated").collect()}
+    assert len(expected) > 140 and len(found & expected) >= 0.95 * len(expected)
+    assert not any(number % 5 == 4 for number in found)
+
+
 def test_paraphrases_need_the_answer_and_odd_rows_are_judged_alone(spark):
     question, answer = prose("question", 40, "bb"), "42 lichkeit"
     items = [(1, question, answer)] * 2 + [(None, prose("shared", 40), None), (3, None, None), (4, "One", None)]

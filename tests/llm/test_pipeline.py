@@ -51,3 +51,25 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, tokenizer_di
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path))
     assert result.columns == ["doc_id", "n_tokens", "token_ids", "decoded_sha256"] and result.collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, tmp_path, monkeypatch, capsys):
+    started = []
+
+    def stage(name, condition):
+        def apply(spark, docs, sf_dir):
+            started.append(name)
+            return stored(docs).where(condition)
+
+        return name, apply
+
+    argv = ["--data", write_corpus(tmp_path, documents=PLANTED), "--output", f"{tmp_path}/stages"]
+    first = stage("first", "doc_id < 200")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("second", "assert_true(doc_id < 150) IS NULL")])
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.main(argv)
+    assert not (tmp_path / "stages" / "second").exists()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("second", "doc_id < 150")])
+    corpus_pipeline.main(argv)
+    assert started == ["first", "second", "second"] and capsys.readouterr().out == "first 60\nsecond 50\n"
