@@ -16,6 +16,8 @@ from knockwatch.session import materialize
 
 SHARD_WINDOW = ("window_start_ms", "shard")
 _WINDOWS_PER_BLOCK = 2**14
+# So few fit one block, as those of a micro-batch do. Cutting them up would only add two shuffles and a join.
+_FEW_WINDOWS = scan.ROWS_PER_BLOCK
 
 
 def window_closers(events: DataFrame, windows: Tumbling, closer: Column) -> DataFrame:
@@ -28,16 +30,15 @@ def window_closers(events: DataFrame, windows: Tumbling, closer: Column) -> Data
     newest_closed = windows.start(F.col("event_ms") - windows.grace_ms) - windows.size_ms
     member = F.struct(windows.start().alias("window_start_ms"), F.col("seq"), F.lit(None).alias("nominee"))
     nominee = F.struct(newest_closed.alias("window_start_ms"), F.lit(None).alias("seq"), closer.alias("nominee"))
-    per_window = (
+    per_window = materialize(
         events.select("shard", F.inline(F.array(member, nominee)))
         .groupBy(*SHARD_WINDOW)
         .agg(F.max("seq").alias("last_seq"), F.min("nominee").alias("nominee"))
     )
     newest_first = -F.col("window_start_ms")
     block = floor_to(newest_first, windows.size_ms * _WINDOWS_PER_BLOCK)
-    scanned = scan.with_preceding(
-        materialize(per_window), ["shard"], block, [newest_first], later=scan.least(F.col("nominee"))
-    )
+    crowded, later = F.lit(per_window.count() > _FEW_WINDOWS), scan.least(F.col("nominee"))
+    scanned = scan.with_preceding(per_window, ["shard"], block, [newest_first], crowded, later=later)
     return scanned.where(F.col("last_seq").isNotNull()).select(
         *SHARD_WINDOW, "last_seq", F.least("nominee", "later").alias("closer")
     )

@@ -39,7 +39,9 @@ def arrivals(rows):
 
 
 @pytest.mark.parametrize("windows", [Tumbling(1, 0), Tumbling(10, 10), Tumbling(4, 13), Tumbling(50, 1)], ids=str)
-def test_closing_and_lateness(spark, rows, arrivals, windows, monkeypatch):
+@pytest.mark.parametrize("few_windows", [0, 10_000], ids=["in blocks", "at once"])
+def test_closing_and_lateness(spark, rows, arrivals, windows, few_windows, monkeypatch):
+    monkeypatch.setattr("knockwatch.operators.clock._FEW_WINDOWS", few_windows)
     monkeypatch.setattr("knockwatch.operators.clock._WINDOWS_PER_BLOCK", 4)
     events = events_of(spark, rows)
     closed = final_totals(events, windows).select("shard", "username", "window_start_ms", spaced_record_json())
