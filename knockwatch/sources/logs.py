@@ -64,7 +64,8 @@ def read_log(spark: SparkSession, location: str, schema: str, limits: BatchLimit
     if topic := Topic.at(location):
         options = {"kafka.bootstrap.servers": topic.servers, "subscribe": topic.name, "startingOffsets": "earliest"}
         reader = spark.readStream.format(TOPIC_FORMAT).options(**options, maxOffsetsPerTrigger=limits.rows)
-        return from_messages(reader.load(), schema)
+        # Without this, a topic's few partitions would each be decoded by a single task, however large the cluster.
+        return from_messages(reader.option("minPartitions", spark.sparkContext.defaultParallelism).load(), schema)
     if Table(spark, location, Layout(schema)).was_rewritten():
         raise ValueError(f"The table at {location} has been rewritten, so a stream would see rows twice")
     reader, pattern = file_reader(spark, limits), as_pattern(spark, location)

@@ -63,6 +63,7 @@ def stand_in_connector(messages: list[tuple], outbox: Path) -> type[DataSource]:
 
         def simpleStreamReader(self, schema):
             assert (self.options["subscribe"], self.options["startingOffsets"]) == ("logins", "earliest")
+            assert int(self.options["minPartitions"]) >= 1
             return Reader(int(self.options["maxOffsetsPerTrigger"]))
 
         def writer(self, schema, overwrite):
