@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from knockwatch.llm.batches import stored
-from knockwatch.llm.expressions import let, places, whole_text
+from knockwatch.llm.expressions import let, whole_text
 from knockwatch.operators import scan
 from knockwatch.operators.joins import attach, broadcast_if_few
 
 SEGMENT_TURNS = 1 << 16
 SEGMENT_BYTES = 8 << 20
+_TURNS_PER_FOLD = 16
+_RUNS = "array<struct<opens: boolean, role: string, texts: array<string>>>"
 
 
 @dataclass(frozen=True)
@@ -141,28 +143,38 @@ def _formatted(rows: DataFrame, keys: list[str], template: ChatTemplate) -> Data
     escaped = F.struct("end", "opens", F.col("speaker").alias("role"), F.col("said").alias("text"))
     conversations = rows.withColumn("end", end).groupBy(*keys).agg(F.sort_array(F.collect_list(escaped)).alias("turns"))
 
-    def rendered(message: Column) -> Column:
-        said = F.array_join(message.texts, template.separator)
-        return F.concat(F.lit(template.opening), message.role, F.lit(template.body), said, F.lit(template.closing))
+    def rendered(run: Column, place: Column) -> Column:
+        opening = F.when(place > 0, template.closing + template.opening).otherwise(template.opening)
+        lead = F.when(run.opens, F.concat(opening, run.role, F.lit(template.body))).otherwise(template.separator)
+        return F.concat(lead, F.array_join(run.texts, template.separator))
 
     def span(turn: Column) -> Column:
         return F.struct((turn.end - F.length(turn.text)).alias("start"), turn.end.alias("end"))
 
     trained = F.filter("turns", lambda turn: turn.role == template.trained_role)
-    return conversations.withColumn("messages", _merged(F.col("turns"))).select(
+    return conversations.withColumn("runs", _merged(F.col("turns"))).select(
         *keys,
-        F.array_join(F.transform("messages", rendered), "").alias("text"),
-        F.size("messages").cast("long").alias("n_messages"),
+        F.concat(F.array_join(F.transform("runs", rendered), ""), F.lit(template.closing)).alias("text"),
+        F.size(F.filter("runs", lambda run: run.opens)).cast("long").alias("n_messages"),
         F.transform(trained, span).alias("loss_spans"),
     )
 
 
 def _merged(turns: Column) -> Column:
-    """Gather each run of turns of one role into a ``role`` and its ``texts``, in time linear in the turns."""
+    """Fold adjacent turns of one role into runs, each a ``role`` with its ``texts``.
 
-    def message(first: Column, following: Column) -> Column:
-        run = F.slice(turns, first + 1, F.coalesce(following, F.size(turns)) - first)
-        return F.struct(turns[first].role.alias("role"), run.getField("text").alias("texts"))
+    An array aggregate copies its result at every step, so each takes only a few turns, which keeps the cost
+    linear. A run ``opens`` a message unless it carries on the last run of the fold before.
+    """
+
+    def absorb(runs: Column, turn: Column) -> Column:
+        last = F.try_element_at(runs, F.lit(-1))
+        longer = last.withField("texts", F.array_append(last.texts, turn.text))
+        fresh = F.struct(turn.opens.alias("opens"), turn.role.alias("role"), F.array(turn.text).alias("texts"))
+        extended = F.array_append(F.slice(runs, 1, F.size(runs) - 1), longer)
+        return F.when(last.role == turn.role, extended).otherwise(F.array_append(runs, fresh))
+
+    def fold(first: Column) -> Column:
+        return F.aggregate(F.slice(turns, first, _TURNS_PER_FOLD), F.array().cast(_RUNS), absorb)
 
-    firsts = F.filter(places(turns), lambda place: turns[place].opens)
-    return let(firsts, lambda firsts: F.zip_with(firsts, F.slice(firsts, 2, F.size(firsts)), message))
+    return F.flatten(F.transform(F.sequence(F.lit(1), F.size(turns), F.lit(_TURNS_PER_FOLD)), fold))

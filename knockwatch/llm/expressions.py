@@ -27,8 +27,3 @@ def drawn(column: str, wanted: int, total: int) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if the body uses it for every element of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def places(array: Column) -> Column:
-    """The numbers 0, 1, ... of an array's elements."""
-    return F.transform(array, lambda _, place: place)

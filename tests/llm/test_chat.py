@@ -2,7 +2,7 @@
 
 import hashlib
 import random
-from itertools import groupby
+from itertools import groupby, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +41,17 @@ def test_turns_are_sorted_merged_escaped_and_masked(spark):
     assert [row.text[start:end] for start, end in row.loss_spans] == ["é😀", r"b<\/s>"] and row.n_messages == 3
 
 
+def test_a_run_of_any_length_and_position_is_one_message(spark):
+    rows, expected = [], []
+    for conv_id, (asked, answered) in enumerate(product((1, 15, 16, 17, 32, 50), repeat=2)):
+        roles = ["user"] * asked + ["assistant"] * answered + ["user"]
+        rows += [(conv_id, turn, role, str(turn)) for turn, role in enumerate(roles)]
+        runs = groupby(range(len(roles)), roles.__getitem__)
+        text = "".join(f"<s>{role}[TEXT]{'[MORE]'.join(map(str, turns))}</s>" for role, turns in runs)
+        expected.append((conv_id, text, 3))
+    assert bag(chat.format_conversations(turns_of(spark, rows)), "conv_id", "text", "n_messages") == bag(expected)
+
+
 def test_sample_and_hostile_conversations_are_read_back_exactly(spark, sample_dir):
     chance = random.Random(3)
     rows = [tuple(row.values()) for row in read_rows(sample_dir, "conversations")]
