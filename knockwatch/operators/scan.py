@@ -5,7 +5,6 @@ busy account would overwhelm. Here each key is cut into blocks along its order.
 within blocks, and across blocks only on one pre-aggregated row per block.
 """
 
-from collections import Counter
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -99,7 +98,8 @@ class Arrivals:
     """A way to cut a log into blocks of modest size, and the usernames that need cutting.
 
     Positions have gaps of any length, so both are read off a draw of bounded size, as Spark does for
-    a range partitioning. They only lay out the work: no result depends on them.
+    a range partitioning. The draw is summarised on the cluster. Blocks and usernames only lay out the
+    work: no result depends on them.
     """
 
     def __init__(self, log: DataFrame, position: str = "seq") -> None:
@@ -108,10 +108,15 @@ class Arrivals:
         blocks = min(max(count // ROWS_PER_BLOCK, 2 * shuffle_partitions(log.sparkSession)), MAX_BLOCKS)
         draws = blocks * _DRAWS_PER_BLOCK
         marks = log.select(F.col(position).cast("double").alias("seq"), F.xxhash64("username").alias("user"))
-        drawn = marks.sample(draws / max(count, draws), seed=0).collect()
-        self._cuts = sorted({0.0, *sorted(row.seq for row in drawn)[::_DRAWS_PER_BLOCK]})
-        busiest = Counter(row.user for row in drawn).most_common(_MAX_BUSY_USERS)
-        self._busy_users = [user for user, times in busiest if times >= _DRAWS_PER_BLOCK // 2]
+        drawn = marks.sample(draws / max(count, draws), seed=0).repartition(1)
+        per_user = drawn.groupBy("user").agg(F.count("*").alias("times"), F.collect_list("seq").alias("seqs"))
+        positions = F.sort_array(F.flatten(F.collect_list("seqs")))
+        busy = F.collect_list(F.when(F.col("times") >= _DRAWS_PER_BLOCK // 2, F.struct("times", "user")))
+        cuts, self._busy_users = per_user.agg(
+            F.filter(positions, lambda _, place: place % _DRAWS_PER_BLOCK == 0),
+            F.slice(F.sort_array(busy, asc=False), 1, _MAX_BUSY_USERS).getField("user"),
+        ).first()
+        self._cuts = sorted({0.0, *cuts})
 
     def with_block(self, rows: DataFrame) -> DataFrame:
         """Add ``arrival_block``, which rises with ``seq``."""
