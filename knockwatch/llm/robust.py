@@ -7,6 +7,7 @@ is added to every covariance, as in the regularised estimator of Boudt and other
 that is constant in a group thus does no harm; callers scale each so that a spread of 1 is negligible.
 """
 
+import warnings
 from itertools import combinations_with_replacement
 from statistics import NormalDist
 
@@ -17,16 +18,19 @@ from knockwatch.llm.batches import stored
 from knockwatch.operators.joins import attach, broadcast_if_few
 
 SUPPORT = 0.7
-_MOST_STEPS = 20
+MAX_STEPS = 20
 _SETTLED_LOG_DETERMINANT = 0.02
 _RINGS_PER_DOUBLING = 16
 
 
-def fit_mcd(points: DataFrame, dimensions: int, min_points: int, support: float = SUPPORT) -> DataFrame:
+def fit_mcd(
+    points: DataFrame, dimensions: int, min_points: int, support: float = SUPPORT, max_steps: int = MAX_STEPS
+) -> DataFrame:
     """The ``centre`` and scatter of the ``support`` share of the vectors ``point`` in each ``group``.
 
     The scatter is given as its Cholesky ``factor``, row by row, and is scaled to be consistent for
-    normal data. Groups of fewer than ``min_points`` have no row.
+    normal data. Groups of fewer than ``min_points`` have no row. Estimates that are still improving after
+    ``max_steps`` are returned as they are, with a warning.
     """
     axes = range(dimensions)
     # Rounding bounds the number of distinct values that an exact median has to hold.
@@ -35,10 +39,12 @@ def fit_mcd(points: DataFrame, dimensions: int, min_points: int, support: float
     identity = F.lit([[float(i == j) for j in range(i + 1)] for i in axes])
     starts = starts.where(F.col("size") >= min_points).drop("size")
     estimates = stored(starts.withColumns({"factor": identity, "log_determinant": F.lit(float("inf"))}))
-    for _ in range(_MOST_STEPS):
+    for _ in range(max_steps):
         estimates = stored(_concentrate(points, estimates, dimensions, support))
         if estimates.where(F.col("gain") > _SETTLED_LOG_DETERMINANT).isEmpty():
             break
+    else:
+        warnings.warn(f"Some robust estimates had not settled after {max_steps} steps", RuntimeWarning, stacklevel=2)
     return estimates.select("group", "centre", "factor", "log_determinant")
 
 

@@ -40,6 +40,13 @@ def test_estimates_ignore_a_quarter_of_outliers(spark):
     assert scatters[1] / scatters[1][0, 0] == pytest.approx(scatter / 100, abs=0.1)
 
 
+def test_an_estimate_that_has_not_settled_is_reported(spark):
+    points = spark.range(100).selectExpr("1L AS group", "array(double(id * id)) AS point")
+    with pytest.warns(RuntimeWarning, match="not settled"):
+        assert robust.fit_mcd(points, 1, 50, max_steps=1).count() == 1
+
+
+@pytest.mark.filterwarnings("error:Some robust estimates")
 def test_query_counts_exactly_and_agrees_with_the_labels(spark, larger_dir, sample_texts):
     found = queries.quality_verdicts(spark, larger_dir).toArrow()
     assert bag(found.select(BASE)) == bag([base_row(*row) for row in sample_texts.items()])
