@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from knockwatch.llm import latent, queries
+from knockwatch.llm import decontamination, latent, queries
 from knockwatch.llm.decontamination import SearchSettings, common_subsequence, find_contamination
 from tests.llm.support import documents, odd_texts, prose, strings, with_clashes
 from tests.support import bag, frame_of, read_rows
@@ -69,6 +69,23 @@ def test_recall_with_far_more_items_than_dimensions_and_several_shards(spark):
     assert len(pairs) >= 297 and all(doc_id < 300 and item_id == doc_id * 5 for doc_id, item_id in pairs)
 
 
+def test_shards_share_passes_and_split_one_text_that_has_many_ids(spark, monkeypatch):
+    passes, matches = [], decontamination._matches
+
+    def recorded(session, indexes):
+        passes.append([len(index.item_ids) for index in indexes])
+        return matches(session, indexes)
+
+    monkeypatch.setattr(decontamination, "_matches", recorded)
+    common, rare = prose("common", 30), prose("rare", 30)
+    items = [(number, common, None) for number in range(90)] + [(90, rare, None)]
+    rows = [(1, f"{prose(1, 20)} {common}"), (2, f"{rare} {prose(2, 20)}"), (3, prose(3, 50))]
+    search = SearchSettings(shard_bytes=36 * len(common), shards_per_pass=2, fit_passages=100)
+    found = find_contamination(documents(spark, rows), frame_of(spark, items, BENCHMARK), search)
+    assert bag(found, "doc_id", "n_items") == bag([(1, 90), (2, 1), (3, 0)])
+    assert list(map(len, passes)) == [2, 1] and max(map(max, passes)) < 45
+
+
 def test_recall_of_paraphrases_against_whole_text_subsequences(spark):
     chance = random.Random(1)
     items = [prose(f"item {number}", 15 + number % 40, "bb").lower().replace(".", "").split() for number in range(300)]
