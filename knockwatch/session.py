@@ -79,7 +79,7 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
     """Keep what :func:`materialize` writes within this block in one new folder, and remove that at the end.
 
     Results must be consumed inside the block. Outside any block, materialized rows stay in the
-    shared folder, as Spark's own checkpoints do.
+    shared folder until the application exits.
     """
     own_folder = run_folder(spark, "scratch")
     token = _scratch_folder.set(own_folder)
@@ -87,8 +87,8 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scratch_folder.reset(token)
-        path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        files, path = _locate(spark, own_folder)
+        files.delete(path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -97,10 +97,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     Beyond surviving the loss of executors, the result has a measured size: Spark broadcasts it if
     it is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
     """
-    path = f"{_scratch_folder.get() or run_folder(rows.sparkSession, 'scratch')}/{uuid.uuid4().hex}"
+    spark, block_folder = rows.sparkSession, _scratch_folder.get()
+    location = f"{block_folder}/{uuid.uuid4().hex}" if block_folder else run_folder(spark, "scratch")
     # A dictionary could hide gigabytes of one long username in a small file; Snappy alone cannot.
-    rows.write.options(**UNMARKED).option("parquet.enable.dictionary", False).parquet(path, compression="snappy")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.options(**UNMARKED).option("parquet.enable.dictionary", False).parquet(location, compression="snappy")
+    if not block_folder:
+        files, path = _locate(spark, location)
+        files.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(location)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -113,3 +117,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(run), action) for action in actions]
         return [result.result() for result in pending]
+
+
+def _locate(spark: SparkSession, location: str) -> tuple:
+    """Hadoop's file system and path for a ``location``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
