@@ -9,7 +9,8 @@ from tests.support import folder_named_by, write_inputs
 def spark():
     # A time zone far from UTC, with a fractional offset, shows up any dependence on local time.
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Asia/Kathmandu"}
-    session = create_session("local[*]", settings)
+    # A task that fails gets a second attempt, as it would on a cluster.
+    session = create_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
