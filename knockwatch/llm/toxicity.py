@@ -25,6 +25,7 @@ THRESHOLD = 0.3
 MAX_LABELLED = 20_000
 MAX_UNLABELLED = 10_000
 MAX_TERMS = 4_000
+_EXAMPLES_PER_FILE = 2_000
 _MINED_LEXICONS = 6
 _LEAST_TOXIC_DOCS = 3
 _LEAST_PRECISION = 0.6
@@ -68,7 +69,9 @@ def train_toxicity(
     verdicts = stored(verdicts.orderBy(F.xxhash64("doc_id")).limit(max_labelled))
     texts = docs.select("doc_id", whole_text()).join(F.broadcast(verdicts), "doc_id", "left").fillna(UNKNOWN, ["toxic"])
     sample = texts.where((F.col("toxic") != UNKNOWN) | drawn("text", max_unlabelled, docs.count()))
-    sample = stored(sample.groupBy("text").agg(F.max("toxic").alias("toxic")))
+    sample = sample.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    # The sample is bounded, so its files follow that bound and not the number of shuffle partitions.
+    sample = stored(sample.repartition(1 + (max_labelled + max_unlabelled) // _EXAMPLES_PER_FILE))
 
     voters = voters or built_in_voters()
     mined = _mine_lexicons(sample.where(F.col("toxic") != UNKNOWN), max_labelled, max_terms)
