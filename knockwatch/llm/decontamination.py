@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from knockwatch.llm.arrays import Ragged
 from knockwatch.llm.batches import of_text, stored
-from knockwatch.llm.expressions import drawn, whole_text
+from knockwatch.llm.expressions import whole_text
 from knockwatch.llm.latent import (
     PASSAGE_WORDS,
     STRIDE_WORDS,
+    Corpus,
     LatentSpace,
     Passages,
     cut_passages,
@@ -34,7 +35,6 @@ from knockwatch.llm.words import folded_words
 _STAND_IN_ANSWER_WORDS = 3
 _ID_BYTES = 8
 _PASSAGES_AT_ONCE = 2_048
-_FIT_PASSAGES_PER_TASK = 4_000
 _MATCH = "struct<lcs_share: double, cosine: double, answer_found: boolean, item_id: long>"
 _MATCH_TYPE = pa.struct(
     {"lcs_share": pa.float64(), "cosine": pa.float64(), "answer_found": pa.bool_(), "item_id": pa.int64()}
@@ -45,10 +45,10 @@ _MATCH_TYPE = pa.struct(
 class SearchSettings:
     """What counts as a leak, and the bounds of the index.
 
-    The latent space has ``rank`` dimensions. It is fitted to the benchmark's passages and to at most
-    ``fit_passages`` of the corpus, but term weights come from all documents, and all are searched. A
-    benchmark is indexed in shards of about ``shard_bytes``. A pass over the corpus searches up to
-    ``shards_per_pass`` of them, which bounds what is broadcast.
+    The latent space has ``rank`` dimensions. It is fitted to every passage of the benchmark and of the
+    corpus, of which a task multiplies at most ``fit_passages`` at a time. A benchmark is indexed in shards
+    of about ``shard_bytes``. A pass over the corpus searches up to ``shards_per_pass`` of them, which
+    bounds what is broadcast.
 
     A candidate needs a cosine of ``min_cosine``, or proportionally less for an item shorter than a
     passage. It is a leak if its longest common subsequence has ``copy_share`` of the item's words
@@ -161,12 +161,11 @@ def _search(docs: DataFrame, benchmark: DataFrame, settings: SearchSettings) ->
     shard = F.pmod(F.xxhash64(*items.columns), F.lit(shards))
 
     idf, passage_count = inverse_frequencies(docs)
-    sample = passage_table(docs.where(drawn("text", settings.fit_passages, passage_count)))
-    sample = stored(sample.orderBy(F.xxhash64("terms")).limit(settings.fit_passages))
+    corpus = Corpus(docs, passage_count, 1.0, settings.fit_passages)
 
     searched = []
     for numbers in batched(range(shards), settings.shards_per_pass):
-        indexes = [_index(items.where(shard == number), sample, idf, settings) for number in numbers]
+        indexes = [_index(items.where(shard == number), corpus, idf, settings) for number in numbers]
         matches = _matches(docs.sparkSession, list(filter(None, indexes)))
         searched.append(stored(docs.select("doc_id", F.xxhash64("text").alias("text_key"), matches.alias("matches"))))
     leaks = reduce(DataFrame.union, searched).select("doc_id", "text_key", F.explode("matches").alias("match"))
@@ -187,7 +186,7 @@ def _matches(spark: SparkSession, indexes: list[BenchmarkIndex]) -> Column:
     return of_text(spark, search, f"array<{_MATCH}>")
 
 
-def _index(shard: DataFrame, sample: DataFrame, idf: np.ndarray, settings: SearchSettings) -> BenchmarkIndex | None:
+def _index(shard: DataFrame, corpus: Corpus, idf: np.ndarray, settings: SearchSettings) -> BenchmarkIndex | None:
     """Index one shard of the benchmark, unless none of its items is long enough to search for."""
     table = shard.toArrow().sort_by("text")
     table = table.filter(cut_passages(table["text"].combine_chunks()).words.sizes() >= settings.min_item_words)
@@ -197,11 +196,9 @@ def _index(shard: DataFrame, sample: DataFrame, idf: np.ndarray, settings: Searc
     terms = items.terms()
 
     # The corpus shows which terms go together. As a whole it weighs no more than the benchmark.
-    corpus_weight = min(math.sqrt(len(terms) / max(sample.count(), 1)), 1.0)
-    matrix = passage_table(shard).withColumn("weight", F.lit(1.0))
-    matrix = matrix.union(sample.withColumn("weight", F.lit(corpus_weight)))
-    matrix = stored(matrix.repartition(1 + settings.fit_passages // _FIT_PASSAGES_PER_TASK))
-    space = fit_space(matrix, idf, np.unique(terms), settings.rank)
+    corpus = corpus._replace(weight=min(math.sqrt(len(terms) / max(corpus.passage_count, 1)), corpus.weight))
+    own = stored(passage_table(shard).withColumn("weight", F.lit(1.0)))
+    space = fit_space(own, idf, np.unique(terms), settings.rank, corpus)
 
     images = space.fold_in(items.blocks, items.firsts.values)
     # The space keeps only a part of each passage. This scale restores its cosine with itself to 1.

@@ -1,13 +1,15 @@
 """Latent semantic analysis: TF-IDF passages, and their randomised singular value decomposition on Spark."""
 
 from collections.abc import Callable
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from knockwatch.llm.arrays import Ragged, bounds_of, ranges, window_starts
+from knockwatch.llm.arrays import Ragged, bounds_of, ranges, run_bounds, window_starts
 from knockwatch.llm.batches import Batches, map_batches, pieces
 from knockwatch.llm.expressions import whole_text
 from knockwatch.llm.words import folded_words
@@ -19,7 +21,8 @@ _PADDING = 0
 _OVERSAMPLING = 16
 _POWER_STEPS = 2
 _SUM_BLOCK = 1 << 13
-_BLOCKS_AT_ONCE = 512
+_VECTORS_AT_ONCE = 1_024
+_FIT_PASSAGES_PER_TASK = 400_000
 
 
 class Passages(NamedTuple):
@@ -47,12 +50,38 @@ class LatentSpace(NamedTuple):
     def fold_in(self, blocks: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         """The images of the unit-length TF-IDF vectors of the passages that begin at ascending ``firsts``."""
         blocks, firsts = blocks[firsts[0] : firsts[-1] + 2], firsts - firsts[0]
-        sums = np.zeros((len(blocks), self.vectors.shape[1]), np.float32)
-        for start in range(0, len(blocks), _BLOCKS_AT_ONCE):
-            for column in self.rows.take(blocks[start : start + _BLOCKS_AT_ONCE].T):
-                sums[start : start + _BLOCKS_AT_ONCE] += self.vectors.take(column, axis=0)
-        norms = _norms(np.hstack([blocks[firsts], blocks[firsts + 1]]), self.idf)
-        return (sums[firsts] + sums[firsts + 1]) / norms[:, None]
+        images, norms = self._unscaled(blocks, firsts, self._known(blocks))
+        return images / norms[:, None]
+
+    def add_to_terms(self, totals: np.ndarray, blocks: np.ndarray, firsts: np.ndarray, weights: np.ndarray) -> None:
+        """Add each passage's image, times its squared scale, to the row in ``totals`` of each of its terms."""
+        blocks, firsts = blocks[firsts[0] : firsts[-1] + 2], firsts - firsts[0]
+        known = self._known(blocks)
+        images, norms = self._unscaled(blocks, firsts, known)
+        images *= np.square(weights / norms, dtype=np.float32)[:, None]
+        per_block = np.zeros((len(blocks), images.shape[1]), np.float32)
+        per_block[firsts] = images
+        per_block[firsts + 1] += images
+        totals += _picked_sums(per_block, _transposed(known, len(totals)))
+
+    def _known(self, blocks: np.ndarray) -> Ragged:
+        """For each block, the rows of those of its terms that the space has."""
+        rows = self.rows.take(blocks.ravel())
+        return Ragged(rows, np.arange(len(blocks) + 1) * STRIDE_WORDS).where(rows < len(self.vectors) - 1)
+
+    def _unscaled(self, blocks: np.ndarray, firsts: np.ndarray, known: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """The images of the passages' TF-IDF vectors, and the lengths of those vectors."""
+        sums = _picked_sums(self.vectors, known)
+        return sums[firsts] + sums[firsts + 1], _norms(np.hstack([blocks[firsts], blocks[firsts + 1]]), self.idf)
+
+
+class Corpus(NamedTuple):
+    """All ``passage_count`` passages of ``docs`` as rows of the length ``weight``. A task holds ``at_once`` of them."""
+
+    docs: DataFrame
+    passage_count: int
+    weight: float
+    at_once: int
 
 
 def cut_passages(texts: pa.Array) -> Passages:
@@ -93,43 +122,78 @@ def inverse_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     return idf, int(counts[_PADDING])
 
 
-def fit_space(passages: DataFrame, idf: np.ndarray, vocabulary: np.ndarray, rank: int) -> LatentSpace:
+def fit_space(
+    passages: DataFrame, idf: np.ndarray, vocabulary: np.ndarray, rank: int, corpus: Corpus | None = None
+) -> LatentSpace:
     """The leading right singular vectors of a TF-IDF matrix, after Halko, Martinsson and Tropp (2011).
 
-    Its rows are the ``terms`` of ``passages``, scaled to the length ``weight``, and its columns the
-    ``vocabulary``. The matrix stays in Spark; each step multiplies a thin one by its Gram matrix.
+    Its rows are the ``terms`` of ``passages``, scaled to the length ``weight``, and every passage of the
+    ``corpus``. Its columns are the ``vocabulary``. The matrix stays in Spark; each step multiplies a thin
+    one by its Gram matrix.
     """
     vocabulary = vocabulary[vocabulary != _PADDING]
     rows = np.full(len(idf), len(vocabulary), np.int32)
     rows[vocabulary] = np.arange(len(vocabulary))
+
+    def spanned_by(directions: np.ndarray) -> LatentSpace:
+        vectors = np.vstack([directions * idf[vocabulary, None], np.zeros(directions.shape[1])])
+        return LatentSpace(idf, rows, np.ascontiguousarray(vectors, np.float32))
+
     product = np.random.default_rng(0).standard_normal((len(vocabulary), min(rank + _OVERSAMPLING, len(vocabulary))))
     for _ in range(_POWER_STEPS + 1):
         basis = np.linalg.qr(product).Q
-        product = _gram_product(passages, idf, rows, basis)
+        product = _term_totals(passages, corpus, spanned_by(basis)) * idf[vocabulary, None]
 
     energies, rotation = np.linalg.eigh(basis.T @ product)
     # Directions that many passages share, such as that of a language's stop words, tell them apart least.
-    directions = (basis @ rotation / np.sqrt(np.maximum(energies, 1)))[:, -rank:]
-    vectors = np.vstack([directions * idf[vocabulary, None], np.zeros(directions.shape[1])])
-    return LatentSpace(idf, rows, vectors.astype(np.float32))
+    return spanned_by((basis @ rotation / np.sqrt(np.maximum(energies, 1)))[:, -rank:])
 
 
-def _gram_product(passages: DataFrame, idf: np.ndarray, rows: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    shared = passages.sparkSession.sparkContext.broadcast((idf, rows, np.ascontiguousarray(basis.T, np.float32)))
+def _term_totals(passages: DataFrame, corpus: Corpus | None, space: LatentSpace) -> np.ndarray:
+    """What :meth:`LatentSpace.add_to_terms` adds up over all ``passages`` and the whole ``corpus``."""
+    context = passages.sparkSession.sparkContext
+    shared, shape = context.broadcast(space), space.vectors[:-1].shape
 
-    def multiply(batch: pa.RecordBatch, product: np.ndarray) -> None:
-        idf, rows, columns = shared.value
-        terms = batch["terms"].flatten().to_numpy().reshape(-1, PASSAGE_WORDS)
-        entries = idf[terms] * (batch["weight"].to_numpy() / _norms(terms, idf))[:, None]
-        passage, place = np.nonzero(rows[terms] < columns.shape[1])
-        row, entry = rows[terms[passage, place]].astype(np.int64), entries[passage, place]
-        for column, sums in zip(columns, product):
-            along = np.bincount(passage, entry * column[row], len(terms))
-            sums += np.bincount(row, entry * along[passage], len(column))
+    def add_passages(batch: pa.RecordBatch, totals: np.ndarray) -> None:
+        blocks = batch["terms"].flatten().to_numpy().reshape(-1, STRIDE_WORDS)
+        if len(blocks):
+            shared.value.add_to_terms(totals, blocks, np.arange(0, len(blocks), 2), batch["weight"].to_numpy())
 
-    product = _summed(passages, multiply, basis.T.shape).T
+    def add_texts(weight: float, at_once: int, batch: pa.RecordBatch, totals: np.ndarray) -> None:
+        for piece in pieces([batch]):
+            cut = cut_passages(piece["text"])
+            for start in range(0, len(cut.firsts.values), at_once):
+                firsts = cut.firsts.values[start : start + at_once]
+                shared.value.add_to_terms(totals, cut.blocks, firsts, np.full(len(firsts), weight))
+
+    totals = _summed(passages, add_passages, shape)
+    if corpus:
+        # Every task sends a whole array of totals, so small partitions share one.
+        tasks = max(corpus.passage_count // _FIT_PASSAGES_PER_TASK, context.defaultParallelism)
+        texts = corpus.docs.select(whole_text()).coalesce(tasks)
+        totals += _summed(texts, partial(add_texts, corpus.weight, corpus.at_once), shape)
     shared.destroy()
-    return product
+    return totals
+
+
+def _picked_sums(vectors: np.ndarray, picks: Ragged) -> np.ndarray:
+    """For each row of ``picks``, the sum of the ``vectors`` that it names. Rows of one size are summed together."""
+    sizes = picks.sizes()
+    sums = np.zeros((len(sizes), vectors.shape[1]), vectors.dtype)
+    order = np.argsort(sizes)
+    for start, end in pairwise(run_bounds(sizes[order]).tolist()):
+        places = np.arange(sizes[order[start]])[:, None]
+        step = _VECTORS_AT_ONCE // (len(places) + 1) + 1
+        for first in range(start, end, step):
+            alike = order[first : min(first + step, end)]
+            sums[alike] = vectors.take(picks.values[picks.bounds[alike] + places], axis=0).sum(axis=0)
+    return sums
+
+
+def _transposed(picks: Ragged, count: int) -> Ragged:
+    """For each value below ``count``, the rows of ``picks`` that name it, as often as they do."""
+    pairs = np.sort(picks.values.astype(np.int64) << 32 | picks.owners())
+    return Ragged(pairs & 0xFFFFFFFF, bounds_of(np.bincount(picks.values, minlength=count)))
 
 
 def _term_counts(terms: np.ndarray) -> tuple[Ragged, np.ndarray]:

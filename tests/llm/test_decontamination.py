@@ -50,6 +50,34 @@ def test_distributed_decomposition_captures_what_the_exact_one_does(spark):
     assert captured == pytest.approx(np.square(np.linalg.svd(matrix).S[:5]).sum(), rel=1e-3)
 
 
+def test_space_is_fitted_to_every_passage_however_few_a_task_takes_at_once(spark, monkeypatch):
+    indexes, matches = [], decontamination._matches
+
+    def recorded(session, searched):
+        indexes.extend(searched)
+        return matches(session, searched)
+
+    monkeypatch.setattr(decontamination, "_matches", recorded)
+    items = [prose(f"item {number}", 20) for number in range(4)]
+    texts = [f"{prose(number, number % 90)} {items[number % 4] * (number % 3)}" for number in range(200)]
+    benchmark = frame_of(spark, [(number, item, None) for number, item in enumerate(items)], BENCHMARK)
+    find_contamination(documents(spark, list(enumerate(texts))), benchmark, SearchSettings(fit_passages=7))
+    (index,) = indexes
+
+    own, corpus = (latent.cut_passages(strings(side)).terms() for side in (items, texts))
+    vocabulary, idf = np.unique(np.vstack([own, corpus])), index.space.idf
+    searched = np.isin(vocabulary, own[own > 0])
+
+    def gram(terms):
+        matrix = (terms[:, :, None] == vocabulary).sum(axis=1) * idf[vocabulary].astype(float)
+        matrix = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True))[:, searched]
+        return matrix.T @ matrix
+
+    energies, exact = np.linalg.eigh(gram(own) + gram(corpus) * len(own) / len(corpus))
+    fitted = index.space.vectors[:-1] / idf[vocabulary[searched], None]
+    assert np.abs(fitted @ fitted.T - exact / np.maximum(energies, 1) @ exact.T).max() < 1e-5
+
+
 def test_query_finds_exactly_the_verbatim_items(spark, larger_dir, sample_texts):
     def plain(text):
         return " " + " ".join(re.findall(r"\w+", text.lower())) + " "
