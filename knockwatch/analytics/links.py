@@ -4,9 +4,7 @@ Nobody is ever paired with everyone else on a shared address: a gateway with a m
 stays a million edges. Every step is a join with one row per key, followed by an aggregation.
 """
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from knockwatch.functions.columns import or_zero
@@ -14,9 +12,9 @@ from knockwatch.functions.instants import floor_to
 from knockwatch.operators.components import connected_components, with_component
 from knockwatch.operators.events import with_address
 from knockwatch.operators.joins import attach
-from knockwatch.operators.runs import label_runs
+from knockwatch.operators.runs import TIME_BLOCK, block_timeline, in_time_blocks, label_runs, with_run_start
 from knockwatch.operators.windows import SESSION_GAP_MS, span_columns
-from knockwatch.session import materialize, run_together
+from knockwatch.session import materialize
 
 # How many iterations pile up in one plan before its lineage is cut.
 _HOPS_PER_PLAN = 8
@@ -48,40 +46,25 @@ def account_groups(events: DataFrame) -> DataFrame:
 def campaigns(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Summarise each set of events that chains of "same username or address within ``gap_ms``" connect.
 
-    The nodes are not events but whole runs of a username or of an address, found with window
-    functions. A burst that involves nobody else needs no edge at all, so the graph is small.
+    The nodes are not events but whole runs of a username, found with window functions in blocks of
+    time. A run that involves nobody else and stays clear of its block's edges is already a campaign,
+    and is never shuffled again. Only the others form the graph.
     """
     cell_ms = gap_ms + 1
-    bursts = events.groupBy(floor_to("event_ms", cell_ms).alias("cell"), "username", "ipadress")
-    bursts = materialize(
-        bursts.agg(F.min("seq").alias("seq"), *span_columns(), F.sum("loginattempt").alias("attempts"))
-    )
-    bounds = [F.min("seq").alias("seq"), F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")]
-    sums = [F.sum("event_count").alias("event_count"), F.sum("attempts").alias("attempts")]
-
-    def runs_of(rows: DataFrame, key: str, aggregates: list[Column]) -> DataFrame:
-        return materialize(label_runs(rows.groupBy("cell", key).agg(*aggregates), [key], cell_ms, gap_ms, "seq"))
-
-    user_runs, address_runs = run_together(
-        events.sparkSession,
-        lambda: runs_of(bursts, "username", bounds + sums),
-        lambda: runs_of(with_address(bursts), "ipadress", bounds),
-    )
-    edges = attach(bursts, user_runs.select("cell", "username", F.col("run").alias("a")), ["cell", "username"])
-    edges = attach(edges, address_runs.select("cell", "ipadress", F.col("run").alias("b")), ["cell", "ipadress"])
-    bridges = [runs.where("bridges").select("seq", "run") for runs in (user_runs, address_runs)]
-    labels = materialize(connected_components(reduce(DataFrame.union, bridges, edges.select("a", "b"))))
-
-    summary = with_component(user_runs, "run", labels).groupBy("component").agg(
-        *bounds, *sums, F.count_distinct("username").alias("user_count")
-    )
-    sources = with_component(address_runs, "run", labels).groupBy("component").agg(
-        F.count_distinct("ipadress").alias("address_count")
-    )
-    return summary.join(sources, "component", "left").select(
-        F.col("seq").alias("campaign_seq"), "first_ms", "last_ms", "event_count", "attempts", "user_count",
-        or_zero("address_count"),
-    )
+    parts = materialize(_run_parts(events, cell_ms, gap_ms))
+    linked = parts.where("linked")
+    edges = linked.select("a", "b").union(_links_between_blocks(parts.where("cell IS NOT NULL"), cell_ms, gap_ms))
+    merged = with_component(linked, "a", materialize(connected_components(edges))).groupBy("component").agg(
+        F.min("seq").alias("seq"),
+        F.min("first_ms").alias("first_ms"),
+        F.max("last_ms").alias("last_ms"),
+        F.sum("event_count").alias("event_count"),
+        F.sum("attempts").alias("attempts"),
+        F.count_distinct("username").alias("user_count"),
+        F.count_distinct("ipadress").alias("address_count"),
+    ).drop("component")
+    alone = parts.where("NOT linked").withColumn("user_count", F.lit(1)).select(*merged.columns)
+    return merged.union(alone).withColumnRenamed("seq", "campaign_seq")
 
 
 def hostile_distances(events: DataFrame, labels: DataFrame) -> DataFrame:
@@ -143,6 +126,48 @@ def account_risk(events: DataFrame, labels: DataFrame, steps: int = 10, damping:
     return users.select("username", F.col("degree").alias("address_count"), F.col("score").alias("risk"))
 
 
+def _run_parts(events: DataFrame, cell_ms: int, gap_ms: int) -> DataFrame:
+    """Totals for each run ``a`` of a username within a block of time, and whether it can be ``linked`` to another.
+
+    A run that cannot has one row. The others have one per address and the run ``b`` that began that
+    address's own run, and where they are exposed to other blocks, per ``cell`` as well.
+    """
+    address = F.nullif("ipadress", F.lit("")).alias("address")
+    rows = in_time_blocks(events.select("seq", "event_ms", "username", address, "loginattempt"), cell_ms)
+    on_address = block_timeline("address")
+    rows = with_run_start(rows, "a", block_timeline("username"), gap_ms, "seq")
+    rows = with_run_start(rows, "b", on_address, gap_ms, "a")
+
+    is_followed = F.lead("event_ms").over(on_address) - F.col("event_ms") <= gap_ms
+    shares = (F.col("a") != F.col("b")) | (is_followed & (F.lead("a").over(on_address) != F.col("a")))
+    rows = rows.withColumn("linked", F.col("exposed") | (F.col("address").isNotNull() & shares).eqNullSafe(True))
+    rows = rows.withColumn("linked", F.max("linked").over(Window.partitionBy("a", *TIME_BLOCK)))
+    details = [
+        F.when(F.col("linked"), F.col("address")).alias("ipadress"),
+        F.when(F.col("linked") & F.col("address").isNotNull(), F.col("b")).alias("b"),
+        F.when(F.col("exposed"), floor_to("event_ms", cell_ms)).alias("cell"),
+    ]
+    return rows.groupBy("a", *TIME_BLOCK, "username", "linked", *details).agg(
+        F.min("seq").alias("seq"),
+        *span_columns(),
+        F.sum("loginattempt").alias("attempts"),
+        F.count_distinct("address").alias("address_count"),
+    ).drop(*TIME_BLOCK)
+
+
+def _links_between_blocks(exposed: DataFrame, cell_ms: int, gap_ms: int) -> DataFrame:
+    """Edges that connect the runs ``a`` whose ``exposed`` parts share a username or an address within the gap."""
+    keys = ["name", "is_address"]
+    sides = F.stack(F.lit(2), "username", F.lit(False), "ipadress", F.lit(True)).alias(*keys)
+    uses = exposed.select("a", "cell", "first_ms", "last_ms", sides).where("name IS NOT NULL")
+    cells = uses.groupBy("cell", *keys).agg(
+        F.min("a").alias("a"), F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")
+    )
+    runs = materialize(label_runs(cells, keys, cell_ms, gap_ms, "a").withColumnRenamed("run", "b"))
+    edges = attach(uses, runs.select("cell", *keys, "b"), ["cell", *keys])
+    return edges.select("a", "b").union(runs.where("bridges").select("a", "b"))
+
+
 def _edges(events: DataFrame) -> DataFrame:
     return with_address(events).select("username", "ipadress").distinct()
 

@@ -3,17 +3,23 @@
 The input is pre-aggregated to at most one row per key and time cell, with the span ``first_ms`` to
 ``last_ms`` that it covers. Runs are found within buckets of a fixed number of cells, so a key that
 is active without a pause for years still never meets in one task.
+
+Single events can instead be laid out in blocks of time, where the runs of any number of keys are found
+after one shuffle. Only the events at a block's edges then need to be followed further.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from knockwatch.functions.instants import floor_to
-from knockwatch.session import materialize
+from knockwatch.operators import scan
+from knockwatch.session import materialize, shuffle_partitions
 
 CELLS_PER_BUCKET = 2**14
+CELLS_PER_PERIOD = 2**6
+TIME_BLOCK = ("period", "slice")
 
 
 def merge_runs(cells: DataFrame, key: str, cell_ms: int, gap_ms: int, aggregates: Sequence[Column]) -> DataFrame:
@@ -49,6 +55,38 @@ def label_runs(cells: DataFrame, keys: Sequence[str], cell_ms: int, gap_ms: int,
     return labelled.where(F.col("first_ms") >= F.col("bucket")).withColumn("bridges", bridges).drop("bucket")
 
 
+def in_time_blocks(events: DataFrame, cell_ms: int) -> DataFrame:
+    """Shuffle events into blocks of modest size, named by the added columns :data:`TIME_BLOCK`.
+
+    A block is a period of a fixed number of cells, or one ``slice`` of a period with too many events.
+    An event is ``exposed`` if its own cell or the one on either side can have events in another block.
+    """
+    period_ms = cell_ms * CELLS_PER_PERIOD
+    timed = events.withColumn("period", floor_to("event_ms", period_ms))
+    sizes = materialize(timed.groupBy("period").count())
+    count = sizes.agg(F.sum("count")).first()[0] or 0
+    tasks = max(count // scan.ROWS_PER_BLOCK, shuffle_partitions(events.sparkSession))
+    # Each of these rows stands for more than a block of events, so they are few.
+    crowded = sizes.select("period", F.ceil(F.col("count") / scan.ROWS_PER_BLOCK).alias("slices")).where("slices > 1")
+    sliced = timed.join(F.broadcast(crowded), "period", "left").withColumn("slice", F.pmod(F.xxhash64("seq"), "slices"))
+    is_inside = (F.col("event_ms") - F.col("period")).between(cell_ms, period_ms - cell_ms - 1)
+    blocks = sliced.drop("slices").repartition(tasks, *TIME_BLOCK)
+    return blocks.withColumn("exposed", F.col("slice").isNotNull() | ~is_inside)
+
+
+def block_timeline(key: str) -> WindowSpec:
+    """The events of one ``key`` within a block of :func:`in_time_blocks`, in order of time."""
+    return Window.partitionBy(key, *TIME_BLOCK).orderBy("event_ms", "seq")
+
+
+def with_run_start(events: DataFrame, name: str, timeline: WindowSpec, gap_ms: int, identity: str) -> DataFrame:
+    """Add the column ``name``: the ``identity`` of the event that starts this one's run on its ``timeline``."""
+    continues = F.col("event_ms") - F.lag("event_ms").over(timeline) <= gap_ms
+    starts = events.withColumn(name, F.when(continues, None).otherwise(F.col(identity)))
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return starts.withColumn(name, F.last(name, ignorenulls=True).over(so_far))
+
+
 def _with_run(spans: DataFrame, group: Sequence[str], gap_ms: int, identity: str) -> DataFrame:
     in_time = Window.partitionBy(*group).orderBy("first_ms")
     reached = F.max("last_ms").over(in_time.rowsBetween(Window.unboundedPreceding, -1))

@@ -7,11 +7,12 @@ from itertools import pairwise
 import pytest
 
 from knockwatch import schemas
-from knockwatch.analytics.links import account_risk
+from knockwatch.analytics.links import account_risk, campaigns
 from knockwatch.analytics.similarity import similar_addresses
 from knockwatch.operators.components import connected_components
-from knockwatch.operators.runs import CELLS_PER_BUCKET
+from knockwatch.operators.runs import CELLS_PER_BUCKET, CELLS_PER_PERIOD, TIME_BLOCK, in_time_blocks
 from knockwatch.plans.links import attack_campaigns, hops_from_hostile, linked_account_groups
+from knockwatch.session import materialize
 from tests import by_hand
 from tests.support import T0, bag, events_of, frame_of, log_of, moment, read_rows, write_inputs
 
@@ -78,6 +79,37 @@ def test_campaigns(spark, graph_dir):
     assert bag(attack_campaigns(spark, graph_dir)) == bag(expected)
 
 
+@pytest.mark.parametrize("rows_per_block", [60, 10_000])
+def test_campaigns_cross_the_edges_and_slices_of_time_blocks(spark, tmp_path, monkeypatch, rows_per_block):
+    monkeypatch.setattr("knockwatch.operators.scan.ROWS_PER_BLOCK", rows_per_block)
+    chance, period_ms = random.Random(5), 5_001 * CELLS_PER_PERIOD
+    edges = [step * period_ms - T0 % (5_001 * CELLS_PER_BUCKET) for step in (0, 0, 0, 0, 1, 3, 5)]
+    addresses = ["", "", "u1", *(f"a{number}" for number in range(25))]
+    times = [chance.choice(edges) + 2_500 * chance.randint(-14, 14) + chance.randint(-1, 1) for _ in range(800)]
+    logins = log_of(*[(f"u{chance.randrange(25)}", chance.choice(addresses), time) for time in times])
+    test_campaigns(spark, write_inputs(tmp_path, logins=logins))
+
+
+def test_flood_within_one_instant_is_cut_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr("knockwatch.operators.scan.ROWS_PER_BLOCK", 1_000)
+    blocks = in_time_blocks(spark.range(20_000).selectExpr("id AS seq", "60000L AS event_ms"), 5_001)
+    sizes = bag(blocks.where("exposed"), *TIME_BLOCK)
+    assert sizes.total() == 20_000 and max(sizes.values()) < 1_200
+
+
+def test_unrelated_failures_are_stored_only_once_on_their_way_to_campaigns(spark, monkeypatch):
+    tables = []
+
+    def recorded(rows):
+        tables.append(materialize(rows))
+        return tables[-1]
+
+    monkeypatch.setattr("knockwatch.analytics.links.materialize", recorded)
+    events = events_of(spark, log_of(*[(f"u{number}", f"a{number}", number * 700) for number in range(3_000)]))
+    assert campaigns(events).count() == 3_000
+    assert sum(table.count() for table in tables) < 3_300
+
+
 def test_hops_from_hostile(spark, graph_dir):
     events = [event for event in by_hand.events(read_rows(graph_dir, "logins")) if event["ipadress"]]
     users, addresses = grouped(events, "ipadress", "username"), grouped(events, "username", "ipadress")
