@@ -4,6 +4,7 @@ Topics need Spark's Kafka connector on the class path.
 """
 
 import re
+import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -18,6 +19,9 @@ from knockwatch.sources.tables import Layout, Table
 
 TOPIC_FORMAT = "kafka"
 TOPIC_BATCH_ROWS = 5_000_000
+# A task caches its share of a micro-batch as one decoded block, which is several times as large as the files.
+SPLIT_BYTES = 16 * 2**20
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 _TOPIC_SCHEME = "kafka://"
 _MAX_PARTITIONS = 2**16
 
@@ -68,8 +72,31 @@ def read_log(spark: SparkSession, location: str, schema: str, limits: BatchLimit
         return from_messages(reader.option("minPartitions", spark.sparkContext.defaultParallelism).load(), schema)
     if Table(spark, location, Layout(schema)).was_rewritten():
         raise ValueError(f"The table at {location} has been rewritten, so a stream would see rows twice")
-    reader, pattern = file_reader(spark, limits), as_pattern(spark, location)
-    return _in_shape(lambda columns: reader.schema(columns).parquet(pattern), schema)
+    pattern = as_pattern(spark, location)
+
+    def read(session: SparkSession) -> DataFrame:
+        return _in_shape(lambda columns: file_reader(session, limits).schema(columns).parquet(pattern), schema)
+
+    return in_small_splits(spark, read)
+
+
+def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The file stream that ``read`` opens, with at most :data:`SPLIT_BYTES` for a task where the files can be cut.
+
+    Spark cuts files by the settings of the session that opened them. A session of their own keeps the
+    bound for as long as the stream runs, and leaves ``spark``, to which the result belongs, as it is.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    allowed = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(_SPLIT_SETTING))
+    session.conf.set(_SPLIT_SETTING, min(SPLIT_BYTES, allowed))
+    view = f"files_{uuid.uuid4().hex}"
+    read(session).createGlobalTempView(view)
+    try:
+        return spark.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def file_reader(spark: SparkSession, limits: BatchLimits) -> DataStreamReader:

@@ -4,15 +4,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from knockwatch.session import materialize
-from knockwatch.sources.logs import BatchLimits, as_pattern, file_reader
+from knockwatch.sources.logs import BatchLimits, as_pattern, file_reader, in_small_splits
 
 
 def read_text_lines(spark: SparkSession, location: str, limits: BatchLimits = BatchLimits()) -> DataFrame:
     """Stream every ``line`` of the files at ``location``, with the file and the split that it came from."""
-    text = file_reader(spark, limits).option("lineSep", "\n").text(as_pattern(spark, location))
-    return text.select(
-        F.col("value").alias("line"), "_metadata.file_name", "_metadata.file_path", "_metadata.file_block_start"
-    )
+    pattern = as_pattern(spark, location)
+
+    def read(session: SparkSession) -> DataFrame:
+        return file_reader(session, limits).option("lineSep", "\n").text(pattern).select(
+            F.col("value").alias("line"), "_metadata.file_name", "_metadata.file_path", "_metadata.file_block_start"
+        )
+
+    return in_small_splits(spark, read)
 
 
 def number_lines(lines: DataFrame, after: int = 0) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import accumulate, combinations
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from knockwatch.plans.catalog import QUERIES, statement_of
 from knockwatch.session import materialize, run_together, scratch_space, shared_folder
 from knockwatch.sources.inputs import read_events, read_input
 from knockwatch.sources.tables import Layout, Table
+from knockwatch.streaming.job import StreamJob
 from knockwatch.streaming.memory import recall
 from tests.support import T0, bag, frame_of, iso, log_of, moment, run_sql, write_inputs
 
@@ -178,6 +180,24 @@ def test_one_straggler_does_not_make_a_batch_read_whole_days(spark, tmp_path, pl
     assert memory.around(batch).count() == 2
 
 
+@pytest.mark.parametrize("name", ["archive_login_stream"])
+def test_backlog_is_cached_in_blocks_of_bounded_size(spark, tmp_path, monkeypatch, name):
+    folder = write_inputs(tmp_path, logins=log_of(*[(f"user{step}", "a", step) for step in range(4_000)]))
+    log = tmp_path / "logins.parquet"
+    pq.write_table(pq.read_table(log), log, row_group_size=100)
+    shares, screen, before = [], StreamJob.screen, spark.conf.get("spark.sql.files.maxPartitionBytes", None)
+
+    def recorded(job, rows, checked, *arguments):
+        shares.append(largest_share(checked))
+        screen(job, rows, checked, *arguments)
+
+    monkeypatch.setattr(StreamJob, "screen", recorded)
+    monkeypatch.setattr("knockwatch.sources.logs.SPLIT_BYTES", log.stat().st_size // 10, raising=False)
+    assert bag(QUERIES[name](spark, folder)) == bag(run_sql(folder, statement_of(name)))
+    assert max(shares) < 0.2
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) == before
+
+
 def test_keyed_state_is_read_by_the_buckets_of_the_batch(spark, tmp_path):
     memory = Table(spark, str(tmp_path), Layout("username string", spread_by="username"))
     memory.add(spark.range(1_000).selectExpr("concat('user', id) AS username"), "earlier")
