@@ -180,7 +180,7 @@ def test_one_straggler_does_not_make_a_batch_read_whole_days(spark, tmp_path, pl
     assert memory.around(batch).count() == 2
 
 
-@pytest.mark.parametrize("name", ["archive_login_stream", "drop_resends_stream"])
+@pytest.mark.parametrize("name", ["archive_login_stream", "drop_resends_stream", "live_window_table"])
 def test_backlog_is_cached_in_blocks_of_bounded_size(spark, tmp_path, monkeypatch, name):
     folder = write_inputs(tmp_path, logins=log_of(*[(f"user{step}", "a", step) for step in range(4_000)]))
     log = tmp_path / "logins.parquet"
