@@ -50,7 +50,8 @@ def test_distributed_decomposition_captures_what_the_exact_one_does(spark):
     assert captured == pytest.approx(np.square(np.linalg.svd(matrix).S[:5]).sum(), rel=1e-3)
 
 
-def test_space_is_fitted_to_every_passage_however_few_a_task_takes_at_once(spark, monkeypatch):
+@pytest.mark.parametrize("search", [find_contamination, decontamination.drop_contaminated])
+def test_space_is_fitted_to_every_passage_however_few_a_task_takes_at_once(spark, monkeypatch, search):
     indexes, matches = [], decontamination._matches
 
     def recorded(session, searched):
@@ -61,7 +62,7 @@ def test_space_is_fitted_to_every_passage_however_few_a_task_takes_at_once(spark
     items = [prose(f"item {number}", 20) for number in range(4)]
     texts = [f"{prose(number, number % 90)} {items[number % 4] * (number % 3)}" for number in range(200)]
     benchmark = frame_of(spark, [(number, item, None) for number, item in enumerate(items)], BENCHMARK)
-    find_contamination(documents(spark, list(enumerate(texts))), benchmark, SearchSettings(fit_passages=7))
+    search(documents(spark, list(enumerate(texts))), benchmark, SearchSettings(fit_passages=7))
     (index,) = indexes
 
     own, corpus = (latent.cut_passages(strings(side)).terms() for side in (items, texts))
