@@ -17,6 +17,7 @@ from knockwatch.session import materialize, set_missing
 
 PIECE_BYTES = 1 << 19
 _ROW_OVERHEAD_BYTES = 128
+_SUM_BLOCK = 1 << 13
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Batches = Iterator[pa.RecordBatch]
@@ -66,6 +67,32 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
+def summed(rows: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None], shape: tuple[int, ...]) -> np.ndarray:
+    """The sum of what ``add`` adds to an array of fixed ``shape``. The tasks' arrays are merged block by block."""
+
+    def per_task(batches: Batches) -> Batches:
+        total = np.zeros(shape)
+        for batch in batches:
+            add(batch, total)
+        for start in range(0, total.size, _SUM_BLOCK):
+            if (block := total.ravel()[start : start + _SUM_BLOCK]).any():
+                yield pa.record_batch({"start": [start], "block": [block.tobytes()]})
+
+    def merge(batches: Batches) -> Batches:
+        totals = {}
+        for batch in batches:
+            for start, block in zip(batch["start"].to_pylist(), batch["block"]):
+                totals[start] = totals.get(start, 0) + np.frombuffer(block.as_py())
+        for start, block in totals.items():
+            yield pa.record_batch({"start": [start], "block": [block.tobytes()]})
+
+    schema = "start long, block binary"
+    total = np.zeros(shape)
+    for start, block in map_batches(map_batches(rows, per_task, schema).repartition("start"), merge, schema).collect():
+        total.ravel()[start : start + _SUM_BLOCK] = np.frombuffer(block)
+    return total
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, releasing the shuffle files that made them."""
     spark = rows.sparkSession

@@ -1,6 +1,5 @@
 """Latent semantic analysis: TF-IDF passages, and their randomised singular value decomposition on Spark."""
 
-from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -10,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from knockwatch.llm.arrays import Ragged, bounds_of, ranges, run_bounds, window_starts
-from knockwatch.llm.batches import Batches, map_batches, pieces
+from knockwatch.llm.batches import Batches, map_batches, pieces, summed
 from knockwatch.llm.expressions import whole_text
 from knockwatch.llm.words import folded_words
 
@@ -20,7 +19,6 @@ TERM_BITS = 20
 _PADDING = 0
 _OVERSAMPLING = 16
 _POWER_STEPS = 2
-_SUM_BLOCK = 1 << 13
 _VECTORS_AT_ONCE = 1_024
 _FIT_PASSAGES_PER_TASK = 400_000
 
@@ -116,7 +114,7 @@ def inverse_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
             np.add.at(counts, present[present != _PADDING], 1.0)
             counts[_PADDING] += len(terms)
 
-    counts = _summed(docs.select(whole_text()), count, (1 << TERM_BITS,))
+    counts = summed(docs.select(whole_text()), count, (1 << TERM_BITS,))
     idf = np.log((counts[_PADDING] + 2) / (counts + 1)).astype(np.float32)
     idf[_PADDING] = 0
     return idf, int(counts[_PADDING])
@@ -166,12 +164,12 @@ def _term_totals(passages: DataFrame, corpus: Corpus | None, space: LatentSpace)
                 firsts = cut.firsts.values[start : start + at_once]
                 shared.value.add_to_terms(totals, cut.blocks, firsts, np.full(len(firsts), weight))
 
-    totals = _summed(passages, add_passages, shape)
+    totals = summed(passages, add_passages, shape)
     if corpus:
         # Every task sends a whole array of totals, so small partitions share one.
         tasks = max(corpus.passage_count // _FIT_PASSAGES_PER_TASK, context.defaultParallelism)
         texts = corpus.docs.select(whole_text()).coalesce(tasks)
-        totals += _summed(texts, partial(add_texts, corpus.weight, corpus.at_once), shape)
+        totals += summed(texts, partial(add_texts, corpus.weight, corpus.at_once), shape)
     shared.destroy()
     return totals
 
@@ -208,29 +206,3 @@ def _term_counts(terms: np.ndarray) -> tuple[Ragged, np.ndarray]:
 def _norms(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
     distinct, counts = _term_counts(terms)
     return np.sqrt(Ragged(np.square(idf.take(distinct.values) * counts.astype(np.float32)), distinct.bounds).sums())
-
-
-def _summed(rows: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None], shape: tuple[int, ...]) -> np.ndarray:
-    """The sum of what ``add`` adds to an array of fixed ``shape``. The tasks' arrays are merged block by block."""
-
-    def per_task(batches: Batches) -> Batches:
-        total = np.zeros(shape)
-        for batch in batches:
-            add(batch, total)
-        for start in range(0, total.size, _SUM_BLOCK):
-            if (block := total.ravel()[start : start + _SUM_BLOCK]).any():
-                yield pa.record_batch({"start": [start], "block": [block.tobytes()]})
-
-    def merge(batches: Batches) -> Batches:
-        totals = {}
-        for batch in batches:
-            for start, block in zip(batch["start"].to_pylist(), batch["block"]):
-                totals[start] = totals.get(start, 0) + np.frombuffer(block.as_py())
-        for start, block in totals.items():
-            yield pa.record_batch({"start": [start], "block": [block.tobytes()]})
-
-    schema = "start long, block binary"
-    total = np.zeros(shape)
-    for start, block in map_batches(map_batches(rows, per_task, schema).repartition("start"), merge, schema).collect():
-        total.ravel()[start : start + _SUM_BLOCK] = np.frombuffer(block)
-    return total

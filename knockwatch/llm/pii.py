@@ -6,7 +6,9 @@ addresses, and phone and card numbers in other notations. What the rules find al
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Callable
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -15,12 +17,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knockwatch.llm.batches import of_text, stored
-from knockwatch.llm.expressions import drawn, whole_text
-from knockwatch.llm.pii_rules import KINDS, Span, base_spans, in_order, is_plausible, secret_spans, with_made_up_value
-from knockwatch.llm.tagger import Tagger, symbols_of, train_tagger
-
-MAX_EXAMPLES = 8_000
+from knockwatch.llm.arrays import Ragged, bounds_of, run_bounds
+from knockwatch.llm.batches import Batches, map_batches, of_text, stored, whole_groups
+from knockwatch.llm.expressions import whole_text
+from knockwatch.llm.pii_rules import (
+    CUES,
+    KINDS,
+    Span,
+    base_spans,
+    in_order,
+    is_plausible,
+    secret_spans,
+    with_made_up_value,
+)
+from knockwatch.llm.tagger import Tagger, refine_tagger, symbols_of, train_tagger
+
+SHARE_EXAMPLES = 8_000
 TRAINING_STEPS = 400
 _EXCERPT_CHARS = 60
 _MOST_EXCERPTS_PER_TEXT = 500
@@ -30,26 +42,32 @@ _SPANS = "array<struct<kind: string, start: long, end: long>>"
 _SPANS_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
-def labelled_excerpts(docs: DataFrame, count: int = MAX_EXAMPLES) -> DataFrame:
-    """About ``count`` short examples of ``text`` and ``spans``, for a corpus that nobody has labelled.
+def labelled_excerpts(docs: DataFrame, count: int = SHARE_EXAMPLES) -> DataFrame:
+    """Short examples of ``text`` and ``spans`` from every distinct text of a corpus that nobody has labelled.
 
-    They come from documents drawn by hash. Excerpts around digits are labelled by the rules. Clean
-    excerpts get a made-up value each, many of them in notations that the rules do not know.
+    Excerpts around digits, and around everything that the rules find, are labelled by the rules. Clean
+    excerpts get a made-up value each, many of them in notations that the rules do not know. The texts
+    of a small corpus give more excerpts each, to reach about ``count``.
     """
-    total = max(docs.count(), 1)
-    per_text = min(max(math.ceil(count / total), 2), _MOST_EXCERPTS_PER_TEXT)
-    sample = docs.select(whole_text()).where(drawn("text", math.ceil(count / per_text), total))
+    per_text = min(max(math.ceil(count / max(docs.count(), 1)), 2), _MOST_EXCERPTS_PER_TEXT)
     example = pa.struct({"text": pa.string(), "spans": _SPANS_TYPE})
 
     def excerpts(texts: pa.Array) -> pa.Array:
-        return pa.array([_excerpts(text, per_text) for text in texts.to_pylist()], pa.list_(example))
+        rows = zip(texts.to_pylist(), pc.match_substring_regex(texts, CUES).to_pylist())
+        return pa.array([_excerpts(text, per_text, has_cue) for text, has_cue in rows], pa.list_(example))
 
     examples = of_text(docs.sparkSession, excerpts, f"array<struct<text: string, spans: {_SPANS}>>")
-    return sample.distinct().select(F.inline(examples))
+    # Copies give the same excerpts, so they can be dropped afterwards, without shuffling whole texts.
+    distinct = docs.select(F.xxhash64(whole_text()), examples.alias("examples")).distinct()
+    # No list is empty. The outer form only keeps Spark from making the excerpts twice to find that out.
+    return distinct.select(F.inline_outer("examples"))
+
 
+def train_pii_tagger(examples: DataFrame, max_examples: int = SHARE_EXAMPLES, steps: int = TRAINING_STEPS) -> Tagger:
+    """Fit the tagger to all short rows of ``text`` and ``spans``, about ``max_examples`` of them at a time.
 
-def train_pii_tagger(examples: DataFrame, max_examples: int = MAX_EXAMPLES, steps: int = TRAINING_STEPS) -> Tagger:
-    """Fit the tagger to at most ``max_examples`` short rows of ``text`` and ``spans``, drawn by hash.
+    The first rows by hash give a starting point in ``steps`` steps. If there are more, all are dealt into
+    shares, tasks refine a copy of the tagger on each, and the copies are averaged (Zinkevich and others, 2010).
 
     Null counts as empty in both columns, a span with a null in it is ignored, and one that overhangs its
     text is clipped. A kind that is not among the ``KINDS`` is an error. Without examples, the tagger adds
@@ -57,15 +75,10 @@ def train_pii_tagger(examples: DataFrame, max_examples: int = MAX_EXAMPLES, step
     """
     spans = F.filter("spans", lambda span: span.kind.isNotNull() & span.start.isNotNull() & (span.end > 0))
     rows = stored(examples.select(whole_text(), spans.alias("spans")))
-    rows = rows.orderBy(F.xxhash64("text"), F.xxhash64("spans")).limit(max_examples).toArrow()
-    symbols = symbols_of(rows["text"].combine_chunks())
-    tags = np.zeros(len(symbols.values), np.uint8)
-    for first, end, spans in zip(symbols.bounds, symbols.bounds[1:], rows["spans"].to_pylist()):
-        for span in spans or ():
-            if span["kind"] not in KINDS:
-                raise ValueError(f"The kind {span['kind']!r} is not one of {KINDS}")
-            tags[first:end][max(span["start"], 0) : span["end"]] = 1 + KINDS.index(span["kind"])
-    return train_tagger(symbols, tags, 1 + len(KINDS), steps if len(rows) else 0)
+    first = rows.orderBy(F.xxhash64("text"), F.xxhash64("spans")).limit(max_examples).toArrow()
+    tagger = train_tagger(*_tagged_symbols(first), 1 + len(KINDS), steps if len(first) else 0)
+    shares = math.ceil(rows.count() / max_examples)
+    return _refined(tagger, rows, shares) if shares > 1 else tagger
 
 
 def with_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -100,6 +113,38 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     return docs.withColumn("text", F.coalesce(of_text(docs.sparkSession, mask, "string"), "text"))
 
 
+def _refined(tagger: Tagger, examples: DataFrame, shares: int) -> Tagger:
+    """The mean of what ``tagger`` becomes on each share of the distinct ``examples``, weighted by their sizes."""
+
+    def refine(batches: Batches) -> Batches:
+        for table in whole_groups(batches, "share"):
+            for start, end in pairwise(run_bounds(table["share"].to_numpy()).tolist()):
+                values = np.concatenate(refine_tagger(tagger, *_tagged_symbols(table[start:end])), None, dtype=float)
+                sizes = np.full(len(values), end - start)
+                yield pa.record_batch({"place": np.arange(len(values)), "value": values, "size": sizes})
+
+    draw = F.xxhash64("text", "spans")
+    dealt = examples.distinct().withColumn("share", F.pmod(draw, F.lit(shares)))
+    dealt = dealt.repartition(shares, "share").sortWithinPartitions("share", draw)
+    copies = map_batches(dealt, refine, "place long, value double, size long")
+    means = copies.groupBy("place").agg((F.sum(F.col("value") * F.col("size")) / F.sum("size")).alias("value"))
+    values = means.toArrow().sort_by("place")["value"].to_numpy().astype(np.float32)
+    parts = np.split(values, bounds_of([part.size for part in tagger])[1:-1])
+    return Tagger(*(part.reshape(before.shape) for part, before in zip(parts, tagger)))
+
+
+def _tagged_symbols(examples: pa.Table) -> tuple[Ragged, np.ndarray]:
+    """The symbols of each ``text``, and the tag that the ``spans`` give each symbol."""
+    symbols = symbols_of(examples["text"].combine_chunks())
+    tags = np.zeros(len(symbols.values), np.uint8)
+    for first, end, spans in zip(symbols.bounds, symbols.bounds[1:], examples["spans"].to_pylist()):
+        for span in spans or ():
+            if span["kind"] not in KINDS:
+                raise ValueError(f"The kind {span['kind']!r} is not one of {KINDS}")
+            tags[first:end][max(span["start"], 0) : span["end"]] = 1 + KINDS.index(span["kind"])
+    return symbols, tags
+
+
 def _find(texts: pa.Array, tagger: Tagger) -> dict[int, tuple[list[Span], list[Span]]]:
     """The base spans and all spans, for the rows that have any."""
     # Every base pattern needs a digit or an at sign.
@@ -134,19 +179,29 @@ def _masked(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def _excerpts(text: str, count: int) -> list[tuple[str, list[Span]]]:
+def _excerpts(text: str, count: int, has_cue: bool) -> list[tuple[str, list[Span]]]:
     random = Random(text)
-    spans = base_spans(text) + secret_spans(text)
+    spans = base_spans(text) + secret_spans(text) if has_cue else []
+    nearby = defaultdict(list)
+    for number, span in enumerate(spans):
+        for block in _blocks(span.start, span.end):
+            nearby[block].append(number)
 
     def excerpt(start: int, end: int) -> tuple[str, list[Span]]:
-        inside = [span for span in spans if span.start < end and span.end > start]
+        close = [spans[number] for number in sorted({n for block in _blocks(start, end) for n in nearby[block]})]
+        inside = [span for span in close if span.start < end and span.end > start]
         return text[start:end], [Span(kind, max(a, start) - start, min(b, end) - start) for kind, a, b in inside]
 
-    numbers = [match.start() for match in re.finditer(r"[0-9@]\S*", text)]
+    numbers = [match.start() for match in re.finditer(r"[0-9@]\S*", text)] if has_cue else []
     chosen = random.sample(numbers, min(count, len(numbers)))
-    examples = [excerpt(max(at - _EXCERPT_CHARS, 0), at + _EXCERPT_CHARS) for at in chosen]
+    missed = [a for _, a, b in spans if not any(b - _EXCERPT_CHARS <= at <= a + _EXCERPT_CHARS for at in chosen)]
+    examples = [excerpt(max(at - _EXCERPT_CHARS, 0), at + _EXCERPT_CHARS) for at in chosen + missed]
     for _ in range(count):
         start = random.randint(0, max(len(text) - _EXCERPT_CHARS, 0))
         piece, own = excerpt(start, start + _EXCERPT_CHARS)
         examples.append((piece, own) if own else with_made_up_value(piece, random))
     return examples
+
+
+def _blocks(start: int, end: int) -> range:
+    return range(start // _EXCERPT_CHARS, end // _EXCERPT_CHARS + 1)

@@ -19,6 +19,8 @@ _BASE_PATTERNS = {
 }
 # Cloud access key ids, and values assigned to a password, token or key.
 _SECRET = re.compile(r"""\b(AKIA[A-Z0-9]{16})\b|(?i:password|secret|token|api_key) ?[=:] ?["']?([\w+/-]{8,})""")
+# An RE2 pattern that every text with a base span or a secret matches.
+CUES = "[0-9@]|AKIA|(?i:password|secret|token|_key)"
 
 # Formats of made-up values. Braces enclose the personal part, and the keys of _FILLERS stand for random text.
 _FORMATS = {

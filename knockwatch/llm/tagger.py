@@ -24,6 +24,8 @@ _WINDOWS_AT_ONCE = 400
 _TRAINING_CHARS = 80
 _TRAINING_BATCH = 48
 _LEARNING_RATE = 0.03
+_REFINING_BATCH = 192
+_REFINING_RATE = 0.005
 _MAX_TRANSITION = 1.0
 
 
@@ -129,23 +131,18 @@ def train_tagger(symbols: Ragged, tags: np.ndarray, tag_count: int, steps: int,
     """Fit by Adam to random windows of texts that have one of ``tags`` for each of their ``symbols``."""
     random = np.random.default_rng(seed)
     tagger = initial_tagger(tag_count, random)
-    room = symbols.sizes() + np.where(random.random(len(symbols.bounds) - 1) < 0.1, MARGIN_CHARS, 1)
-    tape, _ = _spread(symbols, room, _BLANK)
-    truth, _ = _spread(Ragged(tags, symbols.bounds), room, OUTSIDE)
+    tape, truth = _training_tapes(symbols, tags, random)
+    batches = [random.integers(len(tape) - _TRAINING_CHARS, size=_TRAINING_BATCH) for _ in range(steps)]
+    return _descend(tagger, tape, truth, batches, _LEARNING_RATE)
 
-    means, squares = ([np.zeros_like(values) for values in tagger] for _ in range(2))
-    for step in range(1, steps + 1):
-        starts = random.integers(len(tape) - _TRAINING_CHARS, size=_TRAINING_BATCH)
-        places = starts + np.arange(_TRAINING_CHARS)[:, None]
-        _, slopes = loss_and_slopes(tagger, tape[places].astype(np.int64), truth[places].astype(np.int64))
-        clip = min(1.0, 1 / max(np.sqrt(sum(np.square(slope).sum() for slope in slopes)), 1e-9))
-        rate = _LEARNING_RATE * min(1.0, 2.02 - 2 * step / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        for values, slope, mean, square in zip(tagger, slopes, means, squares):
-            mean += 0.1 * (clip * slope - mean)
-            square += 0.01 * (np.square(clip * slope) - square)
-            values -= rate * mean / (np.sqrt(square) + 1e-8)
-        np.clip(tagger.transitions, -_MAX_TRANSITION, _MAX_TRANSITION, out=tagger.transitions)
-    return tagger
+
+def refine_tagger(tagger: Tagger, symbols: Ragged, tags: np.ndarray, seed: int = 0) -> Tagger:
+    """A copy of ``tagger`` after a pass over every symbol. Its steps are small, so such copies can be averaged."""
+    random = np.random.default_rng(seed)
+    tape, truth = _training_tapes(symbols, tags, random)
+    starts = random.permutation(np.arange(0, len(tape) - _TRAINING_CHARS, _TRAINING_CHARS))
+    batches = np.array_split(starts, -(-len(starts) // _REFINING_BATCH))
+    return _descend(Tagger(*map(np.copy, tagger)), tape, truth, batches, _REFINING_RATE)
 
 
 def initial_tagger(tag_count: int, random: np.random.Generator) -> Tagger:
@@ -205,6 +202,28 @@ def loss_and_slopes(tagger: Tagger, windows: np.ndarray, tags: np.ndarray) -> tu
     )
 
 
+def _training_tapes(symbols: Ragged, tags: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """All texts on one tape with blanks between them, and their tags on another."""
+    room = symbols.sizes() + np.where(random.random(len(symbols.bounds) - 1) < 0.1, MARGIN_CHARS, 1)
+    return _spread(symbols, room, _BLANK)[0], _spread(Ragged(tags, symbols.bounds), room, OUTSIDE)[0]
+
+
+def _descend(tagger: Tagger, tape: np.ndarray, truth: np.ndarray, batches: list[np.ndarray], pace: float) -> Tagger:
+    """Move ``tagger`` by one step of Adam for each batch of window starts."""
+    means, squares = ([np.zeros_like(values) for values in tagger] for _ in range(2))
+    for step, starts in enumerate(batches, 1):
+        places = starts + np.arange(_TRAINING_CHARS)[:, None]
+        _, slopes = loss_and_slopes(tagger, tape[places].astype(np.int64), truth[places].astype(np.int64))
+        clip = min(1.0, 1 / max(np.sqrt(sum(np.square(slope).sum() for slope in slopes)), 1e-9))
+        rate = pace * min(1.0, 2.02 - 2 * step / len(batches)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+        for values, slope, mean, square in zip(tagger, slopes, means, squares):
+            mean += 0.1 * (clip * slope - mean)
+            square += 0.01 * (np.square(clip * slope) - square)
+            values -= rate * mean / (np.sqrt(square) + 1e-8)
+        np.clip(tagger.transitions, -_MAX_TRANSITION, _MAX_TRANSITION, out=tagger.transitions)
+    return tagger
+
+
 def _forward_backward(odds: np.ndarray, moves: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """The summed log partition function, the probability of each tag, and the expected count of each move."""
     forward, backward, scales = odds.copy(), np.ones_like(odds), np.empty_like(odds[:, :1])

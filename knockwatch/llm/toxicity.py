@@ -6,6 +6,8 @@ trained on those posteriors, and so also learns terms that no voter knows. Hand
 they supply further lexicons, and anchor the generative model.
 """
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,17 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knockwatch.llm.arrays import Ragged, bounds_of
-from knockwatch.llm.batches import of_text, stored
+from knockwatch.llm.batches import of_text, stored, summed
 from knockwatch.llm.expressions import drawn, whole_text
 from knockwatch.llm.features import count_keys
 from knockwatch.llm.label_model import UNKNOWN, LabelModel, fit_label_model
 from knockwatch.llm.voters import TermCounter, Voters, built_in_voters, covering_lexicons, terms_of
+from knockwatch.operators.joins import MAX_BROADCAST_HASHES, attach
 
 THRESHOLD = 0.3
-MAX_LABELLED = 20_000
-MAX_UNLABELLED = 10_000
 MAX_TERMS = 4_000
-_EXAMPLES_PER_FILE = 2_000
+# Distinct readings with at most this many terms and votes in all are fetched once, which saves a job per step.
+HELD_CELLS = 5_000_000
 _MINED_LEXICONS = 6
 _LEAST_TOXIC_DOCS = 3
 _LEAST_PRECISION = 0.6
@@ -47,51 +49,73 @@ class ToxicityModel(NamedTuple):
         return pa.array(_sigmoid(self.bias + np.bincount(rows, self.weights[columns], len(texts))))
 
 
+class _Readings(NamedTuple):
+    """The ``rows`` and ``columns`` of the ones in a matrix, and each row's target and its count of texts."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    targets: np.ndarray
+    counts: np.ndarray
+
+    def per_column(self, values: np.ndarray, width: int) -> np.ndarray:
+        """For each column, the sum of one value per row over the texts that have a one there."""
+        return np.bincount(self.columns, (values * self.counts)[self.rows], width)
+
+
+# Adds up a vector of the given length that a function computes from each part of the readings.
+_Total = Callable[[Callable[[_Readings], np.ndarray], int], np.ndarray]
+
+
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     voters: Voters | None = None,
-    max_labelled: int = MAX_LABELLED,
-    max_unlabelled: int = MAX_UNLABELLED,
+    max_labelled: int | None = None,
+    max_unlabelled: int | None = None,
     max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Learn from the ``text`` of ``docs``, and from ``labels`` of ``doc_id`` and ``toxic``, which may be empty.
 
-    The label model is fitted to the votes on all documents. Lexicons and classifier are fitted to a
-    sample by hash of at most ``max_labelled`` plus ``max_unlabelled`` distinct texts, and choose among the
-    ``max_terms`` most telling terms. A label with a null in it is ignored, and where a
-    document's labels disagree, toxic wins. From an empty table, nothing is toxic.
+    The label model is fitted to the votes on all documents. Lexicons and classifier are fitted to all labels
+    and all distinct texts, and choose among the ``max_terms`` most telling terms. For a quick trial,
+    ``max_labelled`` and ``max_unlabelled`` draw that many by hash instead. A label with a null in it is
+    ignored, and where a document's labels disagree, toxic wins. From an empty table, nothing is toxic.
     """
-    spark = docs.sparkSession
     verdicts = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
-    verdicts = verdicts.where(drawn("doc_id", max_labelled, verdicts.count()))
+    if max_labelled is not None:
+        verdicts = verdicts.where(drawn("doc_id", max_labelled, verdicts.count()))
     verdicts = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    verdicts = stored(verdicts.orderBy(F.xxhash64("doc_id")).limit(max_labelled))
-    texts = docs.select("doc_id", whole_text()).join(F.broadcast(verdicts), "doc_id", "left").fillna(UNKNOWN, ["toxic"])
-    sample = texts.where((F.col("toxic") != UNKNOWN) | drawn("text", max_unlabelled, docs.count()))
-    sample = sample.groupBy("text").agg(F.max("toxic").alias("toxic"))
-    # The sample is bounded, so its files follow that bound and not the number of shuffle partitions.
-    sample = stored(sample.repartition(1 + (max_labelled + max_unlabelled) // _EXAMPLES_PER_FILE))
-
+    verdicts = stored(verdicts if max_labelled is None else verdicts.orderBy(F.xxhash64("doc_id")).limit(max_labelled))
+    examples = _distinct_texts(docs, verdicts)
+    is_labelled = F.col("toxic") != UNKNOWN
+    if max_unlabelled is not None:
+        examples = examples.where(is_labelled | drawn("text", max_unlabelled, docs.count()))
+
+    counts = count_keys(examples, terms_of, F.col("toxic")).groupBy("key", "label").agg(F.sum("count").alias("total"))
+    counts = stored(counts).withColumn("toxic", F.when(F.col("label") == 1, F.col("total")).otherwise(0))
+    candidates = _telling_terms(counts.where(F.col("label") != UNKNOWN), max_terms)
+    mined = _mine_lexicons(examples.where(is_labelled), candidates)
     voters = voters or built_in_voters()
-    mined = _mine_lexicons(sample.where(F.col("toxic") != UNKNOWN), max_labelled, max_terms)
     panel = TermCounter(voters._replace(lexicons=voters.lexicons | mined))
-    votes = of_text(spark, lambda piece: pa.array(panel.read(piece)[0]), "long")
+    votes = of_text(docs.sparkSession, lambda piece: pa.array(panel.read(piece)[0]), "long")
     # There is one row per combination of votes, however many documents there are.
-    tally = texts.select(votes.alias("votes"), "toxic").groupBy("votes", "toxic").count().toArrow()
+    tally = _judged(docs, votes.alias("votes"), verdicts).groupBy("votes", "toxic").count().toArrow()
     tally = tally.sort_by([("votes", "ascending"), ("toxic", "ascending")])
     combinations = _vote_matrix(panel, tally["votes"].to_numpy())
     label_model = fit_label_model(combinations, tally["count"].to_numpy(), tally["toxic"].to_numpy())
 
-    def inferred(piece: pa.Array) -> pa.Array:
-        return pa.array(label_model.posterior(_vote_matrix(panel, panel.read(piece)[0])))
+    def inferred(votes: np.ndarray) -> np.ndarray:
+        distinct, places = np.unique(votes, return_inverse=True)
+        return label_model.posterior(_vote_matrix(panel, distinct))[places]
+
+    def suspect_terms(piece: pa.Array) -> Ragged:
+        return terms_of(pc.if_else(inferred(panel.read(piece)[0]) >= 0.5, piece, ""))
 
-    posterior = F.when(F.col("toxic") == UNKNOWN, of_text(spark, inferred, "double")).otherwise(F.col("toxic"))
-    taught = stored(sample.select("text", posterior.alias("toxic")))
-    counter = TermCounter(panel.voters, _telling_terms(taught, max_terms))
-    targets, *readings = _read_examples(taught, counter, max_labelled + max_unlabelled)
+    suspects = count_keys(examples.where(~is_labelled), suspect_terms).withColumnRenamed("count", "toxic")
+    counts = counts.unionByName(suspects, allowMissingColumns=True)
+    counter = TermCounter(panel.voters, _telling_terms(counts, max_terms))
     width = len(counter.terms) + len(counter.voters.names())
-    return ToxicityModel(counter, *_fit_logistic(*_features(counter, *readings), targets, width), label_model)
+    return ToxicityModel(counter, *_fit_logistic(_read_examples(examples, counter, inferred), width), label_model)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -112,36 +136,78 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     return of_text(docs.sparkSession, model.scores, "double")
 
 
-def _mine_lexicons(labelled: DataFrame, max_rows: int, max_terms: int) -> dict[str, np.ndarray]:
-    counter = TermCounter(Voters({}, {}), _telling_terms(labelled, max_terms))
-    toxic, _, terms = _read_examples(labelled, counter, max_rows)
-    covers = covering_lexicons(terms, toxic > 0, _MINED_LEXICONS)
+def _judged(docs: DataFrame, summary: Column, verdicts: DataFrame) -> DataFrame:
+    """A ``summary`` of each document's text, and its label as ``toxic``. The texts stay out of the join."""
+    return docs.select("doc_id", summary).join(verdicts, "doc_id", "left").fillna(UNKNOWN, ["toxic"])
+
+
+def _distinct_texts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Each ``text`` once, with the highest label among its copies as ``toxic``. Only copies are grouped."""
+    key = F.xxhash64(whole_text()).alias("text_key")
+    notes = _judged(docs, key, verdicts).groupBy("text_key").agg(
+        F.max("toxic").alias("toxic"), (F.count("*") > 1).alias("repeated")
+    )
+    notes = stored(notes.where(F.col("repeated") | (F.col("toxic") != UNKNOWN)))
+    notes = F.broadcast(notes) if notes.count() <= MAX_BROADCAST_HASHES else notes
+    texts = attach(docs.select(key, whole_text()), notes, ["text_key"], "left")
+    texts = texts.fillna({"toxic": UNKNOWN, "repeated": False})
+    single, copies = (texts.where(side).select("text", "toxic") for side in (~F.col("repeated"), F.col("repeated")))
+    return single.union(stored(copies.distinct()))
+
+
+def _mine_lexicons(labelled: DataFrame, candidates: np.ndarray) -> dict[str, np.ndarray]:
+    counter = TermCounter(Voters({}, {}), candidates)
+    total, width = _read_examples(labelled, counter), len(counter.terms)
+
+    def uncovered(chosen: list[int], part: _Readings) -> np.ndarray:
+        is_open = part.targets > 0
+        is_open[part.rows[np.isin(part.columns, chosen)]] = False
+        return part.per_column(is_open, width)
+
+    clean = total(lambda part: part.per_column(part.targets == 0, width), width)
+    covers = covering_lexicons(lambda chosen: total(partial(uncovered, chosen), width), clean, _MINED_LEXICONS)
     return {f"mined_{number}": counter.terms[cover] for number, cover in enumerate(covers, 1) if len(cover)}
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms that mostly occur in toxic examples, from the most frequent down."""
-    counts = count_keys(examples, terms_of, F.col("toxic") >= 0.5)
-    toxic, total = F.sum(F.col("count") * F.col("label")), F.sum("count")
+def _telling_terms(counts: DataFrame, max_terms: int) -> np.ndarray:
+    """The terms that mostly occur in toxic texts, from the most frequent down, by partial ``counts`` of texts."""
+    toxic, total = F.sum("toxic"), F.sum("total")
     terms = counts.groupBy("key").agg(toxic.alias("toxic"), (toxic / total).alias("precision"))
     terms = terms.where((F.col("toxic") >= _LEAST_TOXIC_DOCS) & (F.col("precision") >= _LEAST_PRECISION))
     best = terms.orderBy(F.desc(F.col("toxic") * F.col("precision")), "key").limit(max_terms)
     return np.array([row["key"] for row in best.collect()], np.int64).view(np.uint64)
 
 
-def _read_examples(examples: DataFrame, counter: TermCounter, max_rows: int) -> tuple[np.ndarray, np.ndarray, Ragged]:
-    """The ``toxic`` column of at most ``max_rows`` examples, and what ``counter`` reads from them."""
+def _read_examples(
+    examples: DataFrame, counter: TermCounter, inferred: Callable[[np.ndarray], np.ndarray] = np.zeros_like
+) -> _Total:
+    """A way to sum over what ``counter`` reads from all ``examples``. A missing label is ``inferred`` from the votes.
+
+    Texts that read alike share a row. The sums are the same whether Spark takes them or the rows are held.
+    """
 
     def read(texts: pa.Array) -> pa.Array:
         votes, terms = counter.read(texts)
         return pa.record_batch({"votes": votes, "terms": terms.to_arrow()}).to_struct_array()
 
-    reading = of_text(examples.sparkSession, read, "votes long, terms array<long>")
-    rows = examples.select("toxic", F.xxhash64("text").alias("draw"), reading.alias("reading"))
-    table = stored(rows.select("toxic", "draw", "reading.*")).orderBy("draw").limit(max_rows).toArrow()
-    bounds = bounds_of(pc.list_value_length(table["terms"]).to_numpy())
-    terms = Ragged(pc.list_flatten(table["terms"]).to_numpy(), bounds)
-    return table["toxic"].to_numpy(), table["votes"].to_numpy(), terms
+    def unpacked(rows: pa.Table | pa.RecordBatch) -> _Readings:
+        toxic, votes, counts = (rows[name].to_numpy() for name in ("toxic", "votes", "count"))
+        bounds = bounds_of(pc.list_value_length(rows["terms"]).to_numpy())
+        terms = Ragged(pc.list_flatten(rows["terms"]).to_numpy(), bounds)
+        return _Readings(*_features(counter, votes, terms), np.where(toxic == UNKNOWN, inferred(votes), toxic), counts)
+
+    reading = of_text(examples.sparkSession, read, "votes long, terms array<long>").alias("reading")
+    alike = "toxic", F.col("reading.votes").alias("votes"), F.sort_array("reading.terms").alias("terms")
+    readings = stored(examples.select("toxic", reading).select(*alike).groupBy("toxic", "votes", "terms").count())
+    cells = readings.agg(F.sum(F.size("terms") + len(counter.voters.names()) + 1)).first()[0] or 0
+    if cells <= HELD_CELLS:
+        held = unpacked(readings.withColumn("order", F.xxhash64(*readings.columns)).toArrow().sort_by("order"))
+        return lambda of_part, length: of_part(held)
+
+    def total(of_part: Callable[[_Readings], np.ndarray], length: int) -> np.ndarray:
+        return summed(readings, lambda batch, sums: np.add(sums, of_part(unpacked(batch)), out=sums), (length,))
+
+    return total
 
 
 def _vote_matrix(counter: TermCounter, votes: np.ndarray) -> np.ndarray:
@@ -154,14 +220,18 @@ def _features(counter: TermCounter, votes: np.ndarray, terms: Ragged) -> tuple[n
     return np.concatenate([terms.owners(), rows]), np.concatenate([terms.values, len(counter.terms) + voters])
 
 
-def _fit_logistic(rows: np.ndarray, columns: np.ndarray, targets: np.ndarray, width: int) -> tuple[np.ndarray, float]:
+def _fit_logistic(total: _Total, width: int) -> tuple[np.ndarray, float]:
     """Ridge regression on soft targets by RMSProp. No weight is negative, so padding cannot hide abuse."""
-    # One clean example without features keeps the bias low even if there is no other.
-    targets = np.append(targets, 0.0)
     parameters, travelled = np.zeros(width + 1), np.ones(width + 1)
+
+    def slope_of(part: _Readings) -> np.ndarray:
+        logits = parameters[-1] + np.bincount(part.rows, parameters[part.columns], len(part.targets))
+        errors = _sigmoid(logits) - part.targets
+        return np.append(part.per_column(errors, width), (errors * part.counts).sum())
+
     for _ in range(_DESCENT_STEPS):
-        errors = _sigmoid(parameters[-1] + np.bincount(rows, parameters[columns], len(targets))) - targets
-        slope = np.append(np.bincount(columns, errors[rows], width) + _RIDGE * parameters[:-1], errors.sum())
+        # One clean example without features keeps the bias low even if there is no other.
+        slope = total(slope_of, width + 1) + np.append(_RIDGE * parameters[:-1], _sigmoid(parameters[-1]))
         travelled = 0.95 * travelled + slope**2
         parameters -= 0.3 * slope / np.sqrt(travelled + 1)
         np.maximum(parameters[:-1], 0, out=parameters[:-1])

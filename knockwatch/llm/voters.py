@@ -4,6 +4,7 @@ A term is a word or a stem together with how often a text must have it: once, tw
 that harmless words share now and then may still be telling when it is repeated.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -83,21 +84,21 @@ def terms_of(texts: pa.Array) -> Ragged:
     return _as_terms(_forms_of(texts))
 
 
-def covering_lexicons(terms: Ragged, toxic: np.ndarray, count: int, least_gain: float = 3) -> list[np.ndarray]:
-    """``count`` disjoint lists of term numbers, each a greedy cover of the ``toxic`` rows that avoids the others.
+def covering_lexicons(
+    uncovered: Callable[[list[int]], np.ndarray], clean: np.ndarray, count: int, least_gain: float = 3
+) -> list[np.ndarray]:
+    """``count`` disjoint lists of term numbers, each a greedy cover of the toxic rows that avoids the others.
 
-    A cover needs one term for a whole group of near copies, so their many rare words stay out.
+    For each term, ``clean`` counts the other rows that have it, and ``uncovered(chosen)`` the toxic rows
+    that have it and none of the ``chosen``. A cover needs one term for a whole group of near copies, so
+    their many rare words stay out.
     """
-    rows, size = terms.owners(), int(terms.values.max(initial=0)) + 1
-    cost = 2.0 * np.bincount(terms.values[~toxic[rows]], minlength=size)
+    cost = 2.0 * clean
     lexicons = []
     for _ in range(count):
         chosen = []
-        open_rows, open_terms = rows[toxic[rows]], terms.values[toxic[rows]]
-        while (gains := np.bincount(open_terms, minlength=size) - cost).max() >= least_gain:
+        while (gains := uncovered(chosen) - cost).max(initial=-np.inf) >= least_gain:
             chosen.append(gains.argmax())
-            uncovered = ~np.isin(open_rows, open_rows[open_terms == chosen[-1]])
-            open_rows, open_terms = open_rows[uncovered], open_terms[uncovered]
         lexicons.append(np.array(chosen, int))
         cost[lexicons[-1]] = np.inf
     return lexicons

@@ -123,6 +123,26 @@ def test_query_keeps_base_spans_and_leaves_clean_documents_alone(spark, larger_d
         assert set(listed) <= set(row.spans.split(",")) and (re.search("[0-9@]", text) or not row.spans)
 
 
+def test_every_text_and_every_span_of_the_rules_gives_an_example(spark):
+    addresses = [[f"user{number}.{place}@example.org" for place in range(5)] for number in range(40)]
+    docs = documents(spark, [(number, f" {prose(number, 40)} ".join(own)) for number, own in enumerate(addresses)])
+    rows = pii.labelled_excerpts(docs, count=10).collect()
+    assert {row.text[span.start : span.end] for row in rows for span in row.spans} >= set().union(*addresses)
+
+
+def test_examples_beyond_the_first_share_teach_too(spark):
+    chance = Random("shares")
+    schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
+    rows = [pii_rules.with_made_up_value(prose(number, 8), chance) for number in range(60)]
+    examples = spark.createDataFrame([(text, list(map(tuple, spans))) for text, spans in rows], schema)
+    last = examples.selectExpr("max_by(text, xxhash64(text))").first()[0]
+    whole, moved, without_last = (
+        np.concatenate(pii.train_pii_tagger(some, max_examples=20, steps=3), axis=None)
+        for some in (examples, examples.repartition(3), examples.where(examples.text != last))
+    )
+    assert np.allclose(whole, moved) and not np.allclose(whole, without_last)
+
+
 def test_empty_table(spark):
     untrained = pii.train_pii_tagger(pii.labelled_excerpts(documents(spark, [])))
     assert pii.with_personal_data(documents(spark, []), untrained).collect() == []

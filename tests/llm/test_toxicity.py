@@ -58,6 +58,31 @@ def test_without_labels_the_classifier_learns_beyond_its_voters(spark):
     assert abusive > 0.8 and unlisted > 5 * clean and clean < 0.05
 
 
+def test_every_label_and_text_of_a_large_corpus_teaches(spark):
+    words = [f"{a}{b}zorg" for a in "bcdfg" for b in "aeiouy"]
+    labelled = [f"{word} {n}" for word in words[:20] for n in range(3)]
+    unlabelled = [f"You idiot, pathetic scum {word} {n}" for word in words[20:] for n in range(3)]
+    rare = frame_of(spark, list(enumerate(labelled + unlabelled)), "doc_id bigint, text string")
+    docs = rare.union(spark.range(100, 60_000).selectExpr("id", "concat('kata tiko ', id)"))
+    labels = spark.range(40_000).where("id < 60 OR id >= 100").selectExpr("id AS doc_id", "int(id < 60) AS toxic")
+    model = toxicity.train_toxicity(docs, labels)
+    assert model.counter.read(strings(words))[1].sizes().all()
+    assert min(model.scores(strings(labelled)).to_pylist()) >= toxicity.THRESHOLD
+
+
+def test_readings_too_many_to_hold_give_the_same_model(spark, monkeypatch):
+    texts = [f"{prose(n % 50, 20)} {('zorgl', 'you idiot', '', '', '')[n % 5]}" for n in range(60)]
+    docs, labels = documents(spark, list(enumerate(texts))), labels_of(spark, [(n, int(n % 5 < 2)) for n in range(30)])
+    monkeypatch.setattr(toxicity, "_DESCENT_STEPS", 3)
+    monkeypatch.setattr(toxicity, "_MINED_LEXICONS", 1)
+    held = toxicity.train_toxicity(docs, labels)
+    monkeypatch.setattr(toxicity, "HELD_CELLS", 0)
+    monkeypatch.setattr(toxicity, "MAX_BROADCAST_HASHES", 0)
+    spread = toxicity.train_toxicity(docs, labels)
+    assert spread.counter.voters.lexicons["mined_1"].tolist() == held.counter.voters.lexicons["mined_1"].tolist()
+    assert [*spread.weights, spread.bias] == pytest.approx([*held.weights, held.bias]) and held.weights.any()
+
+
 def test_empty_tables(spark):
     model = toxicity.train_toxicity(documents(spark, []), labels_of(spark, []))
     assert toxicity.with_toxicity(documents(spark, []), model).collect() == []
