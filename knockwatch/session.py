@@ -11,6 +11,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+ROWS_PER_PARTITION = 500_000
+_PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
 # For writes that nobody can see before they have ended, and which so need no success marker.
 UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
@@ -54,6 +56,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def shuffles_sized_for(spark: SparkSession, row_count: int) -> Iterator[None]:
+    """Within this block, shuffle into more partitions if that keeps each to :data:`ROWS_PER_PARTITION` of the rows.
+
+    Adaptive execution merges small partitions of an aggregation, but never splits large ones.
+    """
+    needed, usual = -(-row_count // ROWS_PER_PARTITION), shuffle_partitions(spark)
+    settings = {name: spark.conf.get(name, None) for name in _PARTITION_SETTINGS}
+    too_low = {name: value for name, value in settings.items() if int(value or usual) < needed}
+    for name in too_low:
+        spark.conf.set(name, needed)
+    try:
+        yield
+    finally:
+        for name, value in too_low.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -10,7 +10,7 @@ from knockwatch.operators.events import accepted
 from knockwatch.operators.frames import encode_frame
 from knockwatch.operators.json_records import parse_records
 from knockwatch.operators.windows import WINDOW_KEY, Tumbling
-from knockwatch.session import run_together
+from knockwatch.session import run_together, shuffles_sized_for
 from knockwatch.sources.logs import Topic, create_log
 from knockwatch.sources.store import quarantine_table
 from knockwatch.sources.tables import Layout
@@ -117,7 +117,8 @@ def drop_resends(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     def handle(batch: Batch) -> None:
         first = F.min_by(F.struct("seq", "shard", "received_at", "record_key"), "seq").alias("first")
         firsts = batch.events.groupBy(*record).agg(first).select(*record, "first.*")
-        clean.add(firsts.join(recall(clean, batch.events, record, batch.label), record, "left_anti"), batch.label)
+        with shuffles_sized_for(firsts.sparkSession, batch.event_count):
+            clean.add(firsts.join(recall(clean, batch.events, record, batch.label), record, "left_anti"), batch.label)
 
     return run_event_batches(spark, job, handle, keep=_ENVELOPE)
 

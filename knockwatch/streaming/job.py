@@ -29,8 +29,9 @@ from knockwatch.streaming.merging import PartitionMerger, Unread, behind_the_end
 ROUTED_SHARDS = 3
 COMPACT_AFTER = 20
 SHARD_CLOCKS = Layout("shard int, seq bigint, event_ms bigint")
-# Beside each clock lie the first position of the latest batch and the last before it, to check the order.
-_CHECKED_CLOCKS = SHARD_CLOCKS.plus("first_seq bigint, seq_before bigint")
+# Beside each clock lie the first position of the latest batch and the last before it, to check the order,
+# and that batch's number of events, to size its shuffles.
+_CHECKED_CLOCKS = SHARD_CLOCKS.plus("first_seq bigint, seq_before bigint, event_count bigint")
 _MERGE_COLUMNS = ("partition_id", "log_offset", "received_at")
 _CLOSING = "closing."
 
@@ -147,7 +148,7 @@ class StreamJob:
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch of events. Ordered jobs also get the shards' clocks before and after it, and their range."""
+    """One micro-batch of events. Ordered jobs also get its size, and the shards' clocks around it with their range."""
 
     events: DataFrame
     label: str
@@ -156,6 +157,7 @@ class Batch:
     shard_count: int = 0
     slowest_ms: int | None = None
     fastest_ms: int | None = None
+    event_count: int = 0
 
 
 def run_batches(writer: DataStreamWriter, job: StreamJob, handle: Callable[[DataFrame, str], None]) -> StreamingQuery:
@@ -254,11 +256,13 @@ def _clocked_batch(clocks: Table, events: DataFrame, label: str) -> Batch:
     ticks = events.select(*before.columns, F.col("seq").alias("first_seq"))
     ticks = ticks.unionByName(before.withColumn("seq_before", F.col("seq")), allowMissingColumns=True)
     latest = [F.max(name).alias(name) for name in ("seq", "event_ms", "seq_before")]
-    clocks.replace(ticks.groupBy("shard").agg(*latest, F.min("first_seq").alias("first_seq")), label)
+    arrived = F.min("first_seq").alias("first_seq"), F.count("first_seq").alias("event_count")
+    clocks.replace(ticks.groupBy("shard").agg(*latest, *arrived), label)
 
     after = clocks.written_by([label])
+    event_count = F.zeroifnull(F.sum("event_count"))
     first_seq, last_seq, *summary = after.coalesce(1).agg(
-        F.min("first_seq"), F.max("seq_before"), F.count("*"), F.min("event_ms"), F.max("event_ms")
+        F.min("first_seq"), F.max("seq_before"), F.count("*"), F.min("event_ms"), F.max("event_ms"), event_count
     ).first()
     if None not in (first_seq, last_seq) and first_seq <= last_seq:
         raise ValueError(f"The log is out of order: position {first_seq} came after position {last_seq}")

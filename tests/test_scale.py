@@ -198,6 +198,24 @@ def test_backlog_is_cached_in_blocks_of_bounded_size(spark, tmp_path, monkeypatc
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) == before
 
 
+@pytest.mark.parametrize("name", ["drop_resends_stream"])
+def test_backlog_is_shuffled_into_partitions_of_bounded_size(spark, tmp_path, monkeypatch, name):
+    folder = write_inputs(tmp_path, logins=log_of(*[(f"user{step}", "a", step) for step in range(2_000)]))
+    shares, add = [], Table.add
+
+    def recorded(table, rows, label):
+        if table.location.endswith("/output"):
+            shares.append(largest_share(rows))
+        add(table, rows, label)
+
+    monkeypatch.setattr(Table, "add", recorded)
+    monkeypatch.setattr("knockwatch.session.ROWS_PER_PARTITION", 200, raising=False)
+    with settings(spark, {**NO_BROADCAST, "spark.sql.shuffle.partitions": "2"}):
+        assert bag(QUERIES[name](spark, folder)) == bag(run_sql(folder, statement_of(name)))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+    assert max(shares) < 0.2
+
+
 def test_keyed_state_is_read_by_the_buckets_of_the_batch(spark, tmp_path):
     memory = Table(spark, str(tmp_path), Layout("username string", spread_by="username"))
     memory.add(spark.range(1_000).selectExpr("concat('user', id) AS username"), "earlier")
