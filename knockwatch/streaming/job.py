@@ -19,7 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from knockwatch import schemas
 from knockwatch.operators.events import accepted, check_records, require_usable, route_by_username
-from knockwatch.session import run_together, scratch_space
+from knockwatch.session import run_together, scratch_space, shuffles_sized_for
 from knockwatch.sources.folders import Folder
 from knockwatch.sources.logs import TOPIC_BATCH_ROWS, BatchLimits, Topic, read_current, read_log
 from knockwatch.sources.store import quarantine
@@ -216,7 +216,8 @@ def run_event_batches(
     another partitioned log get new positions in its merged order.
 
     Rows may lie in any order within a micro-batch. An ``ordered`` job stops with an error if a
-    micro-batch reaches back before a position that it has already handled.
+    micro-batch reaches back before a position that it has already handled. Its shuffles get more
+    partitions where a micro-batch is too large for the session's.
     """
     source = job.read(spark, schema)
     clocks = job.state_table(spark, "clocks", _CHECKED_CLOCKS)
@@ -231,7 +232,9 @@ def run_event_batches(
             events = events.withColumn("shard", F.col("partition_id"))
         elif shards:
             events = route_by_username(events, shards)
-        handle(_clocked_batch(clocks, events, label) if ordered else Batch(events, label))
+        batch = _clocked_batch(clocks, events, label) if ordered else Batch(events, label)
+        with shuffles_sized_for(events.sparkSession, batch.event_count):
+            handle(batch)
 
     def handle_rows(rows: DataFrame, label: str) -> None:
         job.screen(rows, check_records(decode(rows, label)), needed, label, partial(handle_checked, label=label))

@@ -198,7 +198,7 @@ def test_backlog_is_cached_in_blocks_of_bounded_size(spark, tmp_path, monkeypatc
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) == before
 
 
-@pytest.mark.parametrize("name", ["drop_resends_stream"])
+@pytest.mark.parametrize("name", ["drop_resends_stream", "live_window_table"])
 def test_backlog_is_shuffled_into_partitions_of_bounded_size(spark, tmp_path, monkeypatch, name):
     folder = write_inputs(tmp_path, logins=log_of(*[(f"user{step}", "a", step) for step in range(2_000)]))
     shares, add = [], Table.add
