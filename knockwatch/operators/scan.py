Sum trailing totals in the pass that orders a user's events

Symptom: sliding_alert_stream stored every kept event, read them all back four times and shuffled them again for totals and state.
Evidence: on 3 million logins it read 14,680,116 rows and shuffled 537 MB in 26 stages, at 971 CPU seconds a GB and at most 109 MB in a task.
Fix: totals are summed on the shuffle that finds each user's clock, in tasks sized by the batch's known count; only alerts and the edges of blocks are stored, and only edges are summed across blocks.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 995 -> 670 s, shuffle 6.07 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 16.71 -> 12.87 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 369 -> 109 MB; at 6 GB of input CPU 4675 -> 2522 s, shuffle 36.70 -> 7.44 GB, spill 21.25 -> 0.73 GB, read 80.45 -> 61.45 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 868 -> 503 MB; with hot keys, at 1 GB of input CPU 978 -> 652 s, shuffle 5.65 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 16.72 -> 13.07 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 369 -> 118 MB.

@@ -51,7 +51,9 @@ def with_preceding(
     keys: Sequence[str],
     block: Column,
     order: Sequence[Column | str],
-    crowded: Column | None = None,
+    crowded: Column | bool = True,
+    keep_block: bool = False,
+    min_tasks: int = 0,
     **folds: Fold,
 ) -> DataFrame:
     """Add one column per fold: its value over the rows of the same key that come before this one.
@@ -59,9 +61,15 @@ def with_preceding(
     A key's rows are ordered by ``block``, then by ``order``. Keys and blocks must not be null.
     If ``crowded`` tells which keys are large, only those are cut up, and the others take a single
     shuffle. ``rows`` is read twice.
+
+    ``keep_block`` also adds ``scan_block``, which is 0 where a key was not cut. Window functions over
+    the keys and that column can follow without another shuffle. They need memory that the size of the
+    shuffle does not show, so with ``min_tasks`` adaptive execution cannot merge its partitions into fewer.
     """
-    crowded = F.lit(True) if crowded is None else crowded
     group = [*keys, "scan_block"]
+    # If no key is cut, the block is a constant, which Spark leaves out of the partitioning of windows and joins.
+    partitioning = keys if crowded is False else group
+    crowded = F.lit(crowded)
     blocked = rows.withColumn("scan_block", F.when(crowded, block).otherwise(0))
     earlier_blocks = Window.partitionBy(*keys).orderBy("scan_block").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(*group).orderBy(block, *order).rowsBetween(Window.unboundedPreceding, -1)
@@ -77,7 +85,10 @@ def with_preceding(
         fold.combine(F.col(f"carried_{name}"), fold.aggregate(fold.value).over(earlier_rows)).alias(name)
         for name, fold in folds.items()
     ]
-    return blocked.join(carried, group, "left").select(*rows.columns, *results)
+    if min_tasks:
+        blocked = blocked.repartition(max(min_tasks, shuffle_partitions(rows.sparkSession)), *partitioning)
+    columns = blocked.columns if keep_block else rows.columns
+    return blocked.join(carried, group, "left").select(*columns, *results)
 
 
 def with_position(rows: DataFrame, order: Sequence[str], after: int = 0) -> DataFrame:
@@ -99,12 +110,12 @@ class Arrivals:
 
     Positions have gaps of any length, so both are read off a draw of bounded size, as Spark does for
     a range partitioning. The draw is summarised on the cluster. Blocks and usernames only lay out the
-    work: no result depends on them.
+    work: no result depends on them. A caller that knows the log's ``count`` saves a pass over it.
     """
 
-    def __init__(self, log: DataFrame, position: str = "seq") -> None:
+    def __init__(self, log: DataFrame, position: str = "seq", count: int | None = None) -> None:
         self._position = position
-        count = log.count()
+        count = log.count() if count is None else count
         blocks = min(max(count // ROWS_PER_BLOCK, 2 * shuffle_partitions(log.sparkSession)), MAX_BLOCKS)
         draws = blocks * _DRAWS_PER_BLOCK
         marks = log.select(F.col(position).cast("double").alias("seq"), F.xxhash64("username").alias("user"))
@@ -118,13 +129,21 @@ class Arrivals:
         ).first()
         self._cuts = sorted({0.0, *cuts})
 
+    def is_busy(self) -> Column:
+        """Whether a row's ``username`` is one of those that are cut into blocks."""
+        return F.xxhash64("username").isin(self._busy_users)
+
     def with_block(self, rows: DataFrame) -> DataFrame:
         """Add ``arrival_block``, which rises with ``seq``."""
         cutter = Bucketizer(splits=[float("-inf"), *self._cuts, float("inf")], inputCol=self._position, outputCol="cut")
         return cutter.transform(rows).withColumn("arrival_block", F.col("cut").cast("int")).drop("cut")
 
-    def with_earlier(self, rows: DataFrame, keys: Sequence[str], **folds: Fold) -> DataFrame:
+    def with_earlier(
+        self, rows: DataFrame, keys: Sequence[str], keep_block: bool = False, min_tasks: int = 0, **folds: Fold
+    ) -> DataFrame:
         """:func:`with_preceding` in arrival order, for ``rows`` that come from this log."""
-        crowded = F.xxhash64("username").isin(self._busy_users) if "username" in keys else None
-        scanned = with_preceding(self.with_block(rows), keys, F.col("arrival_block"), ["seq"], crowded, **folds)
+        block, crowded = F.col("arrival_block"), True
+        if "username" in keys:
+            crowded = self.is_busy() if self._busy_users else False
+        scanned = with_preceding(self.with_block(rows), keys, block, ["seq"], crowded, keep_block, min_tasks, **folds)
         return scanned.drop("arrival_block")

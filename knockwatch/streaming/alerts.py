@@ -1,6 +1,6 @@
 """Streams that raise alerts while an attack is still going on."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,7 @@ from knockwatch.operators.windows import (
     millisecond_totals,
     with_trailing_sums,
 )
-from knockwatch.session import materialize, run_together
+from knockwatch.session import ROWS_PER_PARTITION, materialize, run_together
 from knockwatch.sources.tables import Layout
 from knockwatch.streaming.job import Batch, StreamJob, run_event_batches
 from knockwatch.streaming.memory import recall
@@ -25,6 +25,8 @@ from knockwatch.streaming.windowing import follow_running_totals
 
 ALERT_THRESHOLD = 5
 SPRAY_USERS = 5
+# The task that finds trailing totals sorts its events twice and buffers them, so it gets fewer than others do.
+_EVENTS_PER_SUMMING_TASK = ROWS_PER_PARTITION // 4
 
 THRESHOLD_ALERTS = Layout(
     "username string, window_start_ms bigint, seq bigint, ipadress string, running_total bigint", time="window_start_ms"
@@ -83,19 +85,26 @@ def alert_on_trailing_total(
     job.pin(spark, span_ms=span_ms)
     alerts = job.output_table(spark, SLIDING_ALERTS)
     memory = job.state_table(spark, "recent_weights", _RECENT_WEIGHTS)
+    is_high = F.col("trailing_total") >= threshold
 
     def handle(batch: Batch) -> None:
         # Remembered weights take part as earlier events without an address.
         remembered = recall(memory, batch.events, ["username"], batch.label).select("username", F.inline("recent"))
         rows = batch.events.select("ipadress", *remembered.columns).unionByName(remembered, allowMissingColumns=True)
-        arrivals = scan.Arrivals(rows)
-        clocked = arrivals.with_earlier(rows, ["username"], clock=scan.greatest(F.col("event_ms")))
-        kept = materialize(clocked.where("clock IS NULL OR event_ms >= clock").drop("clock"))
-        flagged = _with_trailing_total(arrivals.with_block(kept), span_ms).where(F.col("trailing_total") >= threshold)
+        arrivals = scan.Arrivals(batch.events, count=batch.event_count)
+        tasks, clock = batch.event_count // _EVENTS_PER_SUMMING_TASK, scan.greatest(F.col("event_ms"))
+        clocked = arrivals.with_earlier(rows, ["username"], keep_block=True, min_tasks=tasks, clock=clock)
+        kept = clocked.where("clock IS NULL OR event_ms >= clock").drop("clock")
+        summed = _with_block_total(kept, arrivals.is_busy(), span_ms)
+        needed = materialize(summed.where(is_high | F.col("is_head") | F.col("is_tail")))
+        # Only where a busy username was cut can a span reach from one block into another.
+        edges = materialize(needed.where(arrivals.is_busy()).where("is_head OR is_tail"))
+        heads = _with_trailing_total(arrivals.with_block(edges), span_ms).where("is_head").select(*needed.columns)
+        flagged = needed.where("NOT is_head").unionByName(heads).where(is_high)
         run_together(
             spark,
-            lambda: alerts.add(flagged.where(F.col("ipadress").isNotNull()), batch.label),
-            lambda: memory.add(_last_span(kept, span_ms), batch.label),
+            lambda: alerts.add(flagged.dropna(subset=["seq", "ipadress"]), batch.label),
+            lambda: memory.add(_last_span(needed.where("is_tail"), edges, span_ms), batch.label),
         )
 
     return run_event_batches(spark, job, handle)
@@ -191,6 +200,22 @@ def pair_shared_addresses(spark: SparkSession, job: StreamJob, within_ms: int =
     return run_event_batches(spark, job, handle, ordered=False)
 
 
+def _with_block_total(kept: DataFrame, is_cut: Column, span_ms: int) -> DataFrame:
+    """Add the ``trailing_total`` within each event's own ``scan_block``, and mark the blocks' first and last spans.
+
+    The total is complete unless the event ``is_head``. All that a head's span can reach is a head of
+    the same block, or ``is_tail`` in an earlier one.
+    """
+    block = ["username", "scan_block"]
+    time, whole_block = F.col("event_ms"), Window.partitionBy(*block)
+    marks = {
+        "is_head": is_cut & (time <= F.min(time).over(whole_block) + span_ms),
+        "is_tail": time >= F.max(time).over(whole_block) - span_ms,
+    }
+    marked = kept.withColumns(marks)
+    return with_trailing_sums(marked, block, "event_ms", span_ms, ["seq"], trailing_total="loginattempt")
+
+
 def _with_trailing_total(kept: DataFrame, span_ms: int) -> DataFrame:
     """Sum a username's weights over the span up to each event. Its events are in time order by ``seq``."""
     group = ["event_ms", "username", "arrival_block"]
@@ -201,13 +226,13 @@ def _with_trailing_total(kept: DataFrame, span_ms: int) -> DataFrame:
     return kept.join(opening, group).withColumn("trailing_total", F.col("opening") + F.sum("loginattempt").over(so_far))
 
 
-def _last_span(kept: DataFrame, span_ms: int) -> DataFrame:
-    """Per username, the weights that later events can still reach: ``span_ms + 1`` of them at most."""
-    zone_ms = span_ms + 1
-    start = F.col("clock") - span_ms
-    clocks = kept.groupBy("username").agg(F.max("event_ms").alias("clock"))
-    spans = clocks.withColumn("zone", F.explode(F.sequence(floor_to(start, zone_ms), "clock", F.lit(zone_ms))))
-    zoned = kept.withColumn("zone", floor_to("event_ms", zone_ms))
-    recent = attach(zoned, spans, ["zone", "username"]).where(F.col("event_ms") >= start)
+def _last_span(tails: DataFrame, edges: DataFrame, span_ms: int) -> DataFrame:
+    """Per username, the weights that later events can still reach: ``span_ms + 1`` of them at most.
+
+    For a username in one block, that is its whole tail. The others have ``edges``, which tell their clocks.
+    """
+    clocks = edges.groupBy("username").agg(F.max("event_ms").alias("clock"))
+    in_reach = F.col("clock").isNull() | (F.col("event_ms") >= F.col("clock") - span_ms)
+    recent = attach(tails, clocks, ["username"], "left").where(in_reach)
     weights = F.collect_list(F.struct("event_ms", "loginattempt", "seq")).alias("recent")
     return millisecond_totals(recent).groupBy("username").agg(weights)
