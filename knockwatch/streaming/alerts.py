Read the log once when pairing failures by address

Symptom: shared_address_join_stream read and parsed parts of its log more than once.
Evidence: its two writes started side by side on an empty cache and both filled it; it read 4,520,725 rows on 3 million logins and 695,179 on 300,000.
Fix: the pass that looks for crowded addresses now runs before both writes, so they find the batch cached.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 964 -> 592 s, shuffle 8.82 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 13.92 -> 9.49 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 5055 -> 2857 s, shuffle 53.34 -> 15.94 GB, spill 13.23 -> 0.00 GB, read 67.88 -> 45.88 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 1031 -> 583 s, shuffle 8.82 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 14.16 -> 9.62 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 503 -> 302 MB.

@@ -191,9 +191,11 @@ def pair_shared_addresses(spark: SparkSession, job: StreamJob, within_ms: int =
         zone = F.col("zone")
         reach = events.withColumn("zone", F.explode(F.array(zone - zone_ms, zone, zone + zone_ms)))
         earlier = recall(memory, reach, ["zone", "ipadress"], batch.label)
+        # This counts the events and so caches them. Two writes that found no cache would each read the log.
+        found = shared_address_pairs(events, earlier, within_ms)
         run_together(
             spark,
-            lambda: pairs.add(shared_address_pairs(events, earlier, within_ms), batch.label),
+            lambda: pairs.add(found, batch.label),
             lambda: memory.add(events, batch.label),
         )
 

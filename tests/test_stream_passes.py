@@ -70,3 +70,27 @@ def test_trailing_totals_count_repeated_rows_and_skip_incomplete_ones(spark, tmp
     rows += [login(10 + step, f"user{step}", "a", 0) for step in range(bystanders)]
     flagged = streams.sliding_alert_stream(spark, write_inputs(tmp_path, logins=rows))
     assert bag(flagged, "seq", "trailing_total") == bag([(2, 5), (2, 7), (6, 5), (7, 6), (8, 5)])
+
+
+def test_batch_is_cached_before_pairs_and_memory_are_written_side_by_side(spark, tmp_path, monkeypatch):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before, added, run_together = set(cached()), [], alerts.run_together
+
+    def recorded(*arguments):
+        added.extend(set(cached()) - before)
+        return run_together(*arguments)
+
+    monkeypatch.setattr(alerts, "run_together", recorded)
+    folder = write_inputs(tmp_path, logins=log_of(("ann", "a", 0), ("bob", "a", 1)))
+    assert streams.shared_address_join_stream(spark, folder).count() == 1
+    assert len(added) == 1
+
+
+@pytest.mark.parametrize("flood", [0, 1_100])
+def test_address_pairs_count_repeated_rows_and_skip_incomplete_ones(spark, tmp_path, flood):
+    twice = login(2, "", "a", 0)
+    incomplete = [login(3, None, "a", 0), login(4, "cy", None, 0), login(5, "di", None, 0), login(6, "e", "a", 0, None)]
+    rows = [login(1, "ann", "a", 5_000), twice, twice, *incomplete, login(7, "cy", "", 0), login(8, "di", "", 0)]
+    rows += [login(10 + step, "ann", "a", 5_001) for step in range(flood)]
+    pairs = streams.shared_address_join_stream(spark, write_inputs(tmp_path, logins=rows))
+    assert bag(pairs) == bag([(1, 2, "a", "ann", "", -5_000)] * 2)
