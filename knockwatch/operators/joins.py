Look for a common username only where an address is crowded

Symptom: shared_address_join_stream aggregated all its events twice before pairing them, to find a most common username that only crowded keys use.
Evidence: on 3 million logins those two aggregations shuffled 286 of its 808 MB and returned no row; it took 11 stages and 745 CPU seconds a GB.
Fix: the self-join counts rows per key once, and counts by username only the rows of keys that turn out crowded, which then takes one more pass.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 964 -> 592 s, shuffle 8.82 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 13.92 -> 9.49 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 5055 -> 2857 s, shuffle 53.34 -> 15.94 GB, spill 13.23 -> 0.00 GB, read 67.88 -> 45.88 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 1031 -> 583 s, shuffle 8.82 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 14.16 -> 9.62 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 503 -> 302 MB.

@@ -57,13 +57,13 @@ def tiled_self_join(
     With ``unlike``, the two rows must differ in that column. The rows that hold a crowded key's most
     common value are then never compared with each other, so a flood of them costs linear time.
     """
-    crowded = materialize(_crowded_keys(rows, keys, unlike, tile_rows))
+    crowded = materialize(_crowded_keys(rows, keys, tile_rows))
     packed = rows.select(*keys, F.struct(*[name for name in rows.columns if name not in keys]).alias("row"))
     if crowded.isEmpty():
         pairs = packed.withColumnRenamed("row", "a").join(packed.withColumnRenamed("row", "b"), list(keys))
         pairs = pairs.withColumn("b_is_common", F.lit(False))
     else:
-        pairs = _join_in_tiles(packed, crowded, keys, order, unlike)
+        pairs = _join_in_tiles(packed, _slice_counts(rows, crowded, keys, unlike, tile_rows), keys, order, unlike)
 
     a, b = F.col("a"), F.col("b")
     in_order = _fields(a, order) < _fields(b, order)
@@ -91,18 +91,26 @@ def band_join(
     return pairs.where(one_is_home & (F.abs(gap) <= within_ms)).select(key, "a", "b", gap.alias("gap_ms"))
 
 
-def _crowded_keys(rows: DataFrame, keys: Sequence[str], unlike: str | None, tile_rows: int) -> DataFrame:
-    """The keys with more than ``tile_rows`` rows, and into how many slices each side is cut."""
+def _crowded_keys(rows: DataFrame, keys: Sequence[str], tile_rows: int) -> DataFrame:
+    """The keys with more than ``tile_rows`` rows, and their ``count``."""
+    return rows.groupBy(*keys).count().where(F.col("count") > tile_rows)
+
+
+def _slice_counts(
+    rows: DataFrame, crowded: DataFrame, keys: Sequence[str], unlike: str | None, tile_rows: int
+) -> DataFrame:
+    """Into how many slices each side of a ``crowded`` key is cut, and its most ``common`` value of ``unlike``."""
     if unlike:
-        sizes = rows.groupBy(*keys, unlike).count().groupBy(*keys).agg(
+        sizes = attach(rows, crowded, keys, "left_semi").groupBy(*keys, unlike).count().groupBy(*keys).agg(
             (F.sum("count") - F.max("count")).alias("a_rows"),
             F.sum("count").alias("b_rows"),
             top_by(unlike, "count").alias("common"),
         )
+        sizes = materialize(sizes)
     else:
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("a_rows"), F.count("*").alias("b_rows"))
+        sizes = crowded.select(*keys, F.col("count").alias("a_rows"), F.col("count").alias("b_rows"))
     slices = {f"{side}_slices": F.floor(F.col(f"{side}_rows") / tile_rows) + 1 for side in "ab"}
-    return sizes.where(F.col("b_rows") > tile_rows).withColumns(slices).drop("a_rows", "b_rows")
+    return sizes.withColumns(slices).drop("a_rows", "b_rows")
 
 
 def _join_in_tiles(

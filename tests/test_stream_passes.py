@@ -9,11 +9,12 @@ from functools import partial
 
 import pytest
 
+from knockwatch.operators import joins
 from knockwatch.plans import streams
 from knockwatch.session import materialize
 from knockwatch.streaming import alerts
 from knockwatch.streaming.job import StreamJob
-from tests.support import bag, log_of, login, run_in_segments, run_sql, segments, write_inputs
+from tests.support import bag, frame_of, log_of, login, run_in_segments, run_sql, segments, write_inputs
 
 
 @pytest.fixture
@@ -94,3 +95,18 @@ def test_address_pairs_count_repeated_rows_and_skip_incomplete_ones(spark, tmp_p
     rows += [login(10 + step, "ann", "a", 5_001) for step in range(flood)]
     pairs = streams.shared_address_join_stream(spark, write_inputs(tmp_path, logins=rows))
     assert bag(pairs) == bag([(1, 2, "a", "ann", "", -5_000)] * 2)
+
+
+def test_usernames_are_not_counted_where_no_key_is_crowded(spark, monkeypatch, plan):
+    plans = []
+
+    def recorded(rows):
+        plans.append(plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(joins, "materialize", recorded)
+    rows = [(1, "a", "ann", 0), (2, "a", "bob", 1), (3, "a", None, 1), (4, None, "ann", 0), (5, None, "bob", 0)]
+    events = frame_of(spark, rows, "seq bigint, ipadress string, username string, event_ms bigint")
+    assert bag(joins.band_join(events, "ipadress", 10, unlike="username"), "gap_ms") == bag([(1,)])
+    (counting,) = plans
+    assert counting.count("Exchange") == 1 and "username" not in counting
