Repeat only the events near a zone's end in the band join

Symptom: shared_address_join_stream counted, shuffled and sorted every event twice on each side of its join.
Evidence: zones were one band long, so every event also went to the next; on 3 million logins it shuffled 585 MB, at 636 CPU seconds a GB and up to 168 MB in a task.
Fix: zones are four bands long, and an event goes to the next zone only if its band reaches it; interval_join_pairs uses the same join.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 964 -> 592 s, shuffle 8.82 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 13.92 -> 9.49 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 5055 -> 2857 s, shuffle 53.34 -> 15.94 GB, spill 13.23 -> 0.00 GB, read 67.88 -> 45.88 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 1031 -> 583 s, shuffle 8.82 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 14.16 -> 9.62 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 503 -> 302 MB.

@@ -12,6 +12,8 @@ from knockwatch.session import materialize, shuffle_partitions
 TILE_ROWS = 1_000
 FEW_ROWS = 10_000
 MAX_BROADCAST_HASHES = 2_000_000
+# Longer zones repeat fewer events, but compare more that lie too far apart.
+_BANDS_PER_ZONE = 4
 
 
 def attach(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -79,12 +81,13 @@ def band_join(
 ) -> DataFrame:
     """Pair events of one ``key`` that lie at most ``within_ms`` apart; ``a`` arrived first.
 
-    Time is cut into zones as long as the band. An event also visits the zone after its own, so the
-    number of comparisons stays proportional to the number of events and pairs.
+    Time is cut into zones a few bands long, so the number of comparisons stays proportional to the
+    number of events and pairs. An event also visits the zone after its own if its band reaches it.
     """
-    zone_ms = within_ms + 1
+    zone_ms = (within_ms + 1) * _BANDS_PER_ZONE
     home = floor_to("event_ms", zone_ms)
     zoned = events.withColumn("zone", F.explode(F.array(home, home + zone_ms)))
+    zoned = zoned.where(F.col("event_ms") + within_ms >= F.col("zone"))
     pairs = tiled_self_join(zoned, ["zone", key], ["seq"], unlike, tile_rows)
     one_is_home = F.greatest("a.event_ms", "b.event_ms") >= F.col("zone")
     gap = F.col("b.event_ms") - F.col("a.event_ms")

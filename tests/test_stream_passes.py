@@ -6,6 +6,7 @@ All names, addresses and damaged records are made up for the tests.
 import random
 import re
 from functools import partial
+from itertools import combinations
 
 import pytest
 
@@ -110,3 +111,19 @@ def test_usernames_are_not_counted_where_no_key_is_crowded(spark, monkeypatch, p
     assert bag(joins.band_join(events, "ipadress", 10, unlike="username"), "gap_ms") == bag([(1,)])
     (counting,) = plans
     assert counting.count("Exchange") == 1 and "username" not in counting
+
+
+@pytest.mark.parametrize("within_ms", [0, 1, 10])
+def test_band_join_repeats_few_events_and_finds_the_pairs_at_every_boundary(spark, monkeypatch, within_ms):
+    joined, join = [], joins.tiled_self_join
+
+    def recorded(rows, *arguments):
+        joined.append(rows.count())
+        return join(rows, *arguments)
+
+    monkeypatch.setattr(joins, "tiled_self_join", recorded)
+    rows = [(seq, "a", at) for seq, at in enumerate([*range(-100, 100), *range(100, -100, -1)])]
+    events = frame_of(spark, [*rows, (-1, "a", None), (-2, None, 0)], "seq bigint, ipadress string, event_ms bigint")
+    found = joins.band_join(events, "ipadress", within_ms).select("a.seq", "b.seq").collect()
+    assert bag(found) == bag([(a[0], b[0]) for a, b in combinations(rows, 2) if abs(a[2] - b[2]) <= within_ms])
+    assert joined[0] < 1.3 * len(rows)
