@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -55,13 +55,16 @@ def publish_closed_windows(
     def handle(batch: Batch) -> None:
         kept = drop_late(batch.events, windows, batch.clocks_before)
         carried = open_windows.read(before=batch.label)
-        parts = kept.select(*carried.columns).unionByName(carried)
         clocks = broadcast_if_few(batch.clocks_after.select("shard", "event_ms"), batch.shard_count)
-        timed = attach(parts, clocks, ["shard"])
         is_closed = windows.closing_time() <= F.col("event_ms")
-        closed, still_open = (
-            timed.where(side).groupBy(*WINDOW_KEY, "shard").agg(*total_columns()) for side in (is_closed, ~is_closed)
-        )
+
+        def summed(events: DataFrame, side: Column) -> DataFrame:
+            timed = attach(events.select(*carried.columns).unionByName(carried), clocks, ["shard"])
+            return timed.where(side).groupBy(*WINDOW_KEY, "shard").agg(*total_columns())
+
+        # A window that is still open has no late events, and none that the slowest clock has left far behind.
+        recent = batch.events.where(F.col("event_ms") > (batch.slowest_ms or 0) - windows.size_ms - windows.grace_ms)
+        closed, still_open = summed(kept, is_closed), summed(windows.assign(recent), ~is_closed)
         records = closed.withColumns({"key": F.col("username"), "value": spaced_record_json()})
         records = records.withColumns({"result_seq": F.col("seq"), "published_at": F.current_timestamp()})
         writes = [

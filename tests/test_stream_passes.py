@@ -13,9 +13,10 @@ import pytest
 from knockwatch.operators import joins
 from knockwatch.plans import streams
 from knockwatch.session import materialize
-from knockwatch.streaming import alerts
+from knockwatch.sources.tables import Table
+from knockwatch.streaming import alerts, windowing
 from knockwatch.streaming.job import StreamJob
-from tests.support import bag, frame_of, log_of, login, run_in_segments, run_sql, segments, write_inputs
+from tests.support import T0, append, bag, frame_of, log_of, login, run_in_segments, run_sql, segments, write_inputs
 
 
 @pytest.fixture
@@ -127,3 +128,31 @@ def test_band_join_repeats_few_events_and_finds_the_pairs_at_every_boundary(spar
     found = joins.band_join(events, "ipadress", within_ms).select("a.seq", "b.seq").collect()
     assert bag(found) == bag([(a[0], b[0]) for a, b in combinations(rows, 2) if abs(a[2] - b[2]) <= within_ms])
     assert joined[0] < 1.3 * len(rows)
+
+
+def test_open_windows_are_totalled_without_a_second_search_for_late_events(spark, job, monkeypatch, plan):
+    plans, replace = [], Table.replace
+
+    def recorded(table, rows, label):
+        if table.location.endswith("open_windows"):
+            plans.append(plan(rows))
+        replace(table, rows, label)
+
+    monkeypatch.setattr(Table, "replace", recorded)
+    barely_open = [("bob", "b", 10_004, 1, 0), ("ann", "a", 0, 2, 0), ("ann", "late", -1, 1, 0)]
+    barely_closed = [("cy", "c", 0, 1, 1), ("cy", "d", 10_005, 1, 1), ("cy", "late", 9_999, 1, 1)]
+    append(job, log_of(*barely_open, *barely_closed, ("di", "e", 60_000, 1, 2)))
+    windowing.publish_closed_windows(spark, job)
+    stored = job.state_table(spark, "open_windows", windowing.OPEN_WINDOWS).read()
+    expected = [(0, "a", T0, 2), (0, "b", T0 + 10_000, 1), (1, "d", T0 + 10_000, 1), (2, "e", T0 + 60_000, 1)]
+    assert bag(stored, "shard", "ipadress", "window_start_ms", "loginattempt") == bag(expected)
+    assert len(plans) == 1 and "closer" not in plans[0]
+
+
+def test_restart_counts_repeated_rows_and_skips_incomplete_ones(spark, tmp_path):
+    twice = login(1, "", "", 0, 2)
+    incomplete = [login(2, None, "a", 0), login(3, "ann", None, 0), login(4, "ann", "a", 0, None)]
+    rows = [twice, twice, *incomplete, login(5, "ann", "a", -90_000, shard=None), login(6, "ann", "a", 1, shard=None)]
+    rows += [login(7, "", "b", 6_000), login(8, "bob", "a", 10_005), login(9, "", "late", 7_000)]
+    published = streams.resume_after_stop(spark, write_inputs(tmp_path, logins=rows))
+    assert bag(published, "username", "loginattempt", "ipadress", "closed_in_run") == bag([("", 5, "b", 2)])
