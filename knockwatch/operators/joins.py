Pair the rows of small keys in one shuffle

Symptom: shared_address_join_stream scanned, shuffled and sorted the same cached events once for each side of its self-join.
Evidence: on 3 million logins two identical stages shuffled 125 MB each; in all it took 4 cache scans, 4 exchanges, 377 MB of shuffle and up to 117 MB in a task.
Fix: where no key has more rows than one tile, each row gets its partners from a window over its key; crowded keys still take the tiled join.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 964 -> 592 s, shuffle 8.82 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 13.92 -> 9.49 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 5055 -> 2857 s, shuffle 53.34 -> 15.94 GB, spill 13.23 -> 0.00 GB, read 67.88 -> 45.88 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 1031 -> 583 s, shuffle 8.82 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 14.16 -> 9.62 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 503 -> 302 MB.

@@ -1,8 +1,10 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from knockwatch.functions.columns import top_by
@@ -62,8 +64,7 @@ def tiled_self_join(
     crowded = materialize(_crowded_keys(rows, keys, tile_rows))
     packed = rows.select(*keys, F.struct(*[name for name in rows.columns if name not in keys]).alias("row"))
     if crowded.isEmpty():
-        pairs = packed.withColumnRenamed("row", "a").join(packed.withColumnRenamed("row", "b"), list(keys))
-        pairs = pairs.withColumn("b_is_common", F.lit(False))
+        pairs = _pair_within_keys(packed, keys).withColumn("b_is_common", F.lit(False))
     else:
         pairs = _join_in_tiles(packed, _slice_counts(rows, crowded, keys, unlike, tile_rows), keys, order, unlike)
 
@@ -99,6 +100,16 @@ def _crowded_keys(rows: DataFrame, keys: Sequence[str], tile_rows: int) -> DataF
     return rows.groupBy(*keys).count().where(F.col("count") > tile_rows)
 
 
+def _pair_within_keys(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pair each row with every row of its key. No key may have more rows than one tile.
+
+    A join would shuffle cached rows once for each side, as adaptive execution reuses no shuffle of a cache.
+    """
+    keyed = packed.where(reduce(and_, [F.col(key).isNotNull() for key in keys]))
+    grouped = keyed.withColumn("partners", F.collect_list("row").over(Window.partitionBy(*keys)))
+    return grouped.select(*keys, F.col("row").alias("a"), F.explode("partners").alias("b"))
+
+
 def _slice_counts(
     rows: DataFrame, crowded: DataFrame, keys: Sequence[str], unlike: str | None, tile_rows: int
 ) -> DataFrame:

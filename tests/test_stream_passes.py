@@ -114,6 +114,21 @@ def test_usernames_are_not_counted_where_no_key_is_crowded(spark, monkeypatch, p
     assert counting.count("Exchange") == 1 and "username" not in counting
 
 
+def test_cached_rows_are_paired_in_one_shuffle_and_null_keys_match_nothing(spark, plan):
+    twice = ("a", 0, 2)
+    keyless = [(None, 0, 4), (None, 0, 5), ("a", None, 6), ("a", None, 7)]
+    rows = [("a", 0, 1), twice, twice, ("a", 0, None), ("a", 1, 3), *keyless, ("", 0, 8), ("", 0, 9)]
+    cached = frame_of(spark, rows, "ipadress string, zone bigint, seq bigint").persist()
+    try:
+        pairs = joins.tiled_self_join(cached, ["ipadress", "zone"], ["seq"]).select("a.seq", "b.seq")
+        steps = plan(pairs)
+        assert bag(pairs.collect()) == bag([(1, 2), (1, 2), (8, 9)])
+        assert joins.tiled_self_join(cached.limit(0), ["ipadress", "zone"], ["seq"]).isEmpty()
+    finally:
+        cached.unpersist()
+    assert steps.count("InMemoryTableScan") == steps.count("Exchange") == 1
+
+
 @pytest.mark.parametrize("within_ms", [0, 1, 10])
 def test_band_join_repeats_few_events_and_finds_the_pairs_at_every_boundary(spark, monkeypatch, within_ms):
     joined, join = [], joins.tiled_self_join
